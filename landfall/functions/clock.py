@@ -21,7 +21,8 @@ def utc_time(moment: datetime | None = None) -> datetime:
 
 def hour_folder(moment: datetime) -> str:
     """The `YYYY/MM/DD/HH` folder of a run time."""
-    return utc_time(moment).strftime("%Y/%m/%d/%H")
+    moment = utc_time(moment)
+    return f"{moment.year:04d}/{moment:%m/%d/%H}"
 
 
 def instant(moment: datetime | None) -> Column:
@@ -37,17 +38,17 @@ def as_utc(timestamp: Column) -> Column:
 
 def hour_bucket(timestamp: Column) -> Column:
     """`YYYY/MM/DD/HH` in UTC."""
-    return F.translate(_clock_text(timestamp, "YYYY-MM-DD HH"), "- ", "//")
+    return _clock_text(timestamp, "YYYY-MM-DD HH", separator="/")
 
 
 def day_bucket(timestamp: Column) -> Column:
     """`YYYY/MM/DD` in UTC."""
-    return F.translate(_clock_text(timestamp, "YYYY-MM-DD"), "-", "/")
+    return _clock_text(timestamp, "YYYY-MM-DD", separator="/")
 
 
 def compact_stamp(timestamp: Column) -> Column:
     """The 14 digits of year, month, day, hour, minute and second in UTC; fractions are dropped."""
-    return F.translate(_clock_text(timestamp, "YYYY-MM-DD HH:MM:SS"), "- :", "")
+    return _clock_text(timestamp, "YYYY-MM-DD HH:MM:SS", separator="")
 
 
 def day_of_bucket(bucket: Column) -> Column:
@@ -76,5 +77,10 @@ def from_epoch(unit: str, amount: Column) -> Column:
     return F.timestamp_add(unit, amount, instant(EPOCH))
 
 
-def _clock_text(timestamp: Column, shape: str) -> Column:
-    return F.substring(as_utc(timestamp).cast("string"), 1, len(shape))
+def _clock_text(timestamp: Column, shape: str, separator: str) -> Column:
+    """The start of a timestamp's standard text that has this `shape`, with `separator` between its parts."""
+    text = F.substring(as_utc(timestamp).cast("string"), 1, len(shape))
+    for mark in "- :":
+        if mark in shape:
+            text = F.replace(text, F.lit(mark), F.lit(separator))
+    return text

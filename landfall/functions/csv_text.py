@@ -4,17 +4,19 @@ Spark's CSV reader hides what audits of landed files need: each file's own heade
 and its exact text. These expressions expose them and stay in the JVM.
 
 A quote only counts if it opens a field and its partner closes that field. Any other quote is ordinary text, so a
-damaged record does not swallow the rest of its file. All repetitions are possessive, which keeps matching free of
-backtracking and of recursion on long values.
+damaged record does not swallow the rest of its file. Groups repeat possessively, which keeps matching free of
+recursion on long values.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"(?=[,\n]|\z)'
-_FIELD = rf"(?>{_QUOTED}|[^,\n]*+)"
-_PLAIN_LINE = r'[^"\n]++(?=\n|\z)'
-_ROW = rf"(?s){_PLAIN_LINE}|(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"(?![^,\n])'
+_ROW = rf'(?s)(?:[^"\n]+|(?<![^,\n]){_QUOTED}|")++'
+_FIELD_AND_COMMA = rf"(?s)({_QUOTED}|[^,]*),"
+
+# A row and its line feed take two bytes, so no string holds more rows than this.
+_ALL_ROWS = 2**30
 
 
 def rows_of(body: Column) -> Column:
@@ -29,7 +31,7 @@ def header_of(body: Column) -> Column:
 
 def records_of(rows: Column) -> Column:
     """The rows after the header."""
-    return F.slice(rows, 2, F.size(rows))
+    return F.slice(rows, 2, _ALL_ROWS)
 
 
 def record_count(body: Column) -> Column:
@@ -39,12 +41,13 @@ def record_count(body: Column) -> Column:
 
 def fields_of(row: Column) -> Column:
     """A row's fields as written, quotes included."""
-    with_quotes = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(rf"(?s)({_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(row.contains('"'), with_quotes).otherwise(F.split(row, ","))
 
 
 def value_of(field: Column) -> Column:
     """A field's value: null if it is empty, unescaped if it is quoted, otherwise as written."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    unquoted = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), r'\\(["\\])', "$1")
-    return F.when(is_quoted, unquoted).when(field != "", field)
+    inner = F.substring(field, 2, F.length(field) - 2)
+    # Every inner quote has its own backslash. Once those are gone, the remaining backslashes come in pairs.
+    unescaped = F.replace(F.replace(inner, F.lit('\\"'), F.lit('"')), F.lit("\\\\"), F.lit("\\"))
+    return F.when(field.like('"%"'), unescaped).when(field != "", field)

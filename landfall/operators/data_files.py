@@ -92,9 +92,10 @@ def place_of(name: Column | str) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def value_at(place: Column | int) -> Column:
-    """A record's value at a place, or null if it has no such place."""
-    return value_of(F.get("fields", place))
+def with_values(records: DataFrame, places: Mapping[str, Column | int]) -> DataFrame:
+    """Add a column for each of `places` with the record's value there, or null if it has no such place."""
+    fields = _computed_once(records, {name: F.get("fields", place) for name, place in places.items()})
+    return _computed_once(fields, {name: value_of(F.col(name)) for name in places})
 
 
 def read_by_name(
@@ -106,22 +107,17 @@ def read_by_name(
     otherwise `too_few_fields`, `too_many_fields` or, if any of `integer_columns` holds other text, `not_integer`.
     """
     names = list(dict.fromkeys([*columns, *integer_columns]))
-    placed = with_header(files).withColumn("places", F.array(*map(place_of, names)))
-    values = {name: value_at(F.col("places")[n]) for n, name in enumerate(names)}
-    surplus = F.col("surplus")
-    texts = _computed_once(
-        split_records(placed, keep_empty), {"surplus": F.array_size("fields") - F.array_size("header"), **values}
-    )
-    integers = {name: to_integer(F.col(name)) for name in integer_columns}
-    mistyped = any_of(F.col(name).isNotNull() & value.isNull() for name, value in integers.items())
+    kept = [*(name for name in files.columns if name != "body"), "record_no", "record_text"]
+    records = split_records(with_header(files).withColumn("places", F.array(*map(place_of, names))), keep_empty)
+    surplus = F.array_size("fields") - F.array_size("header")
+    texts = {name: f"text_{n}" for n, name in enumerate(names)}
+    integers = {name: f"integer_{n}" for n, name in enumerate(integer_columns)}
+    records = with_values(records, {slot: F.get("places", n) for n, slot in enumerate(texts.values())})
+    records = _computed_once(records, {slot: to_integer(F.col(texts[name])) for name, slot in integers.items()})
+    mistyped = any_of(F.col(texts[name]).isNotNull() & F.col(slot).isNull() for name, slot in integers.items())
     fault = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields").when(mistyped, "not_integer")
-    return texts.select(
-        *(name for name in files.columns if name != "body"),
-        "record_no",
-        "record_text",
-        *(integers[name].alias(name) if name in integers else name for name in columns),
-        fault.alias("fault"),
-    )
+    values = (F.col(integers.get(name, texts[name])).alias(name) for name in columns)
+    return records.select(*kept, *values, fault.alias("fault"))
 
 
 def is_good() -> Column:
@@ -147,11 +143,18 @@ def read_by_position(files: DataFrame, schema: StructType) -> DataFrame:
     """
     expected = F.lit([fold_name(name) for name in schema.names])
     checked = with_header(files).withColumn("header_matches", F.col("header").eqNullSafe(expected))
-    texts = _computed_once(split_records(checked), {name: value_at(n) for n, name in enumerate(schema.names)})
-    values = [convert(F.col(column.name), StringType(), column.dataType).alias(column.name) for column in schema]
+    texts = with_values(split_records(checked), {f"text_{n}": n for n in range(len(schema))})
+    values = [convert(F.col(f"text_{n}"), StringType(), c.dataType).alias(c.name) for n, c in enumerate(schema)]
     return texts.select("object_key", "record_no", *values, "header_matches")
 
 
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters use them instead of repeating their parsing."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    """Add or replace columns through a one-row generator.
+
+    After a plain projection, the optimizer would copy each parsing expression into every later use. That repeats the
+    work and grows the generated code beyond the size that the JVM compiles.
+    """
+    if not columns:
+        return rows
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))

@@ -18,8 +18,8 @@ from landfall.operators.data_files import (
     place_of,
     read_by_name,
     split_records,
-    value_at,
     with_header,
+    with_values,
 )
 from landfall.operators.groups import latest_per_key
 from landfall.spec import ForeignKey
@@ -65,14 +65,10 @@ def contract_violations(files: DataFrame, contracts: DataFrame) -> DataFrame:
         "schema_fields",
         lambda field, n: field.withField("field_no", n + 1).withField("place", place_of(fold_case(field.field_name))),
     )
+    checks = F.filter(checks, lambda c: (c.field_name != "") & (~c.is_nullable | c.field_type.isin("bigint", "int")))
     planned = with_header(declared).select("object_key", "header", "body", checks.alias("checks"))
-    values = (
-        split_records(planned)
-        .where(fits_header())
-        .select("object_key", "fields", F.inline("checks"))
-        .where(F.col("field_name") != "")
-        .withColumn("value", value_at(F.col("place")))
-    )
+    cells = split_records(planned).where(fits_header()).select("object_key", "fields", F.inline("checks"))
+    values = with_values(cells, {"value": F.col("place")})
     value, field_type = F.col("value"), F.col("field_type")
     unreadable = F.when(field_type == "bigint", to_integer(value).isNull()).when(
         field_type == "int", to_integer(value, "int").isNull()
@@ -92,12 +88,12 @@ def inferred_contracts(files: DataFrame, integer_percent: int = 95) -> DataFrame
     )
     planned = with_header(files).select("table_name", "header", "body", named_columns.alias("columns"))
     fits, value = F.col("fits"), F.col("value")
-    values = (
+    cells = (
         split_records(planned, keep_empty=True)
         .withColumns({"fits": fits_header(), "is_first": is_first_of_file()})
         .select("table_name", "fields", "fits", "is_first", F.inline("columns"))
-        .withColumn("value", F.when(fits, value_at(F.col("place"))))
     )
+    values = with_values(cells, {"value": F.when(fits, F.col("place"))})
     n_values = F.count(value)
     mostly_integers = (n_values > 0) & (F.count(to_integer(value)) * 100 >= n_values * integer_percent)
     return values.groupBy("table_name", "column_name").agg(

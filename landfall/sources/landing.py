@@ -3,13 +3,13 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.clock import HOUR_PATTERN, hour_bucket, hour_folder
+from landfall.functions.clock import EPOCH, HOUR_PATTERN, as_utc, epoch_hours, hour_folder
 from landfall.functions.text import named
 from landfall.sources import files
 from landfall.sources.dialects import LANDED, Dialect
@@ -76,13 +76,13 @@ class LandingZone:
         """
         table_key = self.table_key(table)
         staging = self._staging_folder()
-        hour = F.coalesce(hour_bucket(timestamp), F.raise_error("a row without a time has no hour folder"))
-        divided = rows.select(*map(named, columns), F.replace(hour, F.lit("/"), F.lit("-")).alias(_HOUR))
+        hour_no = F.coalesce(epoch_hours(as_utc(timestamp)), F.raise_error("a row without a time has no hour folder"))
+        divided = rows.select(*map(named, columns), hour_no.alias(_HOUR))
         writer = self.dialect.writer(divided).option("maxRecordsPerFile", self.max_file_records)
         writer.partitionBy(_HOUR).save(staging)
         for name in files.visible_names(self.spark, staging):
-            hour_key = table_key + name.partition("=")[2].replace("-", "/")
-            self._move_files(files.join(staging, name), hour_key)
+            hour = EPOCH + timedelta(hours=int(name.partition("=")[2]))
+            self._move_files(files.join(staging, name), table_key + hour_folder(hour))
         files.discard(self.spark, staging)
 
     def stage(self, rows: DataFrame) -> tuple[str, int]:
