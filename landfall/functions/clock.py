@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+HOUR_MICROS = 3_600_000_000
 HOUR_PATTERN = "[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}"
 
 

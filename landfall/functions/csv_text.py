@@ -42,7 +42,8 @@ def record_count(body: Column) -> Column:
 def fields_of(row: Column) -> Column:
     """A row's fields as written, quotes included."""
     with_quotes = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(row.contains('"'), with_quotes).otherwise(F.split(row, ","))
+    may_quote_a_comma = F.replace(row, F.lit('""')).contains('"')
+    return F.when(may_quote_a_comma, with_quotes).otherwise(F.split(row, ","))
 
 
 def value_of(field: Column) -> Column:
@@ -50,4 +51,4 @@ def value_of(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     # Every inner quote has its own backslash. Once those are gone, the remaining backslashes come in pairs.
     unescaped = F.replace(F.replace(inner, F.lit('\\"'), F.lit('"')), F.lit("\\\\"), F.lit("\\"))
-    return F.when(field.like('"%"'), unescaped).when(field != "", field)
+    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), unescaped).when(field != "", field)

@@ -29,7 +29,8 @@ def as_landed(text: Column) -> Column:
 
 def to_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The value of an optional sign and ASCII digits, outer spaces allowed; null for other text and on overflow."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(data_type))
+    # Spaces, signs and digits all sort before the colon, which spares most other text the pattern.
+    return F.when((text < ":") & text.rlike(_INTEGER_TEXT), text.try_cast(data_type))
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.landfall.jdbc."
 
+_EMBEDDED_URL = "jdbc:derby:memory:landfall;create=true"
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_$]*")
 _CONNECTION_PROPERTIES = ("user", "password", "driver")
+_SECRET_ENTRIES = {"user_name": "user", "password": "password", "driver": "driver"}
 _SECRET_PROPERTY = re.compile(r"(?i)user|password|pwd|secret|token")
 _SECRET_IN_URL = re.compile(r"(?i)(?:user|password|pwd|secret|token)=([^;&]+)|://([^/@]+)@")
 
@@ -34,6 +36,15 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def from_secret(cls, spark: SparkSession, secret: Mapping[str, str]) -> "Database":
+        """The database that a secret names by `src_url`, `schema` and optionally `user_name` and `password`."""
+        if missing := [name for name in ("src_url", "schema") if not secret.get(name)]:
+            raise ValueError(f"the connection lacks {' and '.join(missing)}")
+        properties = {name: str(secret[entry]) for entry, name in _SECRET_ENTRIES.items() if secret.get(entry)}
+        limit = int(secret.get("max_connections", cls.max_connections))
+        return cls(spark, secret["src_url"], secret["schema"], properties, limit)
+
     @property
     def vendor(self) -> str:
         """The URL's subprotocol, such as `postgresql`."""
@@ -51,17 +62,21 @@ class Database:
             text = text.replace(secret, "***")
         return text
 
-    def has_table(self, table: str) -> bool:
-        """Whether the schema holds a table that the unquoted name `table` resolves to."""
+    def tables(self) -> set[str]:
+        """The lower-case names of the schema's tables that an unquoted name resolves to."""
         with self.transaction() as connection:
             catalog = connection.getMetaData()
             fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            name = (fold(self.schema), fold(table))
-            found = catalog.getTables(None, *name, None)
+            found, names = catalog.getTables(None, fold(self.schema), "%", None), set()
             while found.next():
-                if (found.getString("TABLE_SCHEM"), found.getString("TABLE_NAME")) == name:
-                    return True
-            return False
+                schema, name = found.getString("TABLE_SCHEM"), found.getString("TABLE_NAME")
+                if (schema, name) == (fold(self.schema), fold(name)):
+                    names.add(name.lower())
+            return names
+
+    def has_table(self, table: str) -> bool:
+        """Whether the schema holds a table that the unquoted name `table` resolves to."""
+        return table.lower() in self.tables()
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
@@ -88,7 +103,10 @@ class Database:
         properties = getattr(jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+        try:
+            connection = getattr(jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+        except Py4JJavaError as error:
+            raise ConnectionError(self.redact(error.java_exception.toString())) from None
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -113,25 +131,24 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     if not setting("schema"):
         raise ValueError(f"set {SETTING_PREFIX}schema to the schema whose tables may be replaced")
     properties = {name: setting(name) for name in _CONNECTION_PROPERTIES if setting(name)}
-    yield Database(spark, setting("url"), setting("schema"), properties)
+    limit = int(setting("maxConnections") or Database.max_connections)
+    yield Database(spark, setting("url"), setting("schema"), properties, limit)
 
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """An empty Derby database in this JVM's memory, dropped on exit. Only tasks in local mode can reach it."""
+    """An empty schema of a Derby database in this JVM's memory, dropped on exit. Only local mode can reach it."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
     system = getattr(spark._jvm, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Derby turns many row locks into one table lock, so parallel writers have to wait their turn.
     system.setProperty("derby.locks.waitTimeout", "1800")
-    manager = getattr(spark._jvm, "java.sql.DriverManager")
-    url = f"jdbc:derby:memory:landfall{uuid4().hex}"
-    manager.getConnection(f"{url};create=true").close()
+    # Text is stored as CLOB, which Derby cannot compare, so filters stay in Spark.
+    database = Database(spark, _EMBEDDED_URL, f"scratch_{uuid4().hex[:16]}", {"pushDownPredicate": "false"})
+    database.execute(f"CREATE SCHEMA {database.schema}")
     try:
-        # Text is stored as CLOB, which Derby cannot compare, so filters stay in Spark.
-        yield Database(spark, url, "dbo", {"pushDownPredicate": "false"})
+        yield database
     finally:
-        # Derby reports a successful drop by raising.
-        with suppress(Py4JJavaError):
-            manager.getConnection(f"{url};drop=true")
+        drops = [f"DROP TABLE {database.qualify(table)}" for table in database.tables()]
+        database.execute(*drops, f"DROP SCHEMA {database.schema} RESTRICT")

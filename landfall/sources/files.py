@@ -4,12 +4,15 @@ Table data never passes through here. Removal is limited by construction: `disca
 named through `fresh_folder`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 _made_here: set[str] = set()
 
 
@@ -46,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches any file or folder."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, scheme included, as Spark reports it for the files it reads."""
     system, location = _locate(spark, path)
@@ -60,7 +69,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in `folder` that do not start with `_` or `.`; a missing folder has none."""
-    return sorted(name for name in _names(spark, folder) if not name.startswith(("_", ".")))
+    return sorted(_visible_entries(spark, folder))
+
+
+def visible_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each visible file in `folder`, by qualified path and in the order of the names."""
+    entries, folder = _visible_entries(spark, folder), qualified(spark, folder)
+    return {join(folder, name): entries[name].getLen() for name in sorted(entries)}
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -73,6 +88,35 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of `path` joins files by itself."""
+    system, location = _locate(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concat(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Have the file system join files that this process made into a new one. The parts may be used up."""
+    system, location = _locate(spark, target)
+    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, _HADOOP_PATH), len(parts))
+    for place, part in enumerate(parts):
+        sources[place] = _locate(spark, part)[1]
+    system.create(location, False).close()
+    system.concat(location, sources)
+
+
+def is_mounted(qualified_path: str) -> bool:
+    """Whether tasks can open a path as an ordinary file."""
+    return qualified_path.startswith("file:")
+
+
+def arrow_location(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop path, for use inside tasks, where there is no session."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a config or a commit record."""
     system, location = _locate(spark, path)
@@ -97,13 +141,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def _names(spark: SparkSession, folder: str) -> Iterator[str]:
+def _visible_entries(spark: SparkSession, folder: str) -> dict:
     system, location = _locate(spark, folder)
-    if system.exists(location):
-        for status in system.listStatus(location):
-            yield status.getPath().getName()
+    statuses = system.listStatus(location) if system.exists(location) else ()
+    return {name: status for status in statuses if not (name := status.getPath().getName()).startswith(("_", "."))}
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

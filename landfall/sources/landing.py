@@ -4,18 +4,23 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.clock import EPOCH, HOUR_PATTERN, as_utc, epoch_hours, hour_folder
+from landfall.functions.clock import EPOCH, as_utc, epoch_hours, hour_folder
 from landfall.functions.text import named
 from landfall.sources import files
+from landfall.sources.assembly import concatenate
 from landfall.sources.dialects import LANDED, Dialect
 from landfall.workspace import no_rows
 
 DEFAULT_PREFIX = "landing/postgres/"
+# Partial extracts land apart, so that no reader takes one for a full copy.
+DELTA_PREFIX = "deltas/postgres/"
+INCREMENT_PREFIX = "increments/postgres/"
 
 _PERIOD = re.compile(r"[0-9]{4}(/[0-9]{2}){0,3}")
 _FOLDER_NAME = re.compile(r"[^\W_][\w$. -]*")
@@ -44,7 +49,7 @@ class LandingZone:
 
     Each task writes its own files, without a shuffle. Values may hold line breaks, so a file cannot be split for
     reading; `max_file_records` keeps each one small enough for a task. `single_file` serves consumers that insist on
-    one file per snapshot: the extract stays parallel, but one task has to write it.
+    one file per snapshot: the rows are still written in parallel, and the parts are joined afterwards.
     """
 
     spark: SparkSession
@@ -67,7 +72,12 @@ class LandingZone:
     def land(self, rows: DataFrame, table: str, run_time: datetime) -> Landed:
         """Append `rows` to the run's UTC hour folder. Earlier files stay; no rows give a header-only file."""
         path_key = self.hour_key(table, run_time)
-        return Landed(path_key, self._write(rows, files.join(self.root, path_key)), rows.columns)
+        if self.single_file:
+            staging, row_count = self.stage(rows)
+            self.publish(staging, path_key)
+        else:
+            row_count = self._write(rows, files.join(self.root, path_key))
+        return Landed(path_key, row_count, rows.columns)
 
     def land_by_hour(self, rows: DataFrame, table: str, timestamp: Column, columns: Sequence[str]) -> None:
         """Append the `columns` of each row to the hour folder of its own `timestamp`, in one pass over `rows`.
@@ -88,12 +98,15 @@ class LandingZone:
     def stage(self, rows: DataFrame) -> tuple[str, int]:
         """Write `rows` to a hidden folder that no reader takes for data; return the folder and the row count."""
         staging = self._staging_folder()
-        return staging, self._write(rows, staging)
+        write = self._write_as_one_file if self.single_file else self._write
+        return staging, write(rows, staging)
 
     def publish(self, staging: str, path_key: str) -> None:
         """Move staged files to their hour folder. Calling it again finishes an interrupted move."""
         if files.exists(self.spark, staging):
             self._move_files(staging, path_key)
+        if files.is_own(staging):
+            files.discard(self.spark, staging)
 
     def read(self, table: str, schema: StructType, periods: Sequence[str] | None = None) -> DataFrame:
         """A table's landed rows with their `snapshot_hour`, `path_key` and `file_name`.
@@ -101,22 +114,19 @@ class LandingZone:
         With `periods`, only those year, month, day or hour folders are listed. Files outside hour folders are ignored.
         """
         table_key = self.table_key(table)
-        table_folder = files.join(self.root, table_key)
-        wanted = [""] if periods is None else map(check_period, periods)
-        folders = [path for period in wanted if files.exists(self.spark, path := files.join(table_folder, period))]
-        if folders:
-            reader = self.dialect.reader(self.spark, schema).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        patterns = [files.join(self.root, table_key, hours) for hours in _hour_patterns(periods)]
+        if folders := [pattern for pattern in patterns if files.any_match(self.spark, pattern)]:
+            reader = self.dialect.reader(self.spark, schema).option("pathGlobFilter", "*.csv")
             rows, path = reader.load(folders), F.col("_metadata.file_path")
         else:
             rows, path = no_rows(self.spark, schema), F.lit("")
-        below_table = F.substring_index(path, "/", -5)
-        hour = F.substring_index(below_table, "/", 4)
+        hour = F.substring_index(F.substring_index(path, "/", -5), "/", 4)
         return rows.select(
             "*",
             hour.alias("snapshot_hour"),
             F.concat(F.lit(table_key), hour, F.lit("/")).alias("path_key"),
-            F.substring_index(below_table, "/", -1).alias("file_name"),
-        ).where(F.col("snapshot_hour").rlike(f"^{HOUR_PATTERN}$"))
+            F.substring_index(path, "/", -1).alias("file_name"),
+        )
 
     def headers(self, path_key: str) -> list[str]:
         """The first line of each data file in one hour folder."""
@@ -124,14 +134,23 @@ class LandingZone:
         names = files.visible_names(self.spark, folder)
         return [files.first_line(self.spark, files.join(folder, name)) for name in names]
 
-    def _write(self, rows: DataFrame, folder: str) -> int:
+    def _write(self, rows: DataFrame, folder: str, header: bool = True) -> int:
         """Write CSV and count the rows on their way out, so that the source is read only once."""
         written = Observation()
-        rows = (rows.repartition(1) if self.single_file else rows).observe(written, F.count(F.lit(1)).alias("rows"))
-        limit = 0 if self.single_file else self.max_file_records
-        self.dialect.writer(rows).option("maxRecordsPerFile", limit).mode("append").save(folder)
+        writer = self.dialect.writer(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+        writer.options(header=header, maxRecordsPerFile=self.max_file_records).mode("append").save(folder)
         return written.get["rows"]
 
+    def _write_as_one_file(self, rows: DataFrame, folder: str) -> int:
+        workshop, name = self._staging_folder(), f"part-00000-{uuid4()}.csv"
+        self.dialect.writer(no_rows(self.spark, rows.schema)).save(workshop)
+        header = files.visible_sizes(self.spark, workshop)
+        row_count = self._write(rows, workshop, header=False)
+        concatenate(self.spark, header | files.visible_sizes(self.spark, workshop), files.join(workshop, name))
+        files.move(self.spark, files.join(workshop, name), files.join(folder, name))
+        files.discard(self.spark, workshop)
+        return row_count
+
     def _staging_folder(self) -> str:
         return files.fresh_folder(files.join(self.root, "_staging"), "write")
 
@@ -142,3 +161,12 @@ class LandingZone:
             return
         for name in files.visible_names(self.spark, staged):
             files.move(self.spark, files.join(staged, name), files.join(target, name))
+
+
+def _hour_patterns(periods: Sequence[str] | None) -> list[str]:
+    """Glob patterns that match each hour folder of the periods, or of all time, once."""
+    outermost: list[str] = []
+    for period in [""] if periods is None else sorted(map(check_period, periods)):
+        if not outermost or not period.startswith(outermost[-1]):
+            outermost.append(period)
+    return [period + re.sub("[A-Z]", "[0-9]", "YYYY/MM/DD/HH"[len(period) :]) for period in outermost]

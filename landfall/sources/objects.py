@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.clock import as_utc, from_epoch
 from landfall.sources import files
-from landfall.workspace import no_rows
+from landfall.workspace import control_frame, no_rows
 
 OBJECT_SCHEMA = "object_key string, last_modified timestamp_ntz, body string"
 
@@ -44,28 +44,29 @@ def follow_objects(spark: SparkSession, root: str, max_files_per_batch: int = 10
     return _as_objects(scan.load(root), root)
 
 
-def walk_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`, hidden and empty ones included, with its bytes as `content` beside `body`.
+def walk_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Every file below `root`/`prefix`, hidden and empty ones included, keyed relative to `root`.
 
     Tasks list the tree in stages that share the folders out again as it widens. A file is only opened if the query
-    needs its bytes.
+    needs its `body`, which keeps the bytes as they are even if they are not text.
     """
     root = files.qualified(spark, root)
     cores = spark.sparkContext.defaultParallelism
-    listing = spark.sql("SELECT '' AS object_key, true AS is_folder, 0L AS modified_micros")
+    listing = control_frame(spark, [(prefix.strip("/"), True, 0)], _LISTING_SCHEMA)
     for depth in _LISTING_DEPTHS:
         listing = listing.mapInArrow(_lister(root, depth), _LISTING_SCHEMA).repartition(cores, "object_key")
 
-    @F.udf("binary", useArrow=True)
+    # An Arrow batch would hold thousands of whole files at once.
+    @F.udf("binary", useArrow=False)
     def content_of(object_key: str) -> bytes:
-        system, base = _open_store(root)
+        system, base = files.arrow_location(root)
         return _read_bytes(system, posixpath.join(base, object_key))
 
     return listing.select(
         "object_key",
         from_epoch("MICROSECOND", F.col("modified_micros")).alias("last_modified"),
-        content_of("object_key").alias("content"),
-    ).withColumn("body", F.col("content").cast("string"))
+        content_of("object_key").cast("string").alias("body"),
+    )
 
 
 def export_objects(objects: DataFrame, prefix: str, target_root: str) -> int:
@@ -76,7 +77,7 @@ def export_objects(objects: DataFrame, prefix: str, target_root: str) -> int:
     """
     prefix = prefix if not prefix or prefix.endswith("/") else f"{prefix}/"
     target_root = files.qualified(objects.sparkSession, target_root)
-    content = F.col("content") if "content" in objects.columns else F.coalesce("body", F.lit("")).cast("binary")
+    content = F.coalesce("body", F.lit("")).cast("binary")
     wanted = (
         objects.where(F.col("object_key").startswith(prefix))
         .select(F.substr("object_key", F.lit(len(prefix) + 1)).alias("relative_path"), content.alias("content"))
@@ -84,7 +85,7 @@ def export_objects(objects: DataFrame, prefix: str, target_root: str) -> int:
     )
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_store(target_root)
+        system, base = files.arrow_location(target_root)
         for batch in batches:
             pairs = zip(batch["relative_path"], batch["content"])
             written = sum(_put(system, posixpath.join(base, path.as_py()), data.as_py()) for path, data in pairs)
@@ -106,7 +107,7 @@ def _lister(root: str, depth: int | None):
     """A task that replaces each folder by the files in it and by the folders `depth` levels below it."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_store(root)
+        system, base = files.arrow_location(root)
         for batch in batches:
             entries = batch.to_pylist()
             found = [entry for entry in entries if not entry["is_folder"]]
@@ -128,14 +129,6 @@ def _lister(root: str, depth: int | None):
     return list_folders
 
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path."""
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
-
-
 def _read_bytes(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.readall()

@@ -28,8 +28,9 @@ class VersionedTable:
     readers see a whole version and a stopped write leaves the previous one in force. The record also carries the
     writer's `note`, which lets a job save its progress in the same step as its rows. One job writes at a time.
 
-    A write may divide its rows by `partition`, a non-null string expression. Partitions are read and replaced
-    without touching the others. With a `schema`, the table reads as empty until its first commit.
+    A write may divide its rows by `partition`, a non-null expression whose text names the partition. Partitions are
+    read and replaced without touching the others. Writing shuffles nothing, so each task leaves one file per partition
+    that it has rows of. With a `schema`, the table reads as empty until its first commit.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -54,6 +55,11 @@ class VersionedTable:
         """How many folders the current version consists of."""
         return len(self._head()["folders"])
 
+    @property
+    def partitions(self) -> set[str]:
+        """The names of the current version's partitions."""
+        return {name for name in self._head()["folders"].values() if name is not None}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current version, or some of its partitions. Later commits do not change the result."""
         head = self._head()
@@ -113,9 +119,7 @@ class VersionedTable:
         if partition is None:
             rows.write.parquet(folder)
             return {write: None}
-        # Rebalancing gathers each partition into few files, yet spreads a large one over many tasks.
-        divided = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        divided.write.partitionBy(_PARTITION).parquet(folder)
+        rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(folder)
         return {f"{write}/{name}": unquote(name.partition("=")[2]) for name in files.visible_names(self.spark, folder)}
 
     def _publish(self, schema: StructType, folders: Mapping[str, str | None], note: Mapping | None) -> None:

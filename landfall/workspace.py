@@ -1,8 +1,9 @@
 """Shared scratch space, lineage cuts, and the size-checked handling of control data."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -29,10 +30,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this process's scratch folders. Call it once no DataFrame built on them is needed any more."""
-    while _scratch_folders:
-        files.discard(spark, _scratch_folders.pop())
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends. DataFrames built on them end with it."""
+    earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > earlier:
+            files.discard(spark, _scratch_folders.pop())
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
