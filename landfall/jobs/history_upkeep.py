@@ -5,17 +5,22 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import instant
 from landfall.operators.constraints import flag_violations, is_invalid
-from landfall.operators.history import History, snapshot_partition
+from landfall.operators.history import History
 from landfall.sources.tables import VersionedTable
 from landfall.spec import TableSpec
 from landfall.workspace import collect_control, concurrently, control_frame, materialize
 
 
+def by_snapshot() -> Column:
+    """The partitioning of the stores that these jobs read and write."""
+    return F.col("landed_at")
+
+
 def quality_gate(
     rows: DataFrame,
     spec: TableSpec,
@@ -29,32 +34,27 @@ def quality_gate(
     replaces what both tables hold of it, and leaves other snapshots alone.
     """
     spark, row_key = rows.sparkSession, ["landed_at", spec.key]
-    flagged = flag_violations(rows, spec, parents)
-    tallies = flagged.groupBy("landed_at").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if("has_null").alias("n_null"),
-        F.count_if("is_too_long").alias("n_too_long"),
-        F.count_if("is_orphan").alias("n_orphans"),
-        F.count_if(is_invalid()).alias("n_invalid"),
-    )
-    repeated = rows.groupBy(row_key).agg(F.count(F.lit(1)).alias("key_copies")).where(F.col("key_copies") > 1)
-    tallies, repeated = concurrently(spark, [partial(materialize, frame, "gate") for frame in (tallies, repeated)])
-    verdicts = (
-        tallies.join(repeated.groupBy("landed_at").count(), "landed_at", "left")
-        .withColumn("n_repeated_keys", F.coalesce("count", F.lit(0)))
-        .withColumn("published", F.col("n_invalid") + F.col("n_repeated_keys") == 0)
-        .drop("count", "n_invalid")
-    )
-    judged = collect_control(verdicts.select("landed_at", "published", snapshot_partition().alias("name")), "snapshots")
-    passed = control_frame(spark, [[row.landed_at] for row in judged if row.published], "landed_at timestamp_ntz")
-    outputs = {
-        published: rows.join(F.broadcast(passed), "landed_at", "left_semi").select(rows.columns),
-        offenders: flagged.join(repeated, row_key, "left").where(is_invalid() | F.col("key_copies").isNotNull()),
-    }
-    names = [row.name for row in judged]
-    concurrently(
-        spark, [partial(table.replace_partitions, kept, snapshot_partition(), names) for table, kept in outputs.items()]
+    sizes = collect_control(rows.groupBy("landed_at").count().withColumn("name", _snapshot_name()), "snapshots")
+    names = {size.name for size in sizes}
+    copies = rows.groupBy(row_key).agg(F.count(F.lit(1)).alias("key_copies"))
+    repeated = materialize(copies.where(F.col("key_copies") > 1), "repeated-keys")
+    flagged = flag_violations(rows, spec, parents).join(repeated, row_key, "left")
+    offenders.replace_partitions(flagged.where(is_invalid() | F.col("key_copies").isNotNull()), by_snapshot(), names)
+
+    violations = (
+        offenders.read(names)
+        .groupBy("landed_at")
+        .agg(
+            F.count_if("has_null").alias("n_null"),
+            F.count_if("is_too_long").alias("n_too_long"),
+            F.count_if("is_orphan").alias("n_orphans"),
+            F.count_distinct(F.when(F.col("key_copies").isNotNull(), F.col(spec.key))).alias("n_repeated_keys"),
+        )
     )
+    counted = control_frame(spark, sizes, "landed_at timestamp_ntz, n_rows bigint").join(violations, "landed_at", "left")
+    verdicts = materialize(counted.withColumn("published", F.col("n_null").isNull()).fillna(0), "verdicts")
+    passing = rows.join(verdicts.where("published"), "landed_at", "left_semi").select(rows.columns)
+    published.replace_partitions(passing, by_snapshot(), names)
     return verdicts
 
 
@@ -101,17 +101,20 @@ class Erasure:
 
 
 def erase_departed(store: VersionedTable, current: DataFrame, key: str) -> Erasure:
-    """Remove the keys that `current` lacks from a store that is divided by `snapshot_partition`.
+    """Remove the keys that `current` lacks from a store that is divided `by_snapshot`.
 
-    Only affected snapshots are rewritten. Their old files are let go only after the new ones are committed, so a stop
-    loses nothing, and running again finishes the work.
+    The departed are found from the key columns alone, and only the snapshots that hold one are rewritten. Their old
+    files are let go only after the new ones are committed, so a stop loses nothing, and a rerun finishes the work.
     """
-    present = current.select(key)
-    departed = store.read().join(present, key, "left_anti").groupBy("landed_at")
-    counts = departed.agg(F.count(F.lit(1)).alias("n_erased"), F.count_distinct(key).alias("n_keys_erased"))
-    counts = materialize(counts, "erased")
-    if affected := {row[0] for row in collect_control(counts.select(snapshot_partition()), "snapshots")}:
+    strangers = store.read().join(current.select(key), key, "left_anti")
+    departed = materialize(strangers.groupBy("landed_at", key).count(), "departed")
+    if affected := {row[0] for row in collect_control(departed.select(_snapshot_name()).distinct(), "snapshots")}:
         stale = store.read(affected)
-        kept = stale.join(present, key, "left_semi").select(stale.columns)
-        store.replace_partitions(kept, snapshot_partition(), emptied=affected)
+        kept = stale.join(materialize(departed.select(key).distinct(), "departed-keys"), key, "left_anti")
+        store.replace_partitions(kept.select(stale.columns), by_snapshot(), emptied=affected)
+    counts = departed.groupBy("landed_at").agg(F.sum("count").alias("n_erased"), F.count(key).alias("n_keys_erased"))
     return Erasure(counts, store.sweep())
+
+
+def _snapshot_name() -> Column:
+    return by_snapshot().cast("string")

@@ -37,8 +37,9 @@ class Intake:
 
     def load_rows(self, submissions: DataFrame, staging: VersionedTable, quarantine: VersionedTable) -> None:
         """Add each new submission to exactly one of the tables. What either already holds is not judged again."""
-        valid, invalid = self.split(self._unseen(submissions, [staging, quarantine]).distinct())
-        concurrently(submissions.sparkSession, [partial(staging.append, valid), partial(quarantine.append, invalid)])
+        valid, invalid = self.split(self._unseen(submissions, [staging, quarantine]))
+        writes = [partial(staging.append, valid.distinct()), partial(quarantine.append, invalid.distinct())]
+        concurrently(submissions.sparkSession, writes)
 
     def load_batches(
         self, submissions: DataFrame, batch: str, staging: VersionedTable, refused: VersionedTable

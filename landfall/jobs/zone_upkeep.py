@@ -1,58 +1,62 @@
 """Jobs on the landing zone as a whole: compaction, retention and restoring a table from it."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import bucket_start, day_of_bucket, instant, utc_time
 from landfall.operators.constraints import flag_violations
-from landfall.operators.data_files import (
-    FEED,
-    FILE_ORDER,
-    data_files,
-    is_good,
-    locate,
-    malformed_records,
-    newest_files,
-    read_by_name,
-)
+from landfall.operators.data_files import FEED, FILE_ORDER, data_files, is_good, locate, newest_files, read_by_name
 from landfall.operators.groups import latest_per_key
 from landfall.sources.tables import VersionedTable
 from landfall.spec import TableSpec
-from landfall.workspace import collect_control, concurrently, materialize
+from landfall.workspace import collect_control, materialize
 
 
-def compact(
-    objects: DataFrame,
-    specs: Sequence[TableSpec],
-    integer_columns: Collection[str],
-    tables: Mapping[str, VersionedTable],
-    quarantine: VersionedTable,
-    days: Collection[str] | None = None,
-) -> None:
-    """Rewrite the good records of all or some `YYYY/MM/DD` days as large typed files, one partition per day.
+class CompactedTable:
+    """One source table's landed records as large typed files, with one partition per day.
 
-    `tables` are keyed by table name. Compacting a day again replaces it, in the quarantine too. The CSV files stay.
+    A day's malformed records are a quarantine partition beside it. Each file is thus parsed once, and a day's good
+    and bad records are replaced in the same commit.
     """
-    day = day_of_bucket(F.col("snapshot_hour"))
-    table_day = F.concat_ws("/", "table_name", day)
-    files = data_files(objects, *(spec.name for spec in specs))
-    if days is not None:
-        files = files.where(day.isin(*days))
-    covered = collect_control(files.select("table_name", day).distinct(), "days to compact")
-
-    def compact_table(spec: TableSpec) -> None:
-        records = read_by_name(files.where(F.col("table_name") == spec.name), spec.columns, integer_columns)
-        rows = records.where(is_good()).select(*spec.columns, "site", "snapshot_hour", "object_key")
-        tables[spec.name].replace_partitions(rows, day, [text for table, text in covered if table == spec.name])
-
-    def set_aside() -> None:
-        quarantine.replace_partitions(malformed_records(files, integer_columns), table_day, [*map("/".join, covered)])
-
-    concurrently(objects.sparkSession, [*(partial(compact_table, spec) for spec in specs), set_aside])
+
+    _QUARANTINE = "quarantine/"
+    _ORIGIN = ("site", "snapshot_hour", "object_key")
+
+    def __init__(self, spec: TableSpec, integer_columns: Collection[str], store: VersionedTable):
+        self.spec, self._integer_columns, self._store = spec, integer_columns, store
+
+    def compact(self, objects: DataFrame, days: Collection[str] | None = None) -> None:
+        """Replace all or some `YYYY/MM/DD` days by what the data files among `objects` hold. The files stay."""
+        day = day_of_bucket(F.col("snapshot_hour"))
+        files = data_files(objects, self.spec.name)
+        if days is not None:
+            files = files.where(day.isin(*days))
+        covered = [row[0] for row in collect_control(files.select(day).distinct(), "days to compact")]
+        is_malformed = F.col("fault").isNotNull()
+        records = read_by_name(files, self.spec.columns, self._integer_columns).select(
+            *self.spec.columns,
+            *self._ORIGIN,
+            F.when(is_malformed, F.struct("record_no", F.col("fault").alias("reason"), "record_text")).alias("fault"),
+            F.when(is_malformed, F.concat(F.lit(self._QUARANTINE), day)).otherwise(day).alias("section"),
+        )
+        # Rebalancing gathers a day into few files, yet spreads a large one over many tasks.
+        replaced = [*covered, *(self._QUARANTINE + text for text in covered)]
+        self._store.replace_partitions(records.hint("rebalance", "section"), F.col("section"), replaced)
+
+    def rows(self, days: Collection[str] | None = None) -> DataFrame:
+        """The good records of all or some days, with their `site`, `snapshot_hour` and `object_key`."""
+        days = self._store.partitions - self._quarantines() if days is None else days
+        return self._store.read(days).select(*self.spec.columns, *self._ORIGIN)
+
+    def quarantined(self) -> DataFrame:
+        """The malformed records as written, with their file, `record_no` and `reason`."""
+        return self._store.read(self._quarantines()).select(*self._ORIGIN, "fault.*")
+
+    def _quarantines(self) -> set[str]:
+        return {name for name in self._store.partitions if name.startswith(self._QUARANTINE)}
 
 
 def retention_decisions(objects: DataFrame, cutoff: datetime) -> DataFrame:

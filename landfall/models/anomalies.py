@@ -39,7 +39,10 @@ def magnitude(number: Column, base: float) -> Column:
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """The `counts` of each trait's values, and per trait and context the logarithm of a `typical` row's count."""
+    """The `counts` of each trait's values, and per trait and context the logarithm of a `typical` row's count.
+
+    Both tables are keyed by 64-bit hashes, so the model holds no personal data and joins on single integers.
+    """
 
     traits: Mapping[str, Trait]
     counts: DataFrame
@@ -48,22 +51,23 @@ class AnomalyModel:
     @classmethod
     def fit(cls, trusted: DataFrame, traits: Mapping[str, Trait]) -> "AnomalyModel":
         """Count the traits of `trusted`."""
-        counts = materialize(trusted.select(_observe(traits)).groupBy("trait", "given", "value").count(), "traits")
+        counts = materialize(_observations(trusted, traits, []).groupBy("context", "value").count(), "traits")
         typical = (F.sum(F.col("count") * F.log2("count")) / F.sum("count")).alias("typical")
-        return cls(traits, counts, materialize(counts.groupBy("trait", "given").agg(typical), "contexts"))
+        return cls(traits, counts.drop("context"), counts.groupBy("context").agg(typical))
 
     def score(self, rows: DataFrame, identify_by: Sequence[str]) -> DataFrame:
         """Each row's `score` in bits and the `top_trait` that added most, which is null if none added anything."""
         observed = (
-            rows.select(*identify_by, _observe(self.traits))
-            .join(self.contexts, ["trait", "given"], "left")
-            .join(self.counts, ["trait", "given", "value"], "left")
+            _observations(rows, self.traits, identify_by)
+            .join(self.contexts, "context", "left")
+            .join(self.counts, "value", "left")
         )
         excess_bits = F.col("typical") - F.log2(F.coalesce("count", F.lit(UNSEEN_COUNT)))
         costed = observed.withColumn("cost", F.rint(F.greatest(excess_bits, F.lit(0.0)) * 100).cast("bigint"))
+        by_cost_then_place = F.when(F.col("cost") > 0, F.col("cost") * len(self.traits) - F.col("trait_no"))
         return costed.groupBy(*identify_by).agg(
             (F.sum("cost") / 100).alias("score"),
-            F.max(F.when(F.col("cost") > 0, F.struct("cost", "trait")))["trait"].alias("top_trait"),
+            F.get(F.lit(list(self.traits)), F.max_by("trait_no", by_cost_then_place)).alias("top_trait"),
         )
 
 
@@ -78,13 +82,12 @@ def ranked(scores: DataFrame) -> DataFrame:
     return scores.join(F.broadcast(ranks), "score").select(*scores.columns, "anomaly_rank")
 
 
-def _observe(traits: Mapping[str, Trait]) -> Column:
-    def as_text(value: Column | None) -> Column:
-        """Null becomes a text of its own, so that it can be counted and joined like any other value."""
-        return F.lit("") if value is None else F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("null"))
-
-    observations = (
-        F.struct(F.lit(name).alias("trait"), as_text(trait.given).alias("given"), as_text(trait.value).alias("value"))
-        for name, trait in traits.items()
-    )
-    return F.inline(F.array(*observations))
+def _observations(rows: DataFrame, traits: Mapping[str, Trait], keep: Sequence[str]) -> DataFrame:
+    """One row per row and trait: `trait_no`, and hashes of its `context` and of its `value` in that context."""
+    hashes = {}
+    for n, trait in enumerate(traits.values()):
+        context = F.xxhash64(F.lit(n), F.lit(None) if trait.given is None else trait.given)
+        hashes |= {f"context_{n}": context, f"value_{n}": F.xxhash64(context, trait.value)}
+    table = [cell for n in range(len(traits)) for cell in (F.lit(n), f"context_{n}", f"value_{n}")]
+    stacked = F.stack(F.lit(len(traits)), *table).alias("trait_no", "context", "value")
+    return rows.withColumns(hashes).select(*keep, stacked)

@@ -53,13 +53,13 @@ class Calendar:
         return rows.join(times, snapshot_no == F.col("timed_no"), "left").drop("timed_no")
 
     def in_force(self, rows: DataFrame, at: Column) -> DataFrame:
-        """Add `landed_at`: that of the last snapshot at or before `at`, or null if there is none.
+        """Add the `snapshot_no` and `landed_at` of the last snapshot at or before `at`, or nulls if there is none.
 
         Each snapshot is listed under the days on which it was the latest, which makes this an equi-join.
         """
         start, end = F.col("landed_at"), F.col("next_landed_at")
         days = F.sequence(_day_no(start), _day_no(F.coalesce(end, start)))
-        reigns = self.frame.select(start, end, F.explode(days).alias("reign_day"))
+        reigns = self.frame.select("snapshot_no", start, end, F.explode(days).alias("reign_day"))
         same_day = F.col("reign_day") == _day_no(F.least(at, instant(self.latest)))
         covers = (start <= at) & (end.isNull() | (at < end))
         return rows.join(reigns, same_day & covers, "left").drop("reign_day", "next_landed_at")

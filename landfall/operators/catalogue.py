@@ -6,8 +6,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.clock import bucket_start, epoch_hours, from_epoch, hour_bucket, hour_folder, instant
-from landfall.functions.csv_text import record_count, records_of, rows_of
+from landfall.functions.clock import (
+    HOUR_MICROS,
+    bucket_start,
+    epoch_hours,
+    epoch_micros,
+    from_epoch,
+    hour_bucket,
+    hour_folder,
+    instant,
+)
+from landfall.functions.csv_text import header_of, record_count, records_of, rows_of
+from landfall.functions.text import fold_case
 from landfall.operators.constraints import any_of
 from landfall.operators.data_files import FEED, FILE_ORDER, is_first_of_file, is_good, read_by_name
 from landfall.operators.groups import Timeline
@@ -110,6 +120,42 @@ def volume_alerts(files: DataFrame, lookback: int = 5, min_files: int = 3, toler
     return rated.select("object_key", n_records, baseline, status.alias("status"))
 
 
+def header_periods(files: DataFrame) -> DataFrame:
+    """Each longest run of a feed's files with one `header_line`, ignoring case: when each site changed its contract.
+
+    Files without a header are passed over. `first_key` is the file that opens the run.
+    """
+    header_line = F.col("header_line")
+    headers = files.select(*FEED, *FILE_ORDER, fold_case(header_of(F.col("body"))).alias("header_line"))
+    paired = _FILES_OF_FEED.with_last_before(materialize(headers, "headers").where(header_line != ""), header_line, "old")
+    opens_run = F.when(~header_line.eqNullSafe(F.col("old")), F.col("object_key"))
+    return (
+        _FILES_OF_FEED.with_last_before(paired, opens_run, "opened_by")
+        .groupBy(*FEED, F.coalesce(opens_run, "opened_by").alias("first_key"), header_line)
+        .agg(
+            F.min("snapshot_hour").alias("first_hour"),
+            F.max("snapshot_hour").alias("last_hour"),
+            F.count(F.lit(1)).alias("n_files"),
+        )
+    )
+
+
+def delivery_lag(files: DataFrame) -> DataFrame:
+    """How long after the start of their hour each feed's snapshots became available. No body is read.
+
+    An hour counts from its first file, so reruns do not make a feed look slow. It is late if it had ended by then.
+    """
+    lag = F.col("lag_micros")
+    lag_micros = epoch_micros(F.col("last_modified")) - epoch_micros(bucket_start(F.col("snapshot_hour")))
+    hours = files.groupBy(*FEED, "snapshot_hour").agg(F.min(lag_micros).alias("lag_micros"))
+    return hours.groupBy(*FEED).agg(
+        F.count(lag).alias("n_hours"),
+        F.count_if(lag >= HOUR_MICROS).alias("n_late_hours"),
+        (F.avg(lag) / 1_000_000).alias("mean_lag_seconds"),
+        (F.max(lag) / 1_000_000).alias("max_lag_seconds"),
+    )
+
+
 def _median(values: Column) -> Column:
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -36,7 +36,7 @@ def length_violations(rows: DataFrame, max_lengths: Mapping[str, int], identify_
         )
         for name, limit in max_lengths.items()
     ]
-    offending = rows.where(_too_long(max_lengths)).select(*identify_by, F.inline(F.array(*lengths)))
+    offending = rows.where(any_too_long(max_lengths)).select(*identify_by, F.inline(F.array(*lengths)))
     return offending.where(F.col("n_chars") > F.col("max_chars")).distinct()
 
 
@@ -79,7 +79,7 @@ def flag_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
         unmatched.append(F.col(found).isNull() & typed[link.column].isNotNull())
     broken = {
         "not_null": any_of(F.col(name).isNull() for name in spec.required),
-        "max_length": _too_long(spec.max_lengths),
+        "max_length": any_too_long(spec.max_lengths),
         "type": any_of(F.col(name).isNotNull() & typed[name].isNull() for name in loose),
         "foreign_key": any_of(unmatched),
     }
@@ -111,5 +111,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _too_long(max_lengths: Mapping[str, int]) -> Column:
+def any_too_long(max_lengths: Mapping[str, int]) -> Column:
+    """Whether any of these columns holds more code points than its limit."""
     return F.coalesce(any_of(F.length(name) > limit for name, limit in max_lengths.items()), F.lit(False))

@@ -21,7 +21,9 @@ from landfall.workspace import materialize
 FEED = ("site", "table_name")
 FILE_ORDER = ("snapshot_hour", "last_modified", "object_key")
 
-_DATA_FILE_KEY = rf"\Alanding/[^/]+/[^/]+/{HOUR_PATTERN}/[^/_.][^/]*\.csv\z"
+ZONE_PREFIX = "landing/"
+
+_DATA_FILE_KEY = rf"\A{ZONE_PREFIX}[^/]+/[^/]+/{HOUR_PATTERN}/[^/_.][^/]*\.csv\z"
 
 
 def locate(objects: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def locate(objects: DataFrame) -> DataFrame:
             "site": F.split_part(key, F.lit("/"), F.lit(2)),
             "table_name": F.split_part(key, F.lit("/"), F.lit(3)),
             "snapshot_hour": hour,
-            "is_data_file": key.startswith("landing/") & key.rlike(_DATA_FILE_KEY) & bucket_start(hour).isNotNull(),
+            "is_data_file": key.startswith(ZONE_PREFIX) & key.rlike(_DATA_FILE_KEY) & bucket_start(hour).isNotNull(),
         }
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import fold_case, to_integer
+from landfall.operators.constraints import any_of, any_too_long
 from landfall.operators.data_files import (
     FILE_ORDER,
     fits_header,
@@ -22,7 +23,7 @@ from landfall.operators.data_files import (
     with_values,
 )
 from landfall.operators.groups import latest_per_key
-from landfall.spec import ForeignKey
+from landfall.spec import ForeignKey, TableSpec
 
 
 def entries_in_force(contracts: DataFrame) -> DataFrame:
@@ -73,11 +74,10 @@ def contract_violations(files: DataFrame, contracts: DataFrame) -> DataFrame:
     unreadable = F.when(field_type == "bigint", to_integer(value).isNull()).when(
         field_type == "int", to_integer(value, "int").isNull()
     )
-    counted = values.groupBy("object_key", "field_no", "field_name").agg(
-        F.count_if(~F.col("is_nullable") & value.isNull()).alias("n_null"),
-        F.count_if(value.isNotNull() & unreadable).alias("n_mistyped"),
+    violations = values.where(F.when(value.isNull(), ~F.col("is_nullable")).otherwise(unreadable))
+    return violations.groupBy("object_key", "field_no", "field_name").agg(
+        F.count_if(value.isNull()).alias("n_null"), F.count(value).alias("n_mistyped")
     )
-    return counted.where((F.col("n_null") > 0) | (F.col("n_mistyped") > 0))
 
 
 def inferred_contracts(files: DataFrame, integer_percent: int = 95) -> DataFrame:
@@ -105,6 +105,20 @@ def inferred_contracts(files: DataFrame, integer_percent: int = 95) -> DataFrame
     )
 
 
+def violations_per_file(files: DataFrame, spec: TableSpec, integer_columns: Collection[str]) -> DataFrame:
+    """Whether each file would load: its good `n_records`, those that are `n_null` or `n_too_long`, and repeated keys."""
+    records = read_by_name(files, spec.columns, integer_columns, keep_empty=True)
+    per_key = records.groupBy("object_key", F.when(is_good(), F.col(spec.key)).alias("key")).agg(
+        F.count_if(is_good()).alias("n_records"),
+        F.count_if(is_good() & any_of(F.col(name).isNull() for name in spec.required)).alias("n_null"),
+        F.count_if(is_good() & any_too_long(spec.max_lengths)).alias("n_too_long"),
+    )
+    return per_key.groupBy("object_key").agg(
+        *(F.sum(name).alias(name) for name in ("n_records", "n_null", "n_too_long")),
+        F.count_if(F.col("key").isNotNull() & (F.col("n_records") > 1)).alias("n_repeated_keys"),
+    )
+
+
 def orphans_per_file(
     child_files: DataFrame, parent_files: DataFrame, link: ForeignKey, integer_columns: Collection[str]
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.clock import hour_bucket, instant, utc_time
 from landfall.functions.text import labels_where
 from landfall.operators.calendar import Calendar
+from landfall.operators.groups import latest_per_key
 from landfall.workspace import control_frame
 
 BLOCK = 32
@@ -50,7 +51,7 @@ class History:
         return range(max(1, min(BLOCK, self.calendar.size)))
 
     def restricted_to(self, times: Collection[datetime]) -> "History":
-        """The history of just these existing snapshots. The scan skips the stored data outside their time span."""
+        """The history of just these existing snapshots. Its time span is a plain filter that a scan can prune by."""
         calendar = Calendar.listing(self.rows.sparkSession, times)
         span = F.col("landed_at").between(instant(min(times, default=None)), instant(calendar.latest))
         rows = self.rows.where(span).join(calendar.frame.select("landed_at"), "landed_at", "left_semi")
@@ -145,7 +146,7 @@ def memberships(history: History, group: str) -> DataFrame:
 
 
 def as_of(history: History, moments: Sequence[datetime]) -> DataFrame:
-    """For each moment, `as_of`, the whole snapshot that was the latest then. The scan skips all other snapshots."""
+    """For each moment, `as_of`, the whole snapshot that was the latest then. No other snapshot is shuffled."""
     moments = sorted(set(map(utc_time, moments)))
     landed_at = F.col("landed_at")
     chosen = history.rows.agg(*(F.max(F.when(landed_at <= instant(m), landed_at)) for m in moments)).first()
@@ -165,26 +166,42 @@ def look_up(history: History, rows: DataFrame, at: str, attributes: Sequence[str
 
     Also adds that snapshot's `landed_at` and a `status` of `found`, `absent` or `no_snapshot`.
     """
-    known = [F.col(name).alias(f"known_{name}") for name in attributes]
-    records = history.rows.select("landed_at", history.key, *known, F.lit(True).alias("is_known")).distinct()
-    matched = history.calendar.in_force(rows, F.col(at)).join(records, ["landed_at", history.key], "left")
-    status = F.when(F.col("landed_at").isNull(), "no_snapshot").when(F.col("is_known"), "found").otherwise("absent")
-    return matched.select(*rows.columns, "landed_at", status.alias("status"), *(f"known_{name}" for name in attributes))
+    known = {name: f"known_{name}" for name in attributes}
+    records = history.presence(attributes).withColumnsRenamed({**known, history.key: "known_key"})
+    bit = (F.col("snapshot_no") % BLOCK).cast("int")
+    in_that_snapshot = (F.col("block_start") == F.col("snapshot_no") - bit) & (F.bit_get("seen", bit) == 1)
+    dated = history.calendar.in_force(rows, F.col(at))
+    matched = dated.join(records, (F.col(history.key) == F.col("known_key")) & in_that_snapshot, "left")
+    is_found = F.col("seen").isNotNull()
+    status = F.when(F.col("landed_at").isNull(), "no_snapshot").when(is_found, "found").otherwise("absent")
+    return matched.select(*rows.columns, "landed_at", status.alias("status"), *known.values())
 
 
 def last_copy_per_hour(history: History) -> DataFrame:
-    """Each `snapshot_hour`'s last snapshot, with `n_copies`: how many rows its key had in the whole hour."""
-    hour = hour_bucket(F.col("landed_at"))
-    is_last = ~hour.eqNullSafe(hour_bucket(F.col("next_landed_at")))
-    hours = history.calendar.frame.select("landed_at", hour.alias("snapshot_hour"), is_last.alias("is_last"))
-    kept = F.first(F.when(F.col("is_last"), F.struct(*history.attributes)), ignorenulls=True)
-    return (
-        history.rows.join(hours, "landed_at")
-        .groupBy(history.key, "snapshot_hour")
-        .agg(kept.alias("kept"), F.count(F.lit(1)).alias("n_copies"))
-        .where(F.col("kept").isNotNull())
-        .select("snapshot_hour", history.key, "kept.*", "n_copies")
-    )
+    """Each `snapshot_hour`'s last snapshot, with `n_copies`: how many rows its key had in the whole hour.
+
+    Superseded snapshots are only counted by key, and only the hours that have one take part in the join with them.
+    """
+    calendar = history.calendar.frame.select("landed_at", hour_bucket(F.col("landed_at")).alias("snapshot_hour"))
+    hour = Window.partitionBy("snapshot_hour")
+    is_first, is_last = (F.col("landed_at") == extreme("landed_at").over(hour) for extreme in (F.min, F.max))
+    roles = calendar.withColumn("role", F.when(~is_last, "superseded").when(is_first, "only").otherwise("rerun"))
+
+    def copies(role: str, columns: Sequence[str]) -> DataFrame:
+        snapshots = history.calendar.as_lookup(roles.where(F.col("role") == role))
+        return history.rows.join(snapshots, "landed_at").groupBy("snapshot_hour", *columns).count()
+
+    earlier = copies("superseded", [history.key]).withColumnRenamed("count", "earlier")
+    reruns = copies("rerun", history.columns).join(earlier, ["snapshot_hour", history.key], "left")
+    reruns = reruns.withColumn("count", F.col("count") + F.coalesce("earlier", F.lit(0))).drop("earlier")
+    return copies("only", history.columns).unionByName(reruns).withColumnRenamed("count", "n_copies")
+
+
+def rebuild(changes: DataFrame, key: str, moment: datetime) -> DataFrame:
+    """The table at `moment` from its `change_feed` alone, with the time at which each row last changed."""
+    so_far = changes.where(F.col("landed_at") <= instant(moment)).drop("changed_columns")
+    surviving = latest_per_key(so_far, [key], ["landed_at"]).where(F.col("change_type") != "delete")
+    return surviving.withColumn("changed_at", F.col("landed_at")).drop("landed_at", "change_type")
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -200,11 +217,6 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return current.select(key, "current.*", "change_type")
 
 
-def snapshot_partition() -> Column:
-    """A partition name that is unique to each row's `landed_at`."""
-    return F.translate(F.col("landed_at").cast("string"), "-: .", "")
-
-
 def _change(snapshot_no: Column, change_type: Column, changed_columns: Column) -> Column:
     return F.struct(
         snapshot_no.alias("snapshot_no"), change_type.alias("change_type"), changed_columns.alias("changed_columns")

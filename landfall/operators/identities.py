@@ -31,7 +31,8 @@ def duplicate_groups(rows: DataFrame, key: str, identity: Sequence[str]) -> Data
         complete = complete.where(F.trim(name) != "")
     normalized = F.struct(*(fold_case(F.trim(name)).alias(name) for name in identity))
     holders = complete.distinct().select(F.col(key).cast("bigint").alias("node"), normalized.alias("identity"))
-    members = connected_components(_to_least(holders, "identity", "node").select("node", "least"))
+    links = _to_least(materialize(holders, "identities"), "identity", "node").select("node", "least")
+    members = connected_components(links)
     sized = with_group_aggregate(members, ["root"], F.sum, F.lit(1), "group_size", salt_by="node")
     return sized.select(F.col("node").alias(key), F.col("root").alias("group_id"), "group_size")
 

@@ -4,6 +4,7 @@
 `started_at`, `finished_at`, `source_count`, `error_text`, and a `path_key` if the write reported success.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +42,24 @@ def reconcile_rows(source: DataFrame, landed: DataFrame, key: str) -> DataFrame:
     return contents.groupBy(key).agg(n_landed.alias("n_landed"), n_agreeing.alias("n_agreeing"), status.alias("status"))
 
 
+def keys_at_several_sites(landed: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """The non-null keys that more than one `site` lists, although each row should belong to one.
+
+    Gives `n_sites`, the least and greatest of them, and `n_variants`, which is 1 if all the records agree.
+    """
+    return (
+        landed.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count_distinct("site").alias("n_sites"),
+            F.min("site").alias("first_site"),
+            F.max("site").alias("last_site"),
+            F.count_distinct(F.struct(*attributes)).alias("n_variants"),
+        )
+        .where(F.col("n_sites") > 1)
+    )
+
+
 def reconcile_counts(log: DataFrame, files: DataFrame) -> DataFrame:
     """Per hour folder, the writes and rows that were logged beside the files and records that are there."""
     writes = log.where(F.col("path_key").isNotNull()).select("log_id", "path_key", "source_count").distinct()

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from landfall.college import INTAKE, STUDENT
 from landfall.functions.clock import instant
-from landfall.jobs.history_upkeep import erase_departed, merge_into_mirror
+from landfall.jobs.history_upkeep import by_snapshot, erase_departed, merge_into_mirror
 from landfall.operators import history, profiles
 from landfall.operators.identities import duplicate_groups
 from landfall.plans.inputs import RUN_TIME, scratch_table, scratch_zone, student_history
 from landfall.sources.dialects import LOSSLESS
+from landfall.sources.landing import DELTA_PREFIX
 from landfall.sources.tables import read_stored
 
 AS_OF_MOMENTS = (datetime(2023, 12, 19), datetime(2023, 12, 23, 2, 30), datetime(2023, 12, 29, 2), RUN_TIME)
 SECOND_MIRROR_RUN_FROM = datetime(2023, 12, 29)
-DELTA_PREFIX = "deltas/postgres/"
+REBUILD_MOMENT = datetime(2023, 12, 29, 2)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,13 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_feed(student_history(spark, data_dir))
 
 
+def snapshot_rebuild_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the change feed, and rebuild a past state of the student table from it without any full snapshot."""
+    feed = scratch_table(spark, "changes")
+    feed.replace(history.change_feed(student_history(spark, data_dir)))
+    return history.rebuild(feed.read(), STUDENT.key, REBUILD_MOMENT)
+
+
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each version of each student with the period in which it was valid."""
     table = scratch_table(spark, "versions")
@@ -81,7 +89,7 @@ def course_enrolment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_erase_departed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by snapshot, erase the students who left the source, and count what stayed and went."""
     store = scratch_table(spark, "history")
-    store.replace(read_stored(spark, data_dir, "student_history"), history.snapshot_partition())
+    store.replace(read_stored(spark, data_dir, "student_history"), by_snapshot())
     erased = erase_departed(store, read_stored(spark, data_dir, "student"), STUDENT.key).counts
     kept = store.read().groupBy("landed_at").agg(F.count(F.lit(1)).alias("n_kept"))
     return kept.join(erased, "landed_at", "full").fillna(0).withColumnRenamed("n_keys_erased", "n_students_erased")

@@ -53,6 +53,11 @@ SELECT {STUDENT_LIST}, CAST(row_number() OVER (PARTITION BY studentid ORDER BY v
 FROM runs JOIN calendar USING (landed_at)
 """
 
+SNAPSHOT_REBUILD_FROM_CHANGES = f"""
+SELECT {STUDENT_LIST}, valid_from AS changed_at FROM ({STUDENT_VERSION_HISTORY})
+WHERE valid_from <= TIMESTAMP '2023-12-29 02:00:00' AND (is_current OR valid_to > TIMESTAMP '2023-12-29 02:00:00')
+"""
+
 SNAPSHOT_MERGE_MIRROR = f"""
 WITH {SNAPSHOTS}
 SELECT {STUDENT_LIST}, min(landed_at) OVER own AS first_seen_at, landed_at AS last_seen_at,

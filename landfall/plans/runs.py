@@ -2,24 +2,30 @@
 
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.college import SOURCE_TABLES
+from landfall.college import INTAKE, SOURCE_TABLES
 from landfall.functions.csv_text import header_of
-from landfall.jobs.config import Contract, JobConfig, TableEntry, configs_from_tables
-from landfall.jobs.snapshot import ACTIVE_FLAG, REPORT_SCHEMA, SnapshotJob, report, summarize
+from landfall.jobs.config import JobConfig, configs_from_tables
+from landfall.jobs.increments import IncrementalExtract
+from landfall.jobs.snapshot import REPORT_SCHEMA, SnapshotJob, report, require_success, summarize
+from landfall.operators.checksums import verify_copy
 from landfall.operators.data_files import data_files, folder_key, record_texts
 from landfall.plans.inputs import RUN_TIME, scratch_zone
+from landfall.sources.dialects import LOSSLESS
 from landfall.sources.extracts import StoredSource
-from landfall.sources.landing import LandingZone
+from landfall.sources.landing import INCREMENT_PREFIX, LandingZone
 from landfall.sources.objects import read_objects
 from landfall.sources.tables import read_stored
 from landfall.workspace import concurrently, control_frame
 
+ALL_COLUMNS = JobConfig.of_columns({spec.name: ",".join(spec.columns) for spec in SOURCE_TABLES})
+NIGHTLY_RUNS = (datetime(2023, 12, 30), datetime(2023, 12, 31), datetime(2024, 1, 1), datetime(2024, 1, 2))
+
 
 def snapshot_active_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the `hourly` config and return every record that it landed, as written, with its folder and header."""
@@ -46,8 +52,7 @@ def snapshot_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a run in its second write, restart it twice in the next hour, and count what landed."""
-    contracts = {spec.name: Contract(",".join(spec.columns)) for spec in SOURCE_TABLES}
-    job = _job(spark, data_dir, JobConfig([TableEntry(name, ACTIVE_FLAG) for name in contracts], contracts.get))
+    job = _job(spark, data_dir, ALL_COLUMNS)
     started = RUN_TIME + timedelta(minutes=59)
     with suppress(_Stop):
         replace(job, zone=_ZoneThatStops(spark, job.zone.root), tables_at_once=1).run(started, "drill")
@@ -66,12 +71,42 @@ def snapshot_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def snapshot_verify_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the four source tables, then tell by checksums which columns arrived intact and which were trimmed."""
+    job = _job(spark, data_dir, ALL_COLUMNS)
+    require_success(job.run(RUN_TIME))
+    verdicts = (
+        verify_copy(job.extract(spec.name), job.zone.read(spec.name, spec.schema), spec.key).select(
+            F.lit(spec.name).alias("table_name"), "*"
+        )
+        for spec in SOURCE_TABLES
+    )
+    return reduce(DataFrame.unionByName, verdicts)
+
+
+def snapshot_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the submissions received since the night before on four nights, and measure each night's folder."""
+    zone = scratch_zone(spark, prefix=INCREMENT_PREFIX, dialect=LOSSLESS)
+    submissions = read_stored(spark, data_dir, "student_intake")
+    for midnight in NIGHTLY_RUNS:
+        IncrementalExtract(zone, INTAKE.name, "received_at").run(submissions, midnight)
+    return (
+        zone.read(INTAKE.name, INTAKE.schema)
+        .groupBy("path_key")
+        .agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+
+
 def _configs(spark: SparkSession, data_dir: str) -> dict[str, JobConfig]:
     return configs_from_tables(*(read_stored(spark, data_dir, name) for name in ("table_list", "table_contracts")))
 
 
 def _config(spark: SparkSession, data_dir: str, name: str) -> JobConfig:
-    return _configs(spark, data_dir).get(name, JobConfig([], {}.get))
+    return _configs(spark, data_dir).get(name, JobConfig.of_columns({}))
 
 
 def _job(spark: SparkSession, data_dir: str, config: JobConfig) -> SnapshotJob:

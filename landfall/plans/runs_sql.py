@@ -1,7 +1,7 @@
 """What the plans in `runs` return, as DuckDB SQL."""
 
 from landfall.college import SOURCE_TABLES
-from landfall.plans.shared_sql import IN_FORCE, cells, folded, trimmed
+from landfall.plans.shared_sql import IN_FORCE, cells, folded, hour_of, trimmed
 
 _SOURCES = " UNION ALL ".join(
     f"SELECT '{t.name.lower()}' AS source, {t.columns} AS available, count(*) AS n_rows FROM {t.name}"
@@ -58,3 +58,21 @@ SNAPSHOT_RESUME_AFTER_STOP = " UNION ALL ".join(
         count(DISTINCT {t.key}) AS n_ids, {1 if t.name == "Professor" else 2} AS landed_by_attempt FROM {t.name}"""
     for t in SOURCE_TABLES
 )
+
+SNAPSHOT_VERIFY_LANDING = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS table_name, '{name}' AS column_name, count(*) AS n_source, count(*) AS n_landed,
+        CASE WHEN bool_or({name}::VARCHAR <> {trimmed(f"{name}::VARCHAR")}) THEN 'trimmed' ELSE 'identical' END AS verdict
+    FROM {t.name}"""
+    for t in SOURCE_TABLES
+    for name in t.columns
+)
+
+SNAPSHOT_INCREMENTAL_EXTRACT = f"""
+SELECT 'increments/postgres/StudentIntake/' || {hour_of("run_at")} || '/' AS path_key, count(*) AS n_records,
+    min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM (
+    SELECT *, greatest(date_trunc('day', received_at) + INTERVAL 1 DAY, TIMESTAMP '2023-12-30 00:00:00') AS run_at
+    FROM student_intake
+)
+WHERE run_at <= TIMESTAMP '2024-01-02 00:00:00' GROUP BY path_key
+"""

@@ -1,14 +1,14 @@
 """Reading, auditing and maintaining the landing zone that `landing_objects` holds."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.college import COURSE, INTEGER_COLUMNS, PROFESSOR, SOURCE_TABLES, STUDENT
 from landfall.functions.clock import day_of_bucket
-from landfall.jobs.zone_upkeep import compact, restore_table, thin_out
+from landfall.jobs.zone_upkeep import CompactedTable, restore_table, thin_out
 from landfall.operators import catalogue, file_checks, reconciliation
 from landfall.operators.data_files import (
     data_files,
@@ -21,7 +21,7 @@ from landfall.operators.data_files import (
 from landfall.plans.inputs import files_to_parse, objects_to_parse, scratch_table, student_parents
 from landfall.sources.objects import export_objects, walk_objects
 from landfall.sources.tables import read_stored
-from landfall.workspace import scratch_folder
+from landfall.workspace import concurrently, scratch_folder
 
 PERIODS = ("2023", "2023/12", "2024/01/01", "2023/12/31/20")
 COVERAGE_HORIZON = datetime(2024, 1, 1, 4)
@@ -79,6 +79,21 @@ def landing_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.withColumnsRenamed({"parent_key": "course_key", "n_missing": "n_missing_courses"})
 
 
+def landing_row_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed student file's missing values, overlong text and repeated ids."""
+    return file_checks.violations_per_file(files_to_parse(spark, data_dir, STUDENT.name), STUDENT, INTEGER_COLUMNS)
+
+
+def landing_header_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each site landed a table under one header."""
+    return catalogue.header_periods(data_files(read_stored(spark, data_dir, "landing_objects")))
+
+
+def landing_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How punctually each site delivers each table."""
+    return catalogue.delivery_lag(data_files(read_stored(spark, data_dir, "landing_objects")))
+
+
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a catalogue of the zone by site, table and hour."""
     table = scratch_table(spark, "inventory")
@@ -103,9 +118,13 @@ def landing_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's source row against the records in the sites' newest snapshots."""
-    newest = newest_files(files_to_parse(spark, data_dir, STUDENT.name))
-    landed = read_by_name(newest, STUDENT.columns, INTEGER_COLUMNS).where(is_good())
-    return reconciliation.reconcile_rows(read_stored(spark, data_dir, "student"), landed, STUDENT.key)
+    source = read_stored(spark, data_dir, "student")
+    return reconciliation.reconcile_rows(source, _newest_students(spark, data_dir), STUDENT.key)
+
+
+def landing_site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students whom the newest snapshots of several sites list."""
+    return reconciliation.keys_at_several_sites(_newest_students(spark, data_dir), STUDENT.key, STUDENT.attributes)
 
 
 def extract_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +144,8 @@ def landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export_objects(objects, "landing/", target)
     return walk_objects(spark, target).select(
         F.col("object_key").alias("relative_path"),
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
+        F.octet_length("body").cast("bigint").alias("n_bytes"),
+        F.sha2("body", 256).alias("sha256"),
     )
 
 
@@ -139,18 +158,18 @@ def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the snapshots of all four tables into typed tables, and measure each table's days."""
-    tables = {spec.name: scratch_table(spark, "compacted") for spec in SOURCE_TABLES}
-    quarantine = scratch_table(spark, "quarantine")
-    compact(objects_to_parse(spark, data_dir), SOURCE_TABLES, INTEGER_COLUMNS, tables, quarantine)
+    objects = objects_to_parse(spark, data_dir)
+    tables = [CompactedTable(spec, INTEGER_COLUMNS, scratch_table(spark, "compacted")) for spec in SOURCE_TABLES]
+    concurrently(spark, [partial(table.compact, objects) for table in tables])
     stored = (
-        table.read().select(
-            F.lit(spec.name).alias("table_name"),
+        table.rows().select(
+            F.lit(table.spec.name).alias("table_name"),
             day_of_bucket(F.col("snapshot_hour")).alias("snapshot_day"),
             "object_key",
-            F.col(spec.key).alias("id"),
-            sum(F.col(name).isNull().cast("int") for name in spec.columns).alias("nulls"),
+            F.col(table.spec.key).alias("id"),
+            sum(F.col(name).isNull().cast("int") for name in table.spec.columns).alias("nulls"),
         )
-        for spec, table in zip(SOURCE_TABLES, tables.values())
+        for table in tables
     )
     return (
         reduce(DataFrame.unionByName, stored)
@@ -170,3 +189,8 @@ def landing_restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, parents = objects_to_parse(spark, data_dir), student_parents(spark, data_dir)
     restore_table(objects, STUDENT, INTEGER_COLUMNS, parents, target, quarantine)
     return target.read()
+
+
+def _newest_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    newest = newest_files(files_to_parse(spark, data_dir, STUDENT.name))
+    return read_by_name(newest, STUDENT.columns, INTEGER_COLUMNS).where(is_good())

@@ -239,3 +239,41 @@ SELECT {STUDENT_LIST}, site, snapshot_hour FROM newest_good
 WHERE table_name = 'Student' AND NOT {HAS_NULL} AND NOT {TOO_LONG} AND courseid IN (SELECT courseid FROM course)
 QUALIFY row_number() OVER (PARTITION BY studentid ORDER BY {NEWEST_FIRST}, record_no DESC) = 1
 """
+
+LANDING_ROW_CONSTRAINT_CHECK = f"""
+WITH {LANDED},
+good AS (SELECT *, count(studentid) OVER (PARTITION BY object_key, studentid) AS copies FROM records WHERE fault IS NULL)
+SELECT object_key, count(record_no) AS n_records, count(record_no) FILTER ({HAS_NULL}) AS n_null,
+    count(record_no) FILTER ({TOO_LONG}) AS n_too_long, count(DISTINCT studentid) FILTER (copies > 1) AS n_repeated_keys
+FROM files f LEFT JOIN good USING (object_key) WHERE f.table_name = 'Student' GROUP BY object_key
+"""
+
+LANDING_HEADER_TIMELINE = f"""
+WITH {LANDED},
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY site, table_name ORDER BY {FILE_ORDER})
+        - row_number() OVER (PARTITION BY site, table_name, header_line ORDER BY {FILE_ORDER}) AS island
+    FROM (SELECT * REPLACE ({folded("header_line")} AS header_line) FROM files WHERE header_line IS NOT NULL)
+)
+SELECT site, table_name, first(object_key ORDER BY {FILE_ORDER}) AS first_key, header_line,
+    min(snapshot_hour) AS first_hour, max(snapshot_hour) AS last_hour, count(*) AS n_files
+FROM islands GROUP BY site, table_name, header_line, island
+"""
+
+LANDING_DELIVERY_LAG = f"""
+WITH {LANDED},
+hours AS (
+    SELECT site, table_name, (epoch_us(min(last_modified)) - epoch_us(hour_start)) / 1e6 AS seconds
+    FROM files GROUP BY site, table_name, hour_start
+)
+SELECT site, table_name, count(*) AS n_hours, count(*) FILTER (seconds >= 3600) AS n_late_hours,
+    avg(seconds) AS mean_lag_seconds, max(seconds) AS max_lag_seconds
+FROM hours GROUP BY site, table_name
+"""
+
+LANDING_SITE_CONFLICTS = f"""
+WITH {LANDED}
+SELECT studentid, count(DISTINCT site) AS n_sites, min(site) AS first_site, max(site) AS last_site,
+    count(DISTINCT row({STUDENT_LIST})) AS n_variants
+FROM newest_good WHERE table_name = 'Student' AND studentid IS NOT NULL GROUP BY studentid HAVING n_sites > 1
+"""

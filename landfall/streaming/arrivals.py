@@ -120,7 +120,7 @@ class WriteMatchStream:
         spark = log.sparkSession
         self._events = write_events(log, data_files(objects))
         folder_day = day_of_bucket(F.regexp_substr("path_key", F.lit(f"{HOUR_PATTERN}/$")))
-        day = F.coalesce(folder_day, F.lit("none"))
+        day = F.coalesce(F.replace(folder_day, F.lit("/")).cast("int"), F.lit(0))
         self._ledger = Ledger(spark, files.join(folder, "events"), self._events.schema, day)
         # Files only ever add matches, so a write's largest count is its latest.
         latest = partial(latest_per_key, keys=["log_id"], order=["n_matches"])

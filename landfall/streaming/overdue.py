@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from landfall.functions.clock import bucket_start, epoch_hours, epoch_micros, from_epoch, hour_bucket, instant
+from landfall.functions.clock import (
+    HOUR_MICROS,
+    bucket_start,
+    epoch_hours,
+    epoch_micros,
+    from_epoch,
+    hour_bucket,
+    instant,
+)
 from landfall.operators.data_files import FEED, data_files
 from landfall.sources import files
 from landfall.streaming.sinks import read_file_sink, start
 
-_MICROSECOND = timedelta(microseconds=1)
-_HOUR_MICROS = timedelta(hours=1) // _MICROSECOND
 _NEVER_LATE = datetime(2200, 1, 1)
 _EVENTS = "site string, table_name string, hour_no bigint, event string, at bigint"
 _STATE = "next_hour bigint, open_hours array<bigint>, early_hours array<bigint>, early_arrivals array<bigint>"
@@ -40,7 +46,7 @@ class OverdueAlertStream:
     ):
         self._folder, self._wall_clock = folder, wall_clock
         timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock else GroupStateTimeout.EventTimeTimeout
-        deadlines = _Deadlines(grace // _MICROSECOND, wall_clock)
+        deadlines = _Deadlines(grace // timedelta(microseconds=1), wall_clock)
         feeds = _arrivals_with_clock(objects, tables).groupBy(*FEED)
         events = feeds.applyInPandasWithState(deadlines.watch, _EVENTS, _STATE, "append", timeout)
         self._events = events.select(
@@ -93,7 +99,7 @@ class _Deadlines:
     wall_clock: bool
 
     def due(self, hour_no: int) -> int:
-        return (hour_no + 1) * _HOUR_MICROS + self.grace_micros
+        return (hour_no + 1) * HOUR_MICROS + self.grace_micros
 
     def watch(self, feed: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         next_hour, open_hours, early_hours, early_arrivals = state.getOption or (None, [], [], [])

@@ -74,15 +74,15 @@ class MergingTable:
 
 
 class Ledger:
-    """An append-only set of rows, stored in one folder per `day`, a `YYYY/MM/DD` expression that copies share."""
+    """An append-only set of rows, stored in one folder per `day`, an integer expression that copies share."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self.day = F.translate(day, "/", "-")
+        self.day = day
 
-    def read(self, days: Collection[str]) -> DataFrame:
+    def read(self, days: Collection[int]) -> DataFrame:
         """The rows of some values of `self.day`, as stored at this moment."""
         folders = [path for day in days if files.exists(self._spark, path := files.join(self._path, f"day={day}"))]
         if not folders:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.clock import day_bucket, epoch_hours, from_epoch, hour_bucket
+from landfall.functions.clock import epoch_hours, from_epoch, hour_bucket
 from landfall.jobs.intake import Intake
 from landfall.operators.constraints import flag_violations
 from landfall.operators.groups import latest_per_key
 from landfall.sources import files
 from landfall.sources.landing import LandingZone
 from landfall.streaming.sinks import Ledger, MergingTable, start_batches
-from landfall.workspace import collect_control, concurrently, control_frame
+from landfall.workspace import collect_control, concurrently
 
 
 class UpsertStream:
@@ -49,13 +49,13 @@ class ConstraintMonitor:
         spark = submissions.sparkSession
         self._verdicts = flag_violations(submissions, intake.spec, intake.parents).select(
             self._id,
-            from_epoch("HOUR", epoch_hours(F.col("received_at"))).alias("hour_start"),
+            epoch_hours(F.col("received_at")).alias("hour_no"),
             "has_null",
             "is_too_long",
             (F.col("is_mistyped") | F.col("is_orphan")).alias("has_bad_value"),
             (F.col("received_at") - F.col("submitted_at") > F.lit(late_after)).alias("is_late"),
         )
-        day = day_bucket(F.col("hour_start"))
+        day = F.floor(F.col("hour_no") / 24)
         self._ledger = Ledger(spark, files.join(folder, "verdicts"), self._verdicts.schema, day)
         # An hour's ledger only grows, so its largest count is its latest.
         latest = partial(latest_per_key, keys=["hour_start"], order=["n_rows"])
@@ -66,21 +66,21 @@ class ConstraintMonitor:
         return start_batches(self._verdicts, self._tally, self._folder, every)
 
     def _tally(self, batch: DataFrame, batch_no: int) -> None:
-        touched = collect_control(batch.select("hour_start").distinct().withColumn("day", self._ledger.day), "hours")
-        days = {row.day for row in touched}
-        hours = F.broadcast(control_frame(batch.sparkSession, touched, "hour_start timestamp_ntz"))
-        self._ledger.add_new(batch, self._ledger.read(days).join(hours, "hour_start", "left_semi"), [self._id])
-        self.counts.add(self._count(self._ledger.read(days).join(hours, "hour_start", "left_semi")), batch_no)
+        touched = collect_control(batch.select("hour_no").distinct().withColumn("day", self._ledger.day), "hours")
+        days, is_touched = {row.day for row in touched}, F.col("hour_no").isin([row.hour_no for row in touched])
+        self._ledger.add_new(batch, self._ledger.read(days).where(is_touched), [self._id])
+        self.counts.add(self._count(self._ledger.read(days).where(is_touched)), batch_no)
 
     @staticmethod
     def _count(verdicts: DataFrame) -> DataFrame:
-        return verdicts.groupBy("hour_start").agg(
+        counts = verdicts.groupBy("hour_no").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if("has_null").alias("n_null"),
             F.count_if("is_too_long").alias("n_too_long"),
             F.count_if("has_bad_value").alias("n_bad_value"),
             F.count_if("is_late").alias("n_late"),
         )
+        return counts.select(from_epoch("HOUR", F.col("hour_no")).alias("hour_start"), *counts.columns[1:])
 
 
 class HourlyLandingStream:
