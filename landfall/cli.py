@@ -1,0 +1,111 @@
+"""The `landfall` command line. What each command does is in `landfall.commands`."""
+
+import logging
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from inspect import getdoc
+
+from pyspark.sql import SparkSession
+
+from landfall import commands
+from landfall.session import build_session
+from landfall.workspace import scratch_scope
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = vars(build_parser().parse_args(argv))
+    command, master = options.pop("command"), options.pop("master")
+    logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
+    logging.getLogger("landfall").setLevel(logging.INFO)
+    spark = spark or build_session(master)
+    with scratch_scope(spark):
+        return command(spark, **options) or 0
+
+
+def build_parser() -> ArgumentParser:
+    """A parser whose options are named like the parameters of the functions in `landfall.commands`."""
+    parser = ArgumentParser(prog="landfall", description="Hourly CSV snapshots of relational tables, on Spark.")
+    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *option_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        description = getdoc(command)
+        subparser = subparsers.add_parser(command.__name__, help=description.splitlines()[0], description=description)
+        subparser.set_defaults(command=command)
+        for add_options in option_sets:
+            add_options(subparser)
+        return subparser
+
+    snapshot = add(commands.snapshot, _job_options)
+    snapshot.add_argument("--run-time", type=datetime.fromisoformat, help="names the hour folder; by default now")
+    snapshot.add_argument("--run-id", help="makes the run restartable: the same id resumes it")
+    snapshot.add_argument("--single-file", action="store_true", help="one file per table")
+    snapshot.add_argument("--lossless", action="store_true", help="keep outer white space and microseconds")
+    snapshot.add_argument("--apply-schema", action="store_true", help="use the contracts' declared names and types")
+    snapshot.add_argument("--consistent", action="store_true", help="show all tables as of one instant")
+
+    increment = add(commands.increment, _job_options)
+    increment.add_argument("--table", required=True)
+    increment.add_argument("--cursor", required=True, help="the timestamp column that grows as rows are added")
+    increment.add_argument("--until", type=datetime.fromisoformat, required=True)
+
+    add(commands.preview, _job_options)
+
+    load = add(commands.load)
+    load.add_argument("source_dir", help="folder with one <table>.parquet per table")
+    load.add_argument("--connection", required=True, help="JSON or YAML file with the connection details")
+
+    export = add(commands.export, _root, _target)
+    export.add_argument("--prefix", default=commands.ZONE_PREFIX)
+
+    audit = add(commands.audit, _root, _output)
+    audit.add_argument("report", choices=commands.REPORTS)
+    audit.add_argument("--at", type=datetime.fromisoformat, help="the report's horizon or cutoff; by default now")
+
+    compact = add(commands.compact, _root, _target, _table)
+    compact.add_argument("--day", dest="days", action="append", metavar="YYYY/MM/DD", help="by default all days")
+
+    restore = add(commands.restore, _root, _target, _table)
+    restore.add_argument("--source-dir", help="folder with the Parquet tables that foreign keys refer to")
+
+    add(commands.ingest, _root, _target, _table, _trigger)
+
+    watch = add(commands.watch, _root, _target, _table, _trigger)
+    watch.add_argument("--grace-minutes", type=int, default=15)
+
+    plan = add(commands.plan, _output)
+    plan.add_argument("name", choices=commands.PLANS, metavar="name", help="one of those that `plans` lists")
+    plan.add_argument("data_dir", help="folder with one <table>.parquet per table")
+
+    add(commands.plans)
+    return parser
+
+
+def _job_options(parser: ArgumentParser) -> None:
+    parser.add_argument("config", help="the job's YAML file")
+    parser.add_argument("--root", help="root of the file store; by default the job's bucket")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--connection", help="JSON or YAML file with the connection details")
+    source.add_argument("--source-dir", help="folder with one <table>.parquet per table, in place of a database")
+
+
+def _root(parser: ArgumentParser) -> None:
+    parser.add_argument("root", help="root of the file store, above its landing folder")
+
+
+def _target(parser: ArgumentParser) -> None:
+    parser.add_argument("target", help="folder that the command writes to")
+
+
+def _table(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, choices=commands.TABLES)
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the whole result as Parquet; by default it is previewed")
+
+
+def _trigger(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default catch up once")

@@ -1,0 +1,187 @@
+"""The commands of the command line: jobs on a real database and a real landing root."""
+
+import inspect
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landfall.college import INTEGER_COLUMNS, SOURCE_TABLES
+from landfall.functions.clock import utc_time
+from landfall.functions.text import fold_name
+from landfall.jobs.config import JobFile, read_job_file, read_yaml
+from landfall.jobs.increments import IncrementalExtract
+from landfall.jobs.snapshot import SnapshotJob, report, summarize
+from landfall.jobs.zone_upkeep import CompactedTable, restore_table, retention_decisions
+from landfall.models.trends import growth_forecast
+from landfall.operators import catalogue, file_checks, projection
+from landfall.operators.data_files import ZONE_PREFIX, data_files, malformed_records
+from landfall.plans import csv_sinks, database, estimates, extracts, history, loads, runs, streams, zone
+from landfall.sources import files
+from landfall.sources.database import Database
+from landfall.sources.dialects import LANDED, LOSSLESS
+from landfall.sources.extracts import DatabaseSource, Source, StoredSource
+from landfall.sources.frozen import frozen
+from landfall.sources.jdbc import replace_tables
+from landfall.sources.landing import INCREMENT_PREFIX, LandingZone
+from landfall.sources.objects import export_objects, follow_objects, walk_objects
+from landfall.sources.tables import VersionedTable, read_stored
+from landfall.streaming.arrivals import IngestStream
+from landfall.streaming.overdue import OverdueAlertStream
+
+TABLES = {spec.name: spec for spec in SOURCE_TABLES}
+
+# Each report is a function of the store's objects and of a moment.
+REPORTS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
+    "inventory": lambda objects, _: catalogue.inventory(data_files(objects)),
+    "missing-hours": lambda objects, horizon: catalogue.missing_hours(data_files(objects), horizon),
+    "lag": lambda objects, _: catalogue.delivery_lag(data_files(objects)),
+    "volume": lambda objects, _: catalogue.volume_alerts(data_files(objects)),
+    "unchanged": lambda objects, _: catalogue.unchanged_snapshots(data_files(objects)),
+    "growth": lambda objects, target: growth_forecast(data_files(objects), target),
+    "headers": lambda objects, _: catalogue.header_periods(data_files(objects)),
+    "malformed": lambda objects, _: malformed_records(data_files(objects), INTEGER_COLUMNS),
+    "draft-contracts": lambda objects, _: file_checks.inferred_contracts(data_files(objects)),
+    "retention": retention_decisions,
+}
+
+PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (runs, database, extracts, csv_sinks, loads, history, zone, streams, estimates)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def snapshot(
+    spark: SparkSession,
+    config: str,
+    root: str | None,
+    connection: str | None,
+    source_dir: str | None,
+    run_time: datetime | None,
+    run_id: str | None,
+    single_file: bool,
+    lossless: bool,
+    apply_schema: bool,
+    consistent: bool,
+) -> int:
+    """Land every active table of a job in its UTC hour folder.
+
+    A failing table does not stop the others, but makes the exit status 1.
+    """
+    job = read_job_file(spark, config, root)
+    dialect = LOSSLESS if lossless else LANDED
+    landing = LandingZone(spark, job.root, job.landing_prefix, dialect, single_file=single_file)
+    with _source(spark, job, connection, source_dir, consistent) as source:
+        outcomes = SnapshotJob(job.config, source, landing, apply_schema).run(run_time, run_id)
+    summarize(report(spark, outcomes)).show()
+    return int(any(outcome.status == "failed" for outcome in outcomes))
+
+
+def increment(
+    spark: SparkSession,
+    config: str,
+    root: str | None,
+    connection: str | None,
+    source_dir: str | None,
+    table: str,
+    cursor: str,
+    until: datetime,
+) -> None:
+    """Land the rows that an append-only table has gained since the previous run, apart from the full snapshots."""
+    job = read_job_file(spark, config, root)
+    landing = LandingZone(spark, job.root, INCREMENT_PREFIX, LOSSLESS)
+    with _source(spark, job, connection, source_dir) as source:
+        rows = SnapshotJob(job.config, source, landing).extract(table)
+        print(IncrementalExtract(landing, table, fold_name(cursor)).run(rows, until) or "nothing to land")
+
+
+def preview(spark: SparkSession, config: str, root: str | None, connection: str | None, source_dir: str | None) -> None:
+    """Show five rows, the row count and the column names of each active table's extract, landing nothing."""
+    job = read_job_file(spark, config, root)
+    with _source(spark, job, connection, source_dir) as source:
+        run = SnapshotJob(job.config, source, LandingZone(spark, job.root, job.landing_prefix))
+        for table in job.config.active_tables:
+            rows = run.extract(table)
+            projection.audit({table: rows}).show(truncate=False)
+            projection.preview(rows).show(truncate=False)
+
+
+def load(spark: SparkSession, source_dir: str, connection: str) -> None:
+    """Drop, create and fill the source tables in a database."""
+    rows = {name: read_stored(spark, source_dir, fold_name(name)) for name in TABLES}
+    replace_tables(Database.from_secret(spark, read_yaml(spark, connection)), SOURCE_TABLES, rows)
+
+
+def export(spark: SparkSession, root: str, target: str, prefix: str) -> None:
+    """Copy everything under a prefix to another root, byte for byte. Running it again completes the copy."""
+    print(f"{export_objects(walk_objects(spark, root, prefix), prefix, target)} files written")
+
+
+def audit(spark: SparkSession, root: str, report: str, at: datetime | None, output: str | None) -> None:
+    """Report on a landing zone without changing it."""
+    _emit(REPORTS[report](walk_objects(spark, root, ZONE_PREFIX), utc_time(at)), output)
+
+
+def compact(spark: SparkSession, root: str, target: str, table: str, days: list[str] | None) -> None:
+    """Rewrite a table's CSV snapshots as a typed Parquet table with one partition per day."""
+    compacted = CompactedTable(TABLES[table], INTEGER_COLUMNS, VersionedTable(spark, target))
+    compacted.compact(walk_objects(spark, root, ZONE_PREFIX), days)
+
+
+def restore(spark: SparkSession, root: str, target: str, table: str, source_dir: str | None) -> None:
+    """Rebuild a table from each site's newest snapshot as TARGET/table, with rejected records in TARGET/quarantine."""
+    spec = TABLES[table]
+    if spec.foreign_keys and not source_dir:
+        raise ValueError(f"{table} has a foreign key, so restoring it needs --source-dir")
+    names = [link.parent.name for link in spec.foreign_keys]
+    parents = {name: read_stored(spark, source_dir, fold_name(name)) for name in names}
+    restored, quarantine = (VersionedTable(spark, files.join(target, name)) for name in ("table", "quarantine"))
+    restore_table(walk_objects(spark, root, ZONE_PREFIX), spec, INTEGER_COLUMNS, parents, restored, quarantine)
+
+
+def ingest(spark: SparkSession, root: str, target: str, table: str, every: str | None) -> None:
+    """Append the records of a table's snapshot files to TARGET/records as they arrive, each file once."""
+    IngestStream(follow_objects(spark, root), TABLES[table], INTEGER_COLUMNS, target).start(every).awaitTermination()
+
+
+def watch(spark: SparkSession, root: str, target: str, table: str, every: str | None, grace_minutes: int) -> None:
+    """Log an event in TARGET/events when a site's hourly snapshot becomes overdue, and another when it arrives.
+
+    With an interval, deadlines follow the wall clock; without one, the modification times of the files.
+    """
+    grace = timedelta(minutes=grace_minutes)
+    job = OverdueAlertStream(follow_objects(spark, root), [table], target, grace, wall_clock=bool(every))
+    job.start(every).awaitTermination()
+
+
+def plan(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+    """Run one of the ready-made plans on a folder of Parquet tables."""
+    _emit(PLANS[name](spark, data_dir), output)
+
+
+def plans(_spark: SparkSession) -> None:
+    """List the ready-made plans."""
+    for name, function in PLANS.items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+@contextmanager
+def _source(
+    spark: SparkSession, job: JobFile, connection: str | None, source_dir: str | None, consistent: bool = False
+) -> Iterator[Source]:
+    if source_dir:
+        yield StoredSource(spark, source_dir, job.config.active_tables)
+        return
+    live = Database.from_secret(spark, read_yaml(spark, connection))
+    with frozen(live, job.config.active_tables) if consistent else nullcontext(live) as view:
+        yield DatabaseSource(view, job.split_by, job.allow_expressions)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
