@@ -144,7 +144,8 @@ def restore(spark: SparkSession, root: str, target: str, table: str, source_dir:
 
 def ingest(spark: SparkSession, root: str, target: str, table: str, every: str | None) -> None:
     """Append the records of a table's snapshot files to TARGET/records as they arrive, each file once."""
-    IngestStream(follow_objects(spark, root), TABLES[table], INTEGER_COLUMNS, target).start(every).awaitTermination()
+    job = IngestStream(follow_objects(spark, root, ZONE_PREFIX), TABLES[table], INTEGER_COLUMNS, target)
+    job.start(every).awaitTermination()
 
 
 def watch(spark: SparkSession, root: str, target: str, table: str, every: str | None, grace_minutes: int) -> None:
@@ -153,7 +154,7 @@ def watch(spark: SparkSession, root: str, target: str, table: str, every: str |
     With an interval, deadlines follow the wall clock; without one, the modification times of the files.
     """
     grace = timedelta(minutes=grace_minutes)
-    job = OverdueAlertStream(follow_objects(spark, root), [table], target, grace, wall_clock=bool(every))
+    job = OverdueAlertStream(follow_objects(spark, root, ZONE_PREFIX), [table], target, grace, wall_clock=bool(every))
     job.start(every).awaitTermination()
 
 
@@ -173,7 +174,7 @@ def _source(
     spark: SparkSession, job: JobFile, connection: str | None, source_dir: str | None, consistent: bool = False
 ) -> Iterator[Source]:
     if source_dir:
-        yield StoredSource(spark, source_dir, job.config.active_tables)
+        yield StoredSource(spark, source_dir, [entry.name for entry in job.config.tables])
         return
     live = Database.from_secret(spark, read_yaml(spark, connection))
     with frozen(live, job.config.active_tables) if consistent else nullcontext(live) as view:

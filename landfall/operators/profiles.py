@@ -64,7 +64,7 @@ def _value_counts(history: History, columns: Sequence[str]) -> DataFrame:
 def _snapshot_sizes(history: History) -> DataFrame:
     """The `size` in keys of each snapshot but the first, and `size_before`, that of its predecessor."""
     sizes = _per_snapshot(history.presence(history.attributes).groupBy("block_start").agg(_count_per_bit(history)))
-    lagged = sizes.withColumn("lag", F.explode(F.lit([0, 1])))
+    lagged = sizes.where(F.col("n") > 0).withColumn("lag", F.explode(F.lit([0, 1])))
     size_at_lag = [F.max(F.when(F.col("lag") == lag, F.col("n"))) for lag in (0, 1)]
     paired = lagged.groupBy(F.col("snapshot_no") + F.col("lag")).agg(*size_at_lag)
     return paired.toDF("snapshot_no", "size", "size_before").dropna()

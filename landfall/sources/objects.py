@@ -37,11 +37,11 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return _as_objects(scan, root)
 
 
-def follow_objects(spark: SparkSession, root: str, max_files_per_batch: int = 10_000) -> DataFrame:
+def follow_objects(spark: SparkSession, root: str, prefix: str = "", max_files_per_batch: int = 10_000) -> DataFrame:
     """`read_objects` as a stream of arriving files, however old their modification times are."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     scan = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    return _as_objects(scan.load(root), root)
+    return _as_objects(scan.load(files.join(root, prefix)), root)
 
 
 def walk_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
