@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     spark = spark or build_session(master)
-    with scratch_scope(spark):
+    with scratch_scope():
         return command(spark, **options) or 0
 
 
@@ -60,6 +60,10 @@ def build_parser() -> ArgumentParser:
     export = add(commands.export, _root, _target)
     export.add_argument("--prefix", default=commands.ZONE_PREFIX)
 
+    scan = add(commands.scan, _root, _table, _output)
+    scan.add_argument("--period", help="YYYY, YYYY/MM, YYYY/MM/DD or YYYY/MM/DD/HH; by default all time")
+    scan.add_argument("--by-position", action="store_true", help="lay the declared schema over the fields in order")
+
     audit = add(commands.audit, _root, _output)
     audit.add_argument("report", choices=commands.REPORTS)
     audit.add_argument("--at", type=datetime.fromisoformat, help="the report's horizon or cutoff; by default now")

@@ -16,7 +16,14 @@ from landfall.jobs.snapshot import SnapshotJob, report, summarize
 from landfall.jobs.zone_upkeep import CompactedTable, restore_table, retention_decisions
 from landfall.models.trends import growth_forecast
 from landfall.operators import catalogue, file_checks, projection
-from landfall.operators.data_files import ZONE_PREFIX, data_files, malformed_records
+from landfall.operators.data_files import (
+    ZONE_PREFIX,
+    data_files,
+    good_records,
+    in_period,
+    malformed_records,
+    read_by_position,
+)
 from landfall.plans import csv_sinks, database, estimates, extracts, history, loads, runs, streams, zone
 from landfall.sources import files
 from landfall.sources.database import Database
@@ -120,6 +127,17 @@ def export(spark: SparkSession, root: str, target: str, prefix: str) -> None:
     print(f"{export_objects(walk_objects(spark, root, prefix), prefix, target)} files written")
 
 
+def scan(spark: SparkSession, root: str, table: str, period: str | None, by_position: bool, output: str | None) -> None:
+    """Read a table's snapshots as one typed table, matching columns by header name unless told otherwise."""
+    spec, snapshots = TABLES[table], data_files(walk_objects(spark, root, ZONE_PREFIX), table)
+    if period:
+        snapshots = snapshots.where(in_period(period))
+    if by_position:
+        _emit(read_by_position(snapshots, spec.schema), output)
+    else:
+        _emit(good_records(snapshots, spec.columns, INTEGER_COLUMNS), output)
+
+
 def audit(spark: SparkSession, root: str, report: str, at: datetime | None, output: str | None) -> None:
     """Report on a landing zone without changing it."""
     _emit(REPORTS[report](walk_objects(spark, root, ZONE_PREFIX), utc_time(at)), output)

@@ -4,6 +4,7 @@ A TIMESTAMP_NTZ or a naive datetime is taken to be UTC. Spark's own `date_format
 through the session zone, which shifts those that fall into a daylight-saving gap, so they are not used here.
 """
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -26,6 +27,13 @@ def hour_folder(moment: datetime) -> str:
     return f"{moment.year:04d}/{moment:%m/%d/%H}"
 
 
+def check_period(period: str) -> str:
+    """Return `period` if it names a year, month, day or hour folder."""
+    if not re.fullmatch(r"[0-9]{4}(/[0-9]{2}){0,3}", period):
+        raise ValueError(f"a period is YYYY, YYYY/MM, YYYY/MM/DD or YYYY/MM/DD/HH, not {period!r}")
+    return period
+
+
 def instant(moment: datetime | None) -> Column:
     """A TIMESTAMP_NTZ literal."""
     return F.lit(moment and utc_time(moment).isoformat()).cast("timestamp_ntz")

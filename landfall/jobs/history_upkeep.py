@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from landfall.operators.constraints import flag_violations, is_invalid
 from landfall.operators.history import History
 from landfall.sources.tables import VersionedTable
 from landfall.spec import TableSpec
-from landfall.workspace import collect_control, concurrently, control_frame, materialize
+from landfall.workspace import collect_control, control_frame, materialize
 
 
 def by_snapshot() -> Column:
@@ -51,7 +50,8 @@ def quality_gate(
             F.count_distinct(F.when(F.col("key_copies").isNotNull(), F.col(spec.key))).alias("n_repeated_keys"),
         )
     )
-    counted = control_frame(spark, sizes, "landed_at timestamp_ntz, n_rows bigint").join(violations, "landed_at", "left")
+    snapshots = control_frame(spark, sizes, "landed_at timestamp_ntz, n_rows bigint, name string").drop("name")
+    counted = snapshots.join(violations, "landed_at", "left")
     verdicts = materialize(counted.withColumn("published", F.col("n_null").isNull()).fillna(0), "verdicts")
     passing = rows.join(verdicts.where("published"), "landed_at", "left_semi").select(rows.columns)
     published.replace_partitions(passing, by_snapshot(), names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.clock import bucket_start, day_of_bucket, instant, utc_time
 from landfall.operators.constraints import flag_violations
-from landfall.operators.data_files import FEED, FILE_ORDER, data_files, is_good, locate, newest_files, read_by_name
+from landfall.operators.data_files import FEED, FILE_ORDER, data_files, locate, newest_files, read_by_name
 from landfall.operators.groups import latest_per_key
 from landfall.sources.tables import VersionedTable
 from landfall.spec import TableSpec

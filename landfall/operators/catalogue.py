@@ -19,9 +19,8 @@ from landfall.functions.clock import (
 from landfall.functions.csv_text import header_of, record_count, records_of, rows_of
 from landfall.functions.text import fold_case
 from landfall.operators.constraints import any_of
-from landfall.operators.data_files import FEED, FILE_ORDER, is_first_of_file, is_good, read_by_name
+from landfall.operators.data_files import FEED, FILE_ORDER, in_period, is_first_of_file, is_good, read_by_name
 from landfall.operators.groups import Timeline
-from landfall.sources.landing import check_period
 from landfall.workspace import materialize
 
 _FILES_OF_FEED = Timeline(FEED, FILE_ORDER[0], FILE_ORDER[1:])
@@ -44,7 +43,7 @@ def period_summary(files: DataFrame, periods: Sequence[str], key: str, integer_c
 
     A file outside all periods is never parsed, and one that lies in several is parsed once.
     """
-    within = {check_period(period): F.col("snapshot_hour").startswith(period) for period in periods}
+    within = {period: in_period(period) for period in periods}
     records = read_by_name(files.where(any_of(within.values())), [key], integer_columns, keep_empty=True)
     tallies = records.groupBy("site", "snapshot_hour", F.when(is_good(), F.col(key)).alias("good_key")).agg(
         F.count_if(is_first_of_file()).alias("files"), F.count("record_no").alias("records")
@@ -127,8 +126,9 @@ def header_periods(files: DataFrame) -> DataFrame:
     """
     header_line = F.col("header_line")
     headers = files.select(*FEED, *FILE_ORDER, fold_case(header_of(F.col("body"))).alias("header_line"))
-    paired = _FILES_OF_FEED.with_last_before(materialize(headers, "headers").where(header_line != ""), header_line, "old")
-    opens_run = F.when(~header_line.eqNullSafe(F.col("old")), F.col("object_key"))
+    headers = materialize(headers, "headers").where(header_line != "")
+    paired = _FILES_OF_FEED.with_last_before(headers, header_line, "previous")
+    opens_run = F.when(~header_line.eqNullSafe(F.col("previous")), F.col("object_key"))
     return (
         _FILES_OF_FEED.with_last_before(paired, opens_run, "opened_by")
         .groupBy(*FEED, F.coalesce(opens_run, "opened_by").alias("first_key"), header_line)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from landfall.functions.clock import HOUR_PATTERN, bucket_start
+from landfall.functions.clock import HOUR_PATTERN, bucket_start, check_period
 from landfall.functions.csv_text import fields_of, header_of, records_of, rows_of, value_of
 from landfall.functions.text import fold_case, fold_name, to_integer
 from landfall.operators.constraints import any_of
@@ -50,6 +50,11 @@ def data_files(objects: DataFrame, *tables: str) -> DataFrame:
     return files.where(F.col("table_name").isin(*tables)) if tables else files
 
 
+def in_period(period: str) -> Column:
+    """Whether a data file lies in a year, month, day or hour. Its key decides, so no body is read to tell."""
+    return F.col("snapshot_hour").startswith(check_period(period))
+
+
 def folder_key() -> Column:
     """A data file's key up to and including its last slash."""
     return F.concat(F.substring_index("object_key", "/", 7), F.lit("/"))
@@ -132,6 +137,12 @@ def is_first_of_file() -> Column:
     return F.coalesce("record_no", F.lit(1)) == 1
 
 
+def good_records(files: DataFrame, columns: Sequence[str], integer_columns: Collection[str]) -> DataFrame:
+    """The records without a fault: `object_key`, `record_no`, `site`, `snapshot_hour` and `columns`, read by name."""
+    records = read_by_name(files, columns, integer_columns).where(is_good())
+    return records.select("object_key", "record_no", "site", "snapshot_hour", *columns)
+
+
 def malformed_records(files: DataFrame, integer_columns: Collection[str]) -> DataFrame:
     """The records that are not good, with their file's columns, `record_no`, `record_text` and `reason`."""
     records = read_by_name(files, [], integer_columns)

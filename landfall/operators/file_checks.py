@@ -106,7 +106,7 @@ def inferred_contracts(files: DataFrame, integer_percent: int = 95) -> DataFrame
 
 
 def violations_per_file(files: DataFrame, spec: TableSpec, integer_columns: Collection[str]) -> DataFrame:
-    """Whether each file would load: its good `n_records`, those that are `n_null` or `n_too_long`, and repeated keys."""
+    """Whether each file would load: its good records, those with a null or overlong value, and its repeated keys."""
     records = read_by_name(files, spec.columns, integer_columns, keep_empty=True)
     per_key = records.groupBy("object_key", F.when(is_good(), F.col(spec.key)).alias("key")).agg(
         F.count_if(is_good()).alias("n_records"),

@@ -3,21 +3,31 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.workspace import materialize
+
 BUCKET_BITS = 16
 
 
 def stratified_sample(rows: DataFrame, stratum: str, key: str, one_in: int, seed: int = 0) -> DataFrame:
     """Draw one in `one_in` rows, rounded up, from each non-null `stratum`: those whose unique `key` hashes lowest.
 
-    No task ranks a whole stratum. The hash's leading bits divide it into buckets, running bucket counts tell how many
-    rows each bucket still owes, and rows are ranked within their bucket only.
+    No task ranks a whole stratum. The hash's leading bits divide it into buckets, and their counts tell in which
+    bucket the sample ends. Rows beyond that bucket are dropped at the scan; the others are ranked within their bucket.
     """
     lot = F.xxhash64(F.lit(seed), key)
+    bucket, last_bucket = F.col("bucket"), F.col("last_bucket")
     bucketed = rows.withColumn("bucket", F.shiftright(lot, 64 - BUCKET_BITS))
+    ends = materialize(_sample_ends(bucketed.groupBy(stratum, bucket).count(), stratum, one_in), "sample-ends")
+    place = F.row_number().over(Window.partitionBy(stratum, bucket).orderBy(lot, key))
+    candidates = bucketed.join(ends, stratum).where(bucket <= last_bucket).repartition(stratum, bucket)
+    drawn = candidates.withColumn("place", place).where((bucket < last_bucket) | (F.col("place") <= F.col("owed")))
+    return drawn.select(rows.columns)
+
+
+def _sample_ends(bucket_counts: DataFrame, stratum: str, one_in: int) -> DataFrame:
+    """Per stratum, the `last_bucket` that the sample reaches and the rows still `owed` by that bucket."""
     whole_stratum = Window.partitionBy(stratum)
     wanted = F.call_function("div", F.sum("count").over(whole_stratum) + (one_in - 1), F.lit(one_in))
     in_lower_buckets = F.sum("count").over(whole_stratum.orderBy("bucket")) - F.col("count")
-    quotas = bucketed.groupBy(stratum, "bucket").count().withColumn("owed", wanted - in_lower_buckets)
-    place = F.row_number().over(Window.partitionBy(stratum, "bucket").orderBy(lot, key))
-    candidates = bucketed.join(quotas.where(F.col("owed") > 0), [stratum, "bucket"]).withColumn("place", place)
-    return candidates.where(F.col("place") <= F.col("owed")).select(rows.columns)
+    last = bucket_counts.withColumn("owed", wanted - in_lower_buckets).where(F.col("owed").between(1, F.col("count")))
+    return last.select(stratum, F.col("bucket").alias("last_bucket"), "owed")

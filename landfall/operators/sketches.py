@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches. Tasks exchange summaries of bounded size, never rows."""
+"""Estimates from mergeable sketches. Tasks exchange summaries of bounded size, never rows.
+
+A scan of a million tasks yields a million sketches, too many for one task to merge. They are therefore merged in two
+steps: first within each of `MERGE_LANES` lanes, then across the lanes.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.clock import day_bucket
 from landfall.operators.history import History
-from landfall.workspace import control_frame
+from landfall.workspace import control_frame, materialize
 
 # 16 KB per sketch and a standard error of 0.6%.
 DISTINCT_LG_K = 15
@@ -16,6 +20,7 @@ DISTINCT_LG_K = 15
 OVERLAP_LG_K = 13
 # Ranks are off by less than 0.1%.
 QUANTILE_K = 4096
+MERGE_LANES = 512
 
 
 def daily_distinct_sketches(history: History) -> DataFrame:
@@ -25,9 +30,13 @@ def daily_distinct_sketches(history: History) -> DataFrame:
         # Hashing first lets the empty string count as a value, which the sketch would otherwise skip.
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), DISTINCT_LG_K).alias(name)
 
-    per_day = history.rows.groupBy(F.col("landed_at").cast("date")).agg(*map(sketch, history.columns))
-    labelled = per_day.select(day_bucket(F.col("landed_at").cast("timestamp_ntz")).alias("day"), *history.columns)
-    return labelled.unpivot("day", history.columns, "column_name", "sketch")
+    lanes = history.rows.groupBy(F.col("landed_at").cast("date"), _lane()).agg(*map(sketch, history.columns))
+    return (
+        lanes.withColumn("day", day_bucket(F.col("landed_at").cast("timestamp_ntz")))
+        .unpivot("day", history.columns, "column_name", "sketch")
+        .groupBy("day", "column_name")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def distinct_estimates(daily_sketches: DataFrame) -> DataFrame:
@@ -45,10 +54,14 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01, m
     """
     cut = share - margin / 2
     listed, counters = F.lit(int(1 / (share - margin)) + 2), F.lit(int(16 / margin))
-    tops = [F.call_function("approx_top_k", F.col(c).cast("string"), listed, counters).alias(c) for c in columns]
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(c).cast("string"), counters).alias(c) for c in columns]
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
     return (
-        rows.agg(F.count(F.lit(1)).alias("n_rows"), *tops)
-        .unpivot("n_rows", list(columns), "column_name", "top")
+        rows.groupBy(_lane())
+        .agg(F.count(F.lit(1)).alias("n_rows"), *sketches)
+        .unpivot("n_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.call_function("approx_top_k_estimate", merged, listed).alias("top"))
         .select("column_name", "n_rows", F.inline("top").alias("value_text", "approx_rows"))
         .where(F.col("value_text").isNotNull() & (F.col("approx_rows") >= F.col("n_rows") * cut))
         .drop("n_rows")
@@ -63,7 +76,8 @@ def scan_bounds(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """
     ddl = "range_no int, upper_bound bigint, n_rows bigint"
     keys = rows.select(F.col(key).cast("bigint")).dropna()
-    sketched = keys.agg(F.kll_sketch_agg_bigint(key, QUANTILE_K).alias("sketch"), F.max(key).alias("greatest"))
+    lanes = keys.groupBy(_lane()).agg(F.kll_sketch_agg_bigint(key, QUANTILE_K).alias("sketch"), F.max(key).alias(key))
+    sketched = lanes.agg(F.kll_merge_agg_bigint("sketch", QUANTILE_K).alias("sketch"), F.max(key).alias("greatest"))
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([n / ranges for n in range(1, ranges + 1)]))
     inner, greatest = sketched.select(F.when(F.col("greatest").isNotNull(), quantiles), "greatest").first()
     if greatest is None:
@@ -82,8 +96,9 @@ def snapshot_overlap(history: History) -> DataFrame:
     """
     # The hash skips nulls, so the pattern of nulls is hashed as well.
     fingerprint = F.xxhash64(*history.columns, *(F.col(name).isNull() for name in history.attributes))
-    sketches = history.rows.groupBy("landed_at").agg(F.theta_sketch_agg(fingerprint, OVERLAP_LG_K).alias("sketch"))
-    numbered = history.calendar.numbered(sketches).select("snapshot_no", "landed_at", "sketch")
+    lanes = history.rows.groupBy("landed_at", _lane()).agg(F.theta_sketch_agg(fingerprint, OVERLAP_LG_K).alias("part"))
+    sketches = lanes.groupBy("landed_at").agg(F.theta_union_agg("part", OVERLAP_LG_K).alias("sketch"))
+    numbered = history.calendar.numbered(materialize(sketches, "sketches")).select("snapshot_no", "landed_at", "sketch")
     earlier = numbered.toDF("earlier_no", "earlier_at", "earlier")
     later = numbered.toDF("later_no", "later_at", "later").where(F.col("later_no") > 0)
     later = later.withColumn("earlier_no", F.explode(F.sequence(F.lit(0), F.col("later_no") - 1)))
@@ -93,6 +108,10 @@ def snapshot_overlap(history: History) -> DataFrame:
     return later.join(earlier, "earlier_no").select("earlier_at", "later_at", similarity)
 
 
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
+
 def _range_no(key: Column, bounds: Sequence[int], first: int, last: int) -> Column:
     """Binary search for the first range, among `first` to `last`, whose bound is not below `key`."""
     if first == last:

@@ -84,13 +84,15 @@ def extract_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_state_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the state from the city for students who lack one and for a held-out fifth, and log the accuracy."""
+    """Predict the state from the city for students who lack one and for a held-out fifth; report the accuracy."""
     students = read_stored(spark, data_dir, "student")
     is_labelled = F.coalesce(F.col("state") != "", F.lit(False))
     is_training = is_labelled & (F.col(STUDENT.key) % HOLD_OUT_ONE_IN != 0)
     model = CommonestValueModel.fit(students.where(is_training), ["city"], "state")
     predictions = model.predict(students.where(~is_training), "predicted_state")
-    log.info("state imputation: %s", accuracy(predictions.where(is_labelled), "predicted_state", "state").first())
+    evaluation = scratch_table(spark, "held-out-accuracy")
+    evaluation.replace(accuracy(predictions.where(is_labelled), "predicted_state", "state"))
+    log.info("%d held-out students, accuracy %s; report in %s", *evaluation.read().first(), evaluation.path)
     row_kind = F.when(is_labelled, "held_out").otherwise("missing")
     return predictions.select(STUDENT.key, row_kind.alias("row_kind"), "predicted_state")
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.college import COURSE, INTAKE, STUDENT, SUBMISSION_ORDER
 from landfall.jobs.intake import Intake
-from landfall.operators.data_files import data_files
+from landfall.operators.data_files import ZONE_PREFIX, data_files
 from landfall.operators.history import History
+from landfall.sources import files
 from landfall.sources.landing import LandingZone
+from landfall.sources.objects import walk_objects
 from landfall.sources.tables import VersionedTable, read_stored
 from landfall.workspace import scratch_folder, spread
 
@@ -31,9 +33,16 @@ def student_intake_rules(spark: SparkSession, data_dir: str) -> Intake:
     return Intake(STUDENT, student_parents(spark, data_dir), INTAKE.key, SUBMISSION_ORDER)
 
 
+def stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file store: the real files below `data_dir` if it is a landing root, else its table `landing_objects`."""
+    if files.exists(spark, files.join(data_dir, ZONE_PREFIX)):
+        return walk_objects(spark, data_dir, ZONE_PREFIX)
+    return read_stored(spark, data_dir, "landing_objects")
+
+
 def objects_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file store's objects, shared among all cores because their bodies will be taken apart."""
-    return spread(read_stored(spark, data_dir, "landing_objects"), "object_key")
+    return spread(stored_objects(spark, data_dir), "object_key")
 
 
 def files_to_parse(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:

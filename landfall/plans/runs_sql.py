@@ -61,7 +61,8 @@ SNAPSHOT_RESUME_AFTER_STOP = " UNION ALL ".join(
 
 SNAPSHOT_VERIFY_LANDING = " UNION ALL ".join(
     f"""SELECT '{t.name}' AS table_name, '{name}' AS column_name, count(*) AS n_source, count(*) AS n_landed,
-        CASE WHEN bool_or({name}::VARCHAR <> {trimmed(f"{name}::VARCHAR")}) THEN 'trimmed' ELSE 'identical' END AS verdict
+        CASE WHEN bool_or({name}::VARCHAR <> {trimmed(f"{name}::VARCHAR")})
+            THEN 'trimmed' ELSE 'identical' END AS verdict
     FROM {t.name}"""
     for t in SOURCE_TABLES
     for name in t.columns

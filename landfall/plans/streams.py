@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.college import EXTRACT_LOG, INTAKE, INTEGER_COLUMNS, PROFESSOR, STUDENT
 from landfall.functions.clock import instant
-from landfall.plans.inputs import objects_to_parse, scratch_zone, student_intake_rules
+from landfall.plans.inputs import objects_to_parse, scratch_zone, stored_objects, student_intake_rules
 from landfall.sources.dialects import LOSSLESS
 from landfall.sources.objects import OBJECT_SCHEMA
 from landfall.sources.tables import read_stored
@@ -66,7 +66,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest professor snapshot, served while the files arrive out of order."""
-    objects = Replay(read_stored(spark, data_dir, "landing_objects"), OBJECT_SCHEMA)
+    objects = Replay(stored_objects(spark, data_dir), OBJECT_SCHEMA)
     job = LatestSnapshotStream(objects.stream, PROFESSOR, INTEGER_COLUMNS, scratch_folder(spark, "latest"))
     run_replays(job.start, [objects])
     return job.current()
@@ -95,4 +95,4 @@ def _intake(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stored(spark, data_dir, "landing_objects").drop("body")
+    return stored_objects(spark, data_dir).drop("body")

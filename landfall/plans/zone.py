@@ -1,4 +1,4 @@
-"""Reading, auditing and maintaining the landing zone that `landing_objects` holds."""
+"""Reading, auditing and maintaining a landing zone, given as the table `landing_objects` or as real files."""
 
 from datetime import datetime
 from functools import partial, reduce
@@ -10,15 +10,8 @@ from landfall.college import COURSE, INTEGER_COLUMNS, PROFESSOR, SOURCE_TABLES,
 from landfall.functions.clock import day_of_bucket
 from landfall.jobs.zone_upkeep import CompactedTable, restore_table, thin_out
 from landfall.operators import catalogue, file_checks, reconciliation
-from landfall.operators.data_files import (
-    data_files,
-    is_good,
-    malformed_records,
-    newest_files,
-    read_by_name,
-    read_by_position,
-)
-from landfall.plans.inputs import files_to_parse, objects_to_parse, scratch_table, student_parents
+from landfall.operators.data_files import data_files, good_records, malformed_records, newest_files, read_by_position
+from landfall.plans.inputs import files_to_parse, objects_to_parse, scratch_table, stored_objects, student_parents
 from landfall.sources.objects import export_objects, walk_objects
 from landfall.sources.tables import read_stored
 from landfall.workspace import concurrently, scratch_folder
@@ -35,8 +28,7 @@ def csv_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all landed student snapshots as one typed table, across changes of contract."""
-    records = read_by_name(files_to_parse(spark, data_dir, STUDENT.name), STUDENT.columns, INTEGER_COLUMNS)
-    return records.where(is_good()).select("object_key", "record_no", "site", "snapshot_hour", *STUDENT.columns)
+    return good_records(files_to_parse(spark, data_dir, STUDENT.name), STUDENT.columns, INTEGER_COLUMNS)
 
 
 def landing_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +48,7 @@ def landing_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each landed file's header relates to its table's contract."""
-    files = data_files(read_stored(spark, data_dir, "landing_objects"))
+    files = data_files(stored_objects(spark, data_dir))
     return file_checks.header_drift(files, read_stored(spark, data_dir, "table_contracts"))
 
 
@@ -86,12 +78,12 @@ def landing_row_constraint_check(spark: SparkSession, data_dir: str) -> DataFram
 
 def landing_header_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each site landed a table under one header."""
-    return catalogue.header_periods(data_files(read_stored(spark, data_dir, "landing_objects")))
+    return catalogue.header_periods(data_files(stored_objects(spark, data_dir)))
 
 
 def landing_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How punctually each site delivers each table."""
-    return catalogue.delivery_lag(data_files(read_stored(spark, data_dir, "landing_objects")))
+    return catalogue.delivery_lag(data_files(stored_objects(spark, data_dir)))
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +95,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a site did not land a table."""
-    return catalogue.missing_hours(data_files(read_stored(spark, data_dir, "landing_objects")), COVERAGE_HORIZON)
+    return catalogue.missing_hours(data_files(stored_objects(spark, data_dir)), COVERAGE_HORIZON)
 
 
 def landing_unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +144,7 @@ def landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin out a working copy of the zone, and return the recorded decision for every object."""
     decisions, working_copy = scratch_table(spark, "decisions"), scratch_table(spark, "working-copy")
-    thin_out(read_stored(spark, data_dir, "landing_objects"), RETENTION_CUTOFF, decisions, working_copy)
+    thin_out(stored_objects(spark, data_dir), RETENTION_CUTOFF, decisions, working_copy)
     return decisions.read()
 
 
@@ -193,4 +185,4 @@ def landing_restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _newest_students(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = newest_files(files_to_parse(spark, data_dir, STUDENT.name))
-    return read_by_name(newest, STUDENT.columns, INTEGER_COLUMNS).where(is_good())
+    return good_records(newest, STUDENT.columns, INTEGER_COLUMNS)

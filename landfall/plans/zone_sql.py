@@ -242,7 +242,9 @@ QUALIFY row_number() OVER (PARTITION BY studentid ORDER BY {NEWEST_FIRST}, recor
 
 LANDING_ROW_CONSTRAINT_CHECK = f"""
 WITH {LANDED},
-good AS (SELECT *, count(studentid) OVER (PARTITION BY object_key, studentid) AS copies FROM records WHERE fault IS NULL)
+good AS (
+    SELECT *, count(studentid) OVER (PARTITION BY object_key, studentid) AS copies FROM records WHERE fault IS NULL
+)
 SELECT object_key, count(record_no) AS n_records, count(record_no) FILTER ({HAS_NULL}) AS n_null,
     count(record_no) FILTER ({TOO_LONG}) AS n_too_long, count(DISTINCT studentid) FILTER (copies > 1) AS n_repeated_keys
 FROM files f LEFT JOIN good USING (object_key) WHERE f.table_name = 'Student' GROUP BY object_key

@@ -8,7 +8,7 @@ from typing import BinaryIO
 
 from pyspark.sql import Row, SparkSession
 
-from landfall.sources import files
+from landfall.sources import files, task_files
 from landfall.workspace import control_frame
 
 _BUFFER_BYTES = 8 << 20
@@ -32,7 +32,7 @@ def concatenate(spark: SparkSession, parts: Mapping[str, int], target: str) -> N
 
 def _copy_to_offsets(spark: SparkSession, parts: Mapping[str, int], target: str) -> None:
     def copy(part: Row) -> None:
-        _, path = files.arrow_location(target)
+        _, path = task_files.locate(target)
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
             whole.seek(part.offset)
             _pour(part.path, whole)
@@ -42,7 +42,7 @@ def _copy_to_offsets(spark: SparkSession, parts: Mapping[str, int], target: str)
 
 def _copy_in_order(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     def copy(listing: Row) -> None:
-        system, path = files.arrow_location(target)
+        system, path = task_files.locate(target)
         with system.open_output_stream(path, compression=None) as whole:
             for part in listing.paths:
                 _pour(part, whole)
@@ -51,6 +51,6 @@ def _copy_in_order(spark: SparkSession, parts: Sequence[str], target: str) -> No
 
 
 def _pour(part: str, whole: BinaryIO) -> None:
-    system, path = files.arrow_location(part)
+    system, path = task_files.locate(part)
     with system.open_input_stream(path, compression=None) as stream:
         shutil.copyfileobj(stream, whole, _BUFFER_BYTES)

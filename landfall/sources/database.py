@@ -65,8 +65,7 @@ class Database:
     def tables(self) -> set[str]:
         """The lower-case names of the schema's tables that an unquoted name resolves to."""
         with self.transaction() as connection:
-            catalog = connection.getMetaData()
-            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            catalog, fold = _catalog(connection)
             found, names = catalog.getTables(None, fold(self.schema), "%", None), set()
             while found.next():
                 schema, name = found.getString("TABLE_SCHEM"), found.getString("TABLE_NAME")
@@ -78,6 +77,13 @@ class Database:
         """Whether the schema holds a table that the unquoted name `table` resolves to."""
         return table.lower() in self.tables()
 
+    def create_schema(self) -> None:
+        """Create the schema unless it exists, in which case no right to create one is needed."""
+        with self.transaction() as connection:
+            catalog, fold = _catalog(connection)
+            if not catalog.getSchemas(None, fold(self.schema)).next():
+                connection.createStatement().execute(f"CREATE SCHEMA {identifier(self.schema)}")
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self.transaction() as connection:
@@ -146,9 +152,15 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     system.setProperty("derby.locks.waitTimeout", "1800")
     # Text is stored as CLOB, which Derby cannot compare, so filters stay in Spark.
     database = Database(spark, _EMBEDDED_URL, f"scratch_{uuid4().hex[:16]}", {"pushDownPredicate": "false"})
-    database.execute(f"CREATE SCHEMA {database.schema}")
+    database.create_schema()
     try:
         yield database
     finally:
         drops = [f"DROP TABLE {database.qualify(table)}" for table in database.tables()]
         database.execute(*drops, f"DROP SCHEMA {database.schema} RESTRICT")
+
+
+def _catalog(connection) -> tuple:
+    """A connection's metadata, and the function with which its database folds unquoted names."""
+    catalog = connection.getMetaData()
+    return catalog, str.upper if catalog.storesUpperCaseIdentifiers() else str.lower

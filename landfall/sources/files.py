@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
@@ -109,14 +108,6 @@ def is_mounted(qualified_path: str) -> bool:
     return qualified_path.startswith("file:")
 
 
-def arrow_location(qualified_path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path, for use inside tasks, where there is no session."""
-    scheme, _, rest = qualified_path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified_path)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a config or a commit record."""
     system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.clock import EPOCH, as_utc, epoch_hours, hour_folder
+from landfall.functions.clock import EPOCH, as_utc, check_period, epoch_hours, hour_folder
 from landfall.functions.text import named
 from landfall.sources import files
 from landfall.sources.assembly import concatenate
@@ -22,18 +22,10 @@ DEFAULT_PREFIX = "landing/postgres/"
 DELTA_PREFIX = "deltas/postgres/"
 INCREMENT_PREFIX = "increments/postgres/"
 
-_PERIOD = re.compile(r"[0-9]{4}(/[0-9]{2}){0,3}")
 _FOLDER_NAME = re.compile(r"[^\W_][\w$. -]*")
 _HOUR = "landing_hour"
 
 
-def check_period(period: str) -> str:
-    """Return `period` if it names a year, month, day or hour folder."""
-    if not _PERIOD.fullmatch(period):
-        raise ValueError(f"a period is YYYY, YYYY/MM, YYYY/MM/DD or YYYY/MM/DD/HH, not {period!r}")
-    return period
-
-
 @dataclass(frozen=True)
 class Landed:
     """What one write left: its folder key, and the rows and columns that went into it."""

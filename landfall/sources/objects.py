@@ -4,7 +4,6 @@ Every landing-zone operator takes such a table, whether it is an archive kept in
 through the readers here.
 """
 
-import hashlib
 import posixpath
 from collections.abc import Iterator
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import as_utc, from_epoch
-from landfall.sources import files
+from landfall.sources import files, task_files
 from landfall.workspace import control_frame, no_rows
 
 OBJECT_SCHEMA = "object_key string, last_modified timestamp_ntz, body string"
@@ -56,11 +55,13 @@ def walk_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     for depth in _LISTING_DEPTHS:
         listing = listing.mapInArrow(_lister(root, depth), _LISTING_SCHEMA).repartition(cores, "object_key")
 
-    # An Arrow batch would hold thousands of whole files at once.
-    @F.udf("binary", useArrow=False)
-    def content_of(object_key: str) -> bytes:
-        system, base = files.arrow_location(root)
-        return _read_bytes(system, posixpath.join(base, object_key))
+    @F.arrow_udf("binary")
+    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, base = task_files.locate(root)
+        for keys in batches:
+            # One file per result batch, because thousands of them would not fit into memory together.
+            for key in keys.to_pylist():
+                yield pa.array([task_files.read_bytes(system, posixpath.join(base, key))], pa.binary())
 
     return listing.select(
         "object_key",
@@ -76,7 +77,9 @@ def export_objects(objects: DataFrame, prefix: str, target_root: str) -> int:
     Files that are already right stay untouched, so running it again, or retrying a task, only completes the copy.
     """
     prefix = prefix if not prefix or prefix.endswith("/") else f"{prefix}/"
-    target_root = files.qualified(objects.sparkSession, target_root)
+    spark = objects.sparkSession
+    target_root = files.qualified(spark, target_root)
+    drafts = files.fresh_folder(target_root, "_export")
     content = F.coalesce("body", F.lit("")).cast("binary")
     wanted = (
         objects.where(F.col("object_key").startswith(prefix))
@@ -85,13 +88,18 @@ def export_objects(objects: DataFrame, prefix: str, target_root: str) -> int:
     )
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = files.arrow_location(target_root)
+        (system, base), (_, draft_folder) = task_files.locate(target_root), task_files.locate(drafts)
         for batch in batches:
-            pairs = zip(batch["relative_path"], batch["content"])
-            written = sum(_put(system, posixpath.join(base, path.as_py()), data.as_py()) for path, data in pairs)
+            paths = (posixpath.join(base, path) for path in batch["relative_path"].to_pylist())
+            contents = (content.as_py() for content in batch["content"])
+            written = sum(task_files.put(system, path, data, draft_folder) for path, data in zip(paths, contents))
             yield pa.record_batch({"written": [written]})
 
-    return wanted.mapInArrow(copy, "written bigint").agg(F.sum("written")).first()[0] or 0
+    files.make_folder(spark, drafts)
+    try:
+        return wanted.mapInArrow(copy, "written bigint").agg(F.sum("written")).first()[0] or 0
+    finally:
+        files.discard(spark, drafts)
 
 
 def _as_objects(scan: DataFrame, root: str) -> DataFrame:
@@ -107,7 +115,7 @@ def _lister(root: str, depth: int | None):
     """A task that replaces each folder by the files in it and by the folders `depth` levels below it."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = files.arrow_location(root)
+        system, base = task_files.locate(root)
         for batch in batches:
             entries = batch.to_pylist()
             found = [entry for entry in entries if not entry["is_folder"]]
@@ -127,26 +135,3 @@ def _lister(root: str, depth: int | None):
             yield pa.RecordBatch.from_pylist(found, batch.schema)
 
     return list_folders
-
-
-def _read_bytes(system: fs.FileSystem, path: str) -> bytes:
-    with system.open_input_stream(path, compression=None) as stream:
-        return stream.readall()
-
-
-def _put(system: fs.FileSystem, path: str, data: bytes) -> bool:
-    """Make the file at `path` hold `data`, never showing part of it; false if it already did."""
-    present = system.get_file_info(path)
-    if present.is_file and present.size == len(data) and _read_bytes(system, path) == data:
-        return False
-    folder, name = posixpath.split(path)
-    draft = path
-    if system.type_name in ("local", "hdfs"):
-        # An upload to an object store is atomic by itself. The draft's name is fixed so that a rerun takes it over.
-        system.create_dir(folder)
-        draft = posixpath.join(folder, f".{hashlib.sha256(name.encode()).hexdigest()}.draft")
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(data)
-    if draft != path:
-        system.move(draft, path)
-    return True

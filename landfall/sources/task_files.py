@@ -1,0 +1,38 @@
+"""File access from inside tasks, where there is no session and so Arrow's file systems stand in for Hadoop's."""
+
+import posixpath
+from uuid import uuid4
+
+from pyarrow import fs
+
+
+def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop path."""
+    scheme, _, rest = qualified_path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified_path)
+
+
+def read_bytes(system: fs.FileSystem, path: str) -> bytes:
+    """A file's content as stored, whatever compression its name suggests."""
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.readall()
+
+
+def put(system: fs.FileSystem, path: str, data: bytes, drafts: str) -> bool:
+    """Make the file at `path` hold `data`, never showing part of it; false if it already did.
+
+    An upload to an object store is atomic by itself. Elsewhere the file is written in the folder `drafts` and renamed.
+    """
+    present = system.get_file_info(path)
+    if present.is_file and present.size == len(data) and read_bytes(system, path) == data:
+        return False
+    needs_draft = system.type_name in ("local", "hdfs")
+    written = posixpath.join(drafts, uuid4().hex) if needs_draft else path
+    with system.open_output_stream(written, compression=None) as stream:
+        stream.write(data)
+    if needs_draft:
+        system.create_dir(posixpath.dirname(path))
+        system.move(written, path)
+    return True

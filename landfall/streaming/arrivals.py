@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.clock import HOUR_PATTERN, day_of_bucket
-from landfall.operators.data_files import FILE_ORDER, data_files, is_good, read_by_name
+from landfall.operators.data_files import FILE_ORDER, data_files, is_good, newest_files, read_by_name
 from landfall.operators.groups import latest_per_key
 from landfall.operators.reconciliation import match_writes, write_events
 from landfall.sources import files
 from landfall.spec import TableSpec
 from landfall.streaming.sinks import Ledger, MergingTable, read_file_sink, start, start_batches
-from landfall.workspace import collect_control
+from landfall.workspace import collect_control, scratch_scope
 
 
 class IngestStream:
@@ -96,7 +96,8 @@ class LatestSnapshotStream:
         return self._table.read().where("is_good").select("site", "snapshot_hour", "record_no", *self._spec.columns)
 
     def _refresh(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.add(self._content(self._of_newest_file(batch)), batch_no)
+        with scratch_scope():
+            self._table.add(self._content(newest_files(batch)), batch_no)
 
     def _content(self, snapshots: DataFrame) -> DataFrame:
         records = read_by_name(snapshots, self._spec.columns, self._integer_columns, keep_empty=True)

@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import TypeVar
 
@@ -20,25 +21,23 @@ T = TypeVar("T")
 MAX_CONTROL_ROWS = 200_000
 MAX_CONCURRENT_JOBS = 8
 
-_scratch_folders: list[str] = []
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared space that `spark.checkpoint.dir` names."""
     folder = files.fresh_folder(_scratch_root(spark), label)
-    _scratch_folders.append(folder)
+    if scope := _scope.get():
+        scope.callback(files.discard, spark, folder)
     return folder
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made within the block when it ends. DataFrames built on them end with it."""
-    earlier = len(_scratch_folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        while len(_scratch_folders) > earlier:
-            files.discard(spark, _scratch_folders.pop())
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -84,7 +83,7 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once:
     if at_once == 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 

@@ -82,8 +82,8 @@ def _submission(draw: Random, intake_id: int) -> tuple:
     received = draw.choice(SNAPSHOT_TIMES[-9:])
     an_hour_before = received - timedelta(hours=1, microseconds=draw.randrange(2))
     submitted = draw.choice([None, datetime(1969, 1, 1), an_hour_before, received, draw.choice(SNAPSHOT_TIMES)])
-    person = _person(draw, required=False)[:-1]
-    return intake_id, draw.randrange(150), submitted, received, draw.choice([None, *IDS]), *person, draw.choice(NUMBER_TEXTS)
+    student = (draw.choice([None, *IDS]), *_person(draw, required=False)[:-1], draw.choice(NUMBER_TEXTS))
+    return intake_id, draw.randrange(150), submitted, received, *student
 
 
 def _objects(draw: Random) -> list[tuple]:

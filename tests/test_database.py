@@ -16,7 +16,8 @@ from landfall.spec import TableSpec
 from tests.comparing import assert_rows
 from tests.samples import AWKWARD_TEXTS, COURSES, STUDENTS, rows_of
 
-NOTES = TableSpec("Notes", StructType().add("id", "long", False).add("note", "string").add("seen", "timestamp_ntz"), "id")
+NOTE_COLUMNS = StructType().add("id", "long", nullable=False).add("note", "string").add("seen", "timestamp_ntz")
+NOTES = TableSpec("Notes", NOTE_COLUMNS, key="id")
 PAIRS = TableSpec("Pairs", StructType().add("major", "long").add("minor", "long"))
 SEEN = datetime(2024, 3, 10, 2, 30, 0, 123456)
 

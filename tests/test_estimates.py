@@ -6,6 +6,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions.clock import instant
 from landfall.models.anomalies import AnomalyModel, Trait, ranked, text_shape
 from landfall.models.imputation import CommonestValueModel, accuracy
 from landfall.operators import sketches
@@ -58,7 +59,7 @@ def test_sketches_hold_their_bounds_when_they_are_full(spark):
     assert heavy[1:] == ("heavy", pytest.approx(4000, abs=800))
 
     halves = [(number < 300_000, at(0)), (number >= 100_000, at(24 * 60))]
-    first, second = (rows.where(kept).withColumn("landed_at", F.lit(str(t)).cast("timestamp_ntz")) for kept, t in halves)
+    first, second = (rows.where(kept).withColumn("landed_at", instant(time)) for kept, time in halves)
     history = History(first.union(second), "id")
     assert sketches.snapshot_overlap(history).first().similarity == pytest.approx(0.5, abs=0.05)
     distinct = sketches.distinct_estimates(sketches.daily_distinct_sketches(history))

@@ -26,8 +26,9 @@ def test_an_upload_is_stored_or_set_aside_whole(spark, rules, new_table):
     redelivered = [submission(1, 7), submission(1, 7), submission(2, 8)]
     repeated_key = [submission(3, 7, batch_id=2), submission(4, 7, batch_id=2)]
     one_orphan = [submission(5, 7, batch_id=3), submission(6, 8, batch_id=3, courseid="99")]
+    submissions = rows_of(spark, INTAKE, redelivered + repeated_key + one_orphan)
     for _ in range(2):
-        rules.load_batches(rows_of(spark, INTAKE, redelivered + repeated_key + one_orphan), "batch_id", staging, refused)
+        rules.load_batches(submissions, "batch_id", staging, refused)
     assert_rows(staging.read().select("intake_id"), [[1], [2]])
     assert_rows(refused.read().select("intake_id", "reasons"), [(3, None), (4, None), (5, None), (6, "foreign_key")])
 

@@ -100,7 +100,8 @@ def test_a_backfill_uses_bare_hour_folders_and_bounded_files(spark, zone):
 
 
 def test_periods_pick_hour_folders_and_stray_files_are_ignored(spark, zone):
-    names = ["2023/12/31/23/a", "2024/01/01/00/a", "2024/01/02/00/a", "2024/01/b", "x/2024/01/01/00/c", "2024/01/01/00/_d"]
+    strays = ["2024/01/b", "x/2024/01/01/00/c", "2024/01/01/00/_d"]
+    names = ["2023/12/31/23/a", "2024/01/01/00/a", "2024/01/02/00/a", *strays]
     write_files(Path(zone.root), {f"landing/postgres/Things/{name}.csv": f"id\n{n}\n" for n, name in enumerate(names)})
 
     def ids(periods):

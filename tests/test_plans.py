@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from landfall.commands import PLANS
 from landfall.plans import csv_sinks, csv_sinks_sql, runs, runs_sql
+from landfall.plans.inputs import stored_objects
+from landfall.sources.objects import export_objects
 from tests.comparing import assert_matches_sql, physical_plan
 
 STATEMENTS = {
-    name: sql for name, plan in PLANS.items() if (sql := vars(import_module(f"{plan.__module__}_sql")).get(name.upper()))
+    name: sql
+    for name, plan in PLANS.items()
+    if (sql := vars(import_module(f"{plan.__module__}_sql")).get(name.upper()))
 }
 END_TO_END = ("snapshot_active_tables", "snapshot_database_round_trip", "landing_history_scan", "snapshot_quality_gate")
 
@@ -27,6 +31,12 @@ def test_plan_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
+@pytest.mark.parametrize("name", ["csv_schema_scan", "landing_history_scan", "landing_period_scan"])
+def test_plan_on_real_files(spark, odd_dir, tmp_path, name):
+    export_objects(stored_objects(spark, odd_dir), "", str(tmp_path))
+    assert_matches_sql(PLANS[name](spark, str(tmp_path)), STATEMENTS[name], odd_dir)
+
+
 def test_the_faulty_config_reports_every_entry(spark, data_dir):
     outcomes = runs.snapshot_isolate_failures(spark, data_dir)
     without_wording = outcomes.withColumn("has_error", F.col("error_text").isNotNull()).drop("error_text")

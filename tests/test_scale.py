@@ -51,7 +51,8 @@ def test_a_preview_needs_no_full_sort(spark, data_dir):
 
 
 def test_landed_files_are_parsed_in_the_jvm_without_a_shuffle(spark, data_dir):
-    records = read_by_name(data_files(read_stored(spark, data_dir, "landing_objects")), STUDENT.columns, INTEGER_COLUMNS)
+    snapshots = data_files(read_stored(spark, data_dir, "landing_objects"))
+    records = read_by_name(snapshots, STUDENT.columns, INTEGER_COLUMNS)
     assert not re.search("Exchange|Python|Arrow", physical_plan(records))
 
 

@@ -125,10 +125,11 @@ def test_checksums_tell_trimming_from_damage(spark):
 
 def test_control_tables_are_read_in_listed_order(spark):
     listed = [(9, "nightly", "B", "T"), (3, "nightly", "A", None)]
-    table_list = control_frame(spark, listed, "entry_id bigint, config_name string, table_name string, active_flag string")
-    entries = [(5, "B", "1", None, "last"), (4, "B", "2", None, "first")]
-    ddl = "entry_id bigint, table_name string, version_label string, schema_fields array<string>, src_column_list string"
-    config = configs_from_tables(table_list, control_frame(spark, entries, ddl))["nightly"]
+    entries = [(5, "B", None, "last"), (4, "B", None, "first")]
+    config = configs_from_tables(
+        control_frame(spark, listed, "entry_id int, config_name string, table_name string, active_flag string"),
+        control_frame(spark, entries, "entry_id int, table_name string, schema_fields string, src_column_list string"),
+    )["nightly"]
     assert config.tables == [TableEntry("A", None), TableEntry("B", "T")]
     assert (config.contract_of("B").column_list, config.contract_of("b")) == ("last", None)
 
@@ -150,7 +151,8 @@ def test_a_job_file_and_its_last_contract_entry(spark, tmp_path):
     root = write_files(tmp_path, {"job.yaml": job_text, "schema/Fee.yaml": contract_text})
     assert read_job_file(spark, f"{root}/job.yaml").root == "s3a://college"
     job = read_job_file(spark, f"{root}/job.yaml", root)
-    assert (job.config.active_tables, job.split_by, job.config.contract_of("Old")) == (["Fee"], {"Fee": ["feeid"]}, None)
+    assert (job.config.active_tables, job.split_by) == (["Fee"], {"Fee": ["feeid"]})
+    assert job.config.contract_of("Old") is None
     assert job.config.contract_of("Fee").schema.toDDL() == "feeID INT NOT NULL,due DECIMAL(9,2)"
 
 

@@ -48,7 +48,7 @@ def test_what_another_run_made_is_never_removed(spark, new_table, tmp_path):
 
 def test_scratch_is_released_with_its_scope(spark):
     kept = workspace.materialize(spark.range(1), "kept")
-    with workspace.scratch_scope(spark):
+    with workspace.scratch_scope():
         path, *_ = workspace.materialize(spark.range(1), "passing").inputFiles()
         assert files.exists(spark, path)
     assert not files.exists(spark, path)

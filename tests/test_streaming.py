@@ -96,13 +96,15 @@ def test_real_files_are_ingested_once(spark, tmp_path, folder):
     crash_before_saving_progress(job, folder)
     write_files(Path(root), {file_key(1, table="Dummy", day="2020/01/01"): "DummyName,dummyid\nb,2"})
     catch_up(job)
-    assert_rows(job.loaded().select("snapshot_hour", *DUMMY.columns), [("2024/01/01/05", 1, "a"), ("2020/01/01/01", 2, "b")])
+    loaded = job.loaded().select("snapshot_hour", *DUMMY.columns)
+    assert_rows(loaded, [("2024/01/01/05", 1, "a"), ("2020/01/01/01", 2, "b")])
     assert_rows(job.quarantined().select("record_no", "reason", "record_text"), [(2, "too_few_fields", "short")])
 
 
 def test_a_newer_empty_file_replaces_a_snapshot_and_an_older_file_does_not(objects, folder):
     job = LatestSnapshotStream(objects.stream, DUMMY, INTEGER_COLUMNS, folder)
-    objects.send(*((file_key(5, site=site, table="Dummy"), at(0), f"{HEADER}1,{site}\n") for site in ("north", "south")))
+    for site in ("north", "south"):
+        objects.send((file_key(5, site=site, table="Dummy"), at(0), f"{HEADER}1,{site}\n"))
     crash_before_saving_progress(job, folder)
     older, newer = file_key(4, site="north", table="Dummy"), file_key(6, site="south", table="Dummy")
     objects.send((older, at(9), f"{HEADER}2,older\n"), (newer, at(9), None))

@@ -19,7 +19,8 @@ def dummy_key(hour, name="a", **others):
 def test_compacting_a_day_again_replaces_it_and_its_quarantine(spark, new_table):
     table = CompactedTable(DUMMY, INTEGER_COLUMNS, new_table("dummy"))
     old_day = {dummy_key(9, day="2023/12/31"): f"{HEADER}1,kept\nshort\n"}
-    table.compact(objects_of(spark, old_day | {dummy_key(hour): f"{HEADER}2,first\nx,mistyped\n" for hour in range(20)}))
+    new_day = {dummy_key(hour): f"{HEADER}2,first\nx,mistyped\n" for hour in range(20)}
+    table.compact(objects_of(spark, old_day | new_day))
     assert len(table.rows(["2024/01/01"]).inputFiles()) == 1
     assert table.quarantined().count() == 21
 
