@@ -196,7 +196,7 @@ def _source(
         return
     live = Database.from_secret(spark, read_yaml(spark, connection))
     with frozen(live, job.config.active_tables) if consistent else nullcontext(live) as view:
-        yield DatabaseSource(view, job.split_by, job.allow_expressions)
+        yield DatabaseSource(view, job.ranges, job.allow_expressions)
 
 
 def _emit(result: DataFrame, output: str | None) -> None:

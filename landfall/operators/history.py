@@ -69,6 +69,7 @@ class History:
     def runs(self, attributes: Sequence[str]) -> DataFrame:
         """Each longest run of consecutive snapshots, `first_no` to `last_no`, in which a key keeps its `attributes`."""
         seen, bit = F.col("seen"), F.col("bit")
+        # A run opens at a set bit whose lower neighbour is clear. Adding 1 there flips the run and one bit more.
         opens_run = F.bit_get(seen.bitwiseAND(F.bitwise_not(F.shiftleft(seen, 1))), bit) == 1
         rest = F.call_function("shiftright", seen, bit)
         run_length = F.bit_count(rest.bitwiseXOR(rest + 1)) - 1

@@ -1,8 +1,9 @@
 """Grouping the ids under which one entity was registered.
 
 Groups are connected components, found with the large-star and small-star steps of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). Before each pass, every task joins up the links that it holds itself,
-which shortens chains at no cost in shuffles and often leaves nothing for the passes to do.
+Components in MapReduce and Beyond" (2014). Two things keep the passes few and small. Every task first joins up the
+links that it holds itself. And ids with a single link, which are nearly all of them, sit the passes out and then
+follow the id that they are linked to.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,11 +40,21 @@ def duplicate_groups(rows: DataFrame, key: str, identity: Sequence[str]) -> Data
 
 def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """Each `node` that a two-column table of 64-bit ids links to another, with `root`, its component's least node."""
-    edges = _shortened(links, links_in_memory)
-    while not _is_star_forest(edges):
-        edges = _shortened(_small_star(_large_star(edges)), links_in_memory)
-    roots = edges.select("parent", "parent").distinct()
-    return edges.union(roots).toDF("node", "root")
+    edges = _shortened(_downward(links), links_in_memory)
+    tangled = materialize(_tangled_nodes(edges), "tangled")
+    core = _star_forest(edges.join(tangled, "node", "left_semi"), links_in_memory)
+    leaves = edges.join(tangled, "node", "left_anti").join(core.toDF("parent", "root"), "parent", "left")
+    members = leaves.select("node", F.coalesce("root", "parent").alias("root")).union(core)
+    return materialize(members.union(members.select("root", "root").distinct()), "components")
+
+
+def _star_forest(edges: DataFrame, links_in_memory: int) -> DataFrame:
+    """Edges that connect the same nodes, but each lead straight to a component's least node."""
+    if edges.count() <= links_in_memory:
+        return _shortened(edges.repartition(1), links_in_memory)
+    while not _tangled_nodes(edges).isEmpty():
+        edges = _shortened(_downward(_small_star(_large_star(edges))), links_in_memory)
+    return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -68,14 +79,14 @@ def _downward(links: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node with a parent has no other link."""
-    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)).alias("id", "has_parent"))
-    unsettled = (F.bool_or("has_parent") & (F.count(F.lit(1)) > 1)).alias("unsettled")
-    return ends.groupBy("id").agg(unsettled).where("unsettled").isEmpty()
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent and at least one more link."""
+    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)).alias("node", "has_parent"))
+    is_tangled = (F.bool_or("has_parent") & (F.count(F.lit(1)) > 1)).alias("is_tangled")
+    return ends.groupBy("node").agg(is_tangled).where("is_tangled").select("node")
 
 
-def _shortened(links: DataFrame, links_in_memory: int) -> DataFrame:
+def _shortened(edges: DataFrame, links_in_memory: int) -> DataFrame:
     """Turn each task's links, a bounded number at a time, into stars that connect the same nodes, and store them."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +100,7 @@ def _shortened(links: DataFrame, links_in_memory: int) -> DataFrame:
         if held:
             yield _stars(held)
 
-    return materialize(_downward(links).mapInArrow(shorten, "node bigint, parent bigint"), "links")
+    return materialize(edges.mapInArrow(shorten, "node bigint, parent bigint"), "links")
 
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -14,6 +14,7 @@ SETTING_PREFIX = "spark.landfall.jdbc."
 _EMBEDDED_URL = "jdbc:derby:memory:landfall;create=true"
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_$]*")
 _CONNECTION_PROPERTIES = ("user", "password", "driver")
+# The entries of a connection secret that become JDBC properties.
 _SECRET_ENTRIES = {"user_name": "user", "password": "password", "driver": "driver"}
 _SECRET_PROPERTY = re.compile(r"(?i)user|password|pwd|secret|token")
 _SECRET_IN_URL = re.compile(r"(?i)(?:user|password|pwd|secret|token)=([^;&]+)|://([^/@]+)@")

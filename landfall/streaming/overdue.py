@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +22,10 @@ from landfall.functions.clock import (
 )
 from landfall.operators.data_files import FEED, data_files
 from landfall.sources import files
-from landfall.streaming.sinks import read_file_sink, start
+from landfall.streaming.sinks import read_file_sink, start, state_partition_per_core
 
 _NEVER_LATE = datetime(2200, 1, 1)
+_ARRIVALS = "site string, table_name string, hour_no bigint, arrived bigint"
 _EVENTS = "site string, table_name string, hour_no bigint, event string, at bigint"
 _STATE = "next_hour bigint, open_hours array<bigint>, early_hours array<bigint>, early_arrivals array<bigint>"
 
@@ -61,7 +63,8 @@ class OverdueAlertStream:
         if self._wall_clock and not every:
             raise ValueError("watching the wall clock never ends, so it needs an interval")
         writer = self._events.writeStream.format("parquet").option("path", files.join(self._folder, "events"))
-        return start(writer, self._folder, every)
+        with state_partition_per_core(self._events.sparkSession):
+            return start(writer, self._folder, every)
 
     def events(self) -> DataFrame:
         """The log of `raised` events, `at` the missed deadline, and `cleared` events, `at` the file's arrival."""
@@ -82,13 +85,17 @@ def _arrivals_with_clock(objects: DataFrame, tables: Collection[str]) -> DataFra
     arrived = epoch_micros(F.col("last_modified"))
     never_late = F.timestamp_micros(epoch_micros(instant(_NEVER_LATE)))
     ticks = objects.select(F.timestamp_micros(arrived).alias("clock")).withWatermark("clock", "0 seconds")
-    arrivals = data_files(objects, *tables).select(
-        never_late.alias("clock"),
-        *FEED,
-        epoch_hours(bucket_start(F.col("snapshot_hour"))).alias("hour_no"),
-        arrived.alias("arrived"),
-    )
-    return ticks.where(F.col("clock") > never_late).unionByName(arrivals, allowMissingColumns=True)
+    hour_no = epoch_hours(bucket_start(F.col("snapshot_hour")))
+    arrivals = data_files(objects, *tables).select(*FEED, hour_no.alias("hour_no"), arrived.alias("arrived"))
+    earliest = arrivals.mapInArrow(_earliest_per_hour, _ARRIVALS).withColumn("clock", never_late)
+    return ticks.where(F.col("clock") > never_late).unionByName(earliest, allowMissingColumns=True)
+
+
+def _earliest_per_hour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine a feed's files before the shuffle, which Spark cannot do ahead of a stateful step."""
+    for batch in batches:
+        earliest = pa.table(batch).group_by([*FEED, "hour_no"], use_threads=False).aggregate([("arrived", "min")])
+        yield from earliest.rename_columns({"arrived_min": "arrived"}).to_batches()
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ Without a watermark, Spark's state store would have to hold every key for ever.
 tables instead, and each micro-batch costs in proportion to what it touches. Repeating a micro-batch is harmless.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,21 @@ def start_batches(
     return start(stream.writeStream.foreachBatch(handle), folder, every)
 
 
+@contextmanager
+def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that first starts within the block no more state partitions than there are cores.
+
+    Adaptive execution cannot merge them later, and every one of them costs a task in every micro-batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def read_file_sink(stream: DataFrame, path: str) -> DataFrame:
     """What a Parquet sink of `stream` has committed, which is nothing before its first micro-batch."""
     spark = stream.sparkSession

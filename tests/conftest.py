@@ -9,6 +9,7 @@ from landfall.session import build_session
 from landfall.sources.database import embedded_database
 from landfall.sources.landing import LandingZone
 from landfall.sources.tables import VersionedTable
+from landfall.workspace import scratch_scope
 from tests.odd_tables import write_odd_tables
 
 
@@ -26,6 +27,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def own_scratch():
+    """Each test leaves no scratch folder behind."""
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of sample tables."""

@@ -12,6 +12,7 @@ from landfall.sources import jdbc
 from landfall.sources.database import Database
 from landfall.sources.extracts import DatabaseSource
 from landfall.sources.frozen import frozen
+from landfall.sources.key_ranges import KeyRanges
 from landfall.spec import TableSpec
 from tests.comparing import assert_rows
 from tests.samples import AWKWARD_TEXTS, COURSES, STUDENTS, rows_of
@@ -63,15 +64,17 @@ def test_created_tables_enforce_keys_and_required_columns(spark, database, value
 def test_ranges_are_even_and_hold_every_row_once(spark, database, majors):
     pairs = [(major, minor) for minor, major in enumerate(majors)]
     jdbc.replace_tables(database, [PAIRS], {"Pairs": rows_of(spark, PAIRS, pairs)})
-    scan = jdbc.read_table(database, "Pairs", split_by=["major", "minor"], ranges=4)
+    scan = jdbc.read_table(database, "Pairs", ranges=KeyRanges(["major", "minor"], 4))
     assert_rows(scan, pairs)
     sizes = [row["count"] for row in scan.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 4 and max(sizes) <= 125
+    stale_bounds = KeyRanges(["major"], upper_bounds=[7, 0, 7, 2**63 - 1])
+    assert_rows(jdbc.read_table(database, "Pairs", ranges=stale_bounds), pairs)
 
 
 def test_an_empty_table_can_be_read_in_ranges(database):
     jdbc.create_table(database, PAIRS)
-    assert_rows(jdbc.read_table(database, "Pairs", split_by=["major"], ranges=4), [])
+    assert_rows(jdbc.read_table(database, "Pairs", ranges=KeyRanges(["major"], 4)), [])
 
 
 def test_appending_keeps_stored_rows_and_completes_a_partial_delivery(spark, database):
@@ -106,7 +109,7 @@ def test_a_frozen_view_does_not_show_later_writes(spark, database):
     load_college(spark, database)
     with frozen(database, ["Student", "Course", "Absent"]) as view:
         database.execute(*(f"DELETE FROM {database.qualify(table)}" for table in ("Student", "Course")))
-        assert_rows(jdbc.read_table(view, "Student", split_by=["studentid"], ranges=3), STUDENTS)
+        assert_rows(jdbc.read_table(view, "Student", ranges=KeyRanges(["studentid"], 3)), STUDENTS)
         assert_rows(jdbc.read_table(view, "Course"), COURSES)
     assert view.tables() == set()
 

@@ -13,6 +13,7 @@ from landfall.jobs.snapshot import SnapshotJob, report, summarize
 from landfall.operators.checksums import verify_copy
 from landfall.operators.projection import project
 from landfall.sources import files
+from landfall.sources.key_ranges import KeyRanges
 from landfall.sources.landing import LandingZone
 from landfall.workspace import control_frame
 from tests.comparing import assert_rows
@@ -139,7 +140,7 @@ def test_a_job_file_and_its_last_contract_entry(spark, tmp_path):
         Bucket_Name: college
         Schema_Prefix: schema/
         Landing_Prefix: landing/north/
-        Table_List: {Fee: {active_flag: T, split_by: FeeID}, Old: {active_flag: True}, Odd: null}
+        Table_List: {Fee: {active_flag: T, split_by: FeeID, ranges: 3}, Old: {active_flag: True}, Odd: null}
     """
     contract_text = """
         Fee:
@@ -151,7 +152,7 @@ def test_a_job_file_and_its_last_contract_entry(spark, tmp_path):
     root = write_files(tmp_path, {"job.yaml": job_text, "schema/Fee.yaml": contract_text})
     assert read_job_file(spark, f"{root}/job.yaml").root == "s3a://college"
     job = read_job_file(spark, f"{root}/job.yaml", root)
-    assert (job.config.active_tables, job.split_by) == (["Fee"], {"Fee": ["feeid"]})
+    assert (job.config.active_tables, job.ranges) == (["Fee"], {"Fee": KeyRanges(["feeid"], 3)})
     assert job.config.contract_of("Old") is None
     assert job.config.contract_of("Fee").schema.toDDL() == "feeID INT NOT NULL,due DECIMAL(9,2)"
 
