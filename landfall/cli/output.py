@@ -1,0 +1,19 @@
+"""Where a command's result goes."""
+
+from argparse import ArgumentParser
+
+from pyspark.sql import DataFrame
+
+
+def with_output(parser: ArgumentParser) -> ArgumentParser:
+    """Add the option that `emit` takes."""
+    parser.add_argument("--output", help="new folder for the whole result as Parquet; by default it is previewed")
+    return parser
+
+
+def emit(result: DataFrame, output: str | None) -> None:
+    """Write the result to a new folder, or show its first rows."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)

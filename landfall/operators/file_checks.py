@@ -132,10 +132,11 @@ def orphans_per_file(
     uses = children.groupBy("object_key", "site", "snapshot_hour", value).agg(F.count(value).alias("records"))
     parents = read_by_name(parent_files, [link.parent.key], integer_columns).where(is_good())
     known = parents.select("object_key", link.parent.key).toDF("parent_key", "value").distinct()
-    checked = uses.join(_parent_per_hour(child_files, parent_files), ["site", "snapshot_hour"])
+    # Spark would judge the size of records by that of their compressed files, so neither side may be broadcast.
+    checked = uses.join(_parent_per_hour(child_files, parent_files), ["site", "snapshot_hour"], "left")
     is_missing = F.col("value").isNotNull() & F.col("is_known").isNull()
     return (
-        checked.join(known.withColumn("is_known", F.lit(True)), ["parent_key", "value"], "left")
+        checked.join(known.withColumn("is_known", F.lit(True)).hint("merge"), ["parent_key", "value"], "left")
         .groupBy("object_key", "parent_key")
         .agg(
             F.sum("records").alias("n_checked"),

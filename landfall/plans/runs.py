@@ -39,7 +39,7 @@ def snapshot_active_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the `faulty` config and report each entry as landed, skipped, or failed with its cause."""
     outcomes = _job(spark, data_dir, _config(spark, data_dir, "faulty")).run(RUN_TIME)
-    return report(spark, outcomes).drop("landed_by_attempt")
+    return report(spark, outcomes).drop("landed_by_attempt", "started_at", "finished_at")
 
 
 def snapshot_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from landfall.cli import main
 from landfall.college import STUDENT
+from landfall.plans import zone
 from landfall.sources.tables import VersionedTable, read_stored
 from tests.comparing import assert_rows
 from tests.samples import at, csv_files, file_key, write_files
@@ -49,10 +50,23 @@ def test_load_snapshot_and_restore(spark, landfall, database, data_dir, store, t
     assert_rows(restored.select(STUDENT.key), read_stored(spark, data_dir, "student").select(STUDENT.key).collect())
 
 
-def test_a_failed_table_sets_the_exit_status(landfall, data_dir, store):
-    (store / "contracts/Course.yaml").write_text("Course: []")
-    assert landfall("snapshot", store / "job.yaml", "--root", store, "--source-dir", data_dir, "--apply-schema") == 1
-    assert {path.split("/")[2] for path in csv_files(store, "landing/postgres")} == {"Student"}
+def test_a_failed_table_sets_the_exit_status_and_is_logged(spark, landfall, data_dir, store):
+    (store / "contracts/Student.yaml").write_text("Student: []")
+    job = [store / "job.yaml", "--root", store, "--source-dir", data_dir]
+    assert landfall("snapshot", *job, "--apply-schema", "--log", store / "extract_log.parquet") == 1
+    logged = zone.extract_count_reconciliation(spark, str(store)).where("n_writes > 0")
+    assert [(row.path_key.split("/")[2], row.status) for row in logged.collect()] == [("Course", "ok")]
+    assert_rows(zone.extract_failure_streaks(spark, str(store)).select("site", "table_name"), [("postgres", "Student")])
+
+
+def test_a_contract_file_declares_any_table(spark, landfall, store, tmp_path):
+    contract = "Fee: [{Schema: 'FeeID INT NOT NULL, code VARCHAR(2)', PrimaryKey: FeeID}]"
+    write_files(store, {"Fee.yaml": contract, file_key(9, table="Fee"): "code,feeid\nok,1\ntoo long,2\nok,x\n"})
+    table = ["--table", "Fee", "--contract", store / "Fee.yaml"]
+    landfall("restore", store, tmp_path / "restored", *table)
+    assert_rows(VersionedTable(spark, str(tmp_path / "restored/table")).read(), [(1, "ok", "north", "2024/01/01/09")])
+    landfall("scan", store, *table, "--period", "2024/01", "--output", tmp_path / "scan")
+    assert_rows(spark.read.parquet(str(tmp_path / "scan")).select("feeid"), [[1], [2]])
 
 
 def test_a_preview_lands_nothing(landfall, data_dir, store, capsys):

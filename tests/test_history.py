@@ -14,6 +14,7 @@ from landfall.operators.identities import connected_components
 from landfall.operators.unique_keys import minimal_unique_keys
 from landfall.plans.inputs import student_history
 from landfall.sources import files
+from landfall.sources.tables import VersionedTable
 from landfall.workspace import control_frame
 from tests.comparing import assert_rows
 from tests.odd_tables import SNAPSHOT_TIMES
@@ -52,12 +53,12 @@ def test_a_mirror_takes_snapshots_in_any_order_and_each_once(sightings, new_tabl
     assert_rows(new_table("mirror").read(), expected)
 
 
-@pytest.mark.parametrize("stopped_before", ["create_text", "discard"])
+@pytest.mark.parametrize("stopped_before", [(files, "create_text"), (VersionedTable, "sweep")], ids=["commit", "sweep"])
 def test_after_an_erasure_no_file_holds_a_departed_row(spark, sightings, new_table, stopped_before):
     store, current = new_table("history"), spark.range(1, 2)
     store.replace(sightings, by_snapshot())
     untouched = store.read([str(at(1))]).inputFiles()
-    with stopping_at(files, stopped_before):
+    with stopping_at(*stopped_before):
         erase_departed(store, current, "id")
     assert store.read().where("id = 1").count() == 2
 

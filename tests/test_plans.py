@@ -1,11 +1,13 @@
 """Every ready-made plan against the SQL statement of its result, or against its promises where it has none."""
 
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.commands import PLANS
+from landfall.cli.plan_commands import PLANS
 from landfall.plans import csv_sinks, csv_sinks_sql, runs, runs_sql
 from landfall.plans.inputs import stored_objects
 from landfall.sources.objects import export_objects
@@ -37,6 +39,11 @@ def test_plan_on_real_files(spark, odd_dir, tmp_path, name):
     assert_matches_sql(PLANS[name](spark, str(tmp_path)), STATEMENTS[name], odd_dir)
 
 
+def test_every_plan_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/plans.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == set(PLANS)
+
+
 def test_the_faulty_config_reports_every_entry(spark, data_dir):
     outcomes = runs.snapshot_isolate_failures(spark, data_dir)
     without_wording = outcomes.withColumn("has_error", F.col("error_text").isNotNull()).drop("error_text")
