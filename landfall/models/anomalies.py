@@ -27,21 +27,25 @@ class Trait:
 
 
 def text_shape(text: Column) -> Column:
-    """The text with every run of capitals, of other letters and of digits reduced to `A`, `a` and `9`."""
-    letters = F.regexp_replace(text, r"[\p{L}\p{M}&&[^\p{Lu}]]+", "a")
-    return F.regexp_replace(F.regexp_replace(letters, r"\p{Lu}+", "A"), r"\p{Nd}+", "9")
+    """The text with every run of capitals, of small letters and of digits reduced to `A`, `a` and `9`.
+
+    A word in a script without case counts as capitalized, so that names are not odd merely for their script.
+    """
+    for pattern, shape in ((r"\p{Lo}[\p{Lo}\p{Lm}\p{M}]*", "Aa"), (r"[\p{Ll}\p{M}]+", "a"), (r"\p{Lu}+", "A")):
+        text = F.regexp_replace(text, pattern, shape)
+    return F.regexp_replace(text, r"\p{Nd}+", "9")
 
 
-def magnitude(number: Column, base: float) -> Column:
-    """The signed order of magnitude of a number."""
-    return F.signum(number) * F.ceil(F.log1p(F.abs(number.cast("double"))) / F.log(F.lit(base)))
+def length_class(text: Column) -> Column:
+    """A text's length on a scale that doubles at every step."""
+    return F.ceil(F.log2(F.length(text) + 1))
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
     """The `counts` of each trait's values, and per trait and context the logarithm of a `typical` row's count.
 
-    Both tables are keyed by 64-bit hashes, so the model holds no personal data and joins on single integers.
+    Both tables are keyed by 64-bit hashes, so scoring joins on single integers.
     """
 
     traits: Mapping[str, Trait]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.college import COURSE, INTAKE, STUDENT
 from landfall.functions.clock import instant
 from landfall.models import trends
-from landfall.models.anomalies import AnomalyModel, Trait, magnitude, ranked, text_shape
+from landfall.models.anomalies import AnomalyModel, Trait, length_class, ranked, text_shape
 from landfall.models.imputation import CommonestValueModel, accuracy
 from landfall.operators import sketches
 from landfall.operators.sampling import stratified_sample
@@ -107,9 +107,10 @@ def intake_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _student_traits() -> dict[str, Trait]:
     texts = STUDENT.max_lengths
     return {
-        "studentid_magnitude": Trait(magnitude(F.col(STUDENT.key), base=1000)),
+        # New students get ids beyond all known ones, so only a zero or negative id is suspect.
+        "studentid_sign": Trait(F.signum(STUDENT.key)),
         **{f"{name}_shape": Trait(text_shape(F.col(name))) for name in texts},
-        **{f"{name}_length": Trait(magnitude(F.length(name), base=2)) for name in texts},
+        **{f"{name}_length": Trait(length_class(F.col(name))) for name in texts},
         "city": Trait(F.col("city")),
         "state_for_city": Trait(F.col("state"), given=F.col("city")),
         "same_names": Trait(F.col("firstname") == F.col("lastname")),

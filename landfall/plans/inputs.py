@@ -35,14 +35,15 @@ def student_intake_rules(spark: SparkSession, data_dir: str) -> Intake:
 
 def stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file store: the real files below `data_dir` if it is a landing root, else its table `landing_objects`."""
-    if files.exists(spark, files.join(data_dir, ZONE_PREFIX)):
+    if _is_landing_root(spark, data_dir):
         return walk_objects(spark, data_dir, ZONE_PREFIX)
     return read_stored(spark, data_dir, "landing_objects")
 
 
 def objects_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file store's objects, shared among all cores because their bodies will be taken apart."""
-    return spread(stored_objects(spark, data_dir), "object_key")
+    objects = stored_objects(spark, data_dir)
+    return objects if _is_landing_root(spark, data_dir) else spread(objects, "object_key")
 
 
 def files_to_parse(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
@@ -58,3 +59,7 @@ def scratch_table(spark: SparkSession, label: str) -> VersionedTable:
 def scratch_zone(spark: SparkSession, **settings) -> LandingZone:
     """A landing zone on an empty root."""
     return LandingZone(spark, scratch_folder(spark, "zone"), **settings)
+
+
+def _is_landing_root(spark: SparkSession, data_dir: str) -> bool:
+    return files.exists(spark, files.join(data_dir, ZONE_PREFIX))

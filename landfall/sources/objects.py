@@ -49,6 +49,8 @@ def walk_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     Tasks list the tree in stages that share the folders out again as it widens. A file is only opened if the query
     needs its `body`, which keeps the bytes as they are even if they are not text.
     """
+    if not files.exists(spark, files.join(root, prefix)):
+        raise FileNotFoundError(files.join(root, prefix))
     root = files.qualified(spark, root)
     cores = spark.sparkContext.defaultParallelism
     listing = control_frame(spark, [(prefix.strip("/"), True, 0)], _LISTING_SCHEMA)

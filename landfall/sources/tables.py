@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,22 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+class _Commit(NamedTuple):
+    """One version of a table. `folders` maps each of its data folders to the partition that it holds, if any."""
+
+    version: int
+    schema: dict | None
+    folders: Mapping[str, str | None]
+    note: Mapping
+
+
 class VersionedTable:
     """A Parquet table that changes atomically.
 
     Every write goes to a new folder under `data/`. It counts once a numbered record under `commits/` lists it, so
     readers see a whole version and a stopped write leaves the previous one in force. The record also carries the
-    writer's `note`, which lets a job save its progress in the same step as its rows. One job writes at a time.
+    writer's `note`, which lets a job save its progress in the same step as its rows. One job writes at a time: a write
+    that another one has overtaken raises `FileExistsError`.
 
     A write may divide its rows by `partition`, a non-null expression whose text names the partition. Partitions are
     read and replaced without touching the others. Writing shuffles nothing, so each task leaves one file per partition
@@ -36,55 +47,56 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
-        self._version = 0
-        self._commit: dict = {"schema": schema and schema.jsonValue(), "folders": {}, "note": {}}
+        self._last_seen = _Commit(0, schema and schema.jsonValue(), {}, {})
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        self._head()
-        return self._version > 0
+        return self._head().version > 0
 
     @property
     def note(self) -> Mapping:
         """What writers have recorded along with the rows."""
-        return self._head()["note"]
+        return self._head().note
 
     @property
     def folder_count(self) -> int:
         """How many folders the current version consists of."""
-        return len(self._head()["folders"])
+        return len(self._head().folders)
 
     @property
     def partitions(self) -> set[str]:
         """The names of the current version's partitions."""
-        return {name for name in self._head()["folders"].values() if name is not None}
+        return {name for name in self._head().folders.values() if name is not None}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current version, or some of its partitions. Later commits do not change the result."""
         head = self._head()
-        if head["schema"] is None:
+        if head.schema is None:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        schema = StructType.fromJson(head["schema"])
-        wanted = [name for name, value in head["folders"].items() if partitions is None or value in partitions]
+        schema = StructType.fromJson(head.schema)
+        wanted = [folder for folder, name in head.folders.items() if partitions is None or name in partitions]
         if not wanted:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(files.join(self.path, "data", name) for name in wanted))
+        return self.spark.read.schema(schema).parquet(*(files.join(self.path, "data", folder) for folder in wanted))
 
     def replace(self, rows: DataFrame, partition: Column | None = None, note: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
-        self._publish(rows.schema, self._write(rows, partition), note)
+        base = self._head()
+        self._publish(base, rows.schema, self._write(rows, partition), note)
 
     def append(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Add `rows` to the table."""
-        self._publish(rows.schema, {**self._head()["folders"], **self._write(rows, None)}, note)
+        base = self._head()
+        self._publish(base, rows.schema, {**base.folders, **self._write(rows, None)}, note)
 
     def replace_partitions(self, rows: DataFrame, partition: Column, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that `rows` fall into, and drop those of `emptied` that get no rows."""
+        base = self._head()
         written = self._write(rows, partition)
         replaced = {*written.values(), *emptied}
-        kept = {name: value for name, value in self._head()["folders"].items() if value not in replaced}
-        self._publish(rows.schema, {**kept, **written}, None)
+        kept = {folder: name for folder, name in base.folders.items() if name not in replaced}
+        self._publish(base, rows.schema, {**kept, **written}, None)
 
     def sweep(self) -> list[str]:
         """Remove the folders that this process wrote and the table no longer uses.
@@ -103,7 +115,7 @@ class VersionedTable:
 
     def _unused_folders(self) -> list[str]:
         data = files.join(self.path, "data")
-        used = self._head()["folders"]
+        used = self._head().folders
         partly_used = {name.partition("/")[0] for name in used if "/" in name}
         present = []
         for write in files.visible_names(self.spark, data):
@@ -122,22 +134,22 @@ class VersionedTable:
         rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(folder)
         return {f"{write}/{name}": unquote(name.partition("=")[2]) for name in files.visible_names(self.spark, folder)}
 
-    def _publish(self, schema: StructType, folders: Mapping[str, str | None], note: Mapping | None) -> None:
-        commit = {"schema": schema.jsonValue(), "folders": folders, "note": {**self.note, **(note or {})}}
-        files.create_text(self.spark, self._commit_path(self._version + 1), json.dumps(commit))
-        self._version, self._commit = self._version + 1, commit
+    def _publish(self, base: _Commit, schema: StructType, folders: Mapping, note: Mapping | None) -> None:
+        commit = _Commit(base.version + 1, schema.jsonValue(), folders, {**base.note, **(note or {})})
+        files.create_text(self.spark, self._commit_path(commit.version), json.dumps(commit._asdict()))
+        self._last_seen = commit
 
-    def _head(self) -> dict:
+    def _head(self) -> _Commit:
         """The latest commit, found by probing in doubling steps because a stream leaves very many of them."""
-        latest, step = self._version, 1
+        latest, step = self._last_seen.version, 1
         while step:
             if files.exists(self.spark, self._commit_path(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
-        if latest != self._version:
-            self._version, self._commit = latest, json.loads(files.read_text(self.spark, self._commit_path(latest)))
-        return self._commit
+        if latest > self._last_seen.version:
+            self._last_seen = _Commit(**json.loads(files.read_text(self.spark, self._commit_path(latest))))
+        return self._last_seen
 
     def _commit_path(self, version: int) -> str:
         return files.join(self.path, "commits", f"{version:010d}.json")

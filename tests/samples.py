@@ -94,6 +94,18 @@ def csv_files(root: str, folder: str = "landing") -> dict[str, str]:
     return {str(path.relative_to(root)): path.read_bytes().decode() for path in Path(root, folder).rglob("*.csv")}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves unset."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 class Stop(BaseException):
     """Stands for the end of the process, which no job can catch."""
 

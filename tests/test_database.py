@@ -9,13 +9,13 @@ from pyspark.sql.types import StructType
 
 from landfall.college import COURSE, STUDENT
 from landfall.sources import jdbc
-from landfall.sources.database import Database
+from landfall.sources.database import Database, session_database
 from landfall.sources.extracts import DatabaseSource
 from landfall.sources.frozen import frozen
 from landfall.sources.key_ranges import KeyRanges
 from landfall.spec import TableSpec
 from tests.comparing import assert_rows
-from tests.samples import AWKWARD_TEXTS, COURSES, STUDENTS, rows_of
+from tests.samples import AWKWARD_TEXTS, COURSES, STUDENTS, rows_of, session_settings
 
 NOTE_COLUMNS = StructType().add("id", "long", nullable=False).add("note", "string").add("seen", "timestamp_ntz")
 NOTES = TableSpec("Notes", NOTE_COLUMNS, key="id")
@@ -123,6 +123,15 @@ def test_postgresql_readers_adopt_the_exported_snapshot(spark):
             connection.__exit__.assert_not_called()
 
 
+def test_a_configured_database_is_used_and_left_in_place(spark, database):
+    with session_settings(spark, {"spark.landfall.jdbc.url": database.url}):
+        with pytest.raises(ValueError, match="schema"), session_database(spark):
+            pass
+        with session_settings(spark, {"spark.landfall.jdbc.schema": database.schema}), session_database(spark) as named:
+            jdbc.create_table(named, COURSE)
+    assert database.tables() == {"course"}
+
+
 def test_credentials_stay_out_of_errors_and_printouts(spark):
     # These credentials are made up for the test.
     secret = {"src_url": "jdbc:nosuch://db.example/x?password=in-url", "schema": "dbo", "password": "in-file"}

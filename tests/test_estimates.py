@@ -105,6 +105,7 @@ def test_imputation_breaks_ties_and_falls_back(spark):
 def test_planted_anomalies_outrank_held_out_normal_rows(spark):
     ddl = "id int, name string, city string, state string"
     normal = [(n, f"Na{'m' * (n % 5)}e", f"city {n % 7}", f"state {n % 7 // 2}") for n in range(400)]
+    normal[-1] = (399, "\u30e2\u30fc\u30ea", *normal[-1][2:])
     planted = [(-1, "N4ME", "city 1", "state 0"), (-2, "Name", "city 1", "state 3"), (-3, None, "city 1", "state 3")]
     traits = {"shape": Trait(text_shape(F.col("name"))), "state": Trait(F.col("state"), given=F.col("city"))}
     model = AnomalyModel.fit(control_frame(spark, normal[:350], ddl), traits)

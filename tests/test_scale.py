@@ -11,17 +11,15 @@ from landfall.operators.groups import Timeline, with_group_aggregate
 from landfall.plans import extracts, zone
 from landfall.sources.tables import read_stored
 from tests.comparing import physical_plan
+from tests.samples import session_settings
 
 
 @pytest.fixture
 def as_if_large(spark):
     """Neither broadcasts nor merged partitions hide how rows are spread."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 def scanned_columns(frame) -> set[str]:

@@ -24,6 +24,19 @@ def test_readers_keep_their_version_and_a_stopped_write_changes_nothing(spark, n
     assert_rows(table.read(), [[0], [1]])
 
 
+def test_an_overtaken_write_fails_instead_of_undoing_the_other(spark, new_table, monkeypatch):
+    slow, write = new_table("numbers"), new_table("numbers")._write
+
+    def write_while_another_commits(*args):
+        new_table("numbers").append(spark.range(1))
+        return write(*args)
+
+    monkeypatch.setattr(slow, "_write", write_while_another_commits)
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(5, 6))
+    assert_rows(slow.read(), [[0]])
+
+
 def test_partitions_are_replaced_one_by_one(spark, new_table):
     table, ddl = new_table("parts"), "part string, n int"
     table.replace(workspace.control_frame(spark, [("a/1", 1), ("b: 2", 2), ("c", 3)], ddl), F.col("part"))
@@ -71,6 +84,11 @@ def test_real_files_read_as_objects(spark, tmp_path):
     assert "content_of" not in physical_plan(walked.select("object_key", "last_modified"))
 
 
+def test_a_mistyped_root_is_not_taken_for_an_empty_zone(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        walk_objects(spark, str(tmp_path), "landing/")
+
+
 def test_an_export_stays_inside_its_target_and_completes_on_a_rerun(spark, tmp_path):
     skipped = ["landing/a/", "landing/../escape", "landing//x", "landing/./x", "Landing/x", "landings/x"]
     copied = {"a/b.csv": "\u00e9\r\n", "a/_SUCCESS": None, "a/.hidden.gz": "x"}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from landfall.college import DUMMY, EXTRACT_LOG, INTAKE, INTEGER_COLUMNS
+from landfall.functions.clock import hour_folder, utc_time
 from landfall.sources.objects import OBJECT_SCHEMA, follow_objects
 from landfall.streaming.arrivals import IngestStream, LatestSnapshotStream, WriteMatchStream
 from landfall.streaming.overdue import OverdueAlertStream
@@ -138,6 +139,21 @@ def test_a_silent_site_raises_an_alert_that_its_file_clears(objects, folder):
     assert_rows(job.alerts(), [("north", "Student", "2024/01/01/15", at(130), at(130.5), False)])
 
 
+def test_the_wall_clock_raises_an_alert_when_all_sites_are_silent(objects, folder):
+    now = utc_time()
+    missed_hour = now.replace(minute=0, second=0, microsecond=0) - timedelta(hours=1)
+    due_soon = now + timedelta(seconds=8) - (missed_hour + timedelta(hours=1))
+    objects.send((f"landing/north/Student/{hour_folder(missed_hour - timedelta(hours=1))}/a.csv", now, None))
+    job = OverdueAlertStream(objects.stream, ["Student"], folder, grace=due_soon, wall_clock=True)
+    query = job.start(every="1 second")
+    try:
+        while job.alerts().where("is_open").isEmpty():
+            assert not query.awaitTermination(1) and utc_time() < now + timedelta(minutes=3)
+    finally:
+        query.stop()
+    assert_rows(job.alerts().where("is_open").select("snapshot_hour"), [[hour_folder(missed_hour)]])
+
+
 def test_a_merging_table_folds_its_deltas_and_frees_them(spark, folder):
     table = MergingTable(spark, folder, spark.range(0).schema, DataFrame.distinct, max_deltas=2)
     for batch_no in (0, 1, 1, 2, 3, 4, 5):
