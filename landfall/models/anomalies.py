@@ -2,10 +2,11 @@
 
 A row is described by traits, such as the shape of a name or the state that goes with its city. The model counts how
 often the trusted table shows each value of each trait. A value costs the bits by which it is more surprising than its
-trait usually is, and a row's score is the sum. Traits that vary freely therefore add little, and a departure from a
-firm pattern adds much.
+trait usually is, so traits that vary freely cost little and a departure from a firm pattern costs much. One oddity
+often shows in several traits of a column, so a row's score sums only each column's costliest trait.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,8 +21,9 @@ UNSEEN_COUNT = 0.5
 
 @dataclass(frozen=True)
 class Trait:
-    """A property of a row whose `value` is judged among the rows with the same `given`, or among all."""
+    """A property of one `column` whose `value` is judged among the rows with the same `given`, or among all."""
 
+    column: str
     value: Column
     given: Column | None = None
 
@@ -69,8 +71,12 @@ class AnomalyModel:
         excess_bits = F.col("typical") - F.log2(F.coalesce("count", F.lit(UNSEEN_COUNT)))
         costed = observed.withColumn("cost", F.rint(F.greatest(excess_bits, F.lit(0.0)) * 100).cast("bigint"))
         by_cost_then_place = F.when(F.col("cost") > 0, F.col("cost") * len(self.traits) - F.col("trait_no"))
+        numbers_by_column = defaultdict(list)
+        for trait_no, trait in enumerate(self.traits.values()):
+            numbers_by_column[trait.column].append(trait_no)
+        costs = (F.when(F.col("trait_no").isin(numbers), F.col("cost")) for numbers in numbers_by_column.values())
         return costed.groupBy(*identify_by).agg(
-            (F.sum("cost") / 100).alias("score"),
+            (sum(map(F.max, costs)) / 100).alias("score"),
             F.get(F.lit(list(self.traits)), F.max_by("trait_no", by_cost_then_place)).alias("top_trait"),
         )
 

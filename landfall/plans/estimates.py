@@ -108,10 +108,10 @@ def _student_traits() -> dict[str, Trait]:
     texts = STUDENT.max_lengths
     return {
         # New students get ids beyond all known ones, so only a zero or negative id is suspect.
-        "studentid_sign": Trait(F.signum(STUDENT.key)),
-        **{f"{name}_shape": Trait(text_shape(F.col(name))) for name in texts},
-        **{f"{name}_length": Trait(length_class(F.col(name))) for name in texts},
-        "city": Trait(F.col("city")),
-        "state_for_city": Trait(F.col("state"), given=F.col("city")),
-        "same_names": Trait(F.col("firstname") == F.col("lastname")),
+        "studentid_sign": Trait(STUDENT.key, F.signum(STUDENT.key)),
+        **{f"{name}_shape": Trait(name, text_shape(F.col(name))) for name in texts},
+        **{f"{name}_length": Trait(name, length_class(F.col(name))) for name in texts},
+        "city": Trait("city", F.col("city")),
+        "state_for_city": Trait("state", F.col("state"), given=F.col("city")),
+        "same_names": Trait("lastname", F.col("firstname").eqNullSafe(F.col("lastname"))),
     }

@@ -1,13 +1,13 @@
 """Sketches, samples and models against exact figures and held-out rows."""
 
 from collections import Counter
-from math import ceil
+from math import ceil, log2
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import instant
-from landfall.models.anomalies import AnomalyModel, Trait, ranked, text_shape
+from landfall.models.anomalies import UNSEEN_COUNT, AnomalyModel, Trait, ranked, text_shape
 from landfall.models.imputation import CommonestValueModel, accuracy
 from landfall.operators import sketches
 from landfall.operators.history import History
@@ -107,11 +107,16 @@ def test_planted_anomalies_outrank_held_out_normal_rows(spark):
     normal = [(n, f"Na{'m' * (n % 5)}e", f"city {n % 7}", f"state {n % 7 // 2}") for n in range(400)]
     normal[-1] = (399, "\u30e2\u30fc\u30ea", *normal[-1][2:])
     planted = [(-1, "N4ME", "city 1", "state 0"), (-2, "Name", "city 1", "state 3"), (-3, None, "city 1", "state 3")]
-    traits = {"shape": Trait(text_shape(F.col("name"))), "state": Trait(F.col("state"), given=F.col("city"))}
+    traits = {
+        "shape": Trait("name", text_shape(F.col("name"))),
+        "same_shape": Trait("name", text_shape(F.col("name"))),
+        "state": Trait("state", F.col("state"), given=F.col("city")),
+    }
     model = AnomalyModel.fit(control_frame(spark, normal[:350], ddl), traits)
     scores = ranked(model.score(control_frame(spark, normal[350:] + planted, ddl), ["id"]))
     expected = [(-3, "shape", 1), (-1, "shape", 2), (-2, "state", 3), *((n, None, 4) for n in range(350, 400))]
     assert_rows(scores.select("id", "top_trait", "anomaly_rank"), expected)
+    assert scores.where("id = -1").first().score == pytest.approx(log2(350 / UNSEEN_COUNT), abs=0.01)
 
 
 def test_exactly_the_valid_submissions_are_scored(spark, odd_dir):
