@@ -7,7 +7,7 @@ from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
-from landfall.cli import plan_commands, source_commands, zone_commands
+from landfall.cli import plan_commands, source_commands, student_commands, zone_commands
 from landfall.session import build_session
 from landfall.workspace import scratch_scope
 
@@ -34,6 +34,6 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for module in (source_commands, zone_commands, plan_commands):
+    for module in (source_commands, zone_commands, student_commands, plan_commands):
         module.declare(add)
     return parser

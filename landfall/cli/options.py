@@ -1,10 +1,16 @@
-"""Where a command's result goes."""
+"""Options that several commands share."""
 
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame
 
 
+def with_trigger(parser: ArgumentParser) -> ArgumentParser:
+    """Add the option that keeps a stream running."""
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default catch up once")
+    return parser
+
+
 def with_output(parser: ArgumentParser) -> ArgumentParser:
     """Add the option that `emit` takes."""
     parser.add_argument("--output", help="new folder for the whole result as Parquet; by default it is previewed")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.cli.output import emit, with_output
+from landfall.cli.options import emit, with_output
 from landfall.plans import csv_sinks, database, estimates, extracts, history, loads, runs, streams, zone
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

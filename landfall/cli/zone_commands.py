@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.cli.output import emit, with_output
+from landfall.cli.options import emit, with_output, with_trigger
 from landfall.college import INTEGER_COLUMNS, SOURCE_TABLES
 from landfall.functions.clock import utc_time
 from landfall.functions.text import fold_name
@@ -63,9 +63,9 @@ def declare(add: Callable[[Callable], ArgumentParser]) -> None:
     parser = _with_table(_with_target(add(restore)))
     parser.add_argument("--source-dir", help="folder with the Parquet tables that foreign keys refer to")
 
-    _with_trigger(_with_table(_with_target(add(ingest))))
+    with_trigger(_with_table(_with_target(add(ingest))))
 
-    parser = _with_trigger(_with_target(add(watch)))
+    parser = with_trigger(_with_target(add(watch)))
     parser.add_argument("--table", dest="tables", action="append", required=True, help="may be given several times")
     parser.add_argument("--grace-minutes", type=int, default=15)
 
@@ -154,8 +154,3 @@ def _with_table(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--table", required=True)
     parser.add_argument("--contract", help="the table's contract file; the college group's tables need none")
     return parser
-
-
-def _with_trigger(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; by default catch up once")
-    return parser

@@ -117,6 +117,23 @@ def test_compact_ingest_and_watch(spark, landfall, store, tmp_path):
     assert_rows(events.select("snapshot_hour", "event"), [("2024/01/01/14", "raised")])
 
 
+def test_student_commands_keep_their_tables(spark, landfall, odd_dir, tmp_path):
+    def ids(*tables, column="studentid"):
+        frames = (VersionedTable(spark, str(tmp_path / table)).read().select(column) for table in tables)
+        return {row[0] for frame in frames for row in frame.collect()}
+
+    submissions = read_stored(spark, odd_dir, "student_intake")
+    submissions.write.parquet(str(tmp_path / "inbox"))
+    for command in ("stage", "upsert", "gate", "erase", "mirror"):
+        assert landfall(command, odd_dir, tmp_path) == 0
+    assert landfall("follow", odd_dir, tmp_path, "upsert", "--inbox", tmp_path / "inbox") == 0
+
+    current = {row.studentid for row in read_stored(spark, odd_dir, "student").collect()}
+    assert ids("staging", "quarantine", column="intake_id") == {row.intake_id for row in submissions.collect()}
+    assert ids("student") == current | ids("upsert/table")
+    assert set() < ids("published", "offenders") <= current & ids("mirror")
+
+
 def test_plans_are_listed_and_run(landfall, data_dir, capsys):
     landfall("plans")
     landfall("plan", "extract_audit", data_dir)
