@@ -33,9 +33,8 @@ def text_shape(text: Column) -> Column:
 
     A word in a script without case counts as capitalized, so that names are not odd merely for their script.
     """
-    for pattern, shape in ((r"\p{Lo}[\p{Lo}\p{Lm}\p{M}]*", "Aa"), (r"[\p{Ll}\p{M}]+", "a"), (r"\p{Lu}+", "A")):
-        text = F.regexp_replace(text, pattern, shape)
-    return F.regexp_replace(text, r"\p{Nd}+", "9")
+    small = F.regexp_replace(text, r"(?<=\p{Lo})[\p{Lo}\p{Lm}\p{M}]+|[\p{Ll}\p{M}]+", "a")
+    return F.regexp_replace(F.regexp_replace(small, r"[\p{Lu}\p{Lo}]+", "A"), r"\p{Nd}+", "9")
 
 
 def length_class(text: Column) -> Column:

@@ -49,7 +49,8 @@ lines AS (
             ELSE 0 END AS slope
     FROM timed WHERE is_training GROUP BY table_name
 )
-SELECT log_id, actual_seconds, greatest(mean_seconds + slope * (source_count - mean_count), 0) AS predicted_seconds,
+SELECT log_id, actual_seconds, greatest(CAST(printf('%.9e', mean_seconds - slope * mean_count) AS DOUBLE)
+        + CAST(printf('%.9e', slope) AS DOUBLE) * source_count, 0) AS predicted_seconds,
     actual_seconds > 2 * predicted_seconds AS is_slow
 FROM timed JOIN lines USING (table_name) WHERE NOT is_training
 """

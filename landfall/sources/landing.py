@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from uuid import uuid4
 
@@ -134,6 +134,8 @@ class LandingZone:
         return written.get["rows"]
 
     def _write_as_one_file(self, rows: DataFrame, folder: str) -> int:
+        if rows.rdd.getNumPartitions() <= 1:
+            return replace(self, max_file_records=0)._write(rows, folder)
         workshop, name = self._staging_folder(), f"part-00000-{uuid4()}.csv"
         self.dialect.writer(no_rows(self.spark, rows.schema)).save(workshop)
         header = files.visible_sizes(self.spark, workshop)

@@ -61,9 +61,11 @@ def test_a_rerun_adds_a_copy_and_leaves_earlier_files(zone, students, single_fil
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_an_empty_table_lands_its_header(zone, students, single_file):
-    assert replace(zone, single_file=single_file).land(students.limit(0), "Student", RUN_TIME).row_count == 0
-    assert list(csv_files(zone.root).values()) == [f"{STUDENT_HEADER}\n"]
+@pytest.mark.parametrize("tasks", [0, 3])
+def test_an_empty_table_lands_its_header(spark, zone, single_file, tasks):
+    nothing = spark.range(0, tasks, 1, 3).where("id < 0")
+    assert replace(zone, single_file=single_file).land(nothing, "Numbers", RUN_TIME).row_count == 0
+    assert list(csv_files(zone.root).values()) == ["id\n"]
 
 
 @pytest.mark.parametrize("store", ["mounted", "concatenating", "sequential"])
