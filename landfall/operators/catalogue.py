@@ -20,11 +20,9 @@ from landfall.functions.csv_text import header_of, record_count, records_of, row
 from landfall.functions.text import fold_case
 from landfall.operators.constraints import any_of
 from landfall.operators.data_files import FEED, FILE_ORDER, in_period, is_first_of_file, is_good, read_by_name
-from landfall.operators.groups import Timeline
+from landfall.operators.timeline import Timeline
 from landfall.workspace import materialize
 
-_FILES_OF_FEED = Timeline(FEED, FILE_ORDER[0], FILE_ORDER[1:])
-
 
 def inventory(files: DataFrame) -> DataFrame:
     """Files, empty files, bytes and records per feed and hour. More than one file means a rerun."""
@@ -91,15 +89,14 @@ def unchanged_snapshots(files: DataFrame) -> DataFrame:
     """
     rows = F.col("rows")
     canonical = F.concat_ws("\n", F.get(rows, 0), F.sort_array(records_of(rows)))
-    split = files.withColumn("rows", rows_of(F.col("body")))
-    digests = materialize(split.select(*FEED, *FILE_ORDER, F.sha2(canonical, 256).alias("digest")), "digests")
-    paired = _FILES_OF_FEED.with_last_before(digests, F.struct("object_key", "digest"), "previous")
-    compared = paired.withColumn("is_unchanged", F.col("previous.digest").eqNullSafe(F.col("digest")))
-    opens_run = F.when(~F.col("is_unchanged"), F.col("object_key"))
-    return _FILES_OF_FEED.with_last_before(compared, opens_run, "opened_by").select(
+    feeds = _feeds(files.withColumn("rows", rows_of(F.col("body"))), "digest", F.sha2(canonical, 256))
+    is_unchanged = F.col("previous.digest").eqNullSafe(F.col("digest"))
+    opens_run = F.when(~is_unchanged, F.col("object_key"))
+    paired = feeds.with_last_before("previous", F.struct("object_key", "digest"))
+    return paired.with_last_before("opened_by", opens_run).rows.select(
         "object_key",
         F.col("previous.object_key").alias("previous_key"),
-        "is_unchanged",
+        is_unchanged.alias("is_unchanged"),
         F.coalesce(opens_run, "opened_by").alias("same_since_key"),
     )
 
@@ -107,8 +104,8 @@ def unchanged_snapshots(files: DataFrame) -> DataFrame:
 def volume_alerts(files: DataFrame, lookback: int = 5, min_files: int = 3, tolerance: float = 0.25) -> DataFrame:
     """Rate each file's `n_records` as `low`, `high` or `normal` against the median of the files just before it."""
     n_records, baseline = F.col("n_records"), F.col("baseline")
-    counts = materialize(files.select(*FEED, *FILE_ORDER, record_count(F.col("body")).alias("n_records")), "counts")
-    with_recent = _FILES_OF_FEED.with_trailing(counts, "n_records", lookback, "recent")
+    feeds = _feeds(files, "n_records", record_count(F.col("body")))
+    with_recent = feeds.with_trailing("recent", "n_records", lookback).rows
     status = (
         F.when(baseline.isNull(), "no_baseline")
         .when(n_records < baseline * (1 - tolerance), "low")
@@ -125,18 +122,13 @@ def header_periods(files: DataFrame) -> DataFrame:
     Files without a header are passed over. `first_key` is the file that opens the run.
     """
     header_line = F.col("header_line")
-    headers = files.select(*FEED, *FILE_ORDER, fold_case(header_of(F.col("body"))).alias("header_line"))
-    headers = materialize(headers, "headers").where(header_line != "")
-    paired = _FILES_OF_FEED.with_last_before(headers, header_line, "previous")
+    feeds = _feeds(files.where(F.col("body").rlike("[^\n]")), "header_line", fold_case(header_of(F.col("body"))))
     opens_run = F.when(~header_line.eqNullSafe(F.col("previous")), F.col("object_key"))
-    return (
-        _FILES_OF_FEED.with_last_before(paired, opens_run, "opened_by")
-        .groupBy(*FEED, F.coalesce(opens_run, "opened_by").alias("first_key"), header_line)
-        .agg(
-            F.min("snapshot_hour").alias("first_hour"),
-            F.max("snapshot_hour").alias("last_hour"),
-            F.count(F.lit(1)).alias("n_files"),
-        )
+    in_runs = feeds.with_last_before("previous", header_line).with_last_before("opened_by", opens_run).rows
+    return in_runs.groupBy(*FEED, F.coalesce(opens_run, "opened_by").alias("first_key"), header_line).agg(
+        F.min("snapshot_hour").alias("first_hour"),
+        F.max("snapshot_hour").alias("last_hour"),
+        F.count(F.lit(1)).alias("n_files"),
     )
 
 
@@ -156,6 +148,12 @@ def delivery_lag(files: DataFrame) -> DataFrame:
     )
 
 
+def _feeds(files: DataFrame, name: str, measure: Column) -> Timeline:
+    """Each feed's files in order, with one `measure` of each in place of its body."""
+    measured = materialize(files.select(*FEED, *FILE_ORDER, measure.alias(name)), "measured-files")
+    return Timeline.of(measured, FEED, FILE_ORDER)
+
+
 def _median(values: Column) -> Column:
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

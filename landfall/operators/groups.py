@@ -1,13 +1,12 @@
 """Per-group operations that stay parallel when one group holds most of the rows.
 
 A plain window sends each group to one task. These either combine rows before the shuffle, or work on pieces of a
-group and pass one small summary per piece. Group and chunk columns must not be null.
+group and pass one small summary per piece. Group columns must not be null.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 1024
@@ -31,48 +30,3 @@ def with_group_aggregate(
     pieces = salted.groupBy(*keys, "salt").agg(aggregate(value).alias(name))
     totals = pieces.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
     return salted.join(totals, [*keys, "salt"]).drop("salt")
-
-
-@dataclass(frozen=True)
-class Timeline:
-    """The rows of each `group` in the order of `chunk`, a stretch of time such as the hour, and then of `order`.
-
-    Rows are sorted per chunk, and only one summary per chunk meets the rest of its group. Each method reads its
-    input twice, so materialize an input that is costly to compute.
-    """
-
-    group: Sequence[str]
-    chunk: str
-    order: Sequence[str]
-
-    def with_last_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add `name`: the last non-null `value` among the group's earlier rows."""
-        earlier = (Window.unboundedPreceding, -1)
-        closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        carried = F.last("summary", ignorenulls=True).over(self._across_chunks().rowsBetween(*earlier))
-        nearby = F.last(value, ignorenulls=True).over(self._within_chunk().rowsBetween(*earlier))
-        last_before = F.coalesce(nearby, "carried")
-        return self._with_carried(rows, closing, carried).withColumn(name, last_before).drop("carried")
-
-    def with_trailing(self, rows: DataFrame, value: str, size: int, name: str) -> DataFrame:
-        """Add `name`: an array of the non-null `value` in the up to `size` rows just before, oldest first."""
-        newest_first = Window.partitionBy(*self.group, self.chunk).orderBy(*map(F.desc, self.order))
-        tails = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= size)
-        tail = F.sort_array(F.collect_list(F.struct("age", value)), asc=False)[value]
-        carried = F.flatten(F.collect_list("summary").over(self._across_chunks().rowsBetween(-size, -1)))
-        nearby = F.collect_list(value).over(self._within_chunk().rowsBetween(-size, -1))
-        trailing = F.reverse(F.slice(F.reverse(F.concat("carried", nearby)), 1, size))
-        return self._with_carried(rows, tail, carried, tails).withColumn(name, trailing).drop("carried")
-
-    def _with_carried(
-        self, rows: DataFrame, summary: Column, carried: Column, summarized: DataFrame | None = None
-    ) -> DataFrame:
-        chunk = [*self.group, self.chunk]
-        summaries = (rows if summarized is None else summarized).groupBy(*chunk).agg(summary.alias("summary"))
-        return rows.join(summaries.select(*chunk, carried.alias("carried")), chunk)
-
-    def _within_chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, self.chunk).orderBy(*self.order)
-
-    def _across_chunks(self) -> WindowSpec:
-        return Window.partitionBy(*self.group).orderBy(self.chunk)

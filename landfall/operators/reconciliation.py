@@ -7,15 +7,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from landfall.functions.clock import epoch_hours, epoch_micros
+from landfall.functions.clock import epoch_micros
 from landfall.functions.csv_text import record_count
 from landfall.functions.text import as_landed
 from landfall.operators.data_files import FEED, folder_key
-from landfall.operators.groups import Timeline
+from landfall.operators.timeline import Running, Timeline
 
 
 def reconcile_rows(source: DataFrame, landed: DataFrame, key: str) -> DataFrame:
@@ -90,12 +90,11 @@ def failure_streaks(log: DataFrame) -> DataFrame:
     """
     failed = F.col("failed")
     attempts = log.select(*FEED, "started_at", "log_id", "error_text", F.col("path_key").isNull().alias("failed"))
-    hourly = attempts.distinct().withColumn("hour", epoch_hours(F.col("started_at")))
-    timeline = Timeline(FEED, "hour", ["started_at", "log_id"])
+    timeline = Timeline.of(attempts.distinct(), FEED, ["started_at", "log_id"])
     failure = F.when(failed, F.struct("started_at", "log_id", "error_text"))
     return (
-        timeline.with_last_before(hourly, F.when(~failed, F.col("log_id")), "last_success")
-        .groupBy(*FEED, "last_success")
+        timeline.with_last_before("last_success", F.when(~failed, F.col("log_id")))
+        .rows.groupBy(*FEED, "last_success")
         .agg(
             F.min(failure)["log_id"].alias("first_log_id"),
             F.count_if(failed).alias("n_failures"),
@@ -124,38 +123,29 @@ def match_writes(events: DataFrame, tolerance: timedelta) -> DataFrame:
     """Per write among distinct `write_events`: `n_matches`, its folder's files within `tolerance`, and the nearest.
 
     Writes are never paired with files. Each write probes a running count of files at both ends of its interval and
-    looks at its two neighbours in time, within a slot of the folder that is as long as the tolerance.
+    looks at its two neighbours in time.
     """
     reach = tolerance // timedelta(microseconds=1)
-    at, side = F.col("at"), F.col("side")
-    timed = events.withColumn("at", epoch_micros(at))
-    is_file = F.col("object_key").isNotNull()
-    own_slot = at - F.pmod(at, F.lit(reach))
-    # A file is listed in its own slot and both adjoining ones; a write probes before, at and after its own time.
-    marks = timed.withColumn("side", F.explode(F.lit([-1, 0, 1]))).select(
-        "path_key",
-        "log_id",
-        "object_key",
-        F.when(is_file, own_slot + side * reach).otherwise(own_slot).alias("slot"),
-        F.when(is_file, at).otherwise(at + side * reach).alias("at"),
-        F.when(is_file, 0).otherwise(side).alias("side"),
-    )
-    slot = Window.partitionBy("path_key", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward, backward = slot.orderBy(at, side, ~is_file), slot.orderBy(at.desc(), ~is_file)
-
-    def nearest(direction: int, window) -> Column:
-        best = F.min(F.when(is_file, F.struct((at * direction).alias("offset"), "object_key"))).over(window)
-        distance = best["offset"] - at * direction
-        return F.when(distance <= reach, F.struct(distance.alias("distance"), best["object_key"].alias("object_key")))
-
-    probed = marks.select(
-        "log_id",
-        "path_key",
-        (F.count("object_key").over(forward) * side).alias("signed_count"),
-        F.when(side == 0, F.least(nearest(-1, forward), nearest(1, backward))["object_key"]).alias("nearest"),
+    at, side, is_file = F.col("at"), F.col("side"), F.col("object_key").isNotNull()
+    # A file makes one mark on its folder's timeline. A write makes three: before, at and after its own time.
+    sides = F.when(is_file, F.lit([0])).otherwise(F.lit([-1, 0, 1]))
+    marks = events.withColumn("side", F.explode(sides)).withColumn("at", epoch_micros(at) + side * reach)
+
+    def file_at(offset: Column) -> Column:
+        return F.when(is_file, F.struct(offset.alias("offset"), "object_key"))
+
+    def within_reach(neighbour: Column, own_offset: Column) -> Column:
+        distance = neighbour["offset"] - own_offset
+        return F.when(distance <= reach, neighbour.withField("offset", distance))
+
+    probed = Timeline.of(marks, ["path_key"], ["at", "side", "object_key", "log_id"]).with_running(
+        files=Running("sum", is_file.cast("int")),
+        earlier=Running("min", file_at(-at)),
+        later=Running("min", file_at(at), backward=True),
     )
+    nearest = F.least(within_reach(F.col("earlier"), -at), within_reach(F.col("later"), at))["object_key"]
     return (
-        probed.where(F.col("log_id").isNotNull())
+        probed.rows.where(~is_file)
         .groupBy("log_id", "path_key")
-        .agg(F.sum("signed_count").alias("n_matches"), F.max("nearest").alias("object_key"))
+        .agg(F.sum(F.col("files") * side).alias("n_matches"), F.max(F.when(side == 0, nearest)).alias("object_key"))
     )

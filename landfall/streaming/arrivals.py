@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from landfall.functions.clock import HOUR_PATTERN, day_of_bucket
 from landfall.operators.data_files import FILE_ORDER, data_files, is_good, newest_files, read_by_name
@@ -125,7 +126,7 @@ class WriteMatchStream:
         self._ledger = Ledger(spark, files.join(folder, "events"), self._events.schema, day)
         # Files only ever add matches, so a write's largest count is its latest.
         latest = partial(latest_per_key, keys=["log_id"], order=["n_matches"])
-        schema = match_writes(self._ledger.read([]), tolerance).schema
+        schema = StructType.fromDDL("log_id bigint, path_key string, n_matches bigint, object_key string")
         self.matches = MergingTable(spark, files.join(folder, "matches"), schema, latest)
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -137,4 +138,5 @@ class WriteMatchStream:
         touched = batch.select("path_key").distinct()
         self._ledger.add_new(batch, self._ledger.read(days), ["log_id", "object_key"])
         events = self._ledger.read(days).join(touched, "path_key", "left_semi")
-        self.matches.add(match_writes(events, self._tolerance), batch_no)
+        with scratch_scope():
+            self.matches.add(match_writes(events, self._tolerance), batch_no)

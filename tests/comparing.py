@@ -1,12 +1,22 @@
 """Comparing DataFrames with SQL results and with plain Python rows."""
 
 from collections.abc import Iterable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from landfall.cli.plan_commands import PLANS
+
+# The SQL statement of each plan that has one: the constant of its name in the `_sql` module beside it.
+STATEMENTS = {
+    name: sql
+    for name, plan in PLANS.items()
+    if (sql := vars(import_module(f"{plan.__module__}_sql")).get(name.upper()))
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 

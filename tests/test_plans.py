@@ -1,7 +1,6 @@
 """Every ready-made plan against the SQL statement of its result, or against its promises where it has none."""
 
 import re
-from importlib import import_module
 from pathlib import Path
 
 import pytest
@@ -11,13 +10,8 @@ from landfall.cli.plan_commands import PLANS
 from landfall.plans import csv_sinks, csv_sinks_sql, runs, runs_sql
 from landfall.plans.inputs import stored_objects
 from landfall.sources.objects import export_objects
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import STATEMENTS, assert_matches_sql, physical_plan
 
-STATEMENTS = {
-    name: sql
-    for name, plan in PLANS.items()
-    if (sql := vars(import_module(f"{plan.__module__}_sql")).get(name.upper()))
-}
 END_TO_END = ("snapshot_active_tables", "snapshot_database_round_trip", "landing_history_scan", "snapshot_quality_gate")
 
 

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.cli.plan_commands import PLANS
 from landfall.college import INTEGER_COLUMNS, STUDENT
 from landfall.operators.data_files import data_files, read_by_name
-from landfall.operators.groups import Timeline, with_group_aggregate
+from landfall.operators.groups import with_group_aggregate
+from landfall.operators.timeline import Running, Timeline
 from landfall.plans import extracts, zone
 from landfall.sources.tables import read_stored
-from tests.comparing import physical_plan
+from tests.comparing import STATEMENTS, assert_matches_sql, physical_plan
 from tests.samples import session_settings
 
 
@@ -54,11 +56,40 @@ def test_landed_files_are_parsed_in_the_jvm_without_a_shuffle(spark, data_dir):
     assert not re.search("Exchange|Python|Arrow", physical_plan(records))
 
 
+def test_the_parser_stays_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        zone.landing_history_scan(spark, data_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_records_are_not_broadcast_for_the_small_size_of_their_files(spark, data_dir):
+    plan = physical_plan(zone.landing_foreign_key_check(spark, data_dir))
+    assert re.findall(r"BroadcastHashJoin \[(\w+).*(Build\w+)", plan) == [("site", "BuildRight")]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_one_group_that_holds_all_rows_is_still_spread_over_tasks(spark):
-    rows = spark.range(20_000).withColumns({"group": F.sign(F.col("id") + 1), "hour": F.floor(F.col("id") / 50)})
-    totalled = with_group_aggregate(rows, ["group"], F.sum, F.col("id"), "total", salt_by="id")
-    paired = Timeline(["group"], "hour", ["id"]).with_last_before(rows, F.col("id"), "previous")
-    assert largest_share(totalled, "total") < 0.2
-    assert largest_share(paired, "previous") < 0.2
-    assert paired.where(F.col("previous") == F.col("id") - 1).count() == 19_999
+    number = F.col("id")
+    rows = spark.range(20_000).withColumn("group", F.sign(number + 1))
+    assert largest_share(with_group_aggregate(rows, ["group"], F.sum, number, "total", salt_by="id"), "total") < 0.2
+
+    timeline = Timeline.of(rows, ["group"], ["id"]).with_last_before("previous", number).with_trailing("last", "id", 1)
+    found = timeline.with_running(to_go=Running("sum", F.lit(1), backward=True)).rows
+    assert found.groupBy("chunk").count().agg(F.max("count")).first()[0] < 0.2 * 20_000
+    assert found.where("previous = id - 1 AND last = array(id - 1) AND to_go = 20000 - id").count() == 19_999
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "landing_unchanged_snapshots",
+        "landing_volume_alerts",
+        "landing_header_timeline",
+        "extract_failure_streaks",
+        "stream_extract_file_match",
+        "duplicate_student_groups",
+    ],
+)
+def test_results_hold_when_groups_are_cut_across_tasks(spark, odd_dir, name):
+    assert_matches_sql(PLANS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
