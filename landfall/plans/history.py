@@ -28,7 +28,8 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_drop_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with one copy of the table per hour, divided by hour."""
     cleaned = scratch_table(spark, "hourly-history")
-    cleaned.replace(history.last_copy_per_hour(student_history(spark, data_dir)), F.col("snapshot_hour"))
+    hour_digits = F.replace("snapshot_hour", F.lit("/")).cast("bigint")
+    cleaned.replace(history.last_copy_per_hour(student_history(spark, data_dir)), hour_digits)
     return cleaned.read()
 
 
