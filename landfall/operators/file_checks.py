@@ -132,7 +132,7 @@ def orphans_per_file(
     uses = children.groupBy("object_key", "site", "snapshot_hour", value).agg(F.count(value).alias("records"))
     parents = read_by_name(parent_files, [link.parent.key], integer_columns).where(is_good())
     known = parents.select("object_key", link.parent.key).toDF("parent_key", "value").distinct()
-    # Spark would judge the size of records by that of their compressed files, so neither side may be broadcast.
+    # Spark estimates the size of records from their compressed files, so these joins never broadcast records.
     checked = uses.join(_parent_per_hour(child_files, parent_files), ["site", "snapshot_hour"], "left")
     is_missing = F.col("value").isNotNull() & F.col("is_known").isNull()
     return (

@@ -100,7 +100,7 @@ def _earliest_per_hour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 @dataclass(frozen=True)
 class _Deadlines:
-    """One feed's watch. Its state is the next hour to judge, the open alerts, and files that came ahead of time."""
+    """One feed's watch. Its state is the next hour due, the open alerts, and files that came ahead of time."""
 
     grace_micros: int
     wall_clock: bool
