@@ -26,7 +26,34 @@ def with_group_aggregate(
 
     `salt_by` is a column that varies within a group. It spreads the group over up to `SALTS` tasks.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
+    salted = _salted(rows, salt_by)
     pieces = salted.groupBy(*keys, "salt").agg(aggregate(value).alias(name))
     totals = pieces.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
     return salted.join(totals, [*keys, "salt"]).drop("salt")
+
+
+def with_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """Add the columns of `facts`, which has at most one row per key; they are null where it has none.
+
+    A fact is copied to each piece of its key's rows that exists, so a rare key costs one copy and a hot one `SALTS`.
+    """
+    salted = _salted(rows, salt_by)
+    copies = salted.select(*keys, "salt").distinct().join(facts, list(keys))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], weight: Column, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `weight` over the rows of the same group that come earlier by `chunk`, then `order`.
+
+    `chunk` is a column that cuts each group into runs of moderate size. Only one total per chunk meets in a task.
+    """
+    sizes = rows.groupBy(*keys, chunk).agg(F.sum(weight).alias(name))
+    starts = sizes.withColumn(name, F.sum(name).over(Window.partitionBy(*keys).orderBy(chunk)) - F.col(name))
+    so_far = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.join(starts, [*keys, chunk]).withColumn(name, F.col(name) + F.sum(weight).over(so_far) - weight)
+
+
+def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))

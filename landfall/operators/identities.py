@@ -1,24 +1,15 @@
-"""Grouping the ids under which one entity was registered.
+"""Grouping the ids under which one entity was registered."""
 
-Groups are connected components, found with the large-star and small-star steps of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). Two things keep the passes few and small. Every task first joins up the
-links that it holds itself. And ids with a single link, which are nearly all of them, sit the passes out and then
-follow the id that they are linked to.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import fold_case
+from landfall.operators.components import connected_components
 from landfall.operators.groups import with_group_aggregate
 from landfall.workspace import materialize
 
-LINKS_IN_MEMORY = 2_000_000
-
 
 def duplicate_groups(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """The integer keys that are linked to others, by chains of any length, with their `group_id` and `group_size`.
@@ -32,88 +23,7 @@ def duplicate_groups(rows: DataFrame, key: str, identity: Sequence[str]) -> Data
         complete = complete.where(F.trim(name) != "")
     normalized = F.struct(*(fold_case(F.trim(name)).alias(name) for name in identity))
     holders = complete.distinct().select(F.col(key).cast("bigint").alias("node"), normalized.alias("identity"))
-    links = _to_least(materialize(holders, "identities"), "identity", "node").select("node", "least")
-    members = connected_components(links)
+    led = with_group_aggregate(materialize(holders, "identities"), ["identity"], F.min, F.col("node"), "least", "node")
+    members = connected_components(led.select("node", "least"))
     sized = with_group_aggregate(members, ["root"], F.sum, F.lit(1), "group_size", salt_by="node")
     return sized.select(F.col("node").alias(key), F.col("root").alias("group_id"), "group_size")
-
-
-def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
-    """Each `node` that a two-column table of 64-bit ids links to another, with `root`, its component's least node."""
-    edges = _shortened(_downward(links), links_in_memory)
-    tangled = materialize(_tangled_nodes(edges), "tangled")
-    core = _star_forest(edges.join(tangled, "node", "left_semi"), links_in_memory)
-    leaves = edges.join(tangled, "node", "left_anti").join(core.toDF("parent", "root"), "parent", "left")
-    members = leaves.select("node", F.coalesce("root", "parent").alias("root")).union(core)
-    return materialize(members.union(members.select("root", "root").distinct()), "components")
-
-
-def _star_forest(edges: DataFrame, links_in_memory: int) -> DataFrame:
-    """Edges that connect the same nodes, but each lead straight to a component's least node."""
-    if edges.count() <= links_in_memory:
-        return _shortened(edges.repartition(1), links_in_memory)
-    while not _tangled_nodes(edges).isEmpty():
-        edges = _shortened(_downward(_small_star(_large_star(edges))), links_in_memory)
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the greater neighbours of each node to the least node around it."""
-    neighbours = edges.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("centre", "neighbour"))
-    greater = _to_least(neighbours, "centre", "neighbour").where(F.col("neighbour") > F.col("centre"))
-    return _downward(greater.select("neighbour", F.least("least", "centre")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    return _to_least(edges, "node", "parent").select(F.explode(F.array("node", "parent")), "least")
-
-
-def _to_least(rows: DataFrame, group: str, member: str) -> DataFrame:
-    return with_group_aggregate(rows, [group], F.min, F.col(member), "least", salt_by=member)
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link between different nodes once, pointing from the greater `node` to the lesser `parent`."""
-    pairs = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct()
-
-
-def _tangled_nodes(edges: DataFrame) -> DataFrame:
-    """The nodes that have a parent and at least one more link."""
-    ends = edges.select(F.stack(F.lit(2), "node", F.lit(True), "parent", F.lit(False)).alias("node", "has_parent"))
-    is_tangled = (F.bool_or("has_parent") & (F.count(F.lit(1)) > 1)).alias("is_tangled")
-    return ends.groupBy("node").agg(is_tangled).where("is_tangled").select("node")
-
-
-def _shortened(edges: DataFrame, links_in_memory: int) -> DataFrame:
-    """Turn each task's links, a bounded number at a time, into stars that connect the same nodes, and store them."""
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for start in range(0, len(batch), links_in_memory):
-                held.append(batch.slice(start, links_in_memory))
-                if sum(map(len, held)) >= links_in_memory:
-                    yield _stars(held)
-                    held = []
-        if held:
-            yield _stars(held)
-
-    return materialize(edges.mapInArrow(shorten, "node bigint, parent bigint"), "links")
-
-
-def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Hook the greater root of every link under the lesser and flatten the trees, until no link joins two trees."""
-    links = pa.concat_batches(batches)
-    ids, ends = np.unique(np.stack([links["node"].to_numpy(), links["parent"].to_numpy()]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(ids))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    is_leaf = ids != ids[root]
-    return pa.record_batch({"node": ids[is_leaf], "parent": ids[root][is_leaf]})

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from landfall.college import COURSE, STUDENT
 from landfall.jobs.history_upkeep import by_snapshot, erase_departed, merge_into_mirror, quality_gate
 from landfall.operators.calendar import Calendar
+from landfall.operators.components import connected_components
 from landfall.operators.history import History, change_feed, rebuild
-from landfall.operators.identities import connected_components
 from landfall.operators.unique_keys import minimal_unique_keys
 from landfall.plans.inputs import student_history
 from landfall.sources import files
@@ -83,7 +83,7 @@ def test_the_gate_publishes_whole_snapshots_and_withdraws_one_that_fails_later(s
     assert_rows(offenders.read().select("studentid", "reasons", "key_copies"), expected)
 
 
-def test_components_match_a_plain_search_when_no_task_sees_much(spark):
+def test_components_match_a_plain_search(spark):
     draw = Random(0)
     chain = draw.sample(range(-50, 50), 100)
     links = [*zip(chain, chain[1:]), *((500, n) for n in range(400, 450)), (7000, 7000)]
@@ -92,7 +92,7 @@ def test_components_match_a_plain_search_when_no_task_sees_much(spark):
     for a, b in links:
         merged = groups.get(a, {a}) | groups.get(b, {b})
         groups |= dict.fromkeys(merged, merged)
-    found = connected_components(control_frame(spark, links, "a bigint, b bigint"), links_in_memory=20)
+    found = connected_components(control_frame(spark, links, "a bigint, b bigint"))
     assert_rows(found, [(node, min(group)) for node, group in groups.items() if len(group) > 1])
 
 
