@@ -10,12 +10,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import named
 from landfall.llm.batches import slices
-from landfall.llm.columns import id_and_text
+from landfall.llm.columns import id_and_text, let
 from landfall.llm.toxicity import EXCEPTION_PHRASES, Folding, Lexicon, Matcher
 from landfall.workspace import materialize, scratch_scope
 
@@ -26,8 +26,9 @@ STEM_LENGTHS = (3, 5, 7)
 
 # The log likelihood ratio from which a term's lean is unlikely to be chance.
 _LEAST_EVIDENCE = 5.0
-_SHRINKAGE = 2e-4
-_SPARSITY = 0.01
+_SHINGLE_WORDS = 5
+_SHRINKAGE = 5e-4
+_SPARSITY = 0.003
 _STEPS = 400
 
 
@@ -43,16 +44,16 @@ def learn_lexicon(
 ) -> Lexicon:
     """The lexicon that best tells the documents labelled 1 from those labelled 0, by their texts alone.
 
-    It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, and has at most
-    `max_terms` terms. Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both
-    kinds the lexicon has no terms, and without any it finds nothing toxic.
+    It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, of which copies count once,
+    and has at most `max_terms` terms. Null ids and labels are ignored, and an id with both labels is toxic. Without
+    examples of both kinds the lexicon has no terms, and without any it finds nothing toxic.
     """
     texts = id_and_text(docs, id_col, text_col)
     marks = labels.select(named(id_col).cast("bigint").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
     known = marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with scratch_scope():
-        examples = materialize(texts.join(F.broadcast(sample), "doc_id"), "examples")
+        examples = _without_copies(materialize(texts.join(F.broadcast(sample), "doc_id"), "examples"))
         n_examples, n_toxic = examples.agg(F.count("toxic"), F.count_if("toxic")).first()
         if not 0 < n_toxic < n_examples:
             return Lexicon({}, float(np.log((n_toxic + 0.5) / (n_examples - n_toxic + 1))), exceptions)
@@ -61,6 +62,19 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example per label and least hash of a shingle, which most near copies share too.
+
+    Otherwise every word of one toxic text with many copies would pass for evidence.
+    """
+
+    def least_hash(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, _SHINGLE_WORDS))))
+
+    originals = examples.groupBy("toxic", let(F.split("text", " "), least_hash)).agg(F.min("doc_id").alias("doc_id"))
+    return examples.join(F.broadcast(materialize(originals.select("doc_id"), "originals")), "doc_id", "left_semi")
+
+
 def _leaning_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
     """The terms with the most evidence, as many as have `MAX_HITS` occurrences in the examples between them."""
 
