@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.groups import with_lookup
 from landfall.workspace import materialize
 
 # The count that stands in for a value that the trusted table never shows.
@@ -62,11 +63,8 @@ class AnomalyModel:
 
     def score(self, rows: DataFrame, identify_by: Sequence[str]) -> DataFrame:
         """Each row's `score` in bits and the `top_trait` that added most, which is null if none added anything."""
-        observed = (
-            _observations(rows, self.traits, identify_by)
-            .join(self.contexts, "context", "left")
-            .join(self.counts, "value", "left")
-        )
+        observed, row = _observations(rows, self.traits, identify_by), F.struct(*identify_by)
+        observed = with_lookup(with_lookup(observed, self.contexts, ["context"], row), self.counts, ["value"], row)
         excess_bits = F.col("typical") - F.log2(F.coalesce("count", F.lit(UNSEEN_COUNT)))
         costed = observed.withColumn("cost", F.rint(F.greatest(excess_bits, F.lit(0.0)) * 100).cast("bigint"))
         by_cost_then_place = F.when(F.col("cost") > 0, F.col("cost") * len(self.traits) - F.col("trait_no"))
@@ -88,7 +86,7 @@ def ranked(scores: DataFrame) -> DataFrame:
     scores = materialize(scores, "scores")
     higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = scores.groupBy("score").count().select("score", (higher + 1).alias("anomaly_rank"))
-    return scores.join(F.broadcast(ranks), "score").select(*scores.columns, "anomaly_rank")
+    return with_lookup(scores, ranks, ["score"], F.struct(*scores.columns)).select(*scores.columns, "anomaly_rank")
 
 
 def _observations(rows: DataFrame, traits: Mapping[str, Trait], keep: Sequence[str]) -> DataFrame:

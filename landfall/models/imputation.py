@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.groups import with_lookup
 from landfall.workspace import materialize
 
 
@@ -31,7 +32,8 @@ class CommonestValueModel:
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the new column `name`. Existing values are neither read nor changed."""
         label = F.coalesce("label", F.lit(self.fallback).cast("string"))
-        return rows.join(self.rules, list(self.features), "left").select(*rows.columns, label.alias(name))
+        labelled = with_lookup(rows, self.rules, self.features, F.struct(*rows.columns))
+        return labelled.select(*rows.columns, label.alias(name))
 
 
 def accuracy(predictions: DataFrame, predicted: str, actual: str) -> DataFrame:

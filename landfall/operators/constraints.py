@@ -1,7 +1,6 @@
 """The constraints that a database enforces, as checks on rows that have left it or are about to enter it.
 
-Parent tables are joined without a hint: Spark broadcasts one whose size is below its threshold, and otherwise
-shuffles and splits the partitions of hot keys.
+A parent table is broadcast if its size is below Spark's threshold. Otherwise the rows of a hot foreign key are salted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import labels_where
+from landfall.operators.groups import with_lookup
 from landfall.operators.projection import conform, convert
 from landfall.spec import TableSpec
 
@@ -61,7 +61,9 @@ def orphans(rows: DataFrame, parent: DataFrame, links: Mapping[str, str]) -> Dat
     """Rows whose foreign key has no null part and no parent. `links` maps child columns to parent columns."""
     parent_keys = parent.select([F.col(theirs).alias(ours) for ours, theirs in links.items()])
     complete = rows.where(~any_of(F.col(name).isNull() for name in links))
-    return complete.join(parent_keys, list(links), "left_anti").select(rows.columns)
+    known = parent_keys.distinct().withColumn("has_parent", F.lit(True))
+    looked_up = with_lookup(complete, known, list(links), F.struct(*rows.columns))
+    return looked_up.where(F.col("has_parent").isNull()).select(rows.columns)
 
 
 def flag_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,10 +75,11 @@ def flag_violations(rows: DataFrame, spec: TableSpec, parents: Mapping[str, Data
     loose = [c.name for c in spec.schema if rows.schema[c.name].dataType != c.dataType]
     joined, unmatched = rows, []
     for link in spec.foreign_keys:
-        found = f"parent_of_{link.column}"
-        parent_keys = parents[link.parent.name].select(F.col(link.parent.key).alias(found))
-        joined = joined.join(parent_keys, typed[link.column] == F.col(found), "left")
-        unmatched.append(F.col(found).isNull() & typed[link.column].isNotNull())
+        sought, found = f"parent_of_{link.column}", f"has_parent_{link.column}"
+        parent_keys = parents[link.parent.name].select(F.col(link.parent.key).alias(sought), F.lit(True).alias(found))
+        asking = joined.withColumn(sought, typed[link.column])
+        joined = with_lookup(asking, parent_keys, [sought], F.struct(*spec.columns))
+        unmatched.append(F.col(found).isNull() & F.col(sought).isNotNull())
     broken = {
         "not_null": any_of(F.col(name).isNull() for name in spec.required),
         "max_length": any_too_long(spec.max_lengths),

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.workspace import fits_broadcast
+
 SALTS = 1024
 
 
@@ -32,11 +34,14 @@ def with_group_aggregate(
     return salted.join(totals, [*keys, "salt"]).drop("salt")
 
 
-def with_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+def with_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Column | str) -> DataFrame:
     """Add the columns of `facts`, which has at most one row per key; they are null where it has none.
 
-    A fact is copied to each piece of its key's rows that exists, so a rare key costs one copy and a hot one `SALTS`.
+    Facts that Spark will broadcast need no more than a join, and a stream allows no more. Otherwise a fact is copied to
+    each piece of its key's rows that exists, so a rare key costs one copy and a hot one `SALTS`; `rows` is read twice.
     """
+    if rows.isStreaming or fits_broadcast(facts):
+        return rows.join(facts, list(keys), "left")
     salted = _salted(rows, salt_by)
     copies = salted.select(*keys, "salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "salt"], "left").drop("salt")
@@ -55,5 +60,5 @@ def with_running_total(
     return rows.join(starts, [*keys, chunk]).withColumn(name, F.col(name) + F.sum(weight).over(so_far) - weight)
 
 
-def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
+def _salted(rows: DataFrame, salt_by: Column | str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.operators.groups import with_lookup
 from landfall.workspace import materialize
 
 BUCKET_BITS = 16
@@ -19,7 +20,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, one_in: int, seed
     bucketed = rows.withColumn("bucket", F.shiftright(lot, 64 - BUCKET_BITS))
     ends = materialize(_sample_ends(bucketed.groupBy(stratum, bucket).count(), stratum, one_in), "sample-ends")
     place = F.row_number().over(Window.partitionBy(stratum, bucket).orderBy(lot, key))
-    candidates = bucketed.join(ends, stratum).where(bucket <= last_bucket).repartition(stratum, bucket)
+    candidates = with_lookup(bucketed, ends, [stratum], key).where(bucket <= last_bucket).repartition(stratum, bucket)
     drawn = candidates.withColumn("place", place).where((bucket < last_bucket) | (F.col("place") <= F.col("owed")))
     return drawn.select(rows.columns)
 

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from itertools import batched
 from typing import TypeVar
 
 import pyarrow as pa
@@ -60,6 +61,27 @@ def collect_control(frame: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def in_pieces(frame: DataFrame) -> Iterator[Sequence[Row]]:
+    """Work through a list that grows with the data, such as partitions to rewrite, in one or more bounded pieces."""
+    pieces = batched(frame.toLocalIterator(), MAX_CONTROL_ROWS)
+    yield next(pieces, ())
+    yield from pieces
+
+
+def broadcast_control(frame: DataFrame, what: str) -> DataFrame:
+    """Control data, such as one row per table, as a side to broadcast; it fails rather than broadcast too much."""
+    rows = frame.limit(MAX_CONTROL_ROWS + 1).toArrow()
+    if len(rows) > MAX_CONTROL_ROWS:
+        raise ValueError(f"more than {MAX_CONTROL_ROWS} {what}")
+    return frame.sparkSession.createDataFrame(rows, frame.schema).hint("broadcast")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the size that Spark knows for a DataFrame lies within the session's limit for broadcast joins."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def control_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few control rows whose size the optimizer knows."""
     schema = StructType.fromDDL(ddl)

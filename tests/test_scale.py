@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.cli.plan_commands import PLANS
 from landfall.college import INTEGER_COLUMNS, STUDENT
 from landfall.operators.data_files import data_files, read_by_name
-from landfall.operators.groups import with_group_aggregate
+from landfall.operators.groups import with_group_aggregate, with_lookup
 from landfall.operators.timeline import Running, Timeline
 from landfall.plans import extracts, zone
 from landfall.sources.tables import read_stored
@@ -72,6 +72,8 @@ def test_one_group_that_holds_all_rows_is_still_spread_over_tasks(spark):
     number = F.col("id")
     rows = spark.range(20_000).withColumn("group", F.sign(number + 1))
     assert largest_share(with_group_aggregate(rows, ["group"], F.sum, number, "total", salt_by="id"), "total") < 0.2
+    facts = spark.range(3).select(number.cast("double").alias("group"), number.alias("fact"))
+    assert largest_share(with_lookup(rows, facts, ["group"], salt_by="id"), "fact") < 0.2
 
     timeline = Timeline.of(rows, ["group"], ["id"]).with_last_before("previous", number).with_trailing("last", "id", 1)
     found = timeline.with_running(to_go=Running("sum", F.lit(1), backward=True)).rows
@@ -89,6 +91,9 @@ def test_one_group_that_holds_all_rows_is_still_spread_over_tasks(spark):
         "extract_failure_streaks",
         "stream_extract_file_match",
         "duplicate_student_groups",
+        "check_foreign_key",
+        "intake_upsert",
+        "intake_point_in_time_lookup",
     ],
 )
 def test_results_hold_when_groups_are_cut_across_tasks(spark, odd_dir, name):
