@@ -1,18 +1,20 @@
 """Jobs on a stored history of full snapshots: gating, mirroring and erasing."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import instant
 from landfall.operators.constraints import flag_violations, is_invalid
 from landfall.operators.history import History
+from landfall.sources import files
 from landfall.sources.tables import VersionedTable
 from landfall.spec import TableSpec
-from landfall.workspace import collect_control, control_frame, materialize
+from landfall.workspace import control_frame, in_pieces, materialize, no_rows
 
 
 def by_snapshot() -> Column:
@@ -33,44 +35,44 @@ def quality_gate(
     replaces what both tables hold of it, and leaves other snapshots alone.
     """
     spark, row_key = rows.sparkSession, ["landed_at", spec.key]
-    sizes = collect_control(rows.groupBy("landed_at").count().withColumn("name", _snapshot_name()), "snapshots")
-    names = {size.name for size in sizes}
-    copies = rows.groupBy(row_key).agg(F.count(F.lit(1)).alias("key_copies"))
-    repeated = materialize(copies.where(F.col("key_copies") > 1), "repeated-keys")
-    flagged = flag_violations(rows, spec, parents).join(repeated, row_key, "left")
-    offenders.replace_partitions(flagged.where(is_invalid() | F.col("key_copies").isNotNull()), by_snapshot(), names)
-
-    violations = (
-        offenders.read(names)
-        .groupBy("landed_at")
-        .agg(
-            F.count_if("has_null").alias("n_null"),
-            F.count_if("is_too_long").alias("n_too_long"),
-            F.count_if("is_orphan").alias("n_orphans"),
-            F.count_distinct(F.when(F.col("key_copies").isNotNull(), F.col(spec.key))).alias("n_repeated_keys"),
-        )
-    )
-    snapshots = control_frame(spark, sizes, "landed_at timestamp_ntz, n_rows bigint, name string").drop("name")
-    counted = snapshots.join(violations, "landed_at", "left")
-    verdicts = materialize(counted.withColumn("published", F.col("n_null").isNull()).fillna(0), "verdicts")
-    passing = rows.join(verdicts.where("published"), "landed_at", "left_semi").select(rows.columns)
-    published.replace_partitions(passing, by_snapshot(), names)
-    return verdicts
+    key_copies, is_repeated = F.count(F.lit(1)).alias("key_copies"), F.col("key_copies") > 1
+    # The keys that occur once are folded into one row per snapshot, so one pass gives both sizes and repeats.
+    copies = rows.groupBy(row_key).agg(key_copies).withColumn(spec.key, F.when(is_repeated, F.col(spec.key)))
+    tallies = materialize(copies.groupBy(copies.columns).count(), "key-copies")
+    sizes = tallies.groupBy("landed_at").agg(F.sum(F.col("key_copies") * F.col("count")).alias("n_rows"))
+
+    def gate(snapshots: Sequence[Row]) -> DataFrame:
+        names, times = {row.name for row in snapshots}, [row.landed_at for row in snapshots]
+        span = F.col("landed_at").between(instant(min(times, default=None)), instant(max(times, default=None)))
+        repeated = tallies.where(span & is_repeated).drop("count")
+        flagged = flag_violations(rows.where(span), spec, parents).join(repeated, row_key, "left")
+        offenders.replace_partitions(flagged.where(is_invalid() | is_repeated), by_snapshot(), names)
+
+        listed = control_frame(spark, snapshots, "landed_at timestamp_ntz, n_rows bigint, name string").drop("name")
+        counted = listed.join(_violations_per_snapshot(offenders.read(names), spec.key), "landed_at", "left")
+        verdicts = materialize(counted.withColumn("published", F.col("n_null").isNull()).fillna(0), "verdicts")
+        passing = rows.where(span).join(F.broadcast(verdicts.where("published")), "landed_at", "left_semi")
+        published.replace_partitions(passing.select(rows.columns), by_snapshot(), names)
+        return verdicts
+
+    in_time_order = sizes.withColumn("name", _snapshot_name()).orderBy("landed_at")
+    return reduce(DataFrame.union, map(gate, in_pieces(in_time_order)))
 
 
 def merge_into_mirror(mirror: VersionedTable, history: History) -> None:
     """Merge the snapshots that `mirror` has not seen, in any order, into its one row per key.
 
     A row holds the key's latest attributes, `first_seen_at`, `last_seen_at`, `n_snapshots`, and `is_deleted` if the
-    latest snapshot lacks the key. The list of merged snapshots is committed together with the rows.
+    latest snapshot lacks the key. The commit of the rows also names a stored list of the snapshots merged so far.
     """
-    merged = [datetime.fromisoformat(text) for text in mirror.note.get("merged", ())]
-    done = control_frame(mirror.spark, [[time] for time in merged], "landed_at timestamp_ntz")
-    pending = collect_control(history.rows.select("landed_at").subtract(done), "snapshots")
-    if mirror.exists and not pending:
+    spark, times = mirror.spark, history.rows.select("landed_at")
+    listed = mirror.note.get("merged")
+    done = spark.read.parquet(files.join(mirror.path, listed)) if listed else no_rows(spark, times.schema)
+    fresh = history.restricted_to(times.distinct().join(done, "landed_at", "left_anti"))
+    if mirror.exists and not fresh.calendar.size:
         return
-    fresh = history.restricted_to([row.landed_at for row in pending])
-    merged += [row.landed_at for row in pending]
+    merged, listed = done.union(fresh.calendar.frame.select("landed_at")), f"merged/{uuid4().hex}"
+    merged.write.parquet(files.join(mirror.path, listed))
 
     runs = fresh.runs(fresh.attributes).withColumn("n_snapshots", F.col("last_no") - F.col("first_no") + 1)
     runs = fresh.calendar.with_time(runs, F.col("first_no"), "first_seen_at")
@@ -83,9 +85,9 @@ def merge_into_mirror(mirror: VersionedTable, history: History) -> None:
         F.max("last_seen_at").alias("last_seen_at"),
         F.sum("n_snapshots").alias("n_snapshots"),
     )
-    is_deleted = (F.col("last_seen_at") < instant(max(merged, default=None))).alias("is_deleted")
+    is_deleted = (F.col("last_seen_at") < merged.agg(F.max("landed_at")).scalar()).alias("is_deleted")
     rows = folded.select(fresh.key, "latest.*", "first_seen_at", "last_seen_at", "n_snapshots", is_deleted)
-    mirror.replace(rows, note={"merged": sorted(time.isoformat() for time in merged)})
+    mirror.replace(rows, note={"merged": listed})
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,8 @@ def erase_departed(store: VersionedTable, current: DataFrame, key: str) -> Erasu
     """
     strangers = store.read().join(current.select(key), key, "left_anti")
     departed = materialize(strangers.groupBy("landed_at", key).count(), "departed")
-    if affected := {row[0] for row in collect_control(departed.select(_snapshot_name()).distinct(), "snapshots")}:
+    for snapshots in filter(None, in_pieces(departed.select(_snapshot_name()).distinct())):
+        affected = {name for (name,) in snapshots}
         stale = store.read(affected)
         kept = stale.join(materialize(departed.select(key).distinct(), "departed-keys"), key, "left_anti")
         store.replace_partitions(kept.select(stale.columns), by_snapshot(), emptied=affected)
@@ -116,5 +119,14 @@ def erase_departed(store: VersionedTable, current: DataFrame, key: str) -> Erasu
     return Erasure(counts, store.sweep())
 
 
+def _violations_per_snapshot(offending: DataFrame, key: str) -> DataFrame:
+    return offending.groupBy("landed_at").agg(
+        F.count_if("has_null").alias("n_null"),
+        F.count_if("is_too_long").alias("n_too_long"),
+        F.count_if("is_orphan").alias("n_orphans"),
+        F.count_distinct(F.when(F.col("key_copies").isNotNull(), F.col(key))).alias("n_repeated_keys"),
+    )
+
+
 def _snapshot_name() -> Column:
     return by_snapshot().cast("string")

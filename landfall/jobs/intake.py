@@ -74,13 +74,11 @@ class Intake:
         """
         key, columns = self.spec.key, self.spec.columns
         valid, invalid = self.split(submissions)
-        before = target.read()
-        merged = differences(before, self.winners(valid).select(columns), key).select(columns)
-        writes = [partial(target.replace, merged), partial(self._add, quarantine, invalid.distinct())]
-        concurrently(submissions.sparkSession, writes)
         change = F.col("change_type")
         action = F.when(change == "insert", "inserted").when(change == "update", "updated").otherwise("unchanged")
-        return differences(before, target.read(), key).select(*columns, action.alias("action"))
+        changes = differences(target.read(), self.winners(valid).select(columns), key)
+        merge = partial(target.replace_remarked, changes.select(*columns, action.alias("action")), "action")
+        return concurrently(submissions.sparkSession, [merge, partial(self._add, quarantine, invalid.distinct())])[0]
 
     def _add(self, table: VersionedTable, rows: DataFrame) -> None:
         table.append(self._unseen(rows, [table]))

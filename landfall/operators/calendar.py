@@ -1,15 +1,13 @@
 """The numbered sequence of a history's snapshots."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import instant
-from landfall.workspace import MAX_CONTROL_ROWS, control_frame, materialize
+from landfall.workspace import MAX_CONTROL_ROWS, materialize
 
 
 @dataclass(frozen=True)
@@ -18,30 +16,29 @@ class Calendar:
 
     frame: DataFrame
     size: int
+    earliest: datetime | None
     latest: datetime | None
 
     @classmethod
-    def of(cls, rows: DataFrame, max_broadcast: int = MAX_CONTROL_ROWS) -> "Calendar":
-        """Number the distinct `landed_at` values of `rows`.
-
-        There is one per run, however large the table is, so the calendar is normally broadcast. Beyond
-        `max_broadcast` snapshots it is numbered day by day and joined like any other table.
-        """
-        instants = rows.select("landed_at").distinct()
-        times = [row.landed_at for row in instants.take(max_broadcast + 1)]
-        return cls._numbered_by_day(instants) if len(times) > max_broadcast else cls.listing(rows.sparkSession, times)
-
-    @classmethod
-    def listing(cls, spark: SparkSession, times: Iterable[datetime]) -> "Calendar":
-        """The calendar of snapshots whose times are already at hand."""
-        times = sorted(set(times))
-        ddl = "snapshot_no bigint, landed_at timestamp_ntz, next_landed_at timestamp_ntz"
-        frame = control_frame(spark, zip(count(), times, [*times[1:], None]), ddl)
-        return cls(F.broadcast(frame), len(times), max(times, default=None))
+    def of(cls, rows: DataFrame) -> "Calendar":
+        """Number the distinct `landed_at` values of `rows`. Each day numbers its own runs after the earlier days'."""
+        times, in_order = F.col("times"), Window.orderBy("day")
+        by_day = rows.groupBy(_day_no(F.col("landed_at")).alias("day"))
+        days = by_day.agg(F.sort_array(F.collect_set("landed_at")).alias("times"))
+        neighbours = days.select("day", F.size(times).alias("runs"), F.get(times, 0).alias("first")).select(
+            "day",
+            (F.sum("runs").over(in_order) - F.col("runs")).alias("earlier"),
+            F.lead("first").over(in_order).alias("next_day_first"),
+        )
+        numbered = days.join(neighbours, "day").select("*", F.posexplode(times).alias("place", "landed_at"))
+        snapshot_no = (F.col("earlier") + F.col("place")).alias("snapshot_no")
+        following = F.coalesce(F.get(times, F.col("place") + 1), "next_day_first").alias("next_landed_at")
+        frame = materialize(numbered.select(snapshot_no, "landed_at", following), "calendar")
+        return cls(frame, *frame.agg(F.count("landed_at"), F.min("landed_at"), F.max("landed_at")).first())
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add the `snapshot_no` of each row's `landed_at`."""
-        return rows.join(self.frame.select("landed_at", "snapshot_no"), "landed_at")
+        """The rows of the calendar's snapshots, with their `snapshot_no`."""
+        return rows.join(self.as_lookup(self.frame.select("landed_at", "snapshot_no")), "landed_at")
 
     def as_lookup(self, per_snapshot: DataFrame) -> DataFrame:
         """Prepare a table of a few numbers per snapshot for a join, broadcasting it while the calendar is small."""
@@ -50,7 +47,7 @@ class Calendar:
     def with_time(self, rows: DataFrame, snapshot_no: Column, name: str) -> DataFrame:
         """Add `name`: when the snapshot of that number landed, or null if there is no such snapshot."""
         times = self.frame.select(F.col("snapshot_no").alias("timed_no"), F.col("landed_at").alias(name))
-        return rows.join(times, snapshot_no == F.col("timed_no"), "left").drop("timed_no")
+        return rows.join(self.as_lookup(times), snapshot_no == F.col("timed_no"), "left").drop("timed_no")
 
     def in_force(self, rows: DataFrame, at: Column) -> DataFrame:
         """Add the `snapshot_no` and `landed_at` of the last snapshot at or before `at`, or nulls if there is none.
@@ -62,18 +59,7 @@ class Calendar:
         reigns = self.frame.select("snapshot_no", start, end, F.explode(days).alias("reign_day"))
         same_day = F.col("reign_day") == _day_no(F.least(at, instant(self.latest)))
         covers = (start <= at) & (end.isNull() | (at < end))
-        return rows.join(reigns, same_day & covers, "left").drop("reign_day", "next_landed_at")
-
-    @classmethod
-    def _numbered_by_day(cls, instants: DataFrame) -> "Calendar":
-        dated = materialize(instants.withColumn("day", _day_no(F.col("landed_at"))), "instants")
-        earlier = F.sum("count").over(Window.orderBy("day")) - F.col("count")
-        offsets = dated.groupBy("day").count().select("day", earlier.alias("offset"))
-        number = F.col("offset") + F.row_number().over(Window.partitionBy("day").orderBy("landed_at")) - 1
-        numbered = dated.join(offsets, "day").select(number.alias("snapshot_no"), "landed_at")
-        following = numbered.select(F.col("snapshot_no") - 1, "landed_at").toDF("snapshot_no", "next_landed_at")
-        frame = materialize(numbered.join(following, "snapshot_no", "left"), "calendar")
-        return cls(frame, *frame.agg(F.count("landed_at"), F.max("landed_at")).first())
+        return rows.join(self.as_lookup(reigns), same_day & covers, "left").drop("reign_day", "next_landed_at")
 
 
 def _day_no(timestamp: Column) -> Column:

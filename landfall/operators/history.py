@@ -5,7 +5,7 @@ shuffle that sees all rows, into one row per distinct content with a bitmap of t
 changes, memberships and value counts are derived from those far fewer rows.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from landfall.functions.clock import hour_bucket, instant, utc_time
 from landfall.functions.text import labels_where
 from landfall.operators.calendar import Calendar
-from landfall.operators.groups import latest_per_key
-from landfall.workspace import control_frame
+from landfall.operators.groups import latest_per_key, with_lookup
+from landfall.workspace import control_frame, materialize
 
 BLOCK = 32
 
@@ -50,12 +50,11 @@ class History:
         """The bit positions that `presence` can set."""
         return range(max(1, min(BLOCK, self.calendar.size)))
 
-    def restricted_to(self, times: Collection[datetime]) -> "History":
-        """The history of just these existing snapshots. Its time span is a plain filter that a scan can prune by."""
-        calendar = Calendar.listing(self.rows.sparkSession, times)
-        span = F.col("landed_at").between(instant(min(times, default=None)), instant(calendar.latest))
-        rows = self.rows.where(span).join(calendar.frame.select("landed_at"), "landed_at", "left_semi")
-        return History(rows, self.key, calendar)
+    def restricted_to(self, times: DataFrame) -> "History":
+        """The history of the existing snapshots with these `landed_at` values. A scan can prune by their time span."""
+        calendar = Calendar.of(times)
+        span = F.col("landed_at").between(instant(calendar.earliest), instant(calendar.latest))
+        return History(calendar.numbered(self.rows.where(span)).drop("snapshot_no"), self.key, calendar)
 
     def presence(self, attributes: Sequence[str]) -> DataFrame:
         """Each distinct key and `attributes` per block; bit `i` of `seen` stands for snapshot `block_start + i`."""
@@ -165,14 +164,19 @@ def latest_snapshot(history: History) -> DataFrame:
 def look_up(history: History, rows: DataFrame, at: str, attributes: Sequence[str]) -> DataFrame:
     """Give each row its key's `attributes`, as `known_<name>`, from the snapshot that was the latest at its time `at`.
 
-    Also adds that snapshot's `landed_at` and a `status` of `found`, `absent` or `no_snapshot`.
+    Also adds that snapshot's `landed_at` and a `status` of `found`, `absent` or `no_snapshot`. Each distinct key and
+    snapshot is looked up once, so a placeholder key is no hot spot.
     """
     known = {name: f"known_{name}" for name in attributes}
     records = history.presence(attributes).withColumnsRenamed({**known, history.key: "known_key"})
     bit = (F.col("snapshot_no") % BLOCK).cast("int")
     in_that_snapshot = (F.col("block_start") == F.col("snapshot_no") - bit) & (F.bit_get("seen", bit) == 1)
     dated = history.calendar.in_force(rows, F.col(at))
-    matched = dated.join(records, (F.col(history.key) == F.col("known_key")) & in_that_snapshot, "left")
+    question = [history.key, "snapshot_no"]
+    asked = dated.select(question).distinct()
+    answers = asked.join(records, (F.col(history.key) == F.col("known_key")) & in_that_snapshot)
+    answers = materialize(answers.select(*question, "seen", *known.values()), "answers")
+    matched = with_lookup(dated, answers, question, F.struct(*rows.columns))
     is_found = F.col("seen").isNotNull()
     status = F.when(F.col("landed_at").isNull(), "no_snapshot").when(is_found, "found").otherwise("absent")
     return matched.select(*rows.columns, "landed_at", status.alias("status"), *known.values())

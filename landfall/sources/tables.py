@@ -85,6 +85,13 @@ class VersionedTable:
         base = self._head()
         self._publish(base, rows.schema, self._write(rows, partition), note)
 
+    def replace_remarked(self, rows: DataFrame, remark: str) -> DataFrame:
+        """Make `rows`, but for their column `remark`, the whole table. Return them as stored, with that column."""
+        base = self._head()
+        (write,) = self._write(rows, None)
+        self._publish(base, rows.drop(remark).schema, {write: None}, None)
+        return self.spark.read.schema(rows.schema).parquet(files.join(self.path, "data", write))
+
     def append(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Add `rows` to the table."""
         base = self._head()

@@ -1,14 +1,17 @@
 """Operators and jobs on a history of full snapshots, beyond what the plans' SQL covers."""
 
+import subprocess
+import sys
+from itertools import count
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from landfall import workspace
 from landfall.college import COURSE, STUDENT
 from landfall.jobs.history_upkeep import by_snapshot, erase_departed, merge_into_mirror, quality_gate
-from landfall.operators.calendar import Calendar
 from landfall.operators.components import connected_components
 from landfall.operators.history import History, change_feed, rebuild
 from landfall.operators.unique_keys import minimal_unique_keys
@@ -28,11 +31,10 @@ def sightings(spark):
     return control_frame(spark, SIGHTINGS, "id bigint, name string, landed_at timestamp_ntz")
 
 
-def test_a_calendar_too_long_to_broadcast_is_numbered_alike(spark, odd_dir):
-    history = student_history(spark, odd_dir)
-    joined = History(history.rows, history.key, Calendar.of(history.rows, max_broadcast=5))
-    assert (joined.calendar.size, joined.calendar.latest) == (len(SNAPSHOT_TIMES), max(SNAPSHOT_TIMES))
-    assert_rows(change_feed(joined), change_feed(history).collect())
+def test_a_calendar_numbers_the_snapshots_across_days(spark, odd_dir):
+    calendar, times = student_history(spark, odd_dir).calendar, sorted(SNAPSHOT_TIMES)
+    assert (calendar.size, calendar.earliest, calendar.latest) == (len(times), times[0], times[-1])
+    assert_rows(calendar.frame, zip(count(), times, [*times[1:], None]))
 
 
 @pytest.mark.parametrize("minute", [-1, 1, 2.5])
@@ -43,7 +45,7 @@ def test_replaying_the_feed_gives_the_snapshot(sightings, minute):
 
 def test_a_mirror_takes_snapshots_in_any_order_and_each_once(sightings, new_table):
     whole = History(sightings, "id")
-    merge_into_mirror(new_table("mirror"), whole.restricted_to([at(2)]))
+    merge_into_mirror(new_table("mirror"), whole.restricted_to(sightings.where("id = 3")))
     with stopping_at(files, "create_text"):
         merge_into_mirror(new_table("mirror"), whole)
     assert_rows(new_table("mirror").read().select("id"), [[2], [3]])
@@ -68,7 +70,27 @@ def test_after_an_erasure_no_file_holds_a_departed_row(spark, sightings, new_tab
     assert untouched and store.read([str(at(1))]).inputFiles() == untouched
 
 
-def test_the_gate_publishes_whole_snapshots_and_withdraws_one_that_fails_later(spark, new_table):
+def test_an_erasure_in_another_process_names_every_folder_that_still_holds_a_departed_row(spark, sightings, tmp_path):
+    store = VersionedTable(spark, str(tmp_path / "history"))
+    store.replace(sightings, by_snapshot())
+    erase = (
+        "import sys; from landfall.jobs.history_upkeep import erase_departed;"
+        "from landfall.session import build_session; from landfall.sources.tables import VersionedTable;"
+        "spark = build_session('local[2]', {'spark.sql.shuffle.partitions': '2', 'spark.checkpoint.dir': sys.argv[2]});"
+        "print(*erase_departed(VersionedTable(spark, sys.argv[1]), spark.range(1, 2), 'id').awaiting_deletion, sep='|')"
+    )
+    command = [sys.executable, "-c", erase, store.path, tmp_path / "scratch"]
+    listed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=600).strip().split("|")
+
+    assert_rows(store.read(), [row for row in SIGHTINGS if row[0] == 1])
+    unlisted = [str(path) for path in Path(store.path).rglob("*.parquet") if str(path.parent) not in listed]
+    assert len(listed) == 2
+    assert_rows(spark.read.parquet(*unlisted), store.read().collect())
+
+
+def test_the_gate_publishes_whole_snapshots_and_withdraws_one_that_fails_later(spark, new_table, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_CONTROL_ROWS", 2)
+
     def gate(rows):
         snapshots = rows_of(spark, STUDENT, rows, ", landed_at timestamp_ntz")
         quality_gate(snapshots, STUDENT, {"Course": rows_of(spark, COURSE, COURSES)}, published, offenders)
