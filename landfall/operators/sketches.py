@@ -21,6 +21,8 @@ OVERLAP_LG_K = 13
 # Ranks are off by less than 0.1%.
 QUANTILE_K = 4096
 MERGE_LANES = 512
+# 8 MB of sketches, which meet those of another block in one task.
+OVERLAP_BLOCK = 128
 
 
 def daily_distinct_sketches(history: History) -> DataFrame:
@@ -89,23 +91,36 @@ def scan_bounds(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     return counted.select("range_no", "upper_bound", F.coalesce("count", "n_rows").alias("n_rows"))
 
 
-def snapshot_overlap(history: History) -> DataFrame:
+def snapshot_overlap(history: History, block_size: int = OVERLAP_BLOCK) -> DataFrame:
     """The estimated Jaccard `similarity` of the rows of every two snapshots, `earlier_at` and `later_at`.
 
-    Rows are read once, into one theta sketch per snapshot. Only sketches are compared with each other.
+    Rows are read once, into one theta sketch per snapshot. Sketches are shuffled in blocks, and only within a task
+    is a pair of blocks expanded to its pairs of snapshots.
     """
     # The hash skips nulls, so the pattern of nulls is hashed as well.
     fingerprint = F.xxhash64(*history.columns, *(F.col(name).isNull() for name in history.attributes))
     lanes = history.rows.groupBy("landed_at", _lane()).agg(F.theta_sketch_agg(fingerprint, OVERLAP_LG_K).alias("part"))
     sketches = lanes.groupBy("landed_at").agg(F.theta_union_agg("part", OVERLAP_LG_K).alias("sketch"))
-    numbered = history.calendar.numbered(materialize(sketches, "sketches")).select("snapshot_no", "landed_at", "sketch")
-    earlier = numbered.toDF("earlier_no", "earlier_at", "earlier")
-    later = numbered.toDF("later_no", "later_at", "later").where(F.col("later_no") > 0)
-    later = later.withColumn("earlier_no", F.explode(F.sequence(F.lit(0), F.col("later_no") - 1)))
+    numbered = history.calendar.numbered(materialize(sketches, "sketches"))
+    block, other = F.floor(F.col("snapshot_no") / block_size), F.col("other")
+    copies = numbered.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(history.calendar.size // block_size))))
+    member = F.struct("landed_at", "sketch")
+    pairs = (
+        copies.groupBy(F.least(block, other), F.greatest(block, other))
+        .agg(
+            F.collect_list(F.when(block <= other, member)).alias("earlier_ones"),
+            F.collect_list(F.when(block > other, member)).alias("later_ones"),
+            F.bool_and(block == other).alias("is_one_block"),
+        )
+        .withColumn("later_ones", F.when(F.col("is_one_block"), F.col("earlier_ones")).otherwise(F.col("later_ones")))
+        .select("earlier_ones", F.inline("later_ones").alias("later_at", "later"))
+        .select("later_at", "later", F.inline("earlier_ones").alias("earlier_at", "earlier"))
+        .where(F.col("earlier_at") < F.col("later_at"))
+    )
     in_both = F.theta_sketch_estimate(F.theta_intersection("earlier", "later"))
     in_either = F.theta_sketch_estimate(F.theta_union("earlier", "later", OVERLAP_LG_K + 2))
     similarity = F.least(in_both / in_either, F.lit(1.0)).alias("similarity")
-    return later.join(earlier, "earlier_no").select("earlier_at", "later_at", similarity)
+    return pairs.select("earlier_at", "later_at", similarity)
 
 
 def _lane() -> Column:

@@ -1,8 +1,8 @@
 """Recovering candidate keys from rows alone.
 
 Two different rows that agree on some columns disprove every subset of those columns. Nearly all candidates fall to
-such a pair within one batch of rows, which costs no shuffle. Only the smallest survivors are grouped over the whole
-table, and a pair found there disproves further candidates in turn.
+such a pair within one batch of rows, which costs no shuffle. Repeated rows are then dropped once, and the smallest
+survivors are counted over the whole table by their own columns only.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.workspace import materialize
+
 Candidate = tuple[int, ...]
 
 
@@ -22,14 +24,14 @@ def minimal_unique_keys(rows: DataFrame, max_columns: int = 3) -> list[tuple[str
     table = rows.toDF(*(f"c{place}" for place in places))
     undecided = [found for size in range(1, max_columns + 1) for found in combinations(places, size)]
     undecided = _without(undecided, _disproved_within_batches(table, undecided))
+    different = materialize(table.distinct(), "different-rows")
     keys: list[Candidate] = []
     while undecided:
         open_sets = set(undecided)
         smallest = [candidate for candidate in undecided if open_sets.isdisjoint(_proper_subsets(candidate))]
-        undecided = _without(undecided, _disproved_by_grouping(table, smallest, undecided))
-        proven = set(smallest).intersection(undecided)
+        proven = set(_without(smallest, _disproved_by_counting(different, smallest)))
         keys += sorted(proven)
-        undecided = [c for c in undecided if c not in proven and proven.isdisjoint(_proper_subsets(c))]
+        undecided = [c for c in undecided if c not in smallest and proven.isdisjoint(_proper_subsets(c))]
     return [tuple(rows.columns[place] for place in key) for key in keys]
 
 
@@ -53,23 +55,12 @@ def _disproved_within_batches(table: DataFrame, candidates: Sequence[Candidate])
     return table.mapInArrow(disprove, "candidate_no int")
 
 
-def _disproved_by_grouping(table: DataFrame, tested: Sequence[Candidate], candidates: Sequence[Candidate]) -> DataFrame:
-    """Group all rows by each of `tested`, and give the `candidate_no` of the candidates that its repeats disprove."""
-    columns = list(enumerate(table.columns))
-    row = F.struct(*table.columns)
-    group = [F.when(F.array_contains("tested", place), F.col(name)).alias(f"key_{name}") for place, name in columns]
-    low, high = F.col("low"), F.col("high")
-    agreeing = F.array_compact(F.array(*(F.when(low[name].eqNullSafe(high[name]), place) for place, name in columns)))
-    return (
-        table.select("*", F.posexplode(_literal(tested)).alias("tested_no", "tested"))
-        .groupBy(*group, "tested_no")
-        .agg(F.min(row).alias("low"), F.max(row).alias("high"))
-        .where(low != high)
-        .select(agreeing.alias("agreeing"))
-        .distinct()
-        .select("agreeing", F.posexplode(_literal(candidates)).alias("candidate_no", "candidate"))
-        .where(F.size(F.array_except("candidate", "agreeing")) == 0)
-    )
+def _disproved_by_counting(different: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """The `candidate_no` of each candidate whose values repeat among rows that all differ."""
+    used = sorted(set().union(*candidates))
+    values = [F.when(F.array_contains("candidate", place), different[place]) for place in used]
+    tested = different.select("*", F.posexplode(_literal(candidates)).alias("candidate_no", "candidate"))
+    return tested.groupBy("candidate_no", *values).count().where(F.col("count") > 1)
 
 
 def _without(candidates: Sequence[Candidate], disproved: DataFrame) -> list[Candidate]:

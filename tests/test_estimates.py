@@ -51,6 +51,13 @@ def test_overlaps_are_close(spark, tables):
     assert estimated == pytest.approx(exact, abs=0.05)
 
 
+def test_every_pair_of_snapshots_meets_once_across_blocks(spark):
+    rows = [(key, at(number)) for number in range(7) for key in range(number + 1)]
+    history = History(control_frame(spark, rows, "id bigint, landed_at timestamp_ntz"), "id")
+    expected = [(at(earlier), at(later), (earlier + 1) / (later + 1)) for later in range(7) for earlier in range(later)]
+    assert_rows(sketches.snapshot_overlap(history, block_size=3), expected)
+
+
 def test_sketches_hold_their_bounds_when_they_are_full(spark):
     number = F.col("id")
     value = F.when(number % 100 == 0, "heavy").when(number % 130 == 1, "light").otherwise(number.cast("string"))
