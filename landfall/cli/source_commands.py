@@ -4,24 +4,26 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.college import SOURCE_TABLES
 from landfall.functions.text import fold_name
 from landfall.jobs.config import read_job_file, read_yaml
 from landfall.jobs.increments import IncrementalExtract
+from landfall.jobs.recovery import recover_database
 from landfall.jobs.snapshot import SnapshotJob, as_extract_log, report, summarize
 from landfall.operators import projection
+from landfall.sources import files
 from landfall.sources.database import Database
 from landfall.sources.dialects import LANDED, LOSSLESS
-from landfall.sources.extracts import DatabaseSource, StoredSource
+from landfall.sources.extracts import DatabaseSource, StoredSource, Stretch
 from landfall.sources.frozen import frozen
 from landfall.sources.jdbc import replace_tables
-from landfall.sources.landing import LandingZone
-from landfall.sources.tables import read_stored
+from landfall.sources.landing import DEFAULT_PREFIX, LandingZone
+from landfall.sources.tables import VersionedTable, read_stored
 
 _CONNECTION_HELP = "JSON or YAML file with the connection details"
 _SOURCE_DIR_HELP = "folder with one <table>.parquet per table"
@@ -41,12 +43,20 @@ def declare(add: Callable[[Callable], ArgumentParser]) -> None:
     parser.add_argument("--table", required=True)
     parser.add_argument("--cursor", required=True, help="the timestamp column that grows as rows are added")
     parser.add_argument("--until", type=datetime.fromisoformat, required=True)
+    parser.add_argument("--overlap-hours", type=float, default=12, help="how long after its cursor a row may commit")
 
     _with_job(add(preview))
 
     parser = add(load)
     parser.add_argument("source_dir", help=_SOURCE_DIR_HELP)
     parser.add_argument("--connection", required=True, help=_CONNECTION_HELP)
+    parser.add_argument("--all-constraints", action="store_true", help="also enforce text limits and foreign keys")
+
+    parser = add(recover)
+    parser.add_argument("root", help="root of the file store")
+    parser.add_argument("quarantine", help="folder for one table of refused rows per source table")
+    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="the Landing_Prefix of the job that took the snapshots")
+    parser.add_argument("--connection", required=True, help=_CONNECTION_HELP)
 
 
 def snapshot(
@@ -72,11 +82,18 @@ def snapshot(
     return int(any(outcome.status == "failed" for outcome in outcomes))
 
 
-def increment(spark: SparkSession, table: str, cursor: str, until: datetime, **job_options) -> None:
+def increment(
+    spark: SparkSession, table: str, cursor: str, until: datetime, overlap_hours: float, **job_options
+) -> None:
     """Land the rows that an append-only table has gained since the previous run, below increments/SITE/."""
     with _open_job(spark, **job_options) as job:
-        zone = replace(job.zone, prefix=f"increments/{_site(job.zone)}/", dialect=LOSSLESS)
-        print(IncrementalExtract(zone, table, fold_name(cursor)).run(job.extract(table), until) or "nothing to land")
+
+        def read(stretch: Stretch) -> DataFrame:
+            return replace(job, source=replace(job.source, stretch=stretch)).extract(table)
+
+        zone = replace(job.zone, prefix=f"increments/{_site(job.zone)}/")
+        extract = IncrementalExtract(zone, table, fold_name(cursor), timedelta(hours=overlap_hours))
+        print(extract.run(read, until) or "nothing to land")
 
 
 def preview(spark: SparkSession, **job_options) -> None:
@@ -88,10 +105,17 @@ def preview(spark: SparkSession, **job_options) -> None:
             projection.preview(rows).show(truncate=False)
 
 
-def load(spark: SparkSession, source_dir: str, connection: str) -> None:
+def load(spark: SparkSession, source_dir: str, connection: str, all_constraints: bool) -> None:
     """Drop, create and fill the college group's source tables in a database."""
     rows = {spec.name: read_stored(spark, source_dir, fold_name(spec.name)) for spec in SOURCE_TABLES}
-    replace_tables(Database.from_secret(spark, read_yaml(spark, connection)), SOURCE_TABLES, rows)
+    replace_tables(Database.from_secret(spark, read_yaml(spark, connection)), SOURCE_TABLES, rows, all_constraints)
+
+
+def recover(spark: SparkSession, root: str, quarantine: str, prefix: str, connection: str) -> None:
+    """Rebuild the college group's database, with its constraints, from each table's newest complete snapshot."""
+    database = Database.from_secret(spark, read_yaml(spark, connection))
+    quarantines = {spec.name: VersionedTable(spark, files.join(quarantine, spec.name)) for spec in SOURCE_TABLES}
+    recover_database(LandingZone(spark, root, prefix), SOURCE_TABLES, database, quarantines)
 
 
 def _with_job(parser: ArgumentParser) -> ArgumentParser:

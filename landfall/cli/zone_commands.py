@@ -11,50 +11,54 @@ from landfall.college import INTEGER_COLUMNS, SOURCE_TABLES
 from landfall.functions.clock import utc_time
 from landfall.functions.text import fold_name
 from landfall.jobs.config import read_contract
+from landfall.jobs.export import export_objects
+from landfall.jobs.splitting import split_snapshot
 from landfall.jobs.zone_upkeep import CompactedTable, restore_table, retention_decisions
 from landfall.models.trends import growth_forecast
 from landfall.operators import catalogue, file_checks
-from landfall.operators.data_files import (
-    ZONE_PREFIX,
-    data_files,
-    good_records,
-    in_period,
-    malformed_records,
-    read_by_position,
-)
+from landfall.operators.data_files import data_files, good_records, malformed_records, read_by_position
 from landfall.sources import files
-from landfall.sources.objects import export_objects, follow_objects, walk_objects
+from landfall.sources.landing import DEFAULT_PREFIX, LandingZone
+from landfall.sources.objects import SITES_PREFIX, follow_objects, walk_objects, walk_zone
 from landfall.sources.tables import VersionedTable, read_stored
 from landfall.spec import TableSpec
 from landfall.streaming.arrivals import IngestStream
 from landfall.streaming.overdue import OverdueAlertStream
 
-# Each report is a function of the store's objects and of a moment.
+# Each report is a function of the zone's data files and of a moment.
 REPORTS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
-    "inventory": lambda objects, _: catalogue.inventory(data_files(objects)),
-    "missing-hours": lambda objects, horizon: catalogue.missing_hours(data_files(objects), horizon),
-    "lag": lambda objects, _: catalogue.delivery_lag(data_files(objects)),
-    "volume": lambda objects, _: catalogue.volume_alerts(data_files(objects)),
-    "unchanged": lambda objects, _: catalogue.unchanged_snapshots(data_files(objects)),
-    "growth": lambda objects, target: growth_forecast(data_files(objects), target),
-    "headers": lambda objects, _: catalogue.header_periods(data_files(objects)),
-    "malformed": lambda objects, _: malformed_records(data_files(objects), INTEGER_COLUMNS),
-    "draft-contracts": lambda objects, _: file_checks.inferred_contracts(data_files(objects)),
-    "retention": retention_decisions,
+    "inventory": lambda snapshots, _: catalogue.inventory(snapshots),
+    "missing-hours": catalogue.missing_hours,
+    "lag": lambda snapshots, _: catalogue.delivery_lag(snapshots),
+    "volume": lambda snapshots, _: catalogue.volume_alerts(snapshots),
+    "unchanged": lambda snapshots, _: catalogue.unchanged_snapshots(snapshots),
+    "growth": growth_forecast,
+    "headers": lambda snapshots, _: catalogue.header_periods(snapshots),
+    "malformed": lambda snapshots, _: malformed_records(snapshots, INTEGER_COLUMNS),
+    "draft-contracts": lambda snapshots, _: file_checks.inferred_contracts(snapshots),
 }
 
 
 def declare(add: Callable[[Callable], ArgumentParser]) -> None:
     """Declare this module's commands and their options."""
     parser = _with_target(add(export))
-    parser.add_argument("--prefix", default=ZONE_PREFIX)
+    parser.set_defaults(prefix="landing/")
+    parser.add_argument("--verify", action="store_true", help="compare the content of files that look up to date too")
+
+    parser = add(split)
+    parser.add_argument("file", help="a snapshot in one file")
+    parser.add_argument("target", help="root of the file store that gets the parts")
+    parser.add_argument("--table", required=True)
+    parser.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="names the hour folder")
+    parser.add_argument("--prefix", default=DEFAULT_PREFIX)
+    parser.add_argument("--records", type=int, default=LandingZone.max_file_records, help="the records in each part")
 
     parser = _with_table(with_output(_with_root(add(scan))))
     parser.add_argument("--period", help="YYYY, YYYY/MM, YYYY/MM/DD or YYYY/MM/DD/HH; by default all time")
     parser.add_argument("--by-position", action="store_true", help="lay the declared schema over the fields in order")
 
     parser = with_output(_with_root(add(audit)))
-    parser.add_argument("report", choices=REPORTS)
+    parser.add_argument("report", choices=[*REPORTS, "retention"])
     parser.add_argument("--at", type=datetime.fromisoformat, help="the report's horizon or cutoff; by default now")
 
     parser = _with_table(_with_target(add(compact)))
@@ -67,38 +71,53 @@ def declare(add: Callable[[Callable], ArgumentParser]) -> None:
 
     parser = with_trigger(_with_target(add(watch)))
     parser.add_argument("--table", dest="tables", action="append", required=True, help="may be given several times")
+    parser.add_argument("--since", type=datetime.fromisoformat, required=True, help="the first hour that is watched")
     parser.add_argument("--grace-minutes", type=int, default=15)
+    parser.add_argument("--partitions", type=int, help="of the alert state, fixed by the first start")
 
 
-def export(spark: SparkSession, root: str, target: str, prefix: str) -> None:
+def export(spark: SparkSession, root: str, target: str, prefix: str, verify: bool) -> int:
     """Copy everything under a prefix to another root, byte for byte. Running it again completes the copy."""
-    print(f"{export_objects(walk_objects(spark, root, prefix), prefix, target)} files written")
+    written, clashes = export_objects(walk_objects(spark, root, prefix), prefix, target, verify)
+    print(f"{written} files written", *(f"left out, because it is also a folder: {path}" for path in clashes), sep="\n")
+    return int(bool(clashes))
+
+
+def split(
+    spark: SparkSession, file: str, target: str, table: str, run_time: datetime, prefix: str, records: int
+) -> None:
+    """Split a snapshot that is one large file into bounded parts, keeping its records whole and in order."""
+    split_snapshot(file, LandingZone(spark, target, prefix, max_file_records=records), table, run_time)
 
 
-def scan(spark: SparkSession, root: str, period: str | None, by_position: bool, output: str | None, **table) -> None:
+def scan(
+    spark: SparkSession, root: str, prefix: str, period: str | None, by_position: bool, output: str | None, **table
+) -> None:
     """Read a table's snapshots as one typed table, matching columns by header name unless told otherwise."""
     spec, integer_columns = _describe(spark, **table)
-    snapshots = data_files(walk_objects(spark, root, ZONE_PREFIX), spec.name)
-    if period:
-        snapshots = snapshots.where(in_period(period))
+    snapshots = data_files(walk_zone(spark, root, prefix, [spec.name], period and [period]), prefix=prefix)
     if by_position:
         emit(read_by_position(snapshots, spec.schema), output)
     else:
         emit(good_records(snapshots, spec.columns, integer_columns), output)
 
 
-def audit(spark: SparkSession, root: str, report: str, at: datetime | None, output: str | None) -> None:
+def audit(spark: SparkSession, root: str, prefix: str, report: str, at: datetime | None, output: str | None) -> None:
     """Report on a landing zone without changing it."""
-    emit(REPORTS[report](walk_objects(spark, root, ZONE_PREFIX), utc_time(at)), output)
+    objects = walk_zone(spark, root, prefix)
+    if report in REPORTS:
+        emit(REPORTS[report](data_files(objects, prefix=prefix), utc_time(at)), output)
+    else:
+        emit(retention_decisions(objects, utc_time(at), prefix), output)
 
 
-def compact(spark: SparkSession, root: str, target: str, days: list[str] | None, **table) -> None:
+def compact(spark: SparkSession, root: str, prefix: str, target: str, days: list[str] | None, **table) -> None:
     """Rewrite a table's CSV snapshots as a typed Parquet table with one partition per day."""
     compacted = CompactedTable(*_describe(spark, **table), VersionedTable(spark, target))
-    compacted.compact(walk_objects(spark, root, ZONE_PREFIX), days)
+    compacted.compact(walk_zone(spark, root, prefix, [compacted.spec.name], days), days, prefix)
 
 
-def restore(spark: SparkSession, root: str, target: str, source_dir: str | None, **table) -> None:
+def restore(spark: SparkSession, root: str, prefix: str, target: str, source_dir: str | None, **table) -> None:
     """Rebuild a table from each site's newest snapshot as TARGET/table, with rejected records in TARGET/quarantine."""
     spec, integer_columns = _describe(spark, **table)
     if not spec.key:
@@ -108,25 +127,37 @@ def restore(spark: SparkSession, root: str, target: str, source_dir: str | None,
     names = [link.parent.name for link in spec.foreign_keys]
     parents = {name: read_stored(spark, source_dir, fold_name(name)) for name in names}
     restored, quarantine = (VersionedTable(spark, files.join(target, name)) for name in ("table", "quarantine"))
-    restore_table(walk_objects(spark, root, ZONE_PREFIX), spec, integer_columns, parents, restored, quarantine)
+    objects = walk_zone(spark, root, prefix, [spec.name])
+    if objects.isEmpty():
+        raise FileNotFoundError(f"no snapshot of {spec.name} lies under {prefix}")
+    restore_table(objects, spec, integer_columns, parents, restored, quarantine, prefix)
 
 
-def ingest(spark: SparkSession, root: str, target: str, every: str | None, **table) -> None:
+def ingest(spark: SparkSession, root: str, prefix: str, target: str, every: str | None, **table) -> None:
     """Append the records of a table's snapshot files to TARGET/records as they arrive, each file once."""
-    job = IngestStream(follow_objects(spark, root, ZONE_PREFIX), *_describe(spark, **table), target)
+    spec, integer_columns = _describe(spark, **table)
+    job = IngestStream(follow_objects(spark, root, prefix + spec.name), spec, integer_columns, target, prefix)
     job.start(every).awaitTermination()
 
 
 def watch(
-    spark: SparkSession, root: str, target: str, tables: list[str], every: str | None, grace_minutes: int
+    spark: SparkSession,
+    root: str,
+    prefix: str,
+    target: str,
+    tables: list[str],
+    since: datetime,
+    every: str | None,
+    grace_minutes: int,
+    partitions: int | None,
 ) -> None:
     """Log an event in TARGET/events when a site's hourly snapshot becomes overdue, and another when it arrives.
 
     With an interval, deadlines follow the wall clock; without one, the modification times of the files.
     """
-    grace = timedelta(minutes=grace_minutes)
-    job = OverdueAlertStream(follow_objects(spark, root, ZONE_PREFIX), tables, target, grace, wall_clock=bool(every))
-    job.start(every).awaitTermination()
+    objects, grace = follow_objects(spark, root, f"{prefix}{{{','.join(tables)}}}"), timedelta(minutes=grace_minutes)
+    job = OverdueAlertStream(objects, tables, target, since, grace, wall_clock=bool(every), prefix=prefix)
+    job.start(every, partitions).awaitTermination()
 
 
 def _describe(spark: SparkSession, table: str, contract: str | None) -> tuple[TableSpec, Collection[str]]:
@@ -142,6 +173,7 @@ def _describe(spark: SparkSession, table: str, contract: str | None) -> tuple[Ta
 
 def _with_root(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("root", help="root of the file store, above its landing folder")
+    parser.add_argument("--prefix", default=SITES_PREFIX, help="the job's Landing_Prefix; a star stands for every site")
     return parser
 
 

@@ -5,6 +5,7 @@ through the session zone, which shifts those that fall into a daylight-saving ga
 """
 
 import re
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -93,3 +94,12 @@ def _clock_text(timestamp: Column, shape: str, separator: str) -> Column:
         if mark in shape:
             text = F.replace(text, F.lit(mark), F.lit(separator))
     return text
+
+
+def outermost_periods(periods: Iterable[str] | None) -> list[str]:
+    """The periods that lie within no other, each once; all time, which None stands for, is the empty period."""
+    outermost: list[str] = []
+    for period in [""] if periods is None else sorted(map(check_period, periods)):
+        if not outermost or not period.startswith(outermost[-1]):
+            outermost.append(period)
+    return outermost

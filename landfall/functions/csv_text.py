@@ -11,8 +11,12 @@ recursion on long values.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"(?![^,\n])'
-_ROW = rf'(?s)(?:[^"\n]+|(?<![^,\n]){_QUOTED}|")++'
+_OPENED = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_CLOSED = r'"(?![^,\n])'
+_QUOTED = _OPENED + _CLOSED
+ROW = rf'(?s)(?:[^"\n]+|(?<![^,\n]){_QUOTED}|")++'
+# A row of text that may break off within a quoted value.
+CUT_OFF_ROW = ROW.replace(_CLOSED, rf"(?:{_CLOSED}|\Z)")
 _FIELD_AND_COMMA = rf"(?s)({_QUOTED}|[^,]*),"
 
 # A row and its line feed take two bytes, so no string holds more rows than this.
@@ -21,12 +25,12 @@ _ALL_ROWS = 2**30
 
 def rows_of(body: Column) -> Column:
     """A file's header and records as written, without empty lines and closing line feeds."""
-    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_ROW), 0)
+    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(ROW), 0)
 
 
 def header_of(body: Column) -> Column:
     """A file's header as written, found without splitting the rest; empty if it has none."""
-    return F.regexp_extract(F.coalesce(body, F.lit("")), _ROW, 0)
+    return F.regexp_extract(F.coalesce(body, F.lit("")), ROW, 0)
 
 
 def records_of(rows: Column) -> Column:

@@ -1,45 +1,56 @@
 """Landing only the new rows of a table that is appended to and never changed."""
 
 import json
-from datetime import datetime
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.clock import instant, utc_time
-from landfall.functions.text import named
+from landfall.functions.clock import hour_folder, utc_time
 from landfall.sources import files
+from landfall.sources.dialects import LOSSLESS
+from landfall.sources.extracts import Stretch
 from landfall.sources.landing import Landed, LandingZone
 
 
 class IncrementalExtract:
-    """Lands each row once, in the first run that reaches past its `cursor`, a non-null TIMESTAMP_NTZ column.
+    """Lands each row once, in the first run that sees it and reaches past its `cursor`, a TIMESTAMP_NTZ column.
+
+    A row may commit after the run that covered its time. Each run therefore reaches back by `overlap`, which should
+    exceed the source's longest transaction, and leaves out the rows that have landed, which it compares without loss.
 
     A run stages its rows, leaves a receipt that says how far it has read, and then publishes them. After a stop, the
     next run either finishes that move or reads the same stretch again, so no row is lost or landed twice.
     """
 
-    def __init__(self, zone: LandingZone, table: str, cursor: str):
-        self._zone, self._table, self._cursor = zone, table, cursor
+    def __init__(self, zone: LandingZone, table: str, cursor: str, overlap: timedelta = timedelta(hours=12)):
+        self._zone, self._table, self._cursor, self._overlap = replace(zone, dialect=LOSSLESS), table, cursor, overlap
         self._receipts = files.join(zone.root, "_increments", zone.table_key(table))
 
-    def run(self, rows: DataFrame, until: datetime) -> Landed | None:
-        """Land the rows from the previous run's `until` to just before this one's, in the hour folder of `until`.
+    def run(self, read: Callable[[Stretch], DataFrame], until: datetime) -> Landed | None:
+        """Land the new rows from before `until` in its hour folder; None if the previous run reached as far.
 
-        The stretch is a plain filter, so a database sends no other rows. Choose `until` early enough that no
-        transaction still adds rows before it. A run that reaches no further than the previous one returns None.
+        `read` gives the table's rows in a stretch, so that a database plans its ranges over these alone.
         """
-        spark, until, cursor = self._zone.spark, utc_time(until), named(self._cursor)
-        is_new = cursor < instant(until)
+        spark, until, since = self._zone.spark, utc_time(until), None
         if receipts := files.visible_names(spark, self._receipts):
             previous = json.loads(files.read_text(spark, files.join(self._receipts, receipts[-1])))
             since = datetime.fromisoformat(previous["until"])
             self._zone.publish(previous["staging"], self._zone.hour_key(self._table, since))
             if until <= since:
                 return None
-            is_new &= cursor >= instant(since)
-        staging, row_count = self._zone.stage(rows.where(is_new))
-        receipt = {"until": until.isoformat(), "staging": staging}
+        stretch = Stretch(self._cursor, since and since - self._overlap, until)
+        rows = read(stretch)
+        staged = self._zone.stage(rows.exceptAll(self._landed(rows, stretch)) if since else rows)
+        receipt = {"until": until.isoformat(), "staging": staged.folder}
         files.create_text(spark, files.join(self._receipts, f"{len(receipts):010d}.json"), json.dumps(receipt))
         path_key = self._zone.hour_key(self._table, until)
-        self._zone.publish(staging, path_key)
-        return Landed(path_key, row_count, rows.columns)
+        self._zone.publish(staged.folder, path_key)
+        return Landed(path_key, staged.row_count, rows.columns)
+
+    def _landed(self, rows: DataFrame, stretch: Stretch) -> DataFrame:
+        """The stretch's rows that earlier runs landed. Only runs within the overlap can have seen any."""
+        days = (stretch.since + timedelta(days=n) for n in range(self._overlap.days + 2))
+        landed = self._zone.read(self._table, rows.schema, [hour_folder(day).rpartition("/")[0] for day in days])
+        return stretch.of(landed.select(rows.columns))

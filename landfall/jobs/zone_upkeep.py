@@ -10,9 +10,11 @@ from landfall.functions.clock import bucket_start, day_of_bucket, instant, utc_t
 from landfall.operators.constraints import flag_violations
 from landfall.operators.data_files import FEED, FILE_ORDER, data_files, locate, newest_files, read_by_name
 from landfall.operators.groups import latest_per_key
+from landfall.sources.objects import SITES_PREFIX
+from landfall.sources.parts import snapshot_key
 from landfall.sources.tables import VersionedTable
 from landfall.spec import TableSpec
-from landfall.workspace import collect_control, materialize
+from landfall.workspace import control_frame, in_pieces, materialize
 
 
 class CompactedTable:
@@ -28,23 +30,16 @@ class CompactedTable:
     def __init__(self, spec: TableSpec, integer_columns: Collection[str], store: VersionedTable):
         self.spec, self._integer_columns, self._store = spec, integer_columns, store
 
-    def compact(self, objects: DataFrame, days: Collection[str] | None = None) -> None:
+    def compact(self, objects: DataFrame, days: Collection[str] | None = None, prefix: str = SITES_PREFIX) -> None:
         """Replace all or some `YYYY/MM/DD` days by what the data files among `objects` hold. The files stay."""
-        day = day_of_bucket(F.col("snapshot_hour"))
-        files = data_files(objects, self.spec.name)
+        day = F.col("day")
+        files = data_files(objects, self.spec.name, prefix=prefix)
+        files = files.withColumn("day", day_of_bucket(F.col("snapshot_hour")))
         if days is not None:
             files = files.where(day.isin(*days))
-        covered = [row[0] for row in collect_control(files.select(day).distinct(), "days to compact")]
-        is_malformed = F.col("fault").isNotNull()
-        records = read_by_name(files, self.spec.columns, self._integer_columns).select(
-            *self.spec.columns,
-            *self._ORIGIN,
-            F.when(is_malformed, F.struct("record_no", F.col("fault").alias("reason"), "record_text")).alias("fault"),
-            F.when(is_malformed, F.concat(F.lit(self._QUARANTINE), day)).otherwise(day).alias("section"),
-        )
-        # Rebalancing gathers a day into few files, yet spreads a large one over many tasks.
-        replaced = [*covered, *(self._QUARANTINE + text for text in covered)]
-        self._store.replace_partitions(records.hint("rebalance", "section"), F.col("section"), replaced)
+        for piece in in_pieces(files.select(day).distinct()):
+            covered = [row.day for row in piece]
+            self._replace_days(files.where(day.isin(covered)), covered)
 
     def rows(self, days: Collection[str] | None = None) -> DataFrame:
         """The good records of all or some days, with their `site`, `snapshot_hour` and `object_key`."""
@@ -55,18 +50,33 @@ class CompactedTable:
         """The malformed records as written, with their file, `record_no` and `reason`."""
         return self._store.read(self._quarantines()).select(*self._ORIGIN, "fault.*")
 
+    def _replace_days(self, files: DataFrame, covered: Collection[str]) -> None:
+        day, is_malformed = F.col("day"), F.col("fault").isNotNull()
+        records = read_by_name(files, self.spec.columns, self._integer_columns).select(
+            *self.spec.columns,
+            *self._ORIGIN,
+            F.when(is_malformed, F.struct("record_no", F.col("fault").alias("reason"), "record_text")).alias("fault"),
+            F.when(is_malformed, F.concat(F.lit(self._QUARANTINE), day)).otherwise(day).alias("section"),
+        )
+        # Rebalancing gathers a day into few files, yet spreads a large one over many tasks.
+        replaced = [*covered, *(self._QUARANTINE + text for text in covered)]
+        self._store.replace_partitions(records.hint("rebalance", "section"), F.col("section"), replaced)
+
     def _quarantines(self) -> set[str]:
         return {name for name in self._store.partitions if name.startswith(self._QUARANTINE)}
 
 
-def retention_decisions(objects: DataFrame, cutoff: datetime) -> DataFrame:
+def retention_decisions(objects: DataFrame, cutoff: datetime, prefix: str = SITES_PREFIX) -> DataFrame:
     """Each object's `action`, `keep` or `delete`, and `reason`. No body is read.
 
-    Data files are `recent` from the cutoff on. Before it, each feed keeps its newest file of every day as `daily`,
-    and the rest have `expired`. Of the other objects, only a `leftover` of a write that failed before the cutoff goes.
+    Data files are `recent` from the cutoff on. Before it, each feed keeps all parts of every day's newest snapshot as
+    `daily`, and the rest have `expired`. Of the other objects, only a `leftover` of a write that failed before the
+    cutoff goes; the parts of a half-published snapshot stay, since a restarted run completes them.
     """
-    dated = data_files(objects).select(*FEED, *FILE_ORDER, day_of_bucket(F.col("snapshot_hour")).alias("day"))
-    dailies = latest_per_key(dated, [*FEED, "day"], FILE_ORDER).select("object_key", F.lit(True).alias("is_daily"))
+    located, key = locate(objects, prefix).withColumn("snapshot_key", snapshot_key()), F.col("snapshot_key")
+    dated = located.where("is_data_file").withColumns({"day": day_of_bucket(F.col("snapshot_hour")), "object_key": key})
+    newest = latest_per_key(dated.select(*FEED, "day", *FILE_ORDER, key), [*FEED, "day"], FILE_ORDER)
+    dailies = newest.select(key, F.lit(True).alias("is_daily"))
     is_leftover = F.col("object_key").contains("/_temporary/") & (F.col("last_modified") < instant(cutoff))
     reason = (
         F.when(~F.col("is_data_file"), F.when(is_leftover, "leftover").otherwise("other"))
@@ -74,23 +84,40 @@ def retention_decisions(objects: DataFrame, cutoff: datetime) -> DataFrame:
         .when(F.col("is_daily"), "daily")
         .otherwise("expired")
     )
-    decided = locate(objects).join(dailies, "object_key", "left").withColumn("reason", reason)
+    decided = located.join(dailies, "snapshot_key", "left").withColumn("reason", reason)
     action = F.when(F.col("reason").isin("expired", "leftover"), "delete").otherwise("keep")
     return decided.select("object_key", action.alias("action"), "reason")
 
 
-def thin_out(objects: DataFrame, cutoff: datetime, decisions: VersionedTable, working_copy: VersionedTable) -> None:
-    """Record the retention decisions for `objects`, then make `working_copy` hold just the objects to keep.
+def thin_out(
+    objects: DataFrame,
+    cutoff: datetime,
+    decisions: VersionedTable,
+    working_copy: VersionedTable,
+    prefix: str = SITES_PREFIX,
+) -> None:
+    """Record the retention decisions for `objects`, then make `working_copy` hold the objects to keep and no others.
 
-    `objects` itself is never changed. After a stop, a run with the same cutoff carries out the recorded decisions
-    instead of deciding anew.
+    The copy is divided by the day on which objects were stored. Only the days that lack a kept object are copied, and
+    only those that lose one are rewritten, against a bounded piece of the list at a time, so no body is shuffled.
+    `objects` itself is never changed. After a stop, a run with the same cutoff carries out the recorded decisions.
     """
-    note = {"cutoff": utc_time(cutoff).isoformat()}
+    note, day = {"cutoff": utc_time(cutoff).isoformat()}, F.col("last_modified").cast("date").cast("string")
     if decisions.note != note:
-        decisions.replace(retention_decisions(objects, cutoff), note=note)
-    if working_copy.note != note:
-        doomed = decisions.read().where(F.col("action") == "delete").select("object_key")
-        working_copy.replace(objects.join(doomed, "object_key", "left_anti"), note=note)
+        decisions.replace(retention_decisions(objects, cutoff, prefix), note=note)
+    kept = decisions.read().where(F.col("action") == "keep").select("object_key")
+
+    lacking = objects.select("object_key", "last_modified").join(kept, "object_key", "left_semi")
+    if working_copy.exists:
+        lacking = lacking.join(working_copy.read(), lacking.columns, "left_anti")
+    for piece in in_pieces(lacking.select(day).distinct()):
+        working_copy.replace_partitions(objects.where(day.isin([name for (name,) in piece])), day)
+
+    doomed = working_copy.read().select(day.alias("day"), "object_key").join(kept, "object_key", "left_anti")
+    for piece in filter(None, in_pieces(doomed.orderBy("day"))):
+        days = {row.day for row in piece}
+        keys = F.broadcast(control_frame(working_copy.spark, ([row.object_key] for row in piece), "object_key string"))
+        working_copy.replace_partitions(working_copy.read(days).join(keys, "object_key", "left_anti"), day, days)
     working_copy.sweep()
 
 
@@ -101,13 +128,17 @@ def restore_table(
     parents: Mapping[str, DataFrame],
     target: VersionedTable,
     quarantine: VersionedTable,
+    prefix: str = SITES_PREFIX,
 ) -> None:
     """Replace `target` with the valid rows of each site's newest snapshot, one per key, with their site and hour.
 
-    Of a repeated key, the last valid record of the newest file wins. Malformed and invalid records replace the
-    `quarantine`. If anything fails, the previous table stays in force.
+    Of a repeated key, the last valid record of the newest snapshot wins. Malformed and invalid records replace
+    the `quarantine`. If anything fails, or there is no snapshot at all, a previous table stays in force.
     """
-    records = read_by_name(newest_files(data_files(objects, spec.name)), spec.columns, integer_columns)
+    newest = newest_files(data_files(objects, spec.name, prefix=prefix))
+    if target.exists and newest.isEmpty():
+        raise FileNotFoundError(f"no complete snapshot of {spec.name} lies under {prefix}")
+    records = read_by_name(newest, spec.columns, integer_columns)
     reasons = F.coalesce("fault", "reasons")
     rejected_text = F.when(reasons.isNotNull(), F.col("record_text"))
     flagged = flag_violations(records, spec, parents).withColumns({"reasons": reasons, "record_text": rejected_text})

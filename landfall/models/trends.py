@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.clock import bucket_start, epoch_hours, epoch_micros, instant
-from landfall.functions.csv_text import record_count
-from landfall.operators.data_files import FEED
+from landfall.operators.data_files import FEED, snapshot_sizes
+from landfall.workspace import broadcast_control
 
 
 def growth_forecast(files: DataFrame, target: datetime, min_hours: int = 3) -> DataFrame:
     """Each feed's `rows_per_hour` of growth and `forecast_rows` at the hour of `target`, from its non-empty files."""
     # Counting hours from the target makes the line's intercept the forecast.
     hours = epoch_hours(bucket_start(F.col("snapshot_hour"))) - epoch_hours(instant(target))
-    sized = files.select(*FEED, hours.alias("hours"), record_count(F.col("body")).alias("records"))
+    sized = snapshot_sizes(files).select(*FEED, hours.alias("hours"), F.col("n_records").alias("records"))
     point_hours = F.when(F.col("records") > 0, F.col("hours"))
     fitted = sized.groupBy(*FEED).agg(
         F.count_distinct(point_hours).alias("n_hours"),
@@ -46,7 +46,7 @@ def flag_slow(extracts: DataFrame, model: DataFrame, factor: float = 2.0) -> Dat
     """`predicted_seconds` for extracts of tables that `model` knows, and whether they took `factor` times that."""
     predicted = F.greatest(F.col("fixed_seconds") + F.col("seconds_per_row") * F.col("source_count"), F.lit(0.0))
     is_slow = F.col("actual_seconds") > predicted * factor
-    scored = extracts.join(model, "table_name")
+    scored = extracts.join(broadcast_control(model, "tables"), "table_name")
     return scored.select("log_id", "actual_seconds", predicted.alias("predicted_seconds"), is_slow.alias("is_slow"))
 
 

@@ -1,4 +1,7 @@
-"""What a landing zone holds and lacks, and how its feeds develop. All functions take the result of `data_files`."""
+"""What a landing zone holds and lacks, and how its feeds develop.
+
+All functions take the result of `data_files`. The parts of one snapshot count as one file, under the first one's key.
+"""
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
@@ -16,22 +19,33 @@ from landfall.functions.clock import (
     hour_folder,
     instant,
 )
-from landfall.functions.csv_text import header_of, record_count, records_of, rows_of
+from landfall.functions.csv_text import header_of
 from landfall.functions.text import fold_case
 from landfall.operators.constraints import any_of
-from landfall.operators.data_files import FEED, FILE_ORDER, in_period, is_first_of_file, is_good, read_by_name
+from landfall.operators.data_files import (
+    FEED,
+    FILE_ORDER,
+    in_period,
+    is_first_of_snapshot,
+    is_good,
+    per_snapshot,
+    read_by_name,
+    record_texts,
+    snapshot_sizes,
+)
 from landfall.operators.timeline import Timeline
+from landfall.sources.pieces import first_pieces, pieces
 from landfall.workspace import materialize
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """Files, empty files, bytes and records per feed and hour. More than one file means a rerun."""
-    sized = files.withColumn("records", record_count(F.col("body")))
-    return sized.groupBy(*FEED, "snapshot_hour").agg(
+    hours = snapshot_sizes(files).groupBy(*FEED, "snapshot_hour")
+    return hours.agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.count_if(F.col("records") == 0).alias("n_empty_files"),
-        F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("n_bytes"),
-        F.sum("records").alias("n_records"),
+        F.count_if(F.col("n_records") == 0).alias("n_empty_files"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.sum("n_records").alias("n_records"),
         F.max("last_modified").alias("last_modified"),
     )
 
@@ -44,7 +58,7 @@ def period_summary(files: DataFrame, periods: Sequence[str], key: str, integer_c
     within = {period: in_period(period) for period in periods}
     records = read_by_name(files.where(any_of(within.values())), [key], integer_columns, keep_empty=True)
     tallies = records.groupBy("site", "snapshot_hour", F.when(is_good(), F.col(key)).alias("good_key")).agg(
-        F.count_if(is_first_of_file()).alias("files"), F.count("record_no").alias("records")
+        F.count_if(is_first_of_snapshot()).alias("files"), F.count("record_no").alias("records")
     )
     containing = F.array_compact(F.array(*(F.when(holds, period) for period, holds in within.items())))
     return (
@@ -85,11 +99,13 @@ def missing_hours(files: DataFrame, horizon: datetime) -> DataFrame:
 def unchanged_snapshots(files: DataFrame) -> DataFrame:
     """Whether each file only repeats its feed's `previous_key` in any record order, and since which file that holds.
 
-    Files are compared by a SHA-256 digest of their header and sorted records, so only digests are shuffled.
+    Files are compared by their header and the sums of two 64-bit hashes of their records, which do not depend on how
+    a snapshot is cut into parts. Only these digests are shuffled.
     """
-    rows = F.col("rows")
-    canonical = F.concat_ws("\n", F.get(rows, 0), F.sort_array(records_of(rows)))
-    feeds = _feeds(files.withColumn("rows", rows_of(F.col("body"))), "digest", F.sha2(canonical, 256))
+    text = F.col("record_text")
+    records = record_texts(pieces(files).withColumn("header_line", header_of(F.col("body"))), keep_empty=True)
+    sums = (F.sum(F.when(text.isNotNull(), F.xxhash64(F.lit(n), text).cast("decimal(20)"))) for n in range(2))
+    feeds = _feeds(per_snapshot(records, F.struct(F.min("header_line"), *sums).alias("digest")))
     is_unchanged = F.col("previous.digest").eqNullSafe(F.col("digest"))
     opens_run = F.when(~is_unchanged, F.col("object_key"))
     paired = feeds.with_last_before("previous", F.struct("object_key", "digest"))
@@ -104,7 +120,7 @@ def unchanged_snapshots(files: DataFrame) -> DataFrame:
 def volume_alerts(files: DataFrame, lookback: int = 5, min_files: int = 3, tolerance: float = 0.25) -> DataFrame:
     """Rate each file's `n_records` as `low`, `high` or `normal` against the median of the files just before it."""
     n_records, baseline = F.col("n_records"), F.col("baseline")
-    feeds = _feeds(files, "n_records", record_count(F.col("body")))
+    feeds = _feeds(snapshot_sizes(files))
     with_recent = feeds.with_trailing("recent", "n_records", lookback).rows
     status = (
         F.when(baseline.isNull(), "no_baseline")
@@ -122,7 +138,8 @@ def header_periods(files: DataFrame) -> DataFrame:
     Files without a header are passed over. `first_key` is the file that opens the run.
     """
     header_line = F.col("header_line")
-    feeds = _feeds(files.where(F.col("body").rlike("[^\n]")), "header_line", fold_case(header_of(F.col("body"))))
+    headed = first_pieces(files).where(F.col("body").rlike("[^\n]"))
+    feeds = _feeds(per_snapshot(headed, F.min(fold_case(header_of(F.col("body")))).alias("header_line")))
     opens_run = F.when(~header_line.eqNullSafe(F.col("previous")), F.col("object_key"))
     in_runs = feeds.with_last_before("previous", header_line).with_last_before("opened_by", opens_run).rows
     return in_runs.groupBy(*FEED, F.coalesce(opens_run, "opened_by").alias("first_key"), header_line).agg(
@@ -139,7 +156,7 @@ def delivery_lag(files: DataFrame) -> DataFrame:
     """
     lag = F.col("lag_micros")
     lag_micros = epoch_micros(F.col("last_modified")) - epoch_micros(bucket_start(F.col("snapshot_hour")))
-    hours = files.groupBy(*FEED, "snapshot_hour").agg(F.min(lag_micros).alias("lag_micros"))
+    hours = per_snapshot(files).groupBy(*FEED, "snapshot_hour").agg(F.min(lag_micros).alias("lag_micros"))
     return hours.groupBy(*FEED).agg(
         F.count(lag).alias("n_hours"),
         F.count_if(lag >= HOUR_MICROS).alias("n_late_hours"),
@@ -148,10 +165,9 @@ def delivery_lag(files: DataFrame) -> DataFrame:
     )
 
 
-def _feeds(files: DataFrame, name: str, measure: Column) -> Timeline:
-    """Each feed's files in order, with one `measure` of each in place of its body."""
-    measured = materialize(files.select(*FEED, *FILE_ORDER, measure.alias(name)), "measured-files")
-    return Timeline.of(measured, FEED, FILE_ORDER)
+def _feeds(snapshots: DataFrame) -> Timeline:
+    """Each feed's measured snapshots in order."""
+    return Timeline.of(materialize(snapshots, "measured-snapshots"), FEED, FILE_ORDER)
 
 
 def _median(values: Column) -> Column:

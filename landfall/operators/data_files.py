@@ -3,6 +3,7 @@
 All of it happens file by file within the scan: no body and no record is shuffled.
 """
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,46 +11,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from landfall.functions.clock import HOUR_PATTERN, bucket_start, check_period
-from landfall.functions.csv_text import fields_of, header_of, records_of, rows_of, value_of
+from landfall.functions.csv_text import fields_of, header_of, record_count, records_of, rows_of, value_of
 from landfall.functions.text import fold_case, fold_name, to_integer
 from landfall.operators.constraints import any_of
 from landfall.operators.groups import latest_per_key
 from landfall.operators.projection import convert
-from landfall.workspace import materialize
+from landfall.sources.objects import SITES_PREFIX
+from landfall.sources.parts import part_no, snapshot_key, unfinished_snapshots
+from landfall.sources.pieces import PIECE_COLUMNS, pieces
+from landfall.workspace import collect_control, materialize
 
 # A feed is one site's snapshots of one table; the last of its files in this order is the newest.
 FEED = ("site", "table_name")
 FILE_ORDER = ("snapshot_hour", "last_modified", "object_key")
 
-ZONE_PREFIX = "landing/"
 
-_DATA_FILE_KEY = rf"\A{ZONE_PREFIX}[^/]+/[^/]+/{HOUR_PATTERN}/[^/_.][^/]*\.csv\z"
-
-
-def locate(objects: DataFrame) -> DataFrame:
+def locate(objects: DataFrame, prefix: str = SITES_PREFIX) -> DataFrame:
     """Add `is_data_file` and, meaningful where that holds, the key's `site`, `table_name` and `snapshot_hour`.
 
-    A data file is keyed `landing/SITE/TABLE/YYYY/MM/DD/HH/NAME.csv`. That rules out markers, hidden files, leftovers
-    of failed writes and hours that no calendar has.
+    A data file is keyed `<prefix>TABLE/YYYY/MM/DD/HH/NAME.csv`, and its site is the folder above the table's. That
+    rules out markers, hidden files, leftovers of failed writes and hours that no calendar has. Nor is a part of a
+    snapshot data while others are missing, except in a stream, where they may yet come.
     """
-    key = F.col("object_key")
+    key, slash = F.col("object_key"), F.lit("/")
+    layout = rf"\A{'[^/]+'.join(map(re.escape, prefix.split('*')))}[^/]+/{HOUR_PATTERN}/[^/_.][^/]*\.csv\z"
     hour = F.substring_index(F.substring_index(key, "/", -5), "/", 4)
+    is_data_file = key.startswith(prefix.partition("*")[0]) & key.rlike(layout) & bucket_start(hour).isNotNull()
+    if not objects.isStreaming and (stopped := collect_control(unfinished_snapshots(objects), "unfinished writes")):
+        is_data_file &= ~snapshot_key().isin([row.snapshot_key for row in stopped])
     return objects.withColumns(
         {
-            "site": F.split_part(key, F.lit("/"), F.lit(2)),
-            "table_name": F.split_part(key, F.lit("/"), F.lit(3)),
+            "site": F.split_part(key, slash, F.lit(-7)),
+            "table_name": F.substr(F.split_part(key, slash, F.lit(-6)), F.lit(len(prefix.rpartition("/")[2]) + 1)),
             "snapshot_hour": hour,
-            "is_data_file": key.startswith(ZONE_PREFIX) & key.rlike(_DATA_FILE_KEY) & bucket_start(hour).isNotNull(),
+            "is_data_file": is_data_file,
         }
     )
 
 
-def data_files(objects: DataFrame, *tables: str) -> DataFrame:
+def data_files(objects: DataFrame, *tables: str, prefix: str = SITES_PREFIX) -> DataFrame:
     """The data files of the named tables, or of all, with their `site`, `table_name` and `snapshot_hour`."""
-    files = locate(objects).where("is_data_file").drop("is_data_file")
+    files = locate(objects, prefix).where("is_data_file").drop("is_data_file")
     return files.where(F.col("table_name").isin(*tables)) if tables else files
 
 
+def per_snapshot(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate files, or rows read from them, by snapshot. It has its first part's key and its last part's time."""
+    snapshots = rows.groupBy(*FEED, "snapshot_hour", snapshot_key().alias("object_key"))
+    return snapshots.agg(F.max("last_modified").alias("last_modified"), *measures)
+
+
+def snapshot_sizes(files: DataFrame) -> DataFrame:
+    """Each snapshot with its `n_records` and `n_bytes`."""
+    n_bytes = F.sum(F.when(F.col("records_before") == 0, F.col("n_bytes")))
+    return per_snapshot(pieces(files), F.sum(record_count(F.col("body"))).alias("n_records"), n_bytes.alias("n_bytes"))
+
+
 def in_period(period: str) -> Column:
     """Whether a data file lies in a year, month, day or hour. Its key decides, so no body is read to tell."""
     return F.col("snapshot_hour").startswith(check_period(period))
@@ -57,31 +74,36 @@ def in_period(period: str) -> Column:
 
 def folder_key() -> Column:
     """A data file's key up to and including its last slash."""
-    return F.concat(F.substring_index("object_key", "/", 7), F.lit("/"))
+    return F.regexp_extract("object_key", "(?s).*/", 0)
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """The newest file of each feed. It is chosen from keys and times alone, so no other body is parsed or moved."""
-    heads = latest_per_key(files.select(*FEED, *FILE_ORDER), FEED, FILE_ORDER)
-    return files.join(materialize(heads.select("object_key"), "newest-files"), "object_key", "left_semi")
+    """All parts of each feed's newest snapshot, with that snapshot's `last_modified`.
+
+    It is chosen from keys and times alone, so no other body is parsed or moved.
+    """
+    parts = files.select(*FEED, *FILE_ORDER).withColumn("object_key", snapshot_key())
+    heads = latest_per_key(parts, FEED, FILE_ORDER).select(F.col("object_key").alias("newest_key"), "last_modified")
+    newest = files.drop("last_modified").join(materialize(heads, "newest"), snapshot_key() == F.col("newest_key"))
+    return newest.select(files.columns)
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add `header`, the array of a file's column names in lower case, or null if the file has no header."""
+    """The files' pieces with `header`, the array of a file's column names in lower case, or null if it has none."""
     line = F.col("header")
     names = F.transform(fields_of(line), lambda field: fold_case(value_of(field)))
-    return files.withColumn("header", header_of(F.col("body"))).withColumn("header", F.when(line != "", names))
+    return pieces(files).withColumn("header", header_of(F.col("body"))).withColumn("header", F.when(line != "", names))
 
 
 def record_texts(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Replace `body` by one row per record, with `record_no` from 1 and `record_text` as written.
+    """One row per record, with its file's columns, `record_no` from 1 and `record_text` as written.
 
     With `keep_empty`, a file without records gives one row in which both are null.
     """
-    others = [name for name in files.columns if name != "body"]
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = files.select(*others, explode(records_of(rows_of(F.col("body")))).alias("record_no", "record_text"))
-    return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+    records = pieces(files).select("*", explode(records_of(rows_of(F.col("body")))).alias("record_no", "record_text"))
+    record_no = F.col("record_no").cast("bigint") + F.col("records_before") + 1
+    return records.withColumn("record_no", record_no).drop(*PIECE_COLUMNS)
 
 
 def split_records(files: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -114,7 +136,8 @@ def read_by_name(
     otherwise `too_few_fields`, `too_many_fields` or, if any of `integer_columns` holds other text, `not_integer`.
     """
     names = list(dict.fromkeys([*columns, *integer_columns]))
-    kept = [*(name for name in files.columns if name != "body"), "record_no", "record_text"]
+    files = pieces(files)
+    kept = [*files.drop(*PIECE_COLUMNS).columns, "record_no", "record_text"]
     records = split_records(with_header(files).withColumn("places", F.array(*map(place_of, names))), keep_empty)
     surplus = F.array_size("fields") - F.array_size("header")
     texts = {name: f"text_{n}" for n, name in enumerate(names)}
@@ -132,9 +155,9 @@ def is_good() -> Column:
     return F.col("record_no").isNotNull() & F.col("fault").isNull()
 
 
-def is_first_of_file() -> Column:
-    """True for exactly one row per file among records read with `keep_empty`, which counts files without a distinct."""
-    return F.coalesce("record_no", F.lit(1)) == 1
+def is_first_of_snapshot() -> Column:
+    """True for exactly one row per snapshot among records read with `keep_empty`, to count them without a distinct."""
+    return (F.coalesce("record_no", F.lit(1)) == 1) & (part_no() == 1)
 
 
 def good_records(files: DataFrame, columns: Sequence[str], integer_columns: Collection[str]) -> DataFrame:

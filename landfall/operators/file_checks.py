@@ -14,7 +14,7 @@ from landfall.operators.constraints import any_of, any_too_long
 from landfall.operators.data_files import (
     FILE_ORDER,
     fits_header,
-    is_first_of_file,
+    is_first_of_snapshot,
     is_good,
     place_of,
     read_by_name,
@@ -23,7 +23,10 @@ from landfall.operators.data_files import (
     with_values,
 )
 from landfall.operators.groups import latest_per_key
+from landfall.sources.parts import snapshot_key
+from landfall.sources.pieces import first_pieces
 from landfall.spec import ForeignKey, TableSpec
+from landfall.workspace import broadcast_control
 
 
 def entries_in_force(contracts: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def header_drift(files: DataFrame, contracts: DataFrame) -> DataFrame:
     entries = contracts.select("table_name", "entry_id", listed.alias("names"))
     in_force = entries_in_force(entries).select("table_name", F.col("names").alias("in_force"))
     ever_listed = entries.select("table_name", "names", F.lit(True).alias("was_listed")).distinct()
-    headers = with_header(files).select("object_key", "table_name", _tidy(F.col("header")).alias("names"))
+    headers = with_header(first_pieces(files)).select("object_key", "table_name", _tidy(F.col("header")).alias("names"))
     names, current = F.col("names"), F.col("in_force")
     status = (
         F.when(names.isNull(), "no_header")
@@ -61,13 +64,14 @@ def header_drift(files: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def contract_violations(files: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per file and declared field, the forbidden nulls and the values that are not of its integer type, if any."""
-    declared = files.join(entries_in_force(contracts).select("table_name", "schema_fields"), "table_name")
+    in_force = entries_in_force(contracts).select("table_name", "schema_fields")
+    declared = files.join(broadcast_control(in_force, "contracts"), "table_name")
     checks = F.transform(
         "schema_fields",
         lambda field, n: field.withField("field_no", n + 1).withField("place", place_of(fold_case(field.field_name))),
     )
     checks = F.filter(checks, lambda c: (c.field_name != "") & (~c.is_nullable | c.field_type.isin("bigint", "int")))
-    planned = with_header(declared).select("object_key", "header", "body", checks.alias("checks"))
+    planned = with_header(declared).withColumn("checks", checks)
     cells = split_records(planned).where(fits_header()).select("object_key", "fields", F.inline("checks"))
     values = with_values(cells, {"value": F.col("place")})
     value, field_type = F.col("value"), F.col("field_type")
@@ -86,11 +90,11 @@ def inferred_contracts(files: DataFrame, integer_percent: int = 95) -> DataFrame
         F.array_distinct(F.filter("header", lambda name: name != "")),
         lambda name: F.struct(name.alias("column_name"), place_of(name).alias("place")),
     )
-    planned = with_header(files).select("table_name", "header", "body", named_columns.alias("columns"))
+    planned = with_header(files).withColumn("columns", named_columns)
     fits, value = F.col("fits"), F.col("value")
     cells = (
         split_records(planned, keep_empty=True)
-        .withColumns({"fits": fits_header(), "is_first": is_first_of_file()})
+        .withColumns({"fits": fits_header(), "is_first": is_first_of_snapshot()})
         .select("table_name", "fields", "fits", "is_first", F.inline("columns"))
     )
     values = with_values(cells, {"value": F.when(fits, F.col("place"))})
@@ -106,8 +110,8 @@ def inferred_contracts(files: DataFrame, integer_percent: int = 95) -> DataFrame
 
 
 def violations_per_file(files: DataFrame, spec: TableSpec, integer_columns: Collection[str]) -> DataFrame:
-    """Whether each file would load: its good records, those with a null or overlong value, and its repeated keys."""
-    records = read_by_name(files, spec.columns, integer_columns, keep_empty=True)
+    """Whether each snapshot would load: its good records, those with a null or overlong value, and repeated keys."""
+    records = _by_snapshot(read_by_name(files, spec.columns, integer_columns, keep_empty=True))
     per_key = records.groupBy("object_key", F.when(is_good(), F.col(spec.key)).alias("key")).agg(
         F.count_if(is_good()).alias("n_records"),
         F.count_if(is_good() & any_of(F.col(name).isNull() for name in spec.required)).alias("n_null"),
@@ -122,15 +126,15 @@ def violations_per_file(files: DataFrame, spec: TableSpec, integer_columns: Coll
 def orphans_per_file(
     child_files: DataFrame, parent_files: DataFrame, link: ForeignKey, integer_columns: Collection[str]
 ) -> DataFrame:
-    """Check each child file's foreign key against `parent_key`, its site's newest parent file up to the same hour.
+    """Check each child snapshot's foreign key against `parent_key`, its site's newest parent up to the same hour.
 
     Gives `n_checked` and `n_orphans` in records and `n_missing` in distinct values. Records are counted per file and
     value before they meet the parent, so a common value weighs no more than a rare one.
     """
-    children = read_by_name(child_files, [link.column], integer_columns, keep_empty=True)
+    children = _by_snapshot(read_by_name(child_files, [link.column], integer_columns, keep_empty=True))
     value = F.when(is_good(), F.col(link.column)).alias("value")
     uses = children.groupBy("object_key", "site", "snapshot_hour", value).agg(F.count(value).alias("records"))
-    parents = read_by_name(parent_files, [link.parent.key], integer_columns).where(is_good())
+    parents = _by_snapshot(read_by_name(parent_files, [link.parent.key], integer_columns)).where(is_good())
     known = parents.select("object_key", link.parent.key).toDF("parent_key", "value").distinct()
     # Spark estimates the size of records from their compressed files, so these joins never broadcast records.
     checked = uses.join(_parent_per_hour(child_files, parent_files), ["site", "snapshot_hour"], "left")
@@ -148,12 +152,17 @@ def orphans_per_file(
 
 def _parent_per_hour(child_files: DataFrame, parent_files: DataFrame) -> DataFrame:
     """The newest parent file so far for each site and hour with a file of either kind."""
-    offered = parent_files.select("site", "snapshot_hour", F.struct(*FILE_ORDER).alias("parent"))
+    offered = _by_snapshot(parent_files).select("site", "snapshot_hour", F.struct(*FILE_ORDER).alias("parent"))
     hours = offered.unionByName(child_files.select("site", "snapshot_hour"), allowMissingColumns=True)
     so_far = F.max(F.max("parent")).over(Window.partitionBy("site").orderBy("snapshot_hour"))
     return hours.groupBy("site", "snapshot_hour").agg(so_far["object_key"].alias("parent_key"))
 
 
+def _by_snapshot(rows: DataFrame) -> DataFrame:
+    """Put all parts of a snapshot under the key of its first."""
+    return rows.withColumn("object_key", snapshot_key())
+
+
 def _tidy(names: Column) -> Column:
     """Names without outer spaces, leaving out empty ones."""
     return F.filter(F.transform(names, lambda name: F.trim(name)), lambda name: name != "")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from landfall.functions.clock import epoch_micros
-from landfall.functions.csv_text import record_count
 from landfall.functions.text import as_landed
-from landfall.operators.data_files import FEED, folder_key
+from landfall.operators.data_files import FEED, folder_key, snapshot_sizes
 from landfall.operators.timeline import Running, Timeline
+from landfall.sources.parts import part_no
 
 
 def reconcile_rows(source: DataFrame, landed: DataFrame, key: str) -> DataFrame:
@@ -61,9 +61,9 @@ def keys_at_several_sites(landed: DataFrame, key: str, attributes: Sequence[str]
 
 
 def reconcile_counts(log: DataFrame, files: DataFrame) -> DataFrame:
-    """Per hour folder, the writes and rows that were logged beside the files and records that are there."""
+    """Per hour folder, the writes and rows that were logged beside the snapshots and records that are there."""
     writes = log.where(F.col("path_key").isNotNull()).select("log_id", "path_key", "source_count").distinct()
-    landed = files.select(folder_key().alias("path_key"), record_count(F.col("body")).alias("records"))
+    landed = snapshot_sizes(files).select(folder_key().alias("path_key"), F.col("n_records").alias("records"))
     totals = (
         writes.unionByName(landed, allowMissingColumns=True)
         .groupBy("path_key")
@@ -111,11 +111,12 @@ def failure_streaks(log: DataFrame) -> DataFrame:
 def write_events(log: DataFrame, files: DataFrame) -> DataFrame:
     """Reported writes (with a `log_id`) and stored files (with an `object_key`) by `path_key` and time `at`.
 
-    Either input may be a stream.
+    Either input may be a stream. The first part of a snapshot, which is published last, stands for all of them.
     """
     reported = log.where(F.col("path_key").isNotNull() & F.col("finished_at").isNotNull())
     writes = reported.select("path_key", F.col("finished_at").alias("at"), "log_id")
-    arrivals = files.select(folder_key().alias("path_key"), F.col("last_modified").alias("at"), "object_key")
+    firsts = files.where(part_no() == 1)
+    arrivals = firsts.select(folder_key().alias("path_key"), F.col("last_modified").alias("at"), "object_key")
     return writes.unionByName(arrivals, allowMissingColumns=True)
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.college import INTAKE, PROFESSOR, STUDENT
+from landfall.operators.data_files import read_by_name
 from landfall.plans.inputs import RUN_TIME, scratch_zone
+from landfall.sources import files
 from landfall.sources.dialects import LOSSLESS
+from landfall.sources.pieces import pieces_between
 from landfall.sources.tables import read_stored
 
 BACKFILL_FILE_RECORDS = 20_000
@@ -23,14 +26,19 @@ def csv_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the students as one file, and report its folder's files, header, records and distinct ids."""
+    """Land the students as one file, and report its folder's files, header, records and distinct ids.
+
+    The file is measured in parallel, from the offsets at which the write joined its parts.
+    """
     zone = scratch_zone(spark, single_file=True)
-    path_key = zone.land(read_stored(spark, data_dir, "student"), STUDENT.name, RUN_TIME).path_key
-    headers = zone.headers(path_key)
-    return zone.read(STUDENT.name, STUDENT.schema).agg(
-        F.lit(path_key).alias("path_key"),
-        F.lit(len(headers)).cast("bigint").alias("n_files"),
-        F.lit(headers[0]).alias("header_line"),
+    landed = zone.land(read_stored(spark, data_dir, "student"), STUDENT.name, RUN_TIME)
+    sizes = files.visible_sizes(spark, files.join(zone.root, landed.path_key))
+    name, size = min(sizes.items())
+    path = files.join(zone.root, landed.path_key, name)
+    return read_by_name(pieces_between(spark, path, [*landed.cuts, size]), [STUDENT.key], [STUDENT.key]).agg(
+        F.lit(landed.path_key).alias("path_key"),
+        F.lit(len(sizes)).cast("bigint").alias("n_files"),
+        F.lit(files.first_line(spark, path)).alias("header_line"),
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct(STUDENT.key).alias("n_ids"),
     )

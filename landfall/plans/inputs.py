@@ -1,16 +1,17 @@
 """The inputs and scratch outputs that the plans share."""
 
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.college import COURSE, INTAKE, STUDENT, SUBMISSION_ORDER
 from landfall.jobs.intake import Intake
-from landfall.operators.data_files import ZONE_PREFIX, data_files
+from landfall.operators.data_files import data_files
 from landfall.operators.history import History
 from landfall.sources import files
 from landfall.sources.landing import LandingZone
-from landfall.sources.objects import walk_objects
+from landfall.sources.objects import walk_zone
 from landfall.sources.tables import VersionedTable, read_stored
 from landfall.workspace import scratch_folder, spread
 
@@ -33,22 +34,29 @@ def student_intake_rules(spark: SparkSession, data_dir: str) -> Intake:
     return Intake(STUDENT, student_parents(spark, data_dir), INTAKE.key, SUBMISSION_ORDER)
 
 
-def stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file store: the real files below `data_dir` if it is a landing root, else its table `landing_objects`."""
+def stored_objects(
+    spark: SparkSession, data_dir: str, tables: Collection[str] = (), periods: Sequence[str] | None = None
+) -> DataFrame:
+    """The file store: the real files below `data_dir` if it is a landing root, else its table `landing_objects`.
+
+    A plan that needs only some `tables`, or `periods` of them, says so, and no other real folder is listed.
+    """
     if _is_landing_root(spark, data_dir):
-        return walk_objects(spark, data_dir, ZONE_PREFIX)
+        return walk_zone(spark, data_dir, tables=tables, periods=periods)
     return read_stored(spark, data_dir, "landing_objects")
 
 
-def objects_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file store's objects, shared among all cores because their bodies will be taken apart."""
-    objects = stored_objects(spark, data_dir)
+def objects_to_parse(
+    spark: SparkSession, data_dir: str, tables: Collection[str] = (), periods: Sequence[str] | None = None
+) -> DataFrame:
+    """`stored_objects`, shared among all cores because their bodies will be taken apart."""
+    objects = stored_objects(spark, data_dir, tables, periods)
     return objects if _is_landing_root(spark, data_dir) else spread(objects, "object_key")
 
 
-def files_to_parse(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+def files_to_parse(spark: SparkSession, data_dir: str, *tables: str, periods: Sequence[str] | None = None) -> DataFrame:
     """The data files of the named tables, or of all."""
-    return data_files(objects_to_parse(spark, data_dir), *tables)
+    return data_files(objects_to_parse(spark, data_dir, tables, periods), *tables)
 
 
 def scratch_table(spark: SparkSession, label: str) -> VersionedTable:
@@ -62,4 +70,4 @@ def scratch_zone(spark: SparkSession, **settings) -> LandingZone:
 
 
 def _is_landing_root(spark: SparkSession, data_dir: str) -> bool:
-    return files.exists(spark, files.join(data_dir, ZONE_PREFIX))
+    return files.exists(spark, files.join(data_dir, "landing"))

@@ -2,7 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import dataclass, field, replace
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,9 @@ from landfall.operators.data_files import data_files, folder_key, record_texts
 from landfall.plans.inputs import RUN_TIME, scratch_zone
 from landfall.sources.dialects import LOSSLESS
 from landfall.sources.extracts import StoredSource
-from landfall.sources.landing import INCREMENT_PREFIX, LandingZone
+from landfall.sources.landing import INCREMENT_PREFIX, LandingZone, Staged
 from landfall.sources.objects import read_objects
+from landfall.sources.pieces import pieces
 from landfall.sources.tables import read_stored
 from landfall.workspace import concurrently, control_frame
 
@@ -31,7 +32,7 @@ def snapshot_active_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the `hourly` config and return every record that it landed, as written, with its folder and header."""
     job = _job(spark, data_dir, _config(spark, data_dir, "hourly"))
     job.run(RUN_TIME)
-    landed = data_files(read_objects(spark, job.zone.root, job.zone.prefix))
+    landed = pieces(data_files(read_objects(spark, job.zone.root, job.zone.prefix)))
     described = landed.withColumns({"path_key": folder_key(), "header_line": header_of(F.col("body"))})
     return record_texts(described).select("table_name", "path_key", "header_line", "record_text")
 
@@ -85,11 +86,12 @@ def snapshot_verify_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the submissions received since the night before on four nights, and measure each night's folder."""
+    """Land the new submissions on four nights, and any later ones on the night after the last; measure each folder."""
     zone = scratch_zone(spark, prefix=INCREMENT_PREFIX, dialect=LOSSLESS)
     submissions = read_stored(spark, data_dir, "student_intake")
-    for midnight in NIGHTLY_RUNS:
-        IncrementalExtract(zone, INTAKE.name, "received_at").run(submissions, midnight)
+    last_received_at = submissions.agg(F.max("received_at")).first()[0] or RUN_TIME
+    for midnight in (*NIGHTLY_RUNS, datetime.combine(last_received_at, time()) + timedelta(days=1)):
+        IncrementalExtract(zone, INTAKE.name, "received_at").run(lambda stretch: stretch.of(submissions), midnight)
     return (
         zone.read(INTAKE.name, INTAKE.schema)
         .groupBy("path_key")
@@ -122,11 +124,10 @@ class _Stop(BaseException):
 class _ZoneThatStops(LandingZone):
     """Stops the run while its second table's files are written but not yet committed."""
 
-    staged: list[str] = field(default_factory=list)
+    staged: list[Staged] = field(default_factory=list)
 
-    def stage(self, rows: DataFrame) -> tuple[str, int]:
-        staging, row_count = super().stage(rows)
-        self.staged.append(staging)
+    def stage(self, rows: DataFrame) -> Staged:
+        self.staged.append(super().stage(rows))
         if len(self.staged) == 2:
             raise _Stop
-        return staging, row_count
+        return self.staged[-1]

@@ -72,8 +72,10 @@ SNAPSHOT_INCREMENTAL_EXTRACT = f"""
 SELECT 'increments/postgres/StudentIntake/' || {hour_of("run_at")} || '/' AS path_key, count(*) AS n_records,
     min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM (
-    SELECT *, greatest(date_trunc('day', received_at) + INTERVAL 1 DAY, TIMESTAMP '2023-12-30 00:00:00') AS run_at
+    SELECT *, greatest(date_trunc('day', received_at) + INTERVAL 1 DAY, TIMESTAMP '2023-12-30 00:00:00') AS next_night,
+        CASE WHEN next_night <= TIMESTAMP '2024-01-02 00:00:00' THEN next_night
+            ELSE date_trunc('day', max(received_at) OVER ()) + INTERVAL 1 DAY END AS run_at
     FROM student_intake
 )
-WHERE run_at <= TIMESTAMP '2024-01-02 00:00:00' GROUP BY path_key
+GROUP BY path_key
 """

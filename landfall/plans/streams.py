@@ -1,15 +1,16 @@
 """The streaming jobs, fed the stored tables in several deliveries and restarted for each."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.college import EXTRACT_LOG, INTAKE, INTEGER_COLUMNS, PROFESSOR, STUDENT
 from landfall.functions.clock import instant
-from landfall.plans.inputs import objects_to_parse, scratch_zone, stored_objects, student_intake_rules
+from landfall.plans.inputs import RUN_TIME, objects_to_parse, scratch_zone, stored_objects, student_intake_rules
 from landfall.sources.dialects import LOSSLESS
-from landfall.sources.objects import OBJECT_SCHEMA
+from landfall.sources.objects import declared_schema
 from landfall.sources.tables import read_stored
 from landfall.streaming.arrivals import IngestStream, LatestSnapshotStream, WriteMatchStream
 from landfall.streaming.overdue import OverdueAlertStream
@@ -18,6 +19,7 @@ from landfall.streaming.submissions import ConstraintMonitor, HourlyLandingStrea
 from landfall.workspace import scratch_folder
 
 HOURLY_TABLES = (STUDENT.name, PROFESSOR.name)
+HOURLY_SINCE = datetime(2023, 12, 31, 19)
 ALERTS_RESTART_AT = datetime(2024, 1, 1)
 _LISTING_SCHEMA = "object_key string, last_modified timestamp_ntz"
 
@@ -58,7 +60,7 @@ def stream_hourly_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the student files as they arrive, and count what each gave to the typed table and the quarantine."""
-    objects = Replay(objects_to_parse(spark, data_dir), OBJECT_SCHEMA)
+    objects = _arriving(objects_to_parse(spark, data_dir, [STUDENT.name]), STUDENT.name)
     job = IngestStream(objects.stream, STUDENT, INTEGER_COLUMNS, scratch_folder(spark, "ingest"))
     run_replays(job.start, [objects])
     return job.ingested_files().withColumnRenamed("n_keys", "n_students")
@@ -66,7 +68,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest professor snapshot, served while the files arrive out of order."""
-    objects = Replay(stored_objects(spark, data_dir), OBJECT_SCHEMA)
+    objects = _arriving(stored_objects(spark, data_dir, [PROFESSOR.name]), PROFESSOR.name)
     job = LatestSnapshotStream(objects.stream, PROFESSOR, INTEGER_COLUMNS, scratch_folder(spark, "latest"))
     run_replays(job.start, [objects])
     return job.current()
@@ -85,8 +87,9 @@ def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for overdue student and professor snapshots, with the files arriving in the order they were stored."""
     after_restart = (F.col("last_modified") >= instant(ALERTS_RESTART_AT)).cast("int")
     listing = Replay(_listing(spark, data_dir), _LISTING_SCHEMA, delivery_no=after_restart)
-    job = OverdueAlertStream(listing.stream, HOURLY_TABLES, scratch_folder(spark, "overdue"))
-    run_replays(job.start, [listing])
+    folder = scratch_folder(spark, "overdue")
+    job = OverdueAlertStream(listing.stream, HOURLY_TABLES, folder, HOURLY_SINCE, present=RUN_TIME)
+    run_replays(partial(job.start, partitions=spark.sparkContext.defaultParallelism), [listing])
     return job.alerts()
 
 
@@ -94,5 +97,10 @@ def _intake(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(read_stored(spark, data_dir, "student_intake"), INTAKE.schema)
 
 
+def _arriving(objects: DataFrame, table: str) -> Replay:
+    """The objects in a table's folders, which are the ones that its job follows."""
+    return Replay(objects.where(F.col("object_key").contains(f"/{table}/")), declared_schema(objects))
+
+
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_objects(spark, data_dir).drop("body")
+    return stored_objects(spark, data_dir).select("object_key", "last_modified")

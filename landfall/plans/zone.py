@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from landfall.college import COURSE, INTEGER_COLUMNS, PROFESSOR, SOURCE_TABLES, STUDENT
 from landfall.functions.clock import day_of_bucket
+from landfall.jobs.export import digests, export_objects
 from landfall.jobs.zone_upkeep import CompactedTable, restore_table, thin_out
 from landfall.operators import catalogue, file_checks, reconciliation
 from landfall.operators.data_files import data_files, good_records, malformed_records, newest_files, read_by_position
 from landfall.plans.inputs import files_to_parse, objects_to_parse, scratch_table, stored_objects, student_parents
-from landfall.sources.objects import export_objects, walk_objects
+from landfall.sources.objects import walk_objects
 from landfall.sources.tables import read_stored
 from landfall.workspace import concurrently, scratch_folder
 
@@ -33,7 +34,7 @@ def landing_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site landed of the professor table in a year, a month, a day and an hour."""
-    files = files_to_parse(spark, data_dir, PROFESSOR.name)
+    files = files_to_parse(spark, data_dir, PROFESSOR.name, periods=PERIODS)
     summary = catalogue.period_summary(files, PERIODS, PROFESSOR.key, INTEGER_COLUMNS)
     return summary.withColumnRenamed("n_keys", "n_professors")
 
@@ -65,8 +66,8 @@ def landing_infer_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed student file's orphans against the course file that its site had landed by then."""
-    objects = objects_to_parse(spark, data_dir)
-    students, courses = data_files(objects, STUDENT.name), data_files(objects, COURSE.name)
+    files = files_to_parse(spark, data_dir, STUDENT.name, COURSE.name)
+    students, courses = (files.where(F.col("table_name") == spec.name) for spec in (STUDENT, COURSE))
     checked = file_checks.orphans_per_file(students, courses, *STUDENT.foreign_keys, INTEGER_COLUMNS)
     return checked.withColumnsRenamed({"parent_key": "course_key", "n_missing": "n_missing_courses"})
 
@@ -134,11 +135,7 @@ def landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, target = objects_to_parse(spark, data_dir), scratch_folder(spark, "export")
     export_objects(objects, "landing/", target)
     export_objects(objects, "landing/", target)
-    return walk_objects(spark, target).select(
-        F.col("object_key").alias("relative_path"),
-        F.octet_length("body").cast("bigint").alias("n_bytes"),
-        F.sha2("body", 256).alias("sha256"),
-    )
+    return digests(walk_objects(spark, target)).withColumnRenamed("object_key", "relative_path")
 
 
 def landing_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +175,7 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the student table, with its constraints, from each site's newest snapshot."""
     target, quarantine = scratch_table(spark, "student"), scratch_table(spark, "quarantine")
-    objects, parents = objects_to_parse(spark, data_dir), student_parents(spark, data_dir)
+    objects, parents = objects_to_parse(spark, data_dir, [STUDENT.name]), student_parents(spark, data_dir)
     restore_table(objects, STUDENT, INTEGER_COLUMNS, parents, target, quarantine)
     return target.read()
 

@@ -1,56 +1,43 @@
 """Joining the parts of a parallel write into one file, without decoding a row."""
 
 import os
-import shutil
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
-from typing import BinaryIO
 
 from pyspark.sql import Row, SparkSession
 
-from landfall.sources import files, task_files
+from landfall.sources import files
+from landfall.sources.task_folder import TaskFolder
 from landfall.workspace import control_frame
 
-_BUFFER_BYTES = 8 << 20
 
-
-def concatenate(spark: SparkSession, parts: Mapping[str, int], target: str) -> None:
-    """Create `target` from `parts`, which maps qualified paths in its folder to their sizes, in that order.
+def concatenate(spark: SparkSession, folder: str, parts: Mapping[str, int], target: str) -> None:
+    """Create the file `target` in `folder` from `parts`, which maps names there to their sizes, in that order.
 
     On a mounted file system, tasks copy the parts to their offsets side by side, and HDFS merely relinks their blocks.
     A store that can only write a file from start to end leaves the copying to one task. Tasks are safe to repeat.
     """
-    target = files.qualified(spark, target)
-    parts = {path: size for path, size in parts.items() if size}
-    if files.is_mounted(target):
-        _copy_to_offsets(spark, parts, target)
-    elif files.can_concat(spark, target):
-        files.concat(spark, list(parts), target)
+    store = TaskFolder.of(spark, folder)
+    parts = {name: size for name, size in parts.items() if size}
+    if files.is_mounted(store.uri):
+        _copy_to_offsets(spark, store, parts, target)
+    elif files.can_concat(spark, folder):
+        files.concat(spark, [files.join(folder, name) for name in parts], files.join(folder, target))
     else:
-        _copy_in_order(spark, list(parts), target)
+        _copy_in_order(spark, store, list(parts), target)
 
 
-def _copy_to_offsets(spark: SparkSession, parts: Mapping[str, int], target: str) -> None:
+def _copy_to_offsets(spark: SparkSession, store: TaskFolder, parts: Mapping[str, int], target: str) -> None:
     def copy(part: Row) -> None:
-        _, path = task_files.locate(target)
-        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
+        with open(os.open(store.path(target), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
             whole.seek(part.offset)
-            _pour(part.path, whole)
+            whole.writelines(store.chunks(part.name))
 
-    control_frame(spark, zip(parts, accumulate(parts.values(), initial=0)), "path string, offset bigint").foreach(copy)
+    control_frame(spark, zip(parts, accumulate(parts.values(), initial=0)), "name string, offset bigint").foreach(copy)
 
 
-def _copy_in_order(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+def _copy_in_order(spark: SparkSession, store: TaskFolder, parts: Sequence[str], target: str) -> None:
     def copy(listing: Row) -> None:
-        system, path = task_files.locate(target)
-        with system.open_output_stream(path, compression=None) as whole:
-            for part in listing.paths:
-                _pour(part, whole)
-
-    control_frame(spark, [[parts]], "paths array<string>").foreach(copy)
-
+        store.put(target, (chunk for name in listing.names for chunk in store.chunks(name)))
 
-def _pour(part: str, whole: BinaryIO) -> None:
-    system, path = task_files.locate(part)
-    with system.open_input_stream(path, compression=None) as stream:
-        shutil.copyfileobj(stream, whole, _BUFFER_BYTES)
+    control_frame(spark, [[parts]], "names array<string>").foreach(copy)

@@ -157,8 +157,18 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     try:
         yield database
     finally:
-        drops = [f"DROP TABLE {database.qualify(table)}" for table in database.tables()]
-        database.execute(*drops, f"DROP SCHEMA {database.schema} RESTRICT")
+        _drop_tables(database)
+        database.execute(f"DROP SCHEMA {database.schema} RESTRICT")
+
+
+def _drop_tables(database: Database) -> None:
+    """Drop a scratch schema's tables in passes, since one cannot go while another refers to it."""
+    remaining = database.tables()
+    for _ in range(len(remaining)):
+        for table in sorted(remaining):
+            with suppress(Py4JJavaError):
+                database.execute(f"DROP TABLE {database.qualify(table)}")
+                remaining.remove(table)
 
 
 def _catalog(connection) -> tuple:

@@ -4,12 +4,15 @@ Table data never passes through here. Removal is limited by construction: `disca
 named through `fresh_folder`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REQUESTS_AT_ONCE = 64
+
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 _made_here: set[str] = set()
@@ -60,9 +63,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
-def setting(spark: SparkSession, name: str) -> str | None:
-    """A Hadoop setting as the session's readers and writers see it."""
-    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
+def settings(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The Hadoop settings whose names match a pattern, as the session's own readers and writers see them."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(pattern))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -77,9 +80,8 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def visible_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each visible file in `folder`, by qualified path and in the order of the names."""
-    entries, folder = _visible_entries(spark, folder), qualified(spark, folder)
-    return {join(folder, name): entries[name].getLen() for name in sorted(entries)}
+    """The size in bytes of each visible file in `folder`, by name."""
+    return {name: status.getLen() for name, status in _visible_entries(spark, folder).items()}
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -92,6 +94,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def side_by_side(operation: Callable, spark: SparkSession, *arguments: Iterable[str]) -> list:
+    """The results of one of these operations for many paths. The store does the work, so many requests run at once."""
+    with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(lambda *paths: operation(spark, *paths), *arguments))
+
+
 def can_concat(spark: SparkSession, path: str) -> bool:
     """Whether the file system of `path` joins files by itself."""
     system, location = _locate(spark, path)
@@ -131,10 +139,15 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     draft = join(path.rpartition("/")[0], f"_draft-{uuid4().hex}")
-    system, location = _locate(spark, draft)
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file where nobody looks for it yet."""
+    system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    move(spark, draft, path)
 
 
 def _visible_entries(spark: SparkSession, folder: str) -> dict:

@@ -1,20 +1,24 @@
 """The landing zone: append-only CSV snapshots under `<root>/<prefix><table>/YYYY/MM/DD/HH/`."""
 
+import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import accumulate
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.clock import EPOCH, as_utc, check_period, epoch_hours, hour_folder
+from landfall.functions.clock import EPOCH, as_utc, epoch_hours, hour_folder, outermost_periods
 from landfall.functions.text import named
 from landfall.sources import files
 from landfall.sources.assembly import concatenate
 from landfall.sources.dialects import LANDED, Dialect
+from landfall.sources.parts import in_written_order, part_name, unfinished_writes
 from landfall.workspace import no_rows
 
 DEFAULT_PREFIX = "landing/postgres/"
@@ -24,6 +28,7 @@ INCREMENT_PREFIX = "increments/postgres/"
 
 _FOLDER_NAME = re.compile(r"[^\W_][\w$. -]*")
 _HOUR = "landing_hour"
+_MANIFEST = "_parts.json"
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,21 @@ class Landed:
     path_key: str
     row_count: int
     columns: Sequence[str]
+    cuts: Sequence[int] = ()
+
+
+class Staged(NamedTuple):
+    """A write that is still out of sight. If it is one file, `cuts` are offsets there at which a record starts."""
+
+    folder: str
+    row_count: int
+    cuts: Sequence[int] = ()
+
+
+class _Move(NamedTuple):
+    source: str
+    target: str
+    is_first_part: bool
 
 
 @dataclass(frozen=True)
@@ -40,7 +60,8 @@ class LandingZone:
     """Where and how snapshots are written.
 
     Each task writes its own files, without a shuffle. Values may hold line breaks, so a file cannot be split for
-    reading; `max_file_records` keeps each one small enough for a task. `single_file` serves consumers that insist on
+    reading; `max_file_records` keeps each one small enough for a task. Readers take the files of one write as one
+    snapshot, and only once all are there; see `landfall.sources.parts`. `single_file` serves consumers that insist on
     one file per snapshot: the rows are still written in parallel, and the parts are joined afterwards.
     """
 
@@ -64,52 +85,73 @@ class LandingZone:
     def land(self, rows: DataFrame, table: str, run_time: datetime) -> Landed:
         """Append `rows` to the run's UTC hour folder. Earlier files stay; no rows give a header-only file."""
         path_key = self.hour_key(table, run_time)
-        if self.single_file:
-            staging, row_count = self.stage(rows)
-            self.publish(staging, path_key)
-        else:
-            row_count = self._write(rows, files.join(self.root, path_key))
-        return Landed(path_key, row_count, rows.columns)
+        staged = self.stage(rows)
+        self.publish(staged.folder, path_key)
+        return Landed(path_key, staged.row_count, rows.columns, staged.cuts)
 
-    def land_by_hour(self, rows: DataFrame, table: str, timestamp: Column, columns: Sequence[str]) -> None:
+    def land_by_hour(
+        self, rows: DataFrame, table: str, timestamp: Column, columns: Sequence[str], as_snapshots: bool = True
+    ) -> None:
         """Append the `columns` of each row to the hour folder of its own `timestamp`, in one pass over `rows`.
 
+        An hour is gathered into as few files as its size allows, which form one snapshot or else each stand alone.
         Spark can only divide a write into `name=value` folders, so those are written out of sight and then renamed.
         """
-        table_key = self.table_key(table)
-        staging = self._staging_folder()
+        table_key, staging, moves = self.table_key(table), self._staging_folder(), []
         hour_no = F.coalesce(epoch_hours(as_utc(timestamp)), F.raise_error("a row without a time has no hour folder"))
-        divided = rows.select(*map(named, columns), hour_no.alias(_HOUR))
+        divided = rows.select(*map(named, columns), hour_no.alias(_HOUR)).hint("rebalance", _HOUR)
         writer = self.dialect.writer(divided).option("maxRecordsPerFile", self.max_file_records)
         writer.partitionBy(_HOUR).save(staging)
-        for name in files.visible_names(self.spark, staging):
-            hour = EPOCH + timedelta(hours=int(name.partition("=")[2]))
-            self._move_files(files.join(staging, name), table_key + hour_folder(hour))
+        for number, paths in self._divided_files(staging).items():
+            folder = files.join(self.root, table_key + hour_folder(EPOCH + timedelta(hours=number)))
+            for parts in [paths] if as_snapshots else zip(paths):
+                moves += _as_snapshot(parts, folder, uuid4().hex)
+        self._move(moves)
+        files.discard(self.spark, staging)
+
+    def land_texts(self, texts: DataFrame, table: str, run_time: datetime) -> None:
+        """Land one snapshot from rows of an integer that orders its parts and each part's text without its last LF."""
+        folder, staging = files.join(self.root, self.hour_key(table, run_time)), self._staging_folder()
+        texts.toDF("part", "text").write.partitionBy("part").text(staging, lineSep="\n")
+        paths = [path for _, paths in sorted(self._divided_files(staging).items()) for path in paths]
+        self._move(_as_snapshot(paths, folder, uuid4().hex))
         files.discard(self.spark, staging)
 
-    def stage(self, rows: DataFrame) -> tuple[str, int]:
-        """Write `rows` to a hidden folder that no reader takes for data; return the folder and the row count."""
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write `rows`, and a manifest of their files, to a hidden folder that no reader takes for data."""
         staging = self._staging_folder()
-        write = self._write_as_one_file if self.single_file else self._write
-        return staging, write(rows, staging)
+        try:
+            staged = self._write_as_one_file(rows, staging) if self.single_file else self._write(rows, staging)
+        except Exception:
+            files.discard(self.spark, staging)
+            raise
+        names = in_written_order(files.visible_names(self.spark, staging))
+        files.write_text(self.spark, files.join(staging, _MANIFEST), json.dumps(names))
+        return staged
 
     def publish(self, staging: str, path_key: str) -> None:
-        """Move staged files to their hour folder. Calling it again finishes an interrupted move."""
-        if files.exists(self.spark, staging):
-            self._move_files(staging, path_key)
+        """Move staged files to their hour folder as one snapshot. Calling it again finishes an interrupted move."""
+        if waiting := {files.join(staging, name) for name in files.visible_names(self.spark, staging)}:
+            names = json.loads(files.read_text(self.spark, files.join(staging, _MANIFEST)))
+            paths, write = [files.join(staging, name) for name in names], staging.rpartition("-")[2]
+            moves = _as_snapshot(paths, files.join(self.root, path_key), write)
+            self._move([move for move in moves if move.source in waiting])
         if files.is_own(staging):
             files.discard(self.spark, staging)
 
     def read(self, table: str, schema: StructType, periods: Sequence[str] | None = None) -> DataFrame:
         """A table's landed rows with their `snapshot_hour`, `path_key` and `file_name`.
 
-        With `periods`, only those year, month, day or hour folders are listed. Files outside hour folders are ignored.
+        With `periods`, only those year, month, day or hour folders are listed. Files outside hour folders are ignored,
+        and so are the parts of a snapshot that is not fully published.
         """
         table_key = self.table_key(table)
         patterns = [files.join(self.root, table_key, hours) for hours in _hour_patterns(periods)]
         if folders := [pattern for pattern in patterns if files.any_match(self.spark, pattern)]:
             reader = self.dialect.reader(self.spark, schema).option("pathGlobFilter", "*.csv")
             rows, path = reader.load(folders), F.col("_metadata.file_path")
+            write = F.substring_index("_metadata.file_name", "-part-", 1)
+            rows = rows.where(~write.isin(unfinished_writes(rows.inputFiles())))
         else:
             rows, path = no_rows(self.spark, schema), F.lit("")
         hour = F.substring_index(F.substring_index(path, "/", -5), "/", 4)
@@ -120,47 +162,48 @@ class LandingZone:
             F.substring_index(path, "/", -1).alias("file_name"),
         )
 
-    def headers(self, path_key: str) -> list[str]:
-        """The first line of each data file in one hour folder."""
-        folder = files.join(self.root, path_key)
-        names = files.visible_names(self.spark, folder)
-        return [files.first_line(self.spark, files.join(folder, name)) for name in names]
-
-    def _write(self, rows: DataFrame, folder: str, header: bool = True) -> int:
+    def _write(self, rows: DataFrame, folder: str, header: bool = True) -> Staged:
         """Write CSV and count the rows on their way out, so that the source is read only once."""
         written = Observation()
         writer = self.dialect.writer(rows.observe(written, F.count(F.lit(1)).alias("rows")))
         writer.options(header=header, maxRecordsPerFile=self.max_file_records).mode("append").save(folder)
-        return written.get["rows"]
+        return Staged(folder, written.get["rows"])
 
-    def _write_as_one_file(self, rows: DataFrame, folder: str) -> int:
-        if rows.rdd.getNumPartitions() <= 1:
-            return replace(self, max_file_records=0)._write(rows, folder)
-        workshop, name = self._staging_folder(), f"part-00000-{uuid4()}.csv"
+    def _write_as_one_file(self, rows: DataFrame, folder: str) -> Staged:
+        workshop, name = self._staging_folder(), "whole.csv"
         self.dialect.writer(no_rows(self.spark, rows.schema)).save(workshop)
         header = files.visible_sizes(self.spark, workshop)
-        row_count = self._write(rows, workshop, header=False)
-        concatenate(self.spark, header | files.visible_sizes(self.spark, workshop), files.join(workshop, name))
+        row_count = self._write(rows, workshop, header=False).row_count
+        sizes = files.visible_sizes(self.spark, workshop)
+        parts = header | {part: sizes[part] for part in in_written_order(sizes)}
+        concatenate(self.spark, workshop, parts, name)
         files.move(self.spark, files.join(workshop, name), files.join(folder, name))
         files.discard(self.spark, workshop)
-        return row_count
+        return Staged(folder, row_count, list(accumulate(parts.values()))[:-1])
 
     def _staging_folder(self) -> str:
         return files.fresh_folder(files.join(self.root, "_staging"), "write")
 
-    def _move_files(self, staged: str, path_key: str) -> None:
-        target = files.join(self.root, path_key)
-        if not files.exists(self.spark, target):
-            files.move(self.spark, staged, target)
-            return
-        for name in files.visible_names(self.spark, staged):
-            files.move(self.spark, files.join(staged, name), files.join(target, name))
+    def _divided_files(self, staging: str) -> dict[int, list[str]]:
+        """The files of a write that was divided by an integer, by its value."""
+        folders = [files.join(staging, name) for name in files.visible_names(self.spark, staging)]
+        return {
+            int(folder.rpartition("=")[2]): [files.join(folder, name) for name in in_written_order(names)]
+            for folder, names in zip(folders, files.side_by_side(files.visible_names, self.spark, folders))
+        }
+
+    def _move(self, moves: Sequence[_Move]) -> None:
+        """Rename side by side, first parts last: a stream that sees one knows that its snapshot is complete."""
+        for is_first_part in (False, True):
+            wave = [move for move in moves if move.is_first_part == is_first_part]
+            files.side_by_side(files.move, self.spark, (move.source for move in wave), (move.target for move in wave))
+
+
+def _as_snapshot(paths: Sequence[str], folder: str, write: str) -> list[_Move]:
+    numbered = enumerate(paths, 1)
+    return [_Move(path, files.join(folder, part_name(write, n, len(paths))), n == 1) for n, path in numbered]
 
 
-def _hour_patterns(periods: Sequence[str] | None) -> list[str]:
+def _hour_patterns(periods: Iterable[str] | None) -> list[str]:
     """Glob patterns that match each hour folder of the periods, or of all time, once."""
-    outermost: list[str] = []
-    for period in [""] if periods is None else sorted(map(check_period, periods)):
-        if not outermost or not period.startswith(outermost[-1]):
-            outermost.append(period)
-    return [period + re.sub("[A-Z]", "[0-9]", "YYYY/MM/DD/HH"[len(period) :]) for period in outermost]
+    return [period + re.sub("[A-Z]", "[0-9]", "YYYY/MM/DD/HH"[len(period) :]) for period in outermost_periods(periods)]

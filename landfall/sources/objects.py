@@ -1,136 +1,124 @@
-"""A file store as a table of objects: `object_key`, `last_modified` (UTC) and `body`.
+"""A file store as a table of objects, each with its `object_key` and `last_modified` (UTC).
 
-Every landing-zone operator takes such a table, whether it is an archive kept in Parquet or comes from real files
-through the readers here.
+Every landing-zone operator takes such a table. An archive kept in Parquet has each object's `body`. A listing of real
+files has their `root` and `n_bytes` instead, and a file is only opened, and then streamed, once its content is needed.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.clock import as_utc, from_epoch
-from landfall.sources import files, task_files
-from landfall.workspace import control_frame, no_rows
+from landfall.functions.clock import as_utc, from_epoch, outermost_periods
+from landfall.sources import files
+from landfall.sources.task_folder import TaskFolder
+from landfall.workspace import control_frame, materialize, no_rows
 
 OBJECT_SCHEMA = "object_key string, last_modified timestamp_ntz, body string"
+LISTING_SCHEMA = "object_key string, last_modified timestamp_ntz, root string, n_bytes bigint"
+# What stands before the table's name in the keys of a zone that many sites land in. A star is any one folder.
+SITES_PREFIX = "landing/*/"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-_LISTING_SCHEMA = "object_key string, is_folder boolean, modified_micros bigint"
-
+_ENTRY_SCHEMA = "object_key string, is_folder boolean, modified_micros bigint, n_bytes bigint"
 # Folder levels that successive listing stages descend: to the sites, on to the day folders, then all the rest.
 _LISTING_DEPTHS = (1, 4, None)
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 64 << 10
 
 
 def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The files below `root`/`prefix`, keyed relative to `root`.
+    """A listing of the files below `root`/`prefix`, keyed relative to `root`.
 
     Like every Spark file scan, it passes over hidden and zero-byte files. `walk_objects` sees those too.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     folder = files.join(root, prefix)
     scan = reader.load(folder) if files.exists(spark, folder) else no_rows(spark, _BINARY_FILE_SCHEMA)
-    return _as_objects(scan, root)
+    return _as_listing(scan, root)
 
 
 def follow_objects(spark: SparkSession, root: str, prefix: str = "", max_files_per_batch: int = 10_000) -> DataFrame:
-    """`read_objects` as a stream of arriving files, however old their modification times are."""
+    """`read_objects` as a stream of arriving files, however old they are. A star in `prefix` is any one folder."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     scan = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    return _as_objects(scan.load(files.join(root, prefix)), root)
+    return _as_listing(scan.load(files.join(root, prefix)), root)
+
+
+def walk_zone(
+    spark: SparkSession,
+    root: str,
+    prefix: str = SITES_PREFIX,
+    tables: Collection[str] = (),
+    periods: Sequence[str] | None = None,
+) -> DataFrame:
+    """A listing of a landing zone. With `tables`, no folder is listed but theirs, or but those of their `periods`."""
+    folders = [f"{prefix}{table}/{period}" for table in set(tables) for period in outermost_periods(periods)]
+    return walk_objects(spark, root, posixpath.dirname(prefix.partition("*")[0]), folders if tables else None)
 
 
-def walk_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Every file below `root`/`prefix`, hidden and empty ones included, keyed relative to `root`.
+def walk_objects(spark: SparkSession, root: str, prefix: str = "", only: Sequence[str] | None = None) -> DataFrame:
+    """A listing of every file below `root`/`prefix`, hidden and empty ones included, keyed relative to `root`.
 
-    Tasks list the tree in stages that share the folders out again as it widens. A file is only opened if the query
-    needs its `body`, which keeps the bytes as they are even if they are not text.
+    `only` narrows it to some folders, in whose keys a star is any one folder. Tasks list the tree in stages that share
+    the folders out again as it widens. The listing is taken once, and divided so that tasks get similar bytes to read.
     """
     if not files.exists(spark, files.join(root, prefix)):
         raise FileNotFoundError(files.join(root, prefix))
-    root = files.qualified(spark, root)
-    cores = spark.sparkContext.defaultParallelism
-    listing = control_frame(spark, [(prefix.strip("/"), True, 0)], _LISTING_SCHEMA)
-    for depth in _LISTING_DEPTHS:
-        listing = listing.mapInArrow(_lister(root, depth), _LISTING_SCHEMA).repartition(cores, "object_key")
-
-    @F.arrow_udf("binary")
-    def content_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, base = task_files.locate(root)
-        for keys in batches:
-            # One file per result batch, because thousands of them would not fit into memory together.
-            for key in keys.to_pylist():
-                yield pa.array([task_files.read_bytes(system, posixpath.join(base, key))], pa.binary())
-
-    return listing.select(
-        "object_key",
-        from_epoch("MICROSECOND", F.col("modified_micros")).alias("last_modified"),
-        content_of("object_key").cast("string").alias("body"),
-    )
-
+    store, cores = TaskFolder.of(spark, root), spark.sparkContext.defaultParallelism
+    starts = [(folder.strip("/"), True, 0, 0) for folder in ([prefix] if only is None else only)]
+    entries = control_frame(spark, starts, _ENTRY_SCHEMA)
+    for stage, depth in enumerate(_LISTING_DEPTHS):
+        shared = entries.repartition(cores, "object_key") if stage else entries
+        entries = shared.mapInArrow(_lister(store, depth, expand_stars=bool(only) and not stage), _ENTRY_SCHEMA)
 
-def export_objects(objects: DataFrame, prefix: str, target_root: str) -> int:
-    """Copy the objects whose key starts with `prefix` to `target_root`, byte for byte, and count the files written.
+    work, last_modified = Observation(), from_epoch("MICROSECOND", F.col("modified_micros")).alias("last_modified")
+    listing = entries.select("object_key", last_modified, F.lit(store.uri).alias("root"), "n_bytes")
+    listing = materialize(listing.observe(work, F.sum(F.col("n_bytes") + _OPENING_BYTES).alias("bytes")), "listing")
+    return listing.repartition(max(cores, (work.get["bytes"] or 0) // _TASK_BYTES), "object_key")
 
-    Folder markers are skipped, and so is any key whose empty, `.` or `..` segment could lead outside the target.
-    Files that are already right stay untouched, so running it again, or retrying a task, only completes the copy.
-    """
-    prefix = prefix if not prefix or prefix.endswith("/") else f"{prefix}/"
-    spark = objects.sparkSession
-    target_root = files.qualified(spark, target_root)
-    drafts = files.fresh_folder(target_root, "_export")
-    content = F.coalesce("body", F.lit("")).cast("binary")
-    wanted = (
-        objects.where(F.col("object_key").startswith(prefix))
-        .select(F.substr("object_key", F.lit(len(prefix) + 1)).alias("relative_path"), content.alias("content"))
-        .where(~F.arrays_overlap(F.split("relative_path", "/"), F.lit(["", ".", ".."])))
-    )
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, base), (_, draft_folder) = task_files.locate(target_root), task_files.locate(drafts)
-        for batch in batches:
-            paths = (posixpath.join(base, path) for path in batch["relative_path"].to_pylist())
-            contents = (content.as_py() for content in batch["content"])
-            written = sum(task_files.put(system, path, data, draft_folder) for path, data in zip(paths, contents))
-            yield pa.record_batch({"written": [written]})
+def declared_schema(objects: DataFrame) -> str:
+    """The schema of an archive or that of a listing, whichever `objects` is."""
+    return OBJECT_SCHEMA if "body" in objects.columns else LISTING_SCHEMA
 
-    files.make_folder(spark, drafts)
-    try:
-        return wanted.mapInArrow(copy, "written bigint").agg(F.sum("written")).first()[0] or 0
-    finally:
-        files.discard(spark, drafts)
 
-
-def _as_objects(scan: DataFrame, root: str) -> DataFrame:
-    key_start = len(files.qualified(scan.sparkSession, root)) + 2
+def _as_listing(scan: DataFrame, root: str) -> DataFrame:
+    root = files.qualified(scan.sparkSession, root)
     return scan.select(
-        F.substr("path", F.lit(key_start)).alias("object_key"),
+        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
         as_utc(F.col("modificationTime")).alias("last_modified"),
-        F.col("content").cast("string").alias("body"),
+        F.lit(root).alias("root"),
+        F.col("length").alias("n_bytes"),
     )
 
 
-def _lister(root: str, depth: int | None):
+def _lister(store: TaskFolder, depth: int | None, expand_stars: bool):
     """A task that replaces each folder by the files in it and by the folders `depth` levels below it."""
 
+    def entries_of(folder: str) -> Iterator[dict]:
+        parent, star, rest = folder.partition("*") if expand_stars else (folder, "", "")
+        for info in store.system.get_file_info(fs.FileSelector(store.path(parent), allow_not_found=True)):
+            if not (star and info.is_file):
+                yield {
+                    "object_key": posixpath.join(parent, info.base_name) + rest,
+                    "is_folder": not info.is_file,
+                    "modified_micros": (info.mtime_ns or 0) // 1000,
+                    "n_bytes": info.size,
+                }
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = task_files.locate(root)
         for batch in batches:
-            entries = batch.to_pylist()
-            found = [entry for entry in entries if not entry["is_folder"]]
-            pending = [(entry["object_key"], 1) for entry in entries if entry["is_folder"]]
+            found, pending = [], [(entry, 0) for entry in batch.to_pylist()]
             while pending:
-                folder, level = pending.pop()
-                for info in system.get_file_info(fs.FileSelector(posixpath.join(base, folder), allow_not_found=True)):
-                    key = posixpath.join(folder, info.base_name)
-                    if info.is_file or level == depth:
-                        modified = (info.mtime_ns or 0) // 1000
-                        found.append({"object_key": key, "is_folder": not info.is_file, "modified_micros": modified})
-                    else:
-                        pending.append((key, level + 1))
+                entry, level = pending.pop()
+                if entry["is_folder"] and level != depth:
+                    pending += [(inner, level + 1) for inner in entries_of(entry["object_key"])]
+                else:
+                    found.append(entry)
                 if len(found) >= 10_000:
                     yield pa.RecordBatch.from_pylist(found, batch.schema)
                     found = []

@@ -1,10 +1,10 @@
 """File access from inside tasks, where there is no session and so Arrow's file systems stand in for Hadoop's."""
 
 import posixpath
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,6 +23,13 @@ _S3_OPTIONS = {
     "endpoint": "endpoint_override",
     "endpoint.region": "region",
 }
+_S3_SWITCHES = ("connection.ssl.enabled", "path.style.access")
+_S3_URI = re.compile("s3a?://(([^/]+).*)")
+
+
+def store_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's Hadoop settings that tasks need to reach a store: endpoints and credentials, for any bucket."""
+    return files.settings(spark, rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join([*_S3_OPTIONS, *_S3_SWITCHES])})$")
 
 
 @dataclass(frozen=True)
@@ -30,18 +37,20 @@ class TaskFolder:
     """A folder of a store, with the settings that reach it. It holds no session, so tasks can be given one."""
 
     uri: str
-    options: Mapping[str, object] = field(default_factory=dict, repr=False)
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> "TaskFolder":
         """The folder at `path`, reached with the endpoint and credentials of the session's Hadoop settings."""
-        address = urlsplit(path)
-        if address.scheme in ("s3", "s3a"):
-            return cls(path.rstrip("/"), _s3_options(spark, address.netloc))
-        return cls(files.qualified(spark, path))
+        return cls(path.rstrip("/") if _S3_URI.match(path) else files.qualified(spark, path), store_settings(spark))
 
     def __getstate__(self) -> dict:
-        return {"uri": self.uri, "options": self.options}
+        return {"uri": self.uri, "settings": self.settings}
+
+    @property
+    def has_folders(self) -> bool:
+        """Whether the store is a file system, with real folders and cheap renames, rather than an object store."""
+        return self.uri.startswith(("file:", "hdfs:", "viewfs:"))
 
     @property
     def is_mounted(self) -> bool:
@@ -77,34 +86,32 @@ class TaskFolder:
         An upload to an object store is atomic by itself. Elsewhere the file is written below `drafts` and renamed.
         """
         target = self.path(key)
-        needs_draft = self.system.type_name in ("local", "hdfs")
-        written = self.path(posixpath.join(drafts, uuid4().hex)) if needs_draft else target
-        if needs_draft:
+        written = self.path(posixpath.join(drafts, uuid4().hex)) if self.has_folders else target
+        if self.has_folders:
             self.system.create_dir(posixpath.dirname(target))
             self.system.create_dir(posixpath.dirname(written))
         with self.system.open_output_stream(written, compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        if needs_draft:
+        if self.has_folders:
             self.system.move(written, target)
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = self.uri.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), rest
-        if scheme in ("s3", "s3a"):
-            return fs.S3FileSystem(**self.options), rest.lstrip("/")
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        if address := _S3_URI.match(self.uri):
+            return fs.S3FileSystem(**self._s3_options(address[2])), address[1]
         return fs.FileSystem.from_uri(self.uri)
 
+    def _s3_options(self, bucket: str) -> dict[str, object]:
+        """Arrow's options for a bucket. As in Hadoop, a setting for the bucket outranks the general one."""
 
-def _s3_options(spark: SparkSession, bucket: str) -> dict[str, object]:
-    """Arrow's options for a bucket. As in Hadoop, a setting for the bucket outranks the general one."""
-
-    def setting(name: str) -> str | None:
-        return files.setting(spark, f"fs.s3a.bucket.{bucket}.{name}") or files.setting(spark, f"fs.s3a.{name}")
+        def setting(name: str) -> str | None:
+            return self.settings.get(f"fs.s3a.bucket.{bucket}.{name}") or self.settings.get(f"fs.s3a.{name}")
 
-    options: dict[str, object] = {option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))}
-    options["scheme"] = "http" if setting("connection.ssl.enabled") == "false" else "https"
-    options["force_virtual_addressing"] = setting("path.style.access") != "true"
-    return options
+        return {
+            **{option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))},
+            "scheme": "http" if setting("connection.ssl.enabled") == "false" else "https",
+            "force_virtual_addressing": setting("path.style.access") != "true",
+        }

@@ -1,6 +1,7 @@
 """Streaming jobs on files as they arrive in the landing zone. Each keeps its tables and its progress in `folder`.
 
-`objects` is a stream of `object_key`, `last_modified` and `body`, such as `follow_objects` gives for a real root.
+`objects` is a stream of archived or listed objects, such as `follow_objects` gives for a real root, and `prefix` is what
+stands before the table's name in their keys.
 """
 
 from collections.abc import Collection
@@ -13,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from landfall.functions.clock import HOUR_PATTERN, day_of_bucket
-from landfall.operators.data_files import FILE_ORDER, data_files, is_good, newest_files, read_by_name
+from landfall.operators.data_files import FEED, FILE_ORDER, data_files, is_good, read_by_name
 from landfall.operators.groups import latest_per_key
 from landfall.operators.reconciliation import match_writes, write_events
 from landfall.sources import files
+from landfall.sources.objects import SITES_PREFIX
+from landfall.sources.parts import snapshot_key, unfinished_snapshots
 from landfall.spec import TableSpec
 from landfall.streaming.sinks import Ledger, MergingTable, read_file_sink, start, start_batches
-from landfall.workspace import collect_control, scratch_scope
+from landfall.workspace import materialize, scratch_scope
 
 
 class IngestStream:
@@ -31,9 +34,17 @@ class IngestStream:
 
     _FILE = ("object_key", "site", "snapshot_hour")
 
-    def __init__(self, objects: DataFrame, spec: TableSpec, integer_columns: Collection[str], folder: str):
+    def __init__(
+        self,
+        objects: DataFrame,
+        spec: TableSpec,
+        integer_columns: Collection[str],
+        folder: str,
+        prefix: str = SITES_PREFIX,
+    ):
         self._spec, self._folder = spec, folder
-        records = read_by_name(data_files(objects, spec.name), spec.columns, integer_columns, keep_empty=True)
+        arriving = data_files(objects, spec.name, prefix=prefix)
+        records = read_by_name(arriving, spec.columns, integer_columns, keep_empty=True)
         is_malformed = F.col("fault").isNotNull()
         self._records = records.select(
             *self._FILE,
@@ -50,8 +61,9 @@ class IngestStream:
         return start(writer.option("path", files.join(self._folder, "records")), self._folder, every)
 
     def loaded(self) -> DataFrame:
-        """The typed table: good records with their file and hour."""
-        return self._stored().where(F.col("outcome") == "loaded").select(*self._FILE, "record_no", *self._spec.columns)
+        """The typed table: good records with their file and hour, once all parts of their snapshot are in."""
+        loaded = _of_finished_snapshots(self._stored()).where(F.col("outcome") == "loaded")
+        return loaded.select(*self._FILE, "record_no", *self._spec.columns)
 
     def quarantined(self) -> DataFrame:
         """The malformed records as written, with the reason."""
@@ -76,17 +88,25 @@ class IngestStream:
 
 
 class LatestSnapshotStream:
-    """Serves the good records of each site's newest file of a table, in whatever order the files arrive.
+    """Serves the good records of each site's newest snapshot of a table, in whatever order the files arrive.
 
-    Only a micro-batch's newest file per site is parsed. It is stored with one row that stands for the file itself, so
-    an empty snapshot replaces its predecessor too, and readers only ever see the rows of one file per site.
+    Of a micro-batch, only each site's newest snapshot and the parts of unfinished ones are parsed. A file is stored
+    with at least one row, so an empty snapshot replaces its predecessor too, and readers only ever see the rows of one
+    complete snapshot per site.
     """
 
-    def __init__(self, objects: DataFrame, spec: TableSpec, integer_columns: Collection[str], folder: str):
+    def __init__(
+        self,
+        objects: DataFrame,
+        spec: TableSpec,
+        integer_columns: Collection[str],
+        folder: str,
+        prefix: str = SITES_PREFIX,
+    ):
         self._spec, self._integer_columns, self._folder = spec, integer_columns, folder
-        self._files = data_files(objects, spec.name)
+        self._files = data_files(objects, spec.name, prefix=prefix)
         schema = self._content(self._files).schema
-        self._table = MergingTable(objects.sparkSession, files.join(folder, "table"), schema, self._of_newest_file)
+        self._table = MergingTable(objects.sparkSession, files.join(folder, "table"), schema, self._still_needed)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -94,20 +114,21 @@ class LatestSnapshotStream:
 
     def current(self) -> DataFrame:
         """The rows being served, with `site`, `snapshot_hour` and `record_no`."""
-        return self._table.read().where("is_good").select("site", "snapshot_hour", "record_no", *self._spec.columns)
+        served = _of_finished_snapshots(self._table.read())
+        return served.where("is_good").select("site", "snapshot_hour", "record_no", *self._spec.columns)
 
     def _refresh(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            self._table.add(self._content(newest_files(batch)), batch_no)
+            needed = _of_snapshots(batch, materialize(_contenders(batch), "contenders"), "left_semi")
+            self._table.add(self._content(needed), batch_no)
 
     def _content(self, snapshots: DataFrame) -> DataFrame:
         records = read_by_name(snapshots, self._spec.columns, self._integer_columns, keep_empty=True)
-        return records.select("site", *FILE_ORDER, "record_no", *self._spec.columns, is_good().alias("is_good"))
+        return records.select(*FEED, *FILE_ORDER, "record_no", *self._spec.columns, is_good().alias("is_good"))
 
     @staticmethod
-    def _of_newest_file(rows: DataFrame) -> DataFrame:
-        newest = latest_per_key(rows.select("site", *FILE_ORDER), ["site"], FILE_ORDER)
-        return rows.join(newest.select("object_key"), "object_key", "left_semi").select(rows.columns)
+    def _still_needed(rows: DataFrame) -> DataFrame:
+        return _of_snapshots(rows, _contenders(rows), "left_semi")
 
 
 class WriteMatchStream:
@@ -117,10 +138,17 @@ class WriteMatchStream:
     writes of the folders that a micro-batch touches are matched anew.
     """
 
-    def __init__(self, log: DataFrame, objects: DataFrame, folder: str, tolerance: timedelta = timedelta(minutes=5)):
+    def __init__(
+        self,
+        log: DataFrame,
+        objects: DataFrame,
+        folder: str,
+        tolerance: timedelta = timedelta(minutes=5),
+        prefix: str = SITES_PREFIX,
+    ):
         self._folder, self._tolerance = folder, tolerance
         spark = log.sparkSession
-        self._events = write_events(log, data_files(objects))
+        self._events = write_events(log, data_files(objects, prefix=prefix))
         folder_day = day_of_bucket(F.regexp_substr("path_key", F.lit(f"{HOUR_PATTERN}/$")))
         day = F.coalesce(F.replace(folder_day, F.lit("/")).cast("int"), F.lit(0))
         self._ledger = Ledger(spark, files.join(folder, "events"), self._events.schema, day)
@@ -134,9 +162,21 @@ class WriteMatchStream:
         return start_batches(self._events, self._match, self._folder, every)
 
     def _match(self, batch: DataFrame, batch_no: int) -> None:
-        days = [row[0] for row in collect_control(batch.select(self._ledger.day).distinct(), "days")]
-        touched = batch.select("path_key").distinct()
-        self._ledger.add_new(batch, self._ledger.read(days), ["log_id", "object_key"])
-        events = self._ledger.read(days).join(touched, "path_key", "left_semi")
+        entered = self._ledger.add_new(batch, ["log_id", "object_key"])
+        events = entered.join(batch.select("path_key").distinct(), "path_key", "left_semi")
         with scratch_scope():
             self.matches.add(match_writes(events, self._tolerance), batch_no)
+
+
+def _contenders(rows: DataFrame) -> DataFrame:
+    """The `snapshot_key` of each feed's newest complete snapshot, and of those that may yet be completed."""
+    parts = _of_finished_snapshots(rows.select(*FEED, *FILE_ORDER).distinct()).withColumn("object_key", snapshot_key())
+    return unfinished_snapshots(rows).union(latest_per_key(parts, FEED, FILE_ORDER).select("object_key"))
+
+
+def _of_finished_snapshots(rows: DataFrame) -> DataFrame:
+    return _of_snapshots(rows, unfinished_snapshots(rows), "left_anti")
+
+
+def _of_snapshots(rows: DataFrame, snapshots: DataFrame, join_type: str) -> DataFrame:
+    return rows.join(snapshots, snapshot_key() == F.col("snapshot_key"), join_type)

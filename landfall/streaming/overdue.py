@@ -1,6 +1,7 @@
 """Alerts for hourly snapshots that do not arrive in time."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -12,30 +13,38 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landfall.functions.clock import (
+    EPOCH,
     HOUR_MICROS,
+    as_utc,
     bucket_start,
     epoch_hours,
     epoch_micros,
     from_epoch,
     hour_bucket,
     instant,
+    utc_time,
 )
 from landfall.operators.data_files import FEED, data_files
 from landfall.sources import files
-from landfall.streaming.sinks import read_file_sink, start, state_partition_per_core
+from landfall.sources.objects import SITES_PREFIX
+from landfall.sources.parts import part_no
+from landfall.streaming.sinks import read_file_sink, start, state_partitions
 
 _NEVER_LATE = datetime(2200, 1, 1)
 _ARRIVALS = "site string, table_name string, hour_no bigint, arrived bigint"
 _EVENTS = "site string, table_name string, hour_no bigint, event string, at bigint"
-_STATE = "next_hour bigint, open_hours array<bigint>, early_hours array<bigint>, early_arrivals array<bigint>"
+_STATE = "next_hour bigint, open_bounds array<bigint>, early_hours array<bigint>, early_arrivals array<bigint>"
 
 
 class OverdueAlertStream:
     """Raises an alert when a feed's file for an hour is not there `grace` after that hour's end; its arrival clears it.
 
-    A feed, one site's snapshots of one of `tables`, is watched from the hour of its first file on. A timer per feed
-    raises the alert even if that feed has fallen silent. Time is the latest `last_modified` in the whole stream, which
-    makes replays repeatable; with `wall_clock` it is the real time, which also notices that all sites are silent.
+    A feed, one site's snapshots of one of `tables`, is watched from the hour of its first file on, but not before the
+    hour of `since`. A timer per feed raises the alert even if that feed has fallen silent.
+
+    With `wall_clock`, time is the real time, which also notices that all sites are silent. Otherwise it is the latest
+    arrival of a watched snapshot, which makes replays repeatable. A file vouches for no time beyond the hour after its
+    own, and one that is dated after the `present`, by default the real time, for none at all.
     """
 
     def __init__(
@@ -43,13 +52,18 @@ class OverdueAlertStream:
         objects: DataFrame,
         tables: Collection[str],
         folder: str,
+        since: datetime,
         grace: timedelta = timedelta(minutes=15),
         wall_clock: bool = False,
+        present: datetime | None = None,
+        prefix: str = SITES_PREFIX,
     ):
         self._folder, self._wall_clock = folder, wall_clock
         timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock else GroupStateTimeout.EventTimeTimeout
-        deadlines = _Deadlines(grace // timedelta(microseconds=1), wall_clock)
-        feeds = _arrivals_with_clock(objects, tables).groupBy(*FEED)
+        first_hour = (utc_time(since) - EPOCH) // timedelta(hours=1)
+        deadlines = _Deadlines(first_hour, grace // timedelta(microseconds=1), wall_clock)
+        snapshots = data_files(objects, *tables, prefix=prefix).where(part_no() == 1)
+        feeds = _arrivals_with_clock(snapshots, present).groupBy(*FEED)
         events = feeds.applyInPandasWithState(deadlines.watch, _EVENTS, _STATE, "append", timeout)
         self._events = events.select(
             *FEED,
@@ -58,12 +72,12 @@ class OverdueAlertStream:
             from_epoch("MICROSECOND", F.col("at")).alias("at"),
         )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job. The first start fixes its state `partitions`, by default as the session shuffles."""
         if self._wall_clock and not every:
             raise ValueError("watching the wall clock never ends, so it needs an interval")
         writer = self._events.writeStream.format("parquet").option("path", files.join(self._folder, "events"))
-        with state_partition_per_core(self._events.sparkSession):
+        with state_partitions(self._events.sparkSession, partitions) if partitions else nullcontext():
             return start(writer, self._folder, every)
 
     def events(self) -> DataFrame:
@@ -77,16 +91,18 @@ class OverdueAlertStream:
         return hours.agg(due_at.alias("due_at"), cleared_at.alias("cleared_at"), cleared_at.isNull().alias("is_open"))
 
 
-def _arrivals_with_clock(objects: DataFrame, tables: Collection[str]) -> DataFrame:
+def _arrivals_with_clock(snapshots: DataFrame, present: datetime | None) -> DataFrame:
     """The feeds' files in a stream whose watermark follows `last_modified`, yet never discards one of them as late.
 
     A second branch of the stream moves the watermark and passes no row on. The files carry a time that stays ahead.
     """
     arrived = epoch_micros(F.col("last_modified"))
     never_late = F.timestamp_micros(epoch_micros(instant(_NEVER_LATE)))
-    ticks = objects.select(F.timestamp_micros(arrived).alias("clock")).withWatermark("clock", "0 seconds")
     hour_no = epoch_hours(bucket_start(F.col("snapshot_hour")))
-    arrivals = data_files(objects, *tables).select(*FEED, hour_no.alias("hour_no"), arrived.alias("arrived"))
+    is_past = F.col("last_modified") <= (instant(present) if present else as_utc(F.current_timestamp()))
+    vouched = F.timestamp_micros(F.least(arrived, (hour_no + 2) * HOUR_MICROS))
+    ticks = snapshots.where(is_past).select(vouched.alias("clock")).withWatermark("clock", "0 seconds")
+    arrivals = snapshots.select(*FEED, hour_no.alias("hour_no"), arrived.alias("arrived"))
     earliest = arrivals.mapInArrow(_earliest_per_hour, _ARRIVALS).withColumn("clock", never_late)
     return ticks.where(F.col("clock") > never_late).unionByName(earliest, allowMissingColumns=True)
 
@@ -98,10 +114,24 @@ def _earliest_per_hour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from earliest.rename_columns({"arrived_min": "arrived"}).to_batches()
 
 
+class _HourSet:
+    """Hours, kept as the `bounds` at which a run of them starts or stops, so a long silence takes two numbers."""
+
+    def __init__(self, bounds: Iterable[int]):
+        self.bounds = set(bounds)
+
+    def __contains__(self, hour_no: int) -> bool:
+        return sum(bound <= hour_no for bound in self.bounds) % 2 == 1
+
+    def toggle(self, hour_no: int) -> None:
+        self.bounds ^= {hour_no, hour_no + 1}
+
+
 @dataclass(frozen=True)
 class _Deadlines:
     """One feed's watch. Its state is the next hour due, the open alerts, and files that came ahead of time."""
 
+    first_hour: int
     grace_micros: int
     wall_clock: bool
 
@@ -109,25 +139,28 @@ class _Deadlines:
         return (hour_no + 1) * HOUR_MICROS + self.grace_micros
 
     def watch(self, feed: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        next_hour, open_hours, early_hours, early_arrivals = state.getOption or (None, [], [], [])
+        next_hour, open_bounds, early_hours, early_arrivals = state.getOption or (None, [], [], [])
         first_arrival = dict(zip(early_hours, early_arrivals))
         for batch in () if state.hasTimedOut else batches:
             for hour, arrived in batch.groupby("hour_no")["arrived"].min().items():
                 first_arrival[hour] = min(arrived, first_arrival.get(hour, arrived))
         if next_hour is None:
-            next_hour = min(first_arrival, key=lambda hour: (first_arrival[hour], hour))
+            next_hour = max(self.first_hour, min(first_arrival, key=lambda hour: (first_arrival[hour], hour)))
 
         now_millis = state.getCurrentProcessingTimeMs() if self.wall_clock else state.getCurrentWatermarkMs()
-        alerts, events = set(open_hours), []
+        alerts, events = _HourSet(open_bounds), []
         while self.due(next_hour) < now_millis * 1000:
             if next_hour not in first_arrival or first_arrival[next_hour] > self.due(next_hour):
-                alerts.add(next_hour)
+                alerts.toggle(next_hour)
                 events.append((*feed, next_hour, "raised", self.due(next_hour)))
             next_hour += 1
-        events += [(*feed, hour, "cleared", first_arrival[hour]) for hour in alerts & first_arrival.keys()]
+        for hour, arrived in first_arrival.items():
+            if hour in alerts:
+                alerts.toggle(hour)
+                events.append((*feed, hour, "cleared", arrived))
 
         early = {hour: arrived for hour, arrived in first_arrival.items() if hour >= next_hour}
-        state.update((next_hour, sorted(alerts - first_arrival.keys()), list(early), list(early.values())))
+        state.update((next_hour, sorted(alerts.bounds), list(early), list(early.values())))
         next_due_millis = self.due(next_hour) // 1000
         if self.wall_clock:
             state.setTimeoutDuration(next_due_millis - now_millis + 1)

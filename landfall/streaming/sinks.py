@@ -6,6 +6,7 @@ tables instead, and each micro-batch costs in proportion to what it touches. Rep
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from landfall.sources import files
 from landfall.sources.tables import VersionedTable
-from landfall.workspace import no_rows
+from landfall.workspace import in_pieces, no_rows
 
 MAX_DELTAS = 32
 
@@ -33,14 +34,14 @@ def start_batches(
 
 
 @contextmanager
-def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that first starts within the block no more state partitions than there are cores.
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that first starts within the block `count` state partitions, which it keeps for good.
 
-    Adaptive execution cannot merge them later, and every one of them costs a task in every micro-batch.
+    Spark takes the number only from the session, and every partition costs a task in every micro-batch.
     """
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    spark.conf.set(setting, count)
     try:
         yield
     finally:
@@ -105,8 +106,13 @@ class Ledger:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def add_new(self, rows: DataFrame, known: DataFrame, identity: Sequence[str]) -> None:
-        """Append, once each, the rows whose `identity` is not among the `known` rows of the ledger."""
-        same = F.struct(*identity).alias("identity")
-        new = rows.distinct().select("*", same).join(known.select(same), "identity", "left_anti").drop("identity")
-        new.withColumn("day", self.day).write.partitionBy("day").mode("append").parquet(self._path)
+    def add_new(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Append, once each, the rows whose `identity` the ledger lacks, and return all it then has of their days."""
+        same, touched = F.struct(*identity).alias("identity"), []
+        for piece in in_pieces(rows.select(self.day).distinct()):
+            days = [day for (day,) in piece]
+            offered = rows.where(self.day.isin(days)).distinct().select("*", same, self.day.alias("day"))
+            new = offered.join(self.read(days).select(same), "identity", "left_anti").drop("identity")
+            new.write.partitionBy("day").mode("append").parquet(self._path)
+            touched.append(self.read(days))
+        return reduce(DataFrame.union, touched)

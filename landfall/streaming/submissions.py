@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.clock import epoch_hours, from_epoch, hour_bucket
+from landfall.functions.clock import day_of_bucket, epoch_hours, from_epoch, hour_bucket
 from landfall.jobs.intake import Intake
 from landfall.operators.constraints import flag_violations
 from landfall.operators.groups import latest_per_key
 from landfall.sources import files
 from landfall.sources.landing import LandingZone
 from landfall.streaming.sinks import Ledger, MergingTable, start_batches
-from landfall.workspace import collect_control, concurrently
+from landfall.workspace import concurrently, in_pieces
 
 
 class UpsertStream:
@@ -40,7 +40,7 @@ class UpsertStream:
 class ConstraintMonitor:
     """Keeps `counts` at the submissions, violations and late submissions per UTC hour of `received_at`.
 
-    Each submission's verdict is entered in a ledger once. The hours that a micro-batch touches are then counted anew
+    Each submission's verdict is entered in a ledger once. The days that a micro-batch touches are then counted anew
     from the ledger, so neither a redelivery nor a repeated micro-batch counts twice.
     """
 
@@ -66,10 +66,8 @@ class ConstraintMonitor:
         return start_batches(self._verdicts, self._tally, self._folder, every)
 
     def _tally(self, batch: DataFrame, batch_no: int) -> None:
-        touched = collect_control(batch.select("hour_no").distinct().withColumn("day", self._ledger.day), "hours")
-        days, is_touched = {row.day for row in touched}, F.col("hour_no").isin([row.hour_no for row in touched])
-        self._ledger.add_new(batch, self._ledger.read(days).where(is_touched), [self._id])
-        self.counts.add(self._count(self._ledger.read(days).where(is_touched)), batch_no)
+        verdicts = self._ledger.add_new(batch, [self._id])
+        self.counts.add(self._count(verdicts), batch_no)
 
     @staticmethod
     def _count(verdicts: DataFrame) -> DataFrame:
@@ -86,22 +84,35 @@ class ConstraintMonitor:
 class HourlyLandingStream:
     """Lands each `key` of a stream once, as CSV in the hour folder of its `timestamp` column.
 
-    Copies of a row share its hour, so a micro-batch is compared only with the folders that it touches. The landed
-    files are the job's whole memory, which also makes it safe to repeat a half-published micro-batch.
+    Copies of a row share its hour, so a micro-batch is compared only with the keys that a ledger has of its hours. The
+    keys are entered after the files are published. A micro-batch that is repeated after a stop therefore asks the
+    landed files themselves.
     """
 
     def __init__(self, rows: DataFrame, key: str, timestamp: str, zone: LandingZone, table: str, folder: str):
         self._rows, self._key, self._timestamp = rows, key, F.col(timestamp)
         self._zone, self._table, self._folder = zone, table, folder
+        self._hour = hour_bucket(self._timestamp)
+        day = F.replace(day_of_bucket(F.col("hour")), F.lit("/")).cast("int")
+        self._ledger = Ledger(rows.sparkSession, files.join(folder, "keys"), self._keys(rows).schema, day)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
         return start_batches(self._rows, self._land, self._folder, every)
 
-    def _land(self, batch: DataFrame, _batch_no: int) -> None:
-        hour = hour_bucket(self._timestamp).alias("hour")
-        touched = [row.hour for row in collect_control(batch.select(hour).distinct(), "hours")]
-        landed = self._zone.read(self._table, batch.schema, touched).select(self._key)
-        new = batch.distinct().join(landed, self._key, "left_anti")
-        gathered = new.select("*", hour).hint("rebalance", "hour")
-        self._zone.land_by_hour(gathered, self._table, self._timestamp, batch.columns)
+    def _land(self, batch: DataFrame, batch_no: int) -> None:
+        spark, begun = batch.sparkSession, files.join(self._folder, "begun", str(batch_no))
+        is_repeat = files.exists(spark, begun)
+        files.make_folder(spark, begun)
+        for piece in in_pieces(self._keys(batch).select("hour", self._ledger.day.alias("day")).distinct()):
+            hours = [row.hour for row in piece]
+            if is_repeat:
+                landed = self._zone.read(self._table, batch.schema, hours)
+            else:
+                landed = self._ledger.read({row.day for row in piece}).where(F.col("hour").isin(hours))
+            new = batch.where(self._hour.isin(hours)).distinct().join(landed.select(self._key), self._key, "left_anti")
+            self._zone.land_by_hour(new, self._table, self._timestamp, batch.columns, as_snapshots=False)
+        self._ledger.add_new(self._keys(batch), [self._key])
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key, self._hour.alias("hour"))

@@ -37,6 +37,8 @@ def own_scratch():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sf0.001, sf0.01 and sf0.1 tables", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

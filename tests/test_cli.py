@@ -36,14 +36,16 @@ def store(tmp_path):
     return root
 
 
-def test_load_snapshot_and_restore(spark, landfall, database, data_dir, store, tmp_path):
+@pytest.mark.parametrize("layout", [[], ["--single-file"]], ids=["parts", "one-file"])
+def test_load_snapshot_and_restore(spark, landfall, database, data_dir, store, tmp_path, layout):
     connection = tmp_path / "connection.json"
     connection.write_text(json.dumps({"src_url": database.url, "schema": database.schema}))
     assert landfall("load", data_dir, "--connection", connection) == 0
     job = [store / "job.yaml", "--root", store, "--connection", connection]
-    assert landfall("snapshot", *job, "--run-time", "2024-01-01T09:30-05:00", "--consistent", "--single-file") == 0
+    assert landfall("snapshot", *job, "--run-time", "2024-01-01T09:30-05:00", "--consistent", *layout) == 0
     folders = sorted(str(Path(path).parent) for path in csv_files(store, "landing/postgres"))
-    assert folders == [f"landing/postgres/{table}/2024/01/01/14" for table in ("Course", "Student")]
+    assert set(folders) == {f"landing/postgres/{table}/2024/01/01/14" for table in ("Course", "Student")}
+    assert len(folders) == 2 or not layout
 
     assert landfall("restore", store, tmp_path / "restored", "--table", "Student", "--source-dir", data_dir) == 0
     restored = VersionedTable(spark, str(tmp_path / "restored/table")).read()
@@ -69,6 +71,17 @@ def test_a_contract_file_declares_any_table(spark, landfall, store, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "scan")).select("feeid"), [[1], [2]])
 
 
+def test_a_snapshot_that_is_split_under_another_prefix_is_scanned_and_restored(spark, landfall, store, tmp_path):
+    table = ["--table", "Dummy", "--prefix", "backup/eu/db1/"]
+    landfall("split", store / max(DUMMIES), tmp_path, *table, "--run-time", "2024-01-01T15:00", "--records", 1)
+    assert len(csv_files(tmp_path, "backup/eu/db1/Dummy/2024/01/01/15")) == 2
+    landfall("scan", tmp_path, *table, "--output", tmp_path / "scan")
+    landfall("restore", tmp_path, tmp_path / "restored", *table)
+    restored = VersionedTable(spark, str(tmp_path / "restored/table")).read()
+    for rows in (spark.read.parquet(str(tmp_path / "scan")), restored):
+        assert_rows(rows.select("site", "dummyname"), [("db1", "new")])
+
+
 def test_a_preview_lands_nothing(landfall, data_dir, store, capsys):
     assert landfall("preview", store / "job.yaml", "--root", store, "--source-dir", data_dir) == 0
     assert "courseid,coursename,duration" in capsys.readouterr().out
@@ -107,7 +120,8 @@ def test_audits_of_real_files(spark, landfall, store, tmp_path, report, column,
 
 
 def test_compact_ingest_and_watch(spark, landfall, store, tmp_path):
-    for command, options in (("compact", ["--day", "2024/01/01"]), ("ingest", []), ("watch", ["--grace-minutes", 1])):
+    watching = ["--since", "2024-01-01", "--grace-minutes", 1, "--partitions", 2]
+    for command, options in (("compact", ["--day", "2024/01/01"]), ("ingest", []), ("watch", watching)):
         landfall(command, store, tmp_path / command, "--table", "Dummy", *options)
     compacted = VersionedTable(spark, str(tmp_path / "compact")).read(["2024/01/01"])
     ingested = spark.read.parquet(str(tmp_path / "ingest/records")).where("outcome = 'loaded'")

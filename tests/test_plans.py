@@ -7,12 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.cli.plan_commands import PLANS
+from landfall.jobs.export import export_objects
 from landfall.plans import csv_sinks, csv_sinks_sql, runs, runs_sql
 from landfall.plans.inputs import stored_objects
-from landfall.sources.objects import export_objects
 from tests.comparing import STATEMENTS, assert_matches_sql, physical_plan
 
 END_TO_END = ("snapshot_active_tables", "snapshot_database_round_trip", "landing_history_scan", "snapshot_quality_gate")
+ON_REAL_FILES = (
+    "csv_schema_scan",
+    "landing_history_scan",
+    "landing_period_scan",
+    "landing_header_drift",
+    "landing_contract_check",
+    "landing_infer_contract",
+    "stream_landing_ingest",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -27,7 +36,7 @@ def test_plan_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", ["csv_schema_scan", "landing_history_scan", "landing_period_scan"])
+@pytest.mark.parametrize("name", ON_REAL_FILES)
 def test_plan_on_real_files(spark, odd_dir, tmp_path, name):
     export_objects(stored_objects(spark, odd_dir), "", str(tmp_path))
     assert_matches_sql(PLANS[name](spark, str(tmp_path)), STATEMENTS[name], odd_dir)

@@ -1,6 +1,8 @@
 """The snapshot run: its config, its failures and its restarts."""
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,7 @@ from landfall.jobs.snapshot import SnapshotJob, report, summarize
 from landfall.operators.checksums import verify_copy
 from landfall.operators.projection import project
 from landfall.sources import files
+from landfall.sources.extracts import DatabaseSource
 from landfall.sources.key_ranges import KeyRanges
 from landfall.sources.landing import LandingZone
 from landfall.workspace import control_frame
@@ -106,15 +109,35 @@ def test_a_restart_lands_each_table_once_in_the_first_hour(source, zone, owner,
 @pytest.mark.parametrize(("owner", "function", "call_no"), [(files, "create_text", 1), (LandingZone, "publish", 2)])
 def test_increments_land_each_row_once_across_stops(spark, zone, owner, function, call_no):
     rows = control_frame(spark, [(n, at(30 * n)) for n in range(7)], "id bigint, added timestamp_ntz")
-    extract = IncrementalExtract(zone, "Log", "added")
-    assert extract.run(rows, at(60)).row_count == 2
+    run = partial(IncrementalExtract(zone, "Log", "added").run, lambda stretch: stretch.of(rows))
+    assert run(at(60)).row_count == 2
     with stopping_at(owner, function, call_no):
-        extract.run(rows, at(120))
-    extract.run(rows, at(180))
-    assert extract.run(rows, at(180)) is None
+        run(at(120))
+    run(at(180))
+    assert run(at(180)) is None
     assert_rows(zone.read("Log", rows.schema).select("id"), [[n] for n in range(6)])
 
 
+def test_a_row_that_commits_late_lands_once_and_the_database_sends_only_the_stretch(spark, zone, database):
+    def commit(*minutes):
+        values = ", ".join(f"({minute}, TIMESTAMP('{at(minute)}'))" for minute in minutes)
+        database.execute(f"INSERT INTO {database.qualify('Log')} VALUES {values}")
+
+    def read(stretch):
+        sent.append(DatabaseSource(database, {"Log": KeyRanges(["id"], 2)}, stretch=stretch).extract("Log", "id,added"))
+        return sent[-1]
+
+    extract, sent = IncrementalExtract(zone, "Log", "added", overlap=timedelta(minutes=20)), []
+    database.execute(f"CREATE TABLE {database.qualify('Log')} (id BIGINT, added TIMESTAMP)")
+    commit(*range(-100, 0), 50, 50)
+    assert extract.run(read, at(60)).row_count == 102
+    commit(45, 50, 60, 70, 80, 120)
+    assert extract.run(read, at(120)).row_count == 5
+    ranges = [row[0] for row in sent[-1].select(F.spark_partition_id()).collect()]
+    assert (len(ranges), set(ranges)) == (7, {0, 1})
+    assert_rows(zone.read("Log", sent[-1].schema).select("id"), zip([*range(-100, 0), 45, 50, 50, 50, 60, 70, 80]))
+
+
 def test_checksums_tell_trimming_from_damage(spark):
     ddl = "id bigint, padded string, swapped string, emptied string"
     original = control_frame(spark, [(1, " a", "x", None), (2, "b", "y", "z")], ddl)

@@ -1,15 +1,18 @@
 """Versioned tables, scratch space and stores of real files."""
 
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall import workspace
+from landfall.jobs.export import digests, export_objects
 from landfall.sources import files
-from landfall.sources.objects import export_objects, read_objects, walk_objects
+from landfall.sources.objects import read_objects, walk_objects
+from landfall.sources.task_folder import CHUNK_BYTES, TaskFolder
 from tests.comparing import assert_rows, physical_plan
-from tests.samples import file_key, objects_of, stopping_at, write_files
+from tests.samples import file_key, objects_of, session_settings, stopping_at, write_files
 
 
 def test_readers_keep_their_version_and_a_stopped_write_changes_nothing(spark, new_table):
@@ -72,16 +75,19 @@ def test_too_much_control_data_fails_instead_of_being_cut(spark, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_CONTROL_ROWS", 2)
     with pytest.raises(ValueError, match="more than 2 numbers"):
         workspace.collect_control(spark.range(3), "numbers")
+    with pytest.raises(ValueError, match="more than 2 numbers"):
+        workspace.broadcast_control(spark.range(3), "numbers")
+    assert list(map(len, workspace.in_pieces(spark.range(0, 5, 1, 1)))) == [2, 2, 1]
 
 
 def test_real_files_read_as_objects(spark, tmp_path):
     visible = {file_key(1, site="s\u00fcd 100%"): "h\n1\n", "landing/top.txt": "x"}
     unlisted = {file_key(2): "", "landing/north/Student/2024/01/01/02/_temporary/0/task/part.csv": "h\n"}
     root = write_files(tmp_path, visible | unlisted | {"schema/Student.yaml": "elsewhere"})
-    assert_rows(read_objects(spark, root, "landing/").select("object_key", "body"), visible.items())
     walked = walk_objects(spark, root, "landing/")
-    assert_rows(walked.select("object_key", "body"), (visible | unlisted).items())
-    assert "content_of" not in physical_plan(walked.select("object_key", "last_modified"))
+    for listing, bodies in ((read_objects(spark, root, "landing/"), visible), (walked, visible | unlisted)):
+        assert_rows(digests(listing), [(key, len(b), sha256(b.encode()).hexdigest()) for key, b in bodies.items()])
+    assert "Arrow" not in physical_plan(walked.select("object_key", "last_modified"))
 
 
 def test_a_mistyped_root_is_not_taken_for_an_empty_zone(spark, tmp_path):
@@ -94,8 +100,46 @@ def test_an_export_stays_inside_its_target_and_completes_on_a_rerun(spark, tmp_p
     copied = {"a/b.csv": "\u00e9\r\n", "a/_SUCCESS": None, "a/.hidden.gz": "x"}
     objects = objects_of(spark, dict.fromkeys(skipped, "x") | {f"landing/{key}": body for key, body in copied.items()})
     target = tmp_path / "target"
-    assert export_objects(objects, "landing", str(target)) == 3
-    (target / "a/b.csv").write_bytes(b"cut")
-    assert export_objects(objects, "landing/", str(target)) == 1
+    assert export_objects(objects, "landing", str(target)) == (3, [])
+    (target / "a/b.csv").write_bytes(b"c")
+    assert export_objects(objects, "landing/", str(target)) == (1, [])
+    (target / "a/.hidden.gz").write_bytes(b"y")
+    assert export_objects(objects, "landing/", str(target), verify=True) == (1, [])
     found = {str(path.relative_to(target)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert found == {key: (body or "").encode() for key, body in copied.items()}
+
+
+def test_a_file_that_is_also_a_folder_does_not_stop_an_export(spark, tmp_path):
+    objects = objects_of(spark, {"landing/a/T": "clashes", "landing/a/T/2024/b.csv": "b", "landing/a/T2": "c"})
+    assert export_objects(objects, "landing/", str(tmp_path)) == (2, ["a/T"])
+    assert (tmp_path / "a/T/2024/b.csv").read_text() == "b"
+
+
+def test_a_file_of_several_chunks_is_exported_whole(spark, tmp_path):
+    body = "0123456789\n" * (CHUNK_BYTES // 5)
+    listing = read_objects(spark, write_files(tmp_path / "source", {"landing/large.csv": body}))
+    assert export_objects(listing, "landing/", str(tmp_path / "target")).written == 1
+    assert (tmp_path / "target/large.csv").read_text() == body
+
+
+def test_tasks_reach_a_bucket_with_the_session_s_endpoint_and_credentials(spark):
+    # The endpoint and the credentials are made up for the test, and nothing connects to them.
+    settings = {
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.endpoint.region": "eu-west-1",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "general-key",
+        "fs.s3a.secret.key": "general-secret",
+        "fs.s3a.bucket.college.access.key": "college-key",
+    }
+    with session_settings(spark, settings):
+        folder = TaskFolder.of(spark, "s3a://college/landing/")
+
+    @F.udf("array<string>")
+    def seen_in_task():
+        _, (options,) = folder.system.__reduce__()
+        return [folder.path("a"), *map(options.get, ("scheme", "endpoint_override", "access_key", "secret_key"))]
+
+    expected = ["college/landing/a", "http", "store.example:9000", "college-key", "general-secret"]
+    assert spark.range(0, 1, 1, 1).select(seen_in_task()).first()[0] == expected
+    assert "general-secret" not in repr(folder)

@@ -3,16 +3,20 @@
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from landfall.college import DUMMY, EXTRACT_LOG, INTAKE, INTEGER_COLUMNS
 from landfall.functions.clock import hour_folder, utc_time
+from landfall.sources.landing import LandingZone
 from landfall.sources.objects import OBJECT_SCHEMA, follow_objects
+from landfall.sources.parts import part_name
 from landfall.streaming.arrivals import IngestStream, LatestSnapshotStream, WriteMatchStream
 from landfall.streaming.overdue import OverdueAlertStream
-from landfall.streaming.sinks import MergingTable
+from landfall.streaming.sinks import Ledger, MergingTable
 from landfall.streaming.submissions import ConstraintMonitor, HourlyLandingStream, UpsertStream
 from landfall.workspace import control_frame
 from tests.comparing import assert_rows
@@ -91,6 +95,19 @@ def test_each_row_lands_once_in_its_own_hour(new_inbox, zone, folder):
     assert_rows(landed, [(1, "2024/01/01/14"), (2, "2024/01/01/14"), (3, "2023/12/02/14")])
 
 
+def test_landed_files_are_only_parsed_when_a_micro_batch_is_repeated(new_inbox, zone, folder):
+    inbox = new_inbox(INTAKE)
+    job = HourlyLandingStream(inbox.stream, "intake_id", "received_at", zone, "Intake", folder)
+    inbox.send(NEWER)
+    with mock.patch.object(Ledger, "add_new", side_effect=OSError("stopped")), pytest.raises(StreamingQueryException):
+        catch_up(job)
+    catch_up(job)
+    inbox.send(NEWER, INVALID)
+    with mock.patch.object(LandingZone, "read", side_effect=AssertionError("parsed")):
+        catch_up(job)
+    assert_rows(zone.read("Intake", INTAKE.schema).select("intake_id"), [[1], [2]])
+
+
 def test_real_files_are_ingested_once(spark, tmp_path, folder):
     root = write_files(tmp_path / "store", {file_key(5, table="Dummy"): f"{HEADER}1,a\nshort\n", file_key(5): "x\n1\n"})
     job = IngestStream(follow_objects(spark, root), DUMMY, INTEGER_COLUMNS, folder)
@@ -130,8 +147,8 @@ def test_writes_and_files_match_whichever_comes_first(new_inbox, objects, folder
 
 
 def test_a_silent_site_raises_an_alert_that_its_file_clears(objects, folder):
-    job = OverdueAlertStream(objects.stream, ["Student"], folder, grace=timedelta(minutes=10))
-    objects.send((file_key(14), at(5), None), ("landing/other/file", at(131), None))
+    job = OverdueAlertStream(objects.stream, ["Student"], folder, at(0), grace=timedelta(minutes=10))
+    objects.send((file_key(14), at(5), None), (file_key(16, site="south"), at(131), None))
     catch_up(job)
     assert_rows(job.alerts(), [("north", "Student", "2024/01/01/15", at(130), None, True)])
     objects.send((file_key(15), at(130.5), None), (file_key(16), at(140), None))
@@ -139,12 +156,49 @@ def test_a_silent_site_raises_an_alert_that_its_file_clears(objects, folder):
     assert_rows(job.alerts(), [("north", "Student", "2024/01/01/15", at(130), at(130.5), False)])
 
 
+def test_neither_strays_from_the_future_nor_a_lone_old_run_raise_an_alert(objects, folder):
+    year = 366 * 24 * 60
+    job = OverdueAlertStream(objects.stream, ["Student"], folder, at(0))
+    strays = ["other/readme.txt", file_key(14, "again"), file_key(14, table="Course", day="2025/01/01")]
+    objects.send((file_key(2, day="2023/12/20"), at(-18_000), None), *((key, at(year), None) for key in strays))
+    objects.send((file_key(14, day="2124/01/01"), at(100 * year), None))
+    objects.send((file_key(14), at(5), None), (file_key(15), at(65), None), (file_key(16), at(125), None))
+    catch_up(job)
+    assert_rows(job.alerts(), [])
+
+
+def test_a_file_from_the_middle_of_a_long_silence_clears_only_its_own_hour(objects, folder):
+    job = OverdueAlertStream(objects.stream, ["Student"], folder, at(0))
+    objects.send((file_key(14), at(5), None), (file_key(19, site="south"), at(320), None))
+    for hours in ((16,), (16, 18)):
+        catch_up(job)
+        objects.send(*((file_key(hour, f"late-{len(hours)}"), at(330), None) for hour in hours))
+    catch_up(job)
+    assert job.events().count() == 6
+    assert_rows(job.alerts().where("is_open").select("snapshot_hour"), [["2024/01/01/15"], ["2024/01/01/17"]])
+
+
+def test_streams_show_a_snapshot_only_once_all_its_parts_have_arrived(objects, folder):
+    def part(number):
+        return file_key(6, part_name("w", number, 2)[:-4], table="Dummy"), at(9), f"{HEADER}{number},new\n"
+
+    served = LatestSnapshotStream(objects.stream, DUMMY, INTEGER_COLUMNS, f"{folder}/served")
+    ingest = IngestStream(objects.stream, DUMMY, INTEGER_COLUMNS, f"{folder}/ingest")
+    objects.send((file_key(5, table="Dummy"), at(0), f"{HEADER}0,old\n"))
+    for number, current, loaded in ((2, [0], [0]), (1, [1, 2], [0, 1, 2])):
+        objects.send(part(number))
+        catch_up(served)
+        catch_up(ingest)
+        assert_rows(served.current().select("dummyid"), zip(current))
+        assert_rows(ingest.loaded().select("dummyid"), zip(loaded))
+
+
 def test_the_wall_clock_raises_an_alert_when_all_sites_are_silent(objects, folder):
     now = utc_time()
     missed_hour = now.replace(minute=0, second=0, microsecond=0) - timedelta(hours=1)
     due_soon = now + timedelta(seconds=8) - (missed_hour + timedelta(hours=1))
     objects.send((f"landing/north/Student/{hour_folder(missed_hour - timedelta(hours=1))}/a.csv", now, None))
-    job = OverdueAlertStream(objects.stream, ["Student"], folder, grace=due_soon, wall_clock=True)
+    job = OverdueAlertStream(objects.stream, ["Student"], folder, at(0), grace=due_soon, wall_clock=True)
     query = job.start(every="1 second")
     try:
         while job.alerts().where("is_open").isEmpty():

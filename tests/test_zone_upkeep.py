@@ -2,14 +2,17 @@
 
 from datetime import datetime
 
+from landfall import workspace
 from landfall.college import DUMMY, INTEGER_COLUMNS
 from landfall.jobs.zone_upkeep import CompactedTable, restore_table, retention_decisions, thin_out
 from landfall.sources import files
+from landfall.sources.objects import OBJECT_SCHEMA
 from tests.comparing import assert_rows
 from tests.samples import file_key, objects_of, stopping_at
 
 HEADER = "dummyid,dummyname\n"
 CUTOFF = datetime(2024, 1, 2)
+DAYS_AND_HOURS = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (2, 4)]
 
 
 def dummy_key(hour, name="a", **others):
@@ -41,6 +44,17 @@ def test_a_stopped_clean_up_is_finished_from_its_recorded_decisions(spark, new_t
     assert_rows(retention_decisions(working_copy.read(), CUTOFF).drop("reason"), [(key, "keep") for key in kept])
 
 
+def test_a_later_clean_up_rewrites_only_the_days_that_lose_a_file(spark, new_table, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_CONTROL_ROWS", 2)
+    stored = [(dummy_key(hour, day=f"2024/01/0{day}"), datetime(2024, 1, day, hour), "") for day, hour in DAYS_AND_HOURS]
+    objects, working_copy = workspace.control_frame(spark, stored, OBJECT_SCHEMA), new_table("copy")
+    thin_out(objects, CUTOFF, new_table("decisions"), working_copy)
+    first_day = working_copy.read(["2024-01-01"]).inputFiles()
+    thin_out(objects, datetime(2024, 1, 3), new_table("decisions"), working_copy)
+    assert_rows(working_copy.read(), [stored[1], stored[-1]])
+    assert working_copy.read(["2024-01-01"]).inputFiles() == first_day
+
+
 def test_a_restore_quarantines_rejects_and_a_stopped_one_keeps_the_table(spark, new_table):
     def restore(bodies):
         restore_table(objects_of(spark, bodies), DUMMY, INTEGER_COLUMNS, {}, target, quarantine)
