@@ -1,7 +1,8 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al., 2006).
 
 Each piece goes where the sum, over all residual gaps, of the squared number of open sequences with that gap becomes
-smallest. That keeps a stock of every gap, so that later pieces find one that they fill exactly.
+smallest. That keeps a stock of every gap, so that later pieces find one that they fill exactly. An endless stream
+would repay opening a sequence just for the stock; a finite corpus does not, so one is opened only when none has room.
 """
 
 from collections import defaultdict
@@ -45,14 +46,15 @@ class OpenSequences:
         return sequence, self._capacity - gap
 
     def _best_gap(self, length: int) -> int:
-        """The gap whose use changes the sum of squares least, the tightest of equals; the capacity is a new sequence.
+        """The gap whose use leaves the least sum of squares, the tightest of equals, or else a new sequence's.
 
         A count n that falls by one changes the sum by 1 - 2n, and one that rises by 2n + 1.
         """
-        gaps = np.append(np.flatnonzero(self._counts[length:]) + length, self._capacity)
-        taken = np.where(gaps < self._capacity, 1 - 2 * self._counts[gaps], 0)
+        gaps = np.flatnonzero(self._counts[length:]) + length
+        if not gaps.size:
+            return self._capacity
         left = np.where(gaps > length, 2 * self._counts[gaps - length] + 1, 0)
-        return int(gaps[np.argmin(taken + left)])
+        return int(gaps[np.argmin(1 - 2 * self._counts[gaps] + left)])
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -81,7 +83,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     """
     dealt = pieces.select(
         *columns_except(pieces, ("pool", "sequence_id", "offset")),
-        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)).alias("pool"),
+        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)).cast("int").alias("pool"),
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
                 places[:, row] = number * pools + pool, offset
             yield batch.append_column("sequence_id", pa.array(places[0])).append_column("offset", pa.array(places[1]))
 
-    in_order = dealt.repartition(pools, "pool").sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece")
+    in_order = dealt.repartitionById(pools, "pool").sortWithinPartitions("pool", F.desc("length"), "doc_id", "piece")
     schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long")
     return in_order.mapInArrow(place, schema).drop("pool")
 

@@ -32,7 +32,7 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_least():
 
     draw, sequences, fills = Random(0), OpenSequences(20), Counter()
     for length in (draw.randint(1, 20) for _ in range(300)):
-        choices = [number for number in range(len(fills) + 1) if fills[number] + length <= 20]
+        choices = [number for number, fill in fills.items() if fill + length <= 20] or [len(fills)]
         least = min(sum_of_squares(fills + Counter({number: length})) for number in choices)
         number, offset = sequences.place(length)
         assert offset == fills[number]
@@ -45,9 +45,9 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_least():
 def test_pools_waste_little_and_do_not_depend_on_the_partitioning(spark):
     draw = Random(1)
     lengths = [min(2048, int(draw.lognormvariate(6, 0.9)) + 1) for _ in range(6000)]
-    pieces = spark.createDataFrame([(n, 0, size) for n, size in enumerate(lengths)], "doc_id int, piece int, length int")
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id int, length int").selectExpr("*", "0 AS piece")
     placed = place_pieces(pieces, 2048, pools=3).collect()
-    assert len(by_sequence(placed, 2048)) <= 1.01 * sum(lengths) / 2048
+    assert len(by_sequence(placed, 2048)) <= 1.005 * sum(lengths) / 2048
     assert_rows(place_pieces(pieces.repartition(5), 2048, pools=3), placed)
 
 
