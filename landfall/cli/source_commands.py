@@ -55,7 +55,7 @@ def declare(add: Callable[[Callable], ArgumentParser]) -> None:
     parser = add(recover)
     parser.add_argument("root", help="root of the file store")
     parser.add_argument("quarantine", help="folder for one table of refused rows per source table")
-    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="the Landing_Prefix of the job that took the snapshots")
+    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="the snapshot job's Landing_Prefix")
     parser.add_argument("--connection", required=True, help=_CONNECTION_HELP)
 
 

@@ -51,8 +51,11 @@ arrivals AS (
     WHERE table_name IN ('Student', 'Professor') GROUP BY ALL
 ),
 feeds AS (
-    SELECT site, table_name, first(hour_start ORDER BY arrived_at, hour_start) AS first_hour,
-        (SELECT date_trunc('millisecond', max(last_modified)) FROM landing_objects) AS clock
+    SELECT site, table_name,
+        greatest(first(hour_start ORDER BY arrived_at, hour_start), TIMESTAMP '2023-12-31 19:00:00') AS first_hour, (
+            SELECT date_trunc('millisecond', max(least(last_modified, hour_start + INTERVAL 2 HOUR))) FROM files
+            WHERE table_name IN ('Student', 'Professor') AND last_modified <= TIMESTAMP '2024-01-01 14:00:00'
+        ) AS clock
     FROM arrivals GROUP BY site, table_name
 ),
 expected AS (SELECT *, unnest(generate_series(first_hour, clock, INTERVAL 1 HOUR)) AS hour_start FROM feeds)

@@ -89,7 +89,8 @@ def _whole_rows(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
     """The rows that each chunk completes. A comma after the chunk makes the last match the row that is still open."""
     rest = b""
     for chunk in chunks:
-        *rows, rest = re.findall((CUT_OFF_ROW if len(rest) < _LONGEST_VALUE_BYTES else ROW).encode(), rest + chunk + b",")
+        pattern = CUT_OFF_ROW if len(rest) < _LONGEST_VALUE_BYTES else ROW
+        *rows, rest = re.findall(pattern.encode(), rest + chunk + b",")
         rest = rest[:-1]
         yield rows
     yield re.findall(ROW.encode(), rest)

@@ -1,7 +1,7 @@
 """Streaming jobs on files as they arrive in the landing zone. Each keeps its tables and its progress in `folder`.
 
-`objects` is a stream of archived or listed objects, such as `follow_objects` gives for a real root, and `prefix` is what
-stands before the table's name in their keys.
+`objects` is a stream of archived or listed objects, such as `follow_objects` gives for a real root, and `prefix` is
+what stands before the table's name in their keys.
 """
 
 from collections.abc import Collection

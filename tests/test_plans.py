@@ -39,6 +39,7 @@ def test_plan_on_sample_tables(spark, data_dir, name):
 @pytest.mark.parametrize("name", ON_REAL_FILES)
 def test_plan_on_real_files(spark, odd_dir, tmp_path, name):
     export_objects(stored_objects(spark, odd_dir), "", str(tmp_path))
+    (tmp_path / "table_contracts.parquet").symlink_to(Path(odd_dir, "table_contracts.parquet"))
     assert_matches_sql(PLANS[name](spark, str(tmp_path)), STATEMENTS[name], odd_dir)
 
 

@@ -46,7 +46,7 @@ def test_a_stopped_clean_up_is_finished_from_its_recorded_decisions(spark, new_t
 
 def test_a_later_clean_up_rewrites_only_the_days_that_lose_a_file(spark, new_table, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_CONTROL_ROWS", 2)
-    stored = [(dummy_key(hour, day=f"2024/01/0{day}"), datetime(2024, 1, day, hour), "") for day, hour in DAYS_AND_HOURS]
+    stored = [(dummy_key(hour, day=f"2024/01/0{n}"), datetime(2024, 1, n, hour), "") for n, hour in DAYS_AND_HOURS]
     objects, working_copy = workspace.control_frame(spark, stored, OBJECT_SCHEMA), new_table("copy")
     thin_out(objects, CUTOFF, new_table("decisions"), working_copy)
     first_day = working_copy.read(["2024-01-01"]).inputFiles()
