@@ -97,8 +97,8 @@ def _store_words(texts: DataFrame, empty: NgramModel) -> NgramModel:
     chunked = words.withColumn("chunk", F.struct(-F.floor(F.log2("count")), F.shiftright("key", 54)))
     ranked = with_running_total(chunked, [], "chunk", ["key"], F.lit(1), "rank")
     dealt = ranked.select((F.shiftrightunsigned("key", 8) % table.shards).alias("shard"), "key", "rank", "count")
-    every_shard = texts.sparkSession.range(table.shards).toDF("shard")
-    dealt.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(store, "shard bigint").count()
+    every_shard = dealt.unionByName(texts.sparkSession.range(table.shards).toDF("shard"), allowMissingColumns=True)
+    every_shard.groupBy("shard").applyInArrow(store, "shard bigint").count()
     return model
 
 

@@ -15,7 +15,7 @@ from landfall.llm.simhash import simhash_components
 from landfall.llm.token_files import read_token_files, write_token_files
 from landfall.llm.tokenizing import ID_BYTES, library_encoder, tokenizer_file
 from landfall.llm.toxicity_training import learn_lexicon
-from landfall.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, mine_rules
+from landfall.llm.url_filter import ALLOW, BLOCK, ListRule, judge_urls, mine_rules, url_tokens
 from landfall.sources.tables import read_stored
 from landfall.workspace import scratch_folder, spread
 
@@ -29,6 +29,8 @@ URL_RULES = (
     ListRule("example.com", "/de/", BLOCK),
     ListRule("org", "/fr/", ALLOW),
 )
+# Words in a host name that mark the usual unwanted kinds of site: advertising, gambling, drugs, sex, piracy and spam.
+UNWANTED_HOST_WORDS = "ads adserver bets betting casino poker pills viagra adult porn xxx torrent warez spam".split()
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +110,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL by the list, and those that it leaves open by what the pages it blocks have in common.
+    """Judge every page's URL by the list, and those that it leaves open by rules mined from all pages.
 
-    Pages carry no labels of their own, so the list labels them: as blocked or not.
+    Pages carry no labels, so a page is labelled as blocked if the list blocks it or its host has an unwanted word.
     """
     pages = read_stored(spark, data_dir, "pages").select("page_id", "url")
-    labelled = judge_urls(pages, URL_RULES).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+    is_unwanted = F.arrays_overlap(url_tokens(F.col("url")), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
+    labelled = judge_urls(pages, URL_RULES).withColumn("blocked", (F.col("verdict") == BLOCK) | is_unwanted)
     return judge_urls(pages, URL_RULES, mine_rules(labelled)).drop("url")
 
 

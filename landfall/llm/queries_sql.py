@@ -13,9 +13,9 @@ WITH parts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM parts
 ), windows AS (
-    SELECT *, word = lag(word) OVER (PARTITION BY doc_id ORDER BY place) AS is_doubled,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS run
-    FROM placed
+    SELECT *, word = lag(word) OVER in_text AS is_doubled,
+           string_agg(word, ' ') OVER (in_text ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
     SELECT doc_id, place FROM windows WHERE place + 7 <= n_words QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (

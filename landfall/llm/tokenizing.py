@@ -21,7 +21,7 @@ from landfall.llm.columns import id_and_text
 ID_BYTES = 4
 MEMO_BYTES = 64 << 20
 
-_PROBE = "It's two  words,\n\n\tor 12 more. Über café  　 (end)."
+_PROBE = "It's two  words,\n\n\tor 12 more. Über café\u00a0 \u3000 (end)."
 
 
 class WordEncoder:

@@ -5,7 +5,7 @@ and that no shorter rule makes needless, are matched through an inverted index.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -85,7 +85,7 @@ def mine_rules(
     url_col: str = "url",
     label_col: str = "blocked",
     min_support: float = 0.002,
-    min_blocked: int = 10,
+    min_blocked: int = 5,
     min_confidence: float = 0.95,
     tokens_per_url: int = 8,
     max_rules: int = 50_000,
@@ -118,7 +118,8 @@ def _baskets(examples: DataFrame, least: float, tokens_per_url: int) -> DataFram
     """For each example, its label and those of its tokens that enough blocked URLs have, most often blocked first."""
     tokens = examples.select("url", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
     counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("n_blocked"), F.count("url").alias("n"))
-    frequent = counts.where(F.col("n_blocked") >= least).select("token", (-F.col("n_blocked") / F.col("n")).alias("rank"))
+    rank = (-F.col("n_blocked") / F.col("n")).alias("rank")
+    frequent = materialize(counts.where(F.col("n_blocked") >= least).select("token", rank), "tokens")
     ranked = with_lookup(tokens, frequent, ["token"], "url").dropna(subset="rank")
     suspect = F.slice(F.sort_array(F.collect_list(F.struct("rank", "token")))["token"], 1, tokens_per_url)
     items = F.when(F.col("blocked"), F.array_append(suspect, _BLOCKED)).otherwise(suspect)

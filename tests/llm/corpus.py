@@ -43,10 +43,10 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "One",
     "two Words",
-    "  ÉCOLE École  école x  y\x1c z\x85 　 end \n\n",
+    "  ÉCOLE École  école\u00a0x\u2003 y\x1c z\x85 \u3000 end \n\n",
     "it's they'll I'M 'quoted' 1234567, 3.14... a.b,c",
     "<|endoftext|> a  <|endoftext|>b <|startoftext|><|endof",
-    "漢字 かな 😀👩‍👩‍👧 é ́x İ ΣΑΣ ß \x00 � ꟎.",
+    "漢字 かな 😀👩\u200d👩\u200d👧 e\u0301 \u0301x İ ΣΑΣ ß \x00 \ufffd \ua7ce.",
     "x" * 30_000,
     "again " * 3_000,
     "same line\nsame line\r\nsame line\n\n \n \nsame line",

@@ -76,7 +76,8 @@ def test_embedding_groups(spark, data_dir):
     vectors, labels = np.array(table["embedding"]), np.array(table["label"])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     leaders = least_reachable(table["vec_id"], (units @ units.T >= 0.98) & (labels[:, None] == labels))
-    assert_rows(queries.embedding_groups(spark, data_dir).select("vec_id", "component_id"), zip(table["vec_id"], leaders))
+    groups = queries.embedding_groups(spark, data_dir).select("vec_id", "component_id")
+    assert_rows(groups, zip(table["vec_id"], leaders))
 
 
 def test_toxicity_scores_are_right_for_held_out_labels(spark, data_dir):

@@ -14,7 +14,7 @@ from landfall.llm.tokenizing import WordEncoder, encode_documents, library_encod
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS
 
-FRAGMENTS = [*" \n\t.,'aZ7é×\x1c\x85 ́ 　Σ漢", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'aZ7é×\x1c\x85\u00a0\u0301\u2003\u3000Σ漢", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), max_size=6)
 
 

@@ -23,7 +23,7 @@ def insulting(seed: int, n_words: int) -> str:
 
 
 @pytest.mark.parametrize(
-    "spelling", ["IDIOT", "(idiot!)", "1d10t", "id!ot", "іdіοt", "ΙDΙΟТ", "ｉｄｉｏｔ", "id​i­ot", "𝐢𝐝𝐢𝐨𝐭"]
+    "spelling", ["IDIOT", "(idiot!)", "1d10t", "id!ot", "іdіοt", "ΙDΙΟТ", "ｉｄｉｏｔ", "id\u200bi\u00adot", "𝐢𝐝𝐢𝐨𝐭"]
 )
 def test_disguised_spellings_are_folded_back(spelling):
     assert Matcher(["idiot"], []).strengths(f"what an {spelling} here") == {0: math.sqrt(1 / 104)}
