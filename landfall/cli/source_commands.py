@@ -139,7 +139,7 @@ def _open_job(
         yield SnapshotJob(job_file.config, StoredSource(spark, source_dir, listed), zone)
         return
     live = Database.from_secret(spark, read_yaml(spark, connection))
-    with frozen(live, job_file.config.active_tables) if consistent else nullcontext(live) as database:
+    with frozen(live, job_file.config.active_tables, job_file.ranges) if consistent else nullcontext(live) as database:
         yield SnapshotJob(job_file.config, DatabaseSource(database, job_file.ranges, job_file.allow_expressions), zone)
 
 

@@ -1,5 +1,6 @@
 """Reading from and writing to a database over JDBC."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from unittest import mock
 
@@ -14,6 +15,7 @@ from landfall.sources.extracts import DatabaseSource
 from landfall.sources.frozen import frozen
 from landfall.sources.key_ranges import KeyRanges
 from landfall.spec import TableSpec
+from landfall.workspace import concurrently
 from tests.comparing import assert_rows
 from tests.samples import AWKWARD_TEXTS, COURSES, STUDENTS, rows_of, session_settings
 
@@ -114,6 +116,22 @@ def test_a_frozen_view_does_not_show_later_writes(spark, database):
     assert view.tables() == set()
 
 
+def test_ranges_are_copied_side_by_side_while_a_writer_waits(spark, database):
+    def copy_once_a_writer_waits(session, jobs, at_once):
+        writes.append(pool.submit(database.execute, f"DELETE FROM {database.qualify('Student')}"))
+        while database.integers("SELECT COUNT(*) FROM SYSCS_DIAG.LOCK_TABLE WHERE state = 'WAIT'") == [(0,)]:
+            assert not writes[0].done()
+        assert len(jobs) > 1
+        return pool.submit(concurrently, session, jobs, at_once).result(timeout=60)
+
+    load_college(spark, database)
+    writes, ranges = [], {"Student": KeyRanges(["studentid"], 3)}
+    with ThreadPoolExecutor(2) as pool, mock.patch("landfall.sources.frozen.concurrently", copy_once_a_writer_waits):
+        with frozen(database, ["Student"], ranges) as view:
+            writes[0].result()
+            assert_rows(jdbc.read_table(view, "Student"), STUDENTS)
+
+
 def test_postgresql_readers_adopt_the_exported_snapshot(spark):
     connection = mock.MagicMock()
     connection.__enter__().createStatement().executeQuery().getString.return_value = "0003-001B-1"
