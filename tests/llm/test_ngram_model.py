@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from landfall.llm import packets
-from landfall.llm.hash_arrays import HashArray
+from landfall.llm.hash_arrays import HashArray, HashTable
 from landfall.llm.ngram_model import load_model, score_documents
 from landfall.llm.ngram_training import estimate_discounts, train_model
+from landfall.sources.task_folder import TaskFolder
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -103,6 +104,21 @@ def test_a_hash_array_keeps_common_rare_and_huge_counts():
     assert found.tolist() == list(range(10_000)) and np.array_equal(values, counts)
 
 
+def test_a_shard_of_a_store_that_is_not_mounted_is_fetched_once(spark, tmp_path):
+    class RemoteFolder(TaskFolder):
+        is_mounted = False
+
+        def chunks(self, key):
+            fetched.append(key)
+            return super().chunks(key)
+
+    fetched, folder, keys = [], RemoteFolder.of(spark, str(tmp_path)), np.array([2**40, 2**63, 2**50], np.uint64)
+    HashTable(folder, "counts", 1, 1).store(0, HashArray.build(keys[:2], np.array([[7, 9]])))
+    for _ in range(2):
+        assert HashTable(folder, "counts", 1, 1).lookup(keys, np.zeros(3, np.uint8)).tolist() == [[7, 9, 0]]
+    assert len(fetched) == 1
+
+
 def test_packets_add_up_however_many_arrive():
     ids = np.stack([np.arange(300_000), np.arange(300_000) * 2**20])
     packet = packets.pack("table", np.zeros(300_000, np.uint8), ids, np.full((1, 300_000), 2))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from landfall.llm.pfor import BLOCK, Blocks
 from landfall.llm.queries import WORD_TOKENIZER
@@ -53,6 +54,25 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path, encoder,
     assert_rows(read_token_files(spark, str(folder), expected[30][1] - 1, expected[41][1]), expected[30:41])
 
 
+def test_a_task_that_is_lost_after_its_first_files_stores_each_document_once(spark, tmp_path, encoder):
+    class FailingEncoder:
+        calls = 0
+
+        def get(self):
+            self.calls += 1
+            if self.calls == 4 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "lost").touch()
+                raise OSError("executor lost")
+            return encoder.get()
+
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(80)])
+    for name, used in (("calm", encoder), ("repeated", FailingEncoder())):
+        write_token_files(docs, used, str(tmp_path / name), end_id=2, file_tokens=100)
+    assert (tmp_path / "lost").exists()
+    calm, repeated = (read_token_files(spark, str(tmp_path / name)) for name in ("calm", "repeated"))
+    assert_rows(repeated, calm.collect())
+
+
 def test_no_documents_give_no_files_and_a_folder_is_never_overwritten(spark, tmp_path, encoder, no_docs):
     folder = str(tmp_path / "tokens")
     write_token_files(no_docs, encoder, folder, end_id=2)
