@@ -1,4 +1,4 @@
-"""Small corpora. All texts, including the damaged ones, are made up for the tests."""
+"""Small corpora. All texts, including the damaged and the insulting ones, are made up for the tests."""
 
 import re
 from collections.abc import Iterable
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from landfall.functions.text import fold_name
 
 CLASHING_NAMES = "row shard slot chunk rank salt ids node root fingerprint score kept n_words pool toxic".split()
+INSULTS = ["dimwit", "nitwit", "blockhead", "numbskull", "dummkopf", "crétin"]
+LABEL_SCHEMA = "doc_id bigint, toxic int"
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu né pö".split()
 _COMMON = "the of and to a in".split()
@@ -22,6 +24,13 @@ def prose(seed: int, n_words: int) -> str:
     return "\n".join(" ".join(words[start : start + 12]).capitalize() + "." for start in range(0, n_words, 12))
 
 
+def insulting(seed: int, n_words: int) -> str:
+    draw, words = Random(seed), prose(seed, n_words).split(" ")
+    for insult in draw.choices(INSULTS, k=2 + n_words // 100):
+        words.insert(draw.randrange(len(words)), insult)
+    return " ".join(words)
+
+
 def words_of(text: str | None) -> list[str]:
     """The words between ASCII white space, with A to Z in lower case."""
     return re.findall(r"[^\x20\x09-\x0D]+", fold_name(text or ""))

@@ -5,39 +5,17 @@ from random import Random
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from landfall.llm.bk_tree import BkTree
 from landfall.llm.embedding_dedup import CollisionSearch, embedding_components
 from landfall.llm.simhash import agreement_masks, drop_near_duplicates, fingerprint_components, simhash_components
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.plain import bits_apart, least_reachable, plain_fingerprint, signed
 
 VECTOR_SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
 
-def least_reachable(ids: list[int], is_linked: np.ndarray) -> list[int]:
-    least = np.array(ids)
-    while not np.array_equal(least, lower := np.where(is_linked, least, least[:, None]).min(axis=1)):
-        least = lower
-    return least.tolist()
-
-
-def bits_apart(left: list[int], right: list[int]) -> np.ndarray:
-    return np.bitwise_count((np.array(left)[:, None] ^ np.array(right)).view(np.uint64))
-
-
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def plain_fingerprint(text: str | None) -> int:
-    words = words_of(text)
-    shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
-    return signed(sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes)))
-
-
 def wandering_fingerprints(seed: int, count: int) -> list[int]:
     """Fingerprints that mostly lie zero to five bits from an earlier one, a third of them from the first."""
     draw, prints = Random(seed), [0, 2**64 - 1]

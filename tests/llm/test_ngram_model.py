@@ -1,7 +1,5 @@
 """The Kneser-Ney model, held against one counted in dictionaries."""
 
-import math
-from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -13,46 +11,8 @@ from landfall.llm.ngram_model import load_model, score_documents
 from landfall.llm.ngram_training import estimate_discounts, train_model
 from landfall.sources.task_folder import TaskFolder
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
-
-START, END = " start", " end"
-
-
-class PlainModel:
-    """Interpolated modified Kneser-Ney, as the textbook states it."""
-
-    def __init__(self, texts: list[str | None], order: int):
-        self.order = order
-        self.words = Counter(gram[-1] for text in texts for gram in self.grams(text))
-        self.followers, self.discounts = defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in self.grams(text))
-        for length in range(order, 0, -1):
-            self.discounts[length] = estimate_discounts(Counter(counts.values()))
-            for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
-            counts = Counter(gram[1:] for gram in counts)
-        self.sums = {
-            context: (sum(counts.values()), sum(self.discounts[len(context) + 1][min(n, 3)] for n in counts.values()))
-            for context, counts in self.followers.items()
-        }
-
-    def grams(self, text: str | None) -> list[tuple[str, ...]]:
-        tokens = [*[START] * (self.order - 1), *words_of(text), END]
-        return list(zip(*(tokens[skip:] for skip in range(self.order))))
-
-    def probability(self, gram: tuple[str, ...]) -> float:
-        lower = self.probability(gram[1:]) if gram[1:] else 1 / (len(self.words) + 1)
-        if gram[:-1] not in self.sums:
-            return lower
-        count, (total, set_aside) = self.followers[gram[:-1]].get(gram[-1], 0), self.sums[gram[:-1]]
-        return (count - self.discounts[len(gram)][min(count, 3)] + set_aside * lower) / total
-
-    def row(self, doc_id: int | None, text: str | None) -> tuple:
-        grams, room = self.grams(text), self.words.total() + len(self.words) + 1
-        counts = [self.words[gram[-1]] for gram in grams]
-        score = sum(math.log10(self.probability(gram)) for gram in grams)
-        add_one = sum(math.log10((count + 1) / room) for count in counts)
-        return doc_id, len(grams), sum(map(bool, counts)), add_one, score, 10 ** (-score / len(grams))
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.plain import PlainModel
 
 
 def chained_text(seed: int) -> str:

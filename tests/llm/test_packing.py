@@ -1,7 +1,6 @@
 """Sum-of-squares packing."""
 
-from collections import Counter, defaultdict
-from itertools import accumulate
+from collections import Counter
 from random import Random
 from zlib import crc32
 
@@ -13,17 +12,7 @@ from landfall.llm.queries import BYTE_TOKENIZER
 from landfall.llm.tokenizing import library_encoder, tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS
-
-
-def by_sequence(pieces: list, capacity: int) -> dict[int, list]:
-    """The pieces of each sequence in order, which must follow each other without a gap and fit."""
-    sequences = defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        sequences[piece.sequence_id].append(piece)
-    for members in sequences.values():
-        *offsets, total = accumulate((piece.length for piece in members), initial=0)
-        assert [piece.offset for piece in members] == offsets and total <= capacity
-    return sequences
+from tests.llm.plain import by_sequence
 
 
 def test_each_piece_goes_where_the_sum_of_squares_becomes_least():

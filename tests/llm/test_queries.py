@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from landfall.llm import queries, queries_sql
+from landfall.llm.__main__ import main
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.llm.test_near_duplicates import bits_apart, least_reachable, plain_fingerprint
-from tests.llm.test_ngram_model import PlainModel
-from tests.llm.test_packing import by_sequence
-from tests.llm.test_toxicity import LABEL_SCHEMA, insulting
+from tests.llm.corpus import LABEL_SCHEMA, ODD_ROWS, documents, insulting, prose
+from tests.llm.plain import PlainModel, bits_apart, by_sequence, least_reachable, plain_fingerprint
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +41,9 @@ def test_language_model_scores(spark, data_dir, texts):
     assert_rows(queries.language_model_scores(spark, data_dir), expected)
 
 
-def test_document_shards(spark, data_dir, texts):
-    placed = queries.document_shards(spark, data_dir).where("shard BETWEEN 0 AND 7 AND grown_shard IN (shard, 8)")
+def test_document_shards_from_the_command_line(spark, data_dir, texts, tmp_path):
+    main(["document_shards", data_dir, "--output", str(tmp_path / "shards")], spark)
+    placed = spark.read.parquet(str(tmp_path / "shards")).where("shard BETWEEN 0 AND 7 AND grown_shard IN (shard, 8)")
     expected = [(doc_id, len(text.encode()) + 1, crc32(text.encode()), "key") for doc_id, text in texts.items()]
     assert_rows(placed.select("doc_id", "size", "text_crc32", "law"), expected)
 

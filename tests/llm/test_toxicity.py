@@ -1,7 +1,6 @@
 """Toxicity scores. All insults and disguised spellings here are made up for the tests."""
 
 import math
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,17 +8,7 @@ from pyspark.sql import functions as F
 from landfall.llm.toxicity import Lexicon, Matcher, drop_toxic, score_toxicity
 from landfall.llm.toxicity_training import learn_lexicon
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose
-
-INSULTS = ["dimwit", "nitwit", "blockhead", "numbskull", "dummkopf", "crétin"]
-LABEL_SCHEMA = "doc_id bigint, toxic int"
-
-
-def insulting(seed: int, n_words: int) -> str:
-    draw, words = Random(seed), prose(seed, n_words).split(" ")
-    for insult in draw.choices(INSULTS, k=2 + n_words // 100):
-        words.insert(draw.randrange(len(words)), insult)
-    return " ".join(words)
+from tests.llm.corpus import LABEL_SCHEMA, ODD_ROWS, documents, insulting, prose
 
 
 @pytest.mark.parametrize(
