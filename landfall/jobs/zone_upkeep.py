@@ -32,13 +32,12 @@ class CompactedTable:
 
     def compact(self, objects: DataFrame, days: Collection[str] | None = None, prefix: str = SITES_PREFIX) -> None:
         """Replace all or some `YYYY/MM/DD` days by what the data files among `objects` hold. The files stay."""
-        day = F.col("day")
+        day = day_of_bucket(F.col("snapshot_hour"))
         files = data_files(objects, self.spec.name, prefix=prefix)
-        files = files.withColumn("day", day_of_bucket(F.col("snapshot_hour")))
         if days is not None:
             files = files.where(day.isin(*days))
         for piece in in_pieces(files.select(day).distinct()):
-            covered = [row.day for row in piece]
+            covered = [name for (name,) in piece]
             self._replace_days(files.where(day.isin(covered)), covered)
 
     def rows(self, days: Collection[str] | None = None) -> DataFrame:
@@ -51,7 +50,7 @@ class CompactedTable:
         return self._store.read(self._quarantines()).select(*self._ORIGIN, "fault.*")
 
     def _replace_days(self, files: DataFrame, covered: Collection[str]) -> None:
-        day, is_malformed = F.col("day"), F.col("fault").isNotNull()
+        day, is_malformed = day_of_bucket(F.col("snapshot_hour")), F.col("fault").isNotNull()
         records = read_by_name(files, self.spec.columns, self._integer_columns).select(
             *self.spec.columns,
             *self._ORIGIN,
@@ -96,7 +95,7 @@ def thin_out(
     working_copy: VersionedTable,
     prefix: str = SITES_PREFIX,
 ) -> None:
-    """Record the retention decisions for `objects`, then make `working_copy` hold the objects to keep and no others.
+    """Record the retention decisions for `objects`, then apply them to `working_copy`, a copy of the zone.
 
     The copy is divided by the day on which objects were stored. Only the days that lack a kept object are copied, and
     only those that lose one are rewritten, against a bounded piece of the list at a time, so no body is shuffled.
@@ -105,7 +104,7 @@ def thin_out(
     note, day = {"cutoff": utc_time(cutoff).isoformat()}, F.col("last_modified").cast("date").cast("string")
     if decisions.note != note:
         decisions.replace(retention_decisions(objects, cutoff, prefix), note=note)
-    kept = decisions.read().where(F.col("action") == "keep").select("object_key")
+    kept, deleted = (decisions.read().where(F.col("action") == action) for action in ("keep", "delete"))
 
     lacking = objects.select("object_key", "last_modified").join(kept, "object_key", "left_semi")
     if working_copy.exists:
@@ -113,7 +112,7 @@ def thin_out(
     for piece in in_pieces(lacking.select(day).distinct()):
         working_copy.replace_partitions(objects.where(day.isin([name for (name,) in piece])), day)
 
-    doomed = working_copy.read().select(day.alias("day"), "object_key").join(kept, "object_key", "left_anti")
+    doomed = working_copy.read().select(day.alias("day"), "object_key").join(deleted, "object_key", "left_semi")
     for piece in filter(None, in_pieces(doomed.orderBy("day"))):
         days = {row.day for row in piece}
         keys = F.broadcast(control_frame(working_copy.spark, ([row.object_key] for row in piece), "object_key string"))

@@ -13,6 +13,8 @@ from landfall.workspace import fits_broadcast
 
 SALTS = 1024
 
+_SALT = "_piece_of_group"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by `order`, in which null is least. A task sends on one row per key."""
@@ -29,9 +31,9 @@ def with_group_aggregate(
     `salt_by` is a column that varies within a group. It spreads the group over up to `SALTS` tasks.
     """
     salted = _salted(rows, salt_by)
-    pieces = salted.groupBy(*keys, "salt").agg(aggregate(value).alias(name))
+    pieces = salted.groupBy(*keys, _SALT).agg(aggregate(value).alias(name))
     totals = pieces.withColumn(name, aggregate(name).over(Window.partitionBy(*keys)))
-    return salted.join(totals, [*keys, "salt"]).drop("salt")
+    return salted.join(totals, [*keys, _SALT]).drop(_SALT)
 
 
 def with_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Column | str) -> DataFrame:
@@ -43,8 +45,8 @@ def with_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by:
     if rows.isStreaming or fits_broadcast(facts):
         return rows.join(facts, list(keys), "left")
     salted = _salted(rows, salt_by)
-    copies = salted.select(*keys, "salt").distinct().join(facts, list(keys))
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+    copies = salted.select(*keys, _SALT).distinct().join(facts, list(keys))
+    return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
 def with_running_total(
@@ -61,4 +63,4 @@ def with_running_total(
 
 
 def _salted(rows: DataFrame, salt_by: Column | str) -> DataFrame:
-    return rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
