@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from xxhash import xxh3_128_hexdigest
@@ -14,6 +15,8 @@ from landfall.sources.task_folder import TaskFolder
 
 _MAGIC = b"HASHARR1"
 _BUCKET_KEYS = 16
+# Few enough for a search to stay in the processor's cache.
+_KEYS_AT_ONCE = 8192
 _RARE = 255
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -36,9 +39,8 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of such a table, told apart by their keys, and which of them each row is."""
-    coded = pa.array(row_keys(columns)).dictionary_encode()
-    codes = coded.indices.to_numpy()
-    places = np.empty(len(coded.dictionary), np.int64)
+    codes, keys = pd.factorize(row_keys(columns))
+    places = np.empty(len(keys), np.int64)
     places[codes] = np.arange(len(codes))
     return columns.take(places, axis=1), codes
 
@@ -82,16 +84,17 @@ class HashArray(NamedTuple):
 
     def find(self, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Which of the keys are stored, and their `width` columns of counts, by a binary search of their buckets."""
+        if not len(self.tails):
+            return np.empty(0, np.int64), np.empty((width, 0), np.int64)
         buckets, tails = _split(keys, len(self.directory).bit_length() - 1, self.tails.dtype)
-        first, last = self.directory[buckets].astype(np.int64), self.directory[buckets + 1].astype(np.int64) - 1
-        found = np.flatnonzero(first <= last)
-        places, last, tails = first[found], last[found], tails[found]
-        for power in reversed(range(int((last - places).max(initial=0)).bit_length())):
-            probes = np.minimum(places + (1 << power), last)
-            places += (probes - places) * (self.tails[probes] <= tails)
-        is_stored = self.tails[places] == tails
-        found, places = found[is_stored], places[is_stored]
-        codes = self.codes[places].astype(np.int64)
+        first, stop = (self.directory.take(buckets + step).astype(np.int64) for step in (0, 1))
+        places, last = first.copy(), stop - 1
+        for power in reversed(range(int((last - first).max(initial=0)).bit_length())):
+            steps = np.minimum(last - places, 1 << power)
+            places += steps * (self.tails.take(places + steps) <= tails)
+        found = np.flatnonzero((self.tails.take(places, mode="clip") == tails) & (first < stop))
+        places = places.take(found)
+        codes = self.codes.take(places).astype(np.int64)
         rare = np.flatnonzero(codes == _RARE)
         codes[rare] += np.searchsorted(self.rare_places, places[rare].astype(self.rare_places.dtype))
         return found, self.values.reshape(width, -1).take(codes, axis=1)
@@ -115,8 +118,11 @@ class HashTable:
         for shard, run in runs(shards[order]):
             if shard not in self._mapped:
                 self._mapped[shard] = HashArray(*load_arrays(_MAGIC, _memory_map(self.folder, self._file(shard))))
-            found, values = self._mapped[shard].find(keys[order[run]], self.width)
-            counts[:, order[run][found]] = values
+            for start in range(run.start, run.stop, _KEYS_AT_ONCE):
+                asked = order[start : min(start + _KEYS_AT_ONCE, run.stop)]
+                found, values = self._mapped[shard].find(keys.take(asked), self.width)
+                for column, found_values in zip(counts, values):
+                    column.put(asked.take(found), found_values)
         return counts
 
     def _file(self, shard: int) -> str:

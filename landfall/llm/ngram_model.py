@@ -139,7 +139,7 @@ class _Scorer:
     def _probabilities(self, tokens: Tokens, word_ids: np.ndarray) -> np.ndarray:
         """Each token's probability, from equal shares for all words and the unknown one up to the longest context.
 
-        A context or n-gram can only be stored if the shorter one that ends it is, so only those are looked up.
+        Single words are looked up once each, and a longer entry only if the shorter one that ends it is stored.
         """
         model, windows = self.model, tokens.windows(word_ids, self.model.order)
         if not model.n_tokens:
@@ -147,8 +147,11 @@ class _Scorer:
         (counts,) = self._lookup(self.grams, word_ids[None])
         chances = self._interpolated(1, counts, model.empty_context, 1 / (model.n_words + 1))[tokens.codes]
         places, counts = np.arange(len(chances)), counts[tokens.codes]
+        previous = tokens.windows(np.arange(1, len(word_ids) + 1), 2)[0]
+        context = self._lookup(self.contexts, np.append(_START_ID, word_ids)[None]).take(previous, axis=1)
         for length in range(2, model.order + 1):
-            context = self._lookup(self.contexts, windows[-length:-1].take(places, axis=1))
+            if length > 2:
+                context = self._lookup(self.contexts, windows[-length:-1].take(places, axis=1))
             is_known = context[0] > 0
             places, counts, context = places[is_known], counts[is_known], context.compress(is_known, axis=1)
             counts[counts > 0] = self._lookup(self.grams, windows[-length:].take(places[counts > 0], axis=1))[0]
