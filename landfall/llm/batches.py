@@ -35,6 +35,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
         cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -58,7 +59,7 @@ def cut_bytes(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def narrowed(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the narrowest unsigned type that holds them."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
 
 
 def dump_arrays(magic: bytes, arrays: Sequence[np.ndarray]) -> Iterator[bytes]:

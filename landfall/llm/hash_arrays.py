@@ -23,10 +23,10 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def row_keys(columns: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of a table that is given as one array of signed 64-bit integers per column."""
+    """A 64-bit hash of each row of a table that is given as one array of non-negative integers per column."""
     keys = np.ones(columns.shape[1], np.uint64)
     for column in columns:
-        keys += column.view(np.uint64)
+        np.add(keys, column, out=keys, dtype=np.uint64, casting="unsafe")
         keys *= _SPREAD
         keys ^= keys >> np.uint64(32)
     return keys * _SPREAD

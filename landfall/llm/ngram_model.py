@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
-from landfall.llm.batches import offsets_of, slices
+from landfall.llm.batches import narrowed, offsets_of, slices
 from landfall.llm.columns import id_and_text
 from landfall.llm.hash_arrays import HashTable, row_keys, shard_of
 from landfall.sources import files
@@ -24,6 +24,7 @@ from landfall.sources.task_folder import TaskFolder
 
 MODEL_FILE = "model.json"
 
+_SCORED_BYTES = 2 << 20
 _START_ID = 0
 # No word holds a space, so one can stand for the end of a text.
 _END = b" "
@@ -53,7 +54,7 @@ class Tokens(NamedTuple):
 
     def windows(self, word_ids: np.ndarray, order: int) -> np.ndarray:
         """By column, the ids of the n-gram that ends at each token. Start tokens fill the places before a text."""
-        ids = word_ids[self.codes]
+        ids = narrowed(word_ids)[self.codes]
         place_in_text = np.arange(len(ids)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
         shifted = (np.where(place_in_text >= back, np.roll(ids, back), _START_ID) for back in reversed(range(order)))
         return np.stack(list(shifted))
@@ -108,7 +109,7 @@ def score_documents(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SCORED_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], **scorer.scores(Tokens.of(batch["text"]))})
 
     return id_and_text(docs, id_col, text_col).mapInArrow(score, _SCORE_SCHEMA)

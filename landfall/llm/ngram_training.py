@@ -110,9 +110,7 @@ def _store_ngrams(texts: DataFrame, model: NgramModel) -> list[Row]:
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = model.table("words")
         for batch in slices(batches, "text"):
-            tokens = Tokens.of(batch["text"])
-            windows = tokens.windows(model.word_ids(words, tokens)[0], model.order)
-            yield _send(longest, *packets.tally(windows, [np.ones(windows.shape[1])]))
+            yield _send(longest, *_count_windows(model, words, Tokens.of(batch["text"])))
 
     def store_grams(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[1].as_py()
@@ -123,7 +121,7 @@ def _store_ngrams(texts: DataFrame, model: NgramModel) -> list[Row]:
             yield packets.pack(_SPECTRUM, np.full(classes.shape[1], shard), classes, sizes)
             followers = counts[0], counts[0] == 1, counts[0] == 2, counts[0] > 2
             yield _send(model.table("contexts", length - 1), *packets.tally(ids[:-1], followers))
-            ids, counts = packets.tally(ids[1:], [np.ones(ids.shape[1])])
+            ids, counts = packets.tally(ids[1:])
         yield _send(model.table("grams"), ids, counts)
 
     def store_sums(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +156,10 @@ def _by_shard(sent: DataFrame, tables: list[HashTable]):
     return sent.groupBy("table", "shard")
 
 
+def _count_windows(model: NgramModel, words: HashTable, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    return packets.tally(tokens.windows(model.word_ids(words, tokens)[0], model.order))
+
+
 def _send(table: HashTable, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return packets.pack(table.name, home_shards(table, ids), ids, counts)
 
@@ -170,4 +172,4 @@ def _spectrum(length: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spectrum_rows(classes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([*classes, *sizes], names=["length", "count", "n_grams", "total"])
+    return pa.record_batch([*classes.astype(np.int64), *sizes], names=["length", "count", "n_grams", "total"])

@@ -18,8 +18,8 @@ _MERGE_ROWS = 1 << 20
 _SORT_BITS = 20
 
 
-def tally(ids: np.ndarray, counts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of `ids`, and for each of them the sums of the columns of `counts`."""
+def tally(ids: np.ndarray, counts: Iterable[np.ndarray | None] = (None,)) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of `ids`, and for each of them the sums of the columns of `counts`, or how often it occurs."""
     distinct, codes = distinct_rows(ids)
     return distinct, np.array([np.bincount(codes, column, distinct.shape[1]) for column in counts], np.int64)
 
@@ -28,9 +28,9 @@ def pack(table: str, shards: np.ndarray, ids: np.ndarray, counts: np.ndarray) ->
     """One packet for each shard that rows go to. Rows are roughly sorted and stored byte by byte, to compress well."""
     ranks = shards.astype(np.uint64)
     for column in ids[:2]:
-        ranks = ranks << np.uint64(_SORT_BITS) | column.clip(max=2**_SORT_BITS - 1).view(np.uint64)
+        ranks = ranks << np.uint64(_SORT_BITS) | column.astype(np.uint64).clip(max=2**_SORT_BITS - 1)
     order = np.argsort(ranks)
-    rows = narrowed(np.concatenate([ids, counts])).take(order, axis=1)
+    rows = _side_by_side(ids, counts).take(order, axis=1)
     planes = rows.view(np.uint8).reshape(*rows.shape, rows.itemsize).transpose(0, 2, 1)
     compressor = zstandard.ZstdCompressor(level=1)
     packets = [
@@ -47,7 +47,7 @@ def merge(packets: Iterable[pa.RecordBatch], n_ids: int, n_counts: int) -> tuple
     held, waiting = [np.empty((n_ids + n_counts, 0), np.uint8)], 0
 
     def total() -> tuple[np.ndarray, np.ndarray]:
-        rows = np.concatenate(held, axis=1, dtype=np.int64, casting="unsafe")
+        rows = np.concatenate(held, axis=1)
         return tally(rows[:n_ids], rows[n_ids:])
 
     for batch in packets:
@@ -58,10 +58,14 @@ def merge(packets: Iterable[pa.RecordBatch], n_ids: int, n_counts: int) -> tuple
                 held.append(items.view(f"u{items.shape[2]}")[..., 0])
                 waiting += n_rows
             if waiting > max(_MERGE_ROWS, held[0].shape[1]):
-                held, waiting = [narrowed(np.concatenate(total()))], 0
+                held, waiting = [_side_by_side(*total())], 0
     return total()
 
 
+def _side_by_side(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([narrowed(ids), narrowed(counts)])
+
+
 def _compressed(planes: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """One frame with a block per plane, so that each plane gets a code that suits its bytes."""
     stream = compressor.compressobj(planes.size)
