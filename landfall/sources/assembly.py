@@ -1,10 +1,11 @@
 """Joining the parts of a parallel write into one file, without decoding a row."""
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources import files
 from landfall.sources.task_folder import TaskFolder
@@ -28,16 +29,29 @@ def concatenate(spark: SparkSession, folder: str, parts: Mapping[str, int], targ
 
 
 def _copy_to_offsets(spark: SparkSession, store: TaskFolder, parts: Mapping[str, int], target: str) -> None:
-    def copy(part: Row) -> None:
+    def copy(name: str, offset: int) -> None:
         with open(os.open(store.path(target), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as whole:
-            whole.seek(part.offset)
-            whole.writelines(store.chunks(part.name))
+            whole.seek(offset)
+            whole.writelines(store.chunks(name))
 
-    control_frame(spark, zip(parts, accumulate(parts.values(), initial=0)), "name string, offset bigint").foreach(copy)
+    offsets = accumulate(parts.values(), initial=0)
+    _in_tasks(copy, control_frame(spark, zip(parts, offsets), "name string, offset bigint"))
 
 
 def _copy_in_order(spark: SparkSession, store: TaskFolder, parts: Sequence[str], target: str) -> None:
-    def copy(listing: Row) -> None:
-        store.put(target, (chunk for name in listing.names for chunk in store.chunks(name)))
+    def copy(names: Sequence[str]) -> None:
+        store.put(target, (chunk for name in names for chunk in store.chunks(name)))
 
-    control_frame(spark, [[parts]], "names array<string>").foreach(copy)
+    _in_tasks(copy, control_frame(spark, [[parts]], "names array<string>"))
+
+
+def _in_tasks(action: Callable, arguments: DataFrame) -> None:
+    """Call `action` with each row. Unlike `foreach`, this shares its Python workers with the library's other tasks."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(**row)
+            yield batch
+
+    arguments.mapInArrow(act, arguments.schema).write.format("noop").mode("overwrite").save()
