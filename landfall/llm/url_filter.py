@@ -1,11 +1,12 @@
 """Judging URLs by a list of host and path rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those that are confident enough,
-and that no shorter rule makes needless, are matched through an inverted index.
+FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Each is then counted in all
+labelled URLs, and is a rule if it is confident enough and no shorter rule makes it needless. Both that count and the
+judging of URLs find a URL's combinations through an inverted index.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,12 +17,11 @@ from pyspark.sql import functions as F
 from landfall.functions.text import fold_case, fold_name, named
 from landfall.llm.columns import columns_except, text_or_empty
 from landfall.operators.groups import with_lookup
-from landfall.workspace import materialize, scratch_scope
+from landfall.workspace import collect_control, materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
-_BLOCKED = "label:blocked"
 
 
 class ListRule(NamedTuple):
@@ -88,56 +88,74 @@ def mine_rules(
     min_blocked: int = 5,
     min_confidence: float = 0.95,
     tokens_per_url: int = 8,
-    max_rules: int = 50_000,
 ) -> list[MinedRule]:
     """The rules that the distinct labelled URLs support, best first; rows with a null URL or label are ignored.
 
     A rule needs `min_blocked` blocked URLs, and `min_support` of all. FP-growth lists every subset of a frequent
-    combination, so it learns from each URL's `tokens_per_url` most suspect tokens; matching uses them all. The model
-    keeps the `max_rules` best rules, which bounds what is sent to the tasks.
+    combination, so it proposes them from each blocked URL's `tokens_per_url` most suspect tokens. That bounds what is
+    collected and sent to tasks by 2^`tokens_per_url` / `min_support` combinations, however many URLs there are. Support
+    and confidence are exact: they are counted on all tokens of all labelled URLs.
     """
     examples = labelled.select(named(url_col).alias("url"), named(label_col).cast("boolean").alias("blocked"))
     with scratch_scope():
         examples = materialize(examples.dropna().distinct(), "examples")
-        n_examples = examples.count()
-        least = max(min_blocked, min_support * n_examples, 1)
-        if n_examples < least:
+        least = max(min_blocked, min_support * examples.count(), 1)
+        baskets = materialize(_baskets(examples, least), "baskets")
+        suspect = baskets.where("blocked").select(F.slice("tokens", 1, tokens_per_url).alias("items"))
+        n_suspect = suspect.count()
+        if not n_suspect:
             return []
-        baskets = materialize(_baskets(examples, least, tokens_per_url), "baskets")
-        n_baskets = baskets.count()
-        if not n_baskets:
-            return []
-        model = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets)
-        itemsets = materialize(model.freqItemsets.select(F.sort_array("items").alias("tokens"), "freq"), "itemsets")
-        rules = _shortest(_confident(itemsets, least, min_confidence))
-        best = rules.orderBy(F.desc("confidence"), F.desc("n_blocked"), "tokens").take(max_rules)
-    return [MinedRule(frozenset(row.tokens), row.confidence, row.n_blocked) for row in best]
+        frequent = FPGrowth(minSupport=(least - 0.5) / n_suspect).fit(suspect).freqItemsets
+        proposed = [frozenset(row["items"]) for row in collect_control(frequent, "frequent token combinations")]
+        measured = _measured(proposed, baskets)
+    rules = {rule.tokens: rule for rule in measured if rule.n_blocked >= least and rule.confidence >= min_confidence}
+    shortest = (rule for tokens, rule in rules.items() if not any(tokens - {token} in rules for token in tokens))
+    return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.n_blocked, sorted(rule.tokens)))
+
+
+class _TokenIndex:
+    """An inverted index of token combinations, each of which is listed under its least used token only."""
 
+    def __init__(self, combinations: Sequence[frozenset[str]]):
+        uses = Counter(token for tokens in combinations for token in tokens)
+        self._by_token = defaultdict(list)
+        for number, tokens in enumerate(combinations):
+            self._by_token[min(sorted(tokens), key=uses.get)].append((number, tokens))
 
-def _baskets(examples: DataFrame, least: float, tokens_per_url: int) -> DataFrame:
-    """For each example, its label and those of its tokens that enough blocked URLs have, most often blocked first."""
+    def within(self, tokens: Sequence[str]) -> list[int]:
+        """The numbers of the combinations that a URL has all tokens of."""
+        has = set(tokens)
+        return [number for token in has for number, needed in self._by_token.get(token, ()) if needed <= has]
+
+
+def _baskets(examples: DataFrame, least: float) -> DataFrame:
+    """For each example, its label and those of its `tokens` that enough blocked URLs have, most often blocked first."""
     tokens = examples.select("url", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
     counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("n_blocked"), F.count("url").alias("n"))
     rank = (-F.col("n_blocked") / F.col("n")).alias("rank")
     frequent = materialize(counts.where(F.col("n_blocked") >= least).select("token", rank), "tokens")
     ranked = with_lookup(tokens, frequent, ["token"], "url").dropna(subset="rank")
-    suspect = F.slice(F.sort_array(F.collect_list(F.struct("rank", "token")))["token"], 1, tokens_per_url)
-    items = F.when(F.col("blocked"), F.array_append(suspect, _BLOCKED)).otherwise(suspect)
-    return ranked.groupBy("url", "blocked").agg(items.alias("items")).select("items")
+    suspect_first = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
+    return ranked.groupBy("url", "blocked").agg(suspect_first.alias("tokens")).drop("url")
 
 
-def _confident(itemsets: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    blocked = itemsets.where(F.array_contains("tokens", _BLOCKED) & (F.col("freq") >= least))
-    causes = blocked.select(F.array_remove("tokens", _BLOCKED).alias("tokens"), F.col("freq").alias("n_blocked"))
-    rules = causes.join(itemsets, "tokens").withColumn("confidence", F.col("n_blocked") / F.col("freq"))
-    return rules.where(F.col("confidence") >= min_confidence)
+def _measured(combinations: Sequence[frozenset[str]], baskets: DataFrame) -> list[MinedRule]:
+    """Each combination with its support and confidence. Equal baskets are looked up once, and tasks send only sums."""
+    index = _TokenIndex(combinations)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_all, in_blocked = Counter(), Counter()
+        for basket in (basket for batch in batches for basket in batch.to_pylist()):
+            for number in index.within(basket["tokens"]):
+                in_all[number] += basket["n"]
+                in_blocked[number] += basket["n_blocked"]
+        if in_all:
+            yield pa.record_batch({"number": [*in_all], "n": [*in_all.values()], "n_blocked": [*in_blocked.values()]})
 
-def _shortest(rules: DataFrame) -> DataFrame:
-    """The rules that are no rules any more once any of their tokens is left out."""
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
-    needless = rules.select("tokens", shorter.alias("rest")).join(rules.select(F.col("tokens").alias("rest")), "rest")
-    return rules.join(needless, "tokens", "left_anti")
+    distinct = baskets.groupBy("tokens").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("n_blocked"))
+    partial = distinct.mapInArrow(count, "number bigint, n bigint, n_blocked bigint")
+    totals = collect_control(partial.groupBy("number").sum("n", "n_blocked"), "frequent token combinations")
+    return [MinedRule(combinations[number], n_blocked / n, n_blocked) for number, n, n_blocked in totals]
 
 
 def _longest_listed_rule(host: Column, path: Column, listed: Sequence[ListRule]) -> Column:
@@ -152,19 +170,13 @@ def _longest_listed_rule(host: Column, path: Column, listed: Sequence[ListRule])
 
 
 def _best_mined_rule(tokens: Column, mined: Sequence[MinedRule]) -> Column:
-    """The first rule whose tokens a URL all has, as text. Each rule is indexed under its least used token only."""
-    uses = Counter(token for rule in mined for token in rule.tokens)
-    index = defaultdict(list)
-    for rank, rule in enumerate(mined):
-        index[min(sorted(rule.tokens), key=uses.get)].append((rank, rule.tokens))
+    """The first rule whose tokens a URL all has, as text."""
+    index = _TokenIndex([rule.tokens for rule in mined])
     names = [" ".join(sorted(rule.tokens)) for rule in mined]
 
-    def best(has: set[str]) -> str | None:
-        ranks = [rank for token in has for rank, needed in index.get(token, ()) if needed <= has]
-        return names[min(ranks)] if ranks else None
-
     @F.arrow_udf("string")
     def mined_rule(lists: pa.Array) -> pa.Array:
-        return pa.array([best(set(found)) for found in lists.to_pylist()], pa.string())
+        fitting = map(index.within, lists.to_pylist())
+        return pa.array([names[min(ranks)] if ranks else None for ranks in fitting], pa.string())
 
     return mined_rule(tokens)

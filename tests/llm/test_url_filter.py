@@ -68,3 +68,17 @@ def test_without_blocked_examples_there_are_no_rules(spark):
     nothing = spark.createDataFrame([], LABELLED)
     assert mine_rules(nothing) == judge_urls(nothing, []).collect() == []
     assert mine_rules(spark.createDataFrame([(f"https://a.test/{n}", False) for n in range(50)], LABELLED)) == []
+
+
+def test_confidence_counts_the_tokens_that_did_not_fit_a_basket(spark):
+    crowded = "/".join(map("".join, combinations("abcde", 2)))
+    rows = [
+        *((f"https://casino/{crowded}/{n}", True) for n in range(200)),
+        *((f"https://shop/pills/{n}", True) for n in range(20)),
+        *((f"https://chemist/pills/{n}", False) for n in range(20)),
+        *((f"https://shop/{crowded}/{n}", False) for n in range(40)),
+    ]
+    assert mine_rules(spark.createDataFrame(rows, LABELLED)) == [
+        (frozenset(["host:casino"]), 1, 200),
+        (frozenset(["host:shop", "path:pills"]), 1, 20),
+    ]
