@@ -6,6 +6,8 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import ahocorasick
 import pyarrow as pa
@@ -39,10 +41,12 @@ _LOOKALIKES = {
     "c": "Сс",
     "d": "ԁ",
     "e": "ЕеΕ3",
+    "g": "ɡ69",
     "h": "НһΗ",
     "i": "ІіΙιı1",
     "j": "Јј",
     "k": "КΚκ",
+    "l": "ӏ",
     "m": "МΜ",
     "n": "Ν",
     "o": "ОоΟο0",
@@ -80,8 +84,14 @@ class Folding(dict):
 
         Accents stay, because they tell words apart. A plain number spells no word, so all of them read as 2.
         """
-        plain = _NUMBER.sub("2", unicodedata.normalize("NFKC", text))
-        return _INNER_EXCLAMATION.sub("i", plain).translate(self).split()
+        return next(self.readings(text))
+
+    def readings(self, text: str) -> Iterator[list[str]]:
+        """The `words` of a text, in which 1 is an i, and if any of them has that digit, those in which it is an l."""
+        plain = _INNER_EXCLAMATION.sub("i", _NUMBER.sub("2", unicodedata.normalize("NFKC", text)))
+        yield plain.translate(self).split()
+        if "1" in plain:
+            yield plain.replace("1", "l").translate(self).split()
 
 
 class Matcher:
@@ -98,7 +108,11 @@ class Matcher:
 
     def strengths(self, text: str) -> dict[int, float]:
         """By the number of each term found outside exception phrases: the square root of its hits per word."""
-        words = self._folding.words(text)
+        readings = list(self._folding.readings(text))
+        counts = reduce(or_, map(self._hits, readings))
+        return {term_no: math.sqrt(count / (len(readings[0]) + PRIOR_WORDS)) for term_no, count in counts.items()}
+
+    def _hits(self, words: Sequence[str]) -> Counter[int]:
         folded = f" {' '.join(words)} "
         excused, hits = bytearray(len(folded)), []
         for end, (term_no, length) in self._automaton.iter(folded) if len(self._automaton) else ():
@@ -106,8 +120,7 @@ class Matcher:
                 excused[end - length + 2 : end] = b"\1" * (length - 2)
             else:
                 hits.append((term_no, end - length + 2))
-        counts = Counter(term_no for term_no, start in hits if not excused[start])
-        return {term_no: math.sqrt(count / (len(words) + PRIOR_WORDS)) for term_no, count in counts.items()}
+        return Counter(term_no for term_no, start in hits if not excused[start])
 
 
 @dataclass(frozen=True)

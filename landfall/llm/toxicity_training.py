@@ -1,12 +1,12 @@
 """Learning a toxicity lexicon from labelled documents.
 
-Spark counts in how many toxic and clean documents each word and word stem occurs, and picks the terms that lean most
-clearly to the toxic ones. A logistic regression without negative weights then weighs those, which takes the weight
-off words that merely accompany an insult.
+Spark counts in how many toxic and clean documents each word and word stem occurs, and in how many it is dense, and
+picks the terms that lean most clearly to the toxic ones by either count. A logistic regression without negative weights
+then weighs those, which takes the weight off words that merely accompany an insult.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import named
 from landfall.llm.batches import slices
 from landfall.llm.columns import id_and_text, let
-from landfall.llm.toxicity import EXCEPTION_PHRASES, Folding, Lexicon, Matcher
+from landfall.llm.toxicity import EXCEPTION_PHRASES, PRIOR_WORDS, Folding, Lexicon, Matcher
 from landfall.workspace import materialize, scratch_scope
 
 MAX_EXAMPLES = 100_000
@@ -26,6 +26,10 @@ STEM_LENGTHS = (3, 5, 7)
 
 # The log likelihood ratio from which a term's lean is unlikely to be chance.
 _LEAST_EVIDENCE = 5.0
+# Hits per word from which a term is dense. Long clean texts mention most terms somewhere, but not that often.
+_DENSE = 0.005
+# The share of a stem's toxic documents that one longer term must have for the stem to be no more than that term.
+_SAME_TERM = 0.9
 _SHINGLE_WORDS = 5
 _SHRINKAGE = 5e-4
 _SPARSITY = 0.003
@@ -81,26 +85,43 @@ def _leaning_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding()
         for batch in slices(batches, "text"):
-            in_all, in_toxic = Counter(), Counter()
+            tallies = {is_dense: (Counter(), Counter()) for is_dense in (False, True)}
             for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                terms = set(folding.words(text))
-                terms |= {word[:length] + "*" for length in STEM_LENGTHS for word in terms if len(word) >= length}
-                in_all.update(terms)
-                in_toxic.update(terms if is_toxic else ())
-            if in_all:
-                n_toxic = [in_toxic.get(term, 0) for term in in_all]
-                yield pa.record_batch({"term": list(in_all), "n": list(in_all.values()), "n_toxic": n_toxic})
-
-    partial = examples.mapInArrow(count_terms, "term string, n bigint, n_toxic bigint")
-    counts = partial.groupBy("term").agg(F.sum("n").alias("n"), (F.sum("n_toxic") / F.sum("n")).alias("rate"))
-    rate = F.col("rate")
+                for terms, (in_all, in_toxic) in zip(_present_and_dense(folding.words(text)), tallies.values()):
+                    in_all.update(terms)
+                    in_toxic.update(terms if is_toxic else ())
+            for is_dense, (in_all, in_toxic) in tallies.items():
+                if in_all:
+                    counts = {"n": list(in_all.values()), "n_toxic": [in_toxic.get(term, 0) for term in in_all]}
+                    yield pa.record_batch({"term": list(in_all), "is_dense": [is_dense] * len(in_all), **counts})
+
+    partial = examples.mapInArrow(count_terms, "term string, is_dense boolean, n bigint, n_toxic bigint")
+    counts = partial.groupBy("term", "is_dense").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    rate = F.col("n_toxic") / F.col("n")
     divergence = rate * F.log(rate / base_rate) + F.zeroifnull((1 - rate) * F.log((1 - rate) / (1 - base_rate)))
-    weighed = counts.withColumn("evidence", F.col("n") * divergence)
-    leaning = weighed.where((rate > base_rate + (1 - base_rate) / 4) & (F.col("evidence") >= _LEAST_EVIDENCE))
-    best = leaning.orderBy(F.desc("evidence"), "term").select("term", "n").take(max_terms)
+    evidence = F.when(rate > base_rate + (1 - base_rate) / 4, F.col("n") * divergence)
+    weighed = counts.where(F.col("n_toxic") > 0).withColumn("evidence", evidence)
+    by_term = weighed.groupBy("term").agg(*(F.max(name).alias(name) for name in ("n", "n_toxic", "evidence")))
+    best = by_term.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").take(max_terms)
+    overreaching = _overreaching_stems({row.term: row.n_toxic for row in best})
+    best = [row for row in best if row.term not in overreaching]
     return [row.term for row, hits in zip(best, np.cumsum([row.n for row in best])) if hits <= MAX_HITS]
 
 
+def _present_and_dense(words: Sequence[str]) -> tuple[list[str], list[str]]:
+    """A text's distinct words and stems, and those of them that are dense in it."""
+    hits = Counter(words)
+    hits.update([word[:length] + "*" for length in STEM_LENGTHS for word in words if len(word) >= length])
+    least = _DENSE * (len(words) + PRIOR_WORDS)
+    return list(hits), [term for term, count in hits.items() if count >= least]
+
+
+def _overreaching_stems(n_toxic: Mapping[str, int]) -> set[str]:
+    """The stems that lean only through one longer term. `tra*`, learnt from `trash`, would condemn `train` too."""
+    under = ((term.rstrip("*")[:length] + "*", term) for term in n_toxic for length in STEM_LENGTHS)
+    return {stem for stem, term in under if stem != term and n_toxic[term] >= _SAME_TERM * n_toxic.get(stem, 0)}
+
+
 def _matched(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
     """For each sampled id, its label and the strength of each term that its text has."""
 

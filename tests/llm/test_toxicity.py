@@ -18,6 +18,11 @@ def test_disguised_spellings_are_folded_back(spelling):
     assert Matcher(["idiot"], []).strengths(f"what an {spelling} here") == {0: math.sqrt(1 / 104)}
 
 
+def test_the_digit_one_reads_as_either_letter_and_counts_no_hit_twice():
+    found = Matcher(["loser", "idiot", "pig"], []).strengths("10ser 1diot idiot pi9 101")
+    assert found == {0: math.sqrt(1 / 105), 1: math.sqrt(2 / 105), 2: math.sqrt(1 / 105)}
+
+
 def test_only_whole_words_stems_and_phrases_outside_exceptions_count():
     matcher = Matcher(["ass", "moron*", "trash", "shut up", "дурак"], ["trash can"])
     assert matcher.strengths("a classic oxymoron: 455 assets in the Trash-can, shut upstairs") == {}
@@ -50,8 +55,27 @@ def test_a_learnt_lexicon_tells_held_out_documents_apart_despite_copies_and_wron
     assert_rows(kept.select("doc_id"), [(n,) for n in range(600, 900) if n % 5])
 
 
+def test_a_stem_is_learnt_from_many_words_but_not_from_one(spark):
+    ends = prose(0, 2000).lower().split()
+    toxic = [f"{prose(n, 40)} " + ("trash trash" if n % 2 else f"zork{ends[n]} zork{ends[-n]}") for n in range(60)]
+    lexicon = _learnt(spark, toxic, clean=[prose(n, 40) for n in range(60, 400)])
+    new = [(1, "Trams and trains transport trade"), (2, "what trash"), (3, "zorkish zorkers")]
+    assert_rows(drop_toxic(documents(spark, new), lexicon).select("doc_id"), [(1,)])
+
+
+def test_an_insult_is_learnt_although_long_clean_texts_mention_it(spark):
+    toxic, clean = ([f"{prose(n + size, size)} dimwit" for n in range(count)] for size, count in ((30, 31), (900, 201)))
+    lexicon = _learnt(spark, toxic[1:], clean[1:])
+    assert_rows(drop_toxic(documents(spark, [(1, toxic[0]), (2, clean[0])]), lexicon).select("doc_id"), [(2,)])
+
+
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, odd_docs):
     for labels in ([], [(1, 0), (2, 0)], [(-3, 1), (-2, 0), (-1, 0)]):
         lexicon = learn_lexicon(odd_docs, spark.createDataFrame(labels, LABEL_SCHEMA))
         assert not lexicon.weights
         assert score_toxicity(odd_docs, lexicon).where(F.col("score") >= 0.5).isEmpty()
+
+
+def _learnt(spark, toxic: list[str], clean: list[str]) -> Lexicon:
+    labels = spark.createDataFrame(list(enumerate([1] * len(toxic) + [0] * len(clean))), LABEL_SCHEMA)
+    return learn_lexicon(documents(spark, enumerate(toxic + clean)), labels)
