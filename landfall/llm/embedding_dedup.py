@@ -3,7 +3,8 @@
 Unit vectors are projected onto many random lines, and each line is sorted. A vector collides with those in a window
 centred on it, and pairs with enough collisions have their cosine verified. Counting is quadratic, so it runs within
 cells of bounded size, into which random hyperplanes deal each label's vectors in several independent passes. Both the
-number of passes and the collisions needed are calibrated to the allowed chance of missing a pair.
+number of passes and the collisions needed are calibrated to the allowed chance of missing a pair. The passes shuffle
+only a vector's projections, one byte each; the vector itself goes only where it has a candidate to verify.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import named
+from landfall.llm.batches import joined_bytes
 from landfall.llm.blocks import in_blocks, least_linked
 from landfall.operators.components import follower_roots
 from landfall.operators.groups import with_group_aggregate, with_lookup
@@ -25,7 +27,11 @@ from landfall.workspace import materialize
 
 # Half a window, in standard deviations of the projected difference of two vectors right at the threshold.
 _WINDOW_SIGMAS = 2.0
+# A unit vector's projection is standard normal, so with this many steps a signed byte spans four deviations each way.
+_STEPS_PER_UNIT = 32
 _VERIFIED_AT_ONCE = 2**20
+_CELL = ("kind", "pass_no", "cell")
+_TILE = (*_CELL, "low", "high")
 
 
 @dataclass(frozen=True)
@@ -64,34 +70,47 @@ class CollisionSearch:
         normals = np.random.default_rng([self.seed, 0]).standard_normal((vectors.shape[1], passes * planes))
         return (vectors @ normals > 0).reshape(len(vectors), passes, planes) @ (1 << np.arange(planes))
 
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        """The step at which each vector's direction lies on each line."""
+        lines = np.random.default_rng([self.seed, 1]).standard_normal((self.projections, vectors.shape[1]))
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return np.floor(units @ lines.T * _STEPS_PER_UNIT).clip(-128, 127).astype(np.int8)
+
     def collisions(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """For each pair of unit vectors, on how many lines the point lies within the query's window."""
-        lines = np.random.default_rng([self.seed, 1]).standard_normal((self.projections, points.shape[1]))
-        reach = _WINDOW_SIGMAS * math.sqrt(2 - 2 * self.threshold)
+        """For each pair of projected vectors, on how many lines the point lies within the query's window.
+
+        The window is rounded up to whole steps, so no collision of the exact projections is lost.
+        """
+        reach = math.ceil(_WINDOW_SIGMAS * math.sqrt(2 - 2 * self.threshold) * _STEPS_PER_UNIT)
         rank_type = np.min_scalar_type(len(points))
         counts = np.zeros((len(queries), len(points)), np.uint8)
-        for centres, values in zip(lines @ queries.T, lines @ points.T):
+        for centres, values in zip(queries.T.astype(np.int16), points.T):
             order = np.argsort(values)
-            first, stop = np.searchsorted(values[order], [centres - reach, centres + reach]).astype(rank_type)
+            first, stop = np.searchsorted(values[order], [centres - reach, centres + reach + 1]).astype(rank_type)
             # Ranks are unsigned, so one before the window wraps around and fails the same test as one beyond it.
             inside = np.argsort(order).astype(rank_type) - first[:, None] < (stop - first)[:, None]
             counts += inside.view(np.uint8)
         return counts
 
-    def links(self, tile: pa.Table) -> pa.Table:
-        """Each linked `node` of a block, or of a pair of blocks, with its links there and the least node it reaches."""
-        vectors, cells = _matrix(tile["vector"]).astype(np.float64), _matrix(tile["cells"])
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        norms = np.linalg.norm(vectors, axis=1)
-        units = vectors / norms[:, None]
+    def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the pairs in a block, or across two, that collide often enough and met in no earlier pass."""
+        projected, blocks = joined_bytes(tile["projected"].combine_chunks())[0], tile["block"].to_numpy()
+        projected = projected.view(np.int8).reshape(len(tile), self.projections)
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         queries, points = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        candidates = self.collisions(units[queries], units[points]) >= self.needed_collisions
-        left, right = np.nonzero(np.triu(candidates, 1) if low == high else candidates)
+        is_candidate = self.collisions(projected[queries], projected[points]) >= self.needed_collisions
+        left, right = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
         left, right = queries[left], points[right]
-        for earlier in cells.T[: tile["pass_no"][0].as_py()]:
+        for earlier in _matrix(tile["earlier_cells"]).T:
             is_new = earlier[left] != earlier[right]
             left, right = left[is_new], right[is_new]
+        return left, right
+
+    def links(self, tile: pa.Table) -> pa.Table:
+        """Each linked `node` of a block, or of a pair of blocks, with its links there and the least node it reaches."""
+        vectors = _matrix(tile["vector"]).astype(np.float64)
+        nodes, copies, norms = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.linalg.norm(vectors, axis=1)
+        left, right = self.candidates(tile)
         is_link = _dot_products(vectors, left, right) / (norms[left] * norms[right]) >= self.threshold
         left, right = left[is_link], right[is_link]
         n_links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
@@ -145,40 +164,53 @@ def _digest_if_usable() -> Column:
 
 
 def _with_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """The distinct vectors, stored with their `cells`. Each kind gets the planes that make cells of half a block."""
+    """The distinct vectors, stored `projected` and with `cells`. A kind's planes make cells of half a block."""
 
-    @F.arrow_udf("array<bigint>")
-    def cells_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("cells array<bigint>, projected binary")
+    def locate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for vectors, planes in batches:
             shapes = np.stack([vectors.value_lengths().to_numpy(), planes.to_numpy()], axis=1)
-            cells = np.empty(len(vectors), object)
+            cells, projected = np.empty(len(vectors), object), np.empty((len(vectors), search.projections), np.int8)
             for shape in np.unique(shapes, axis=0):
                 alike = np.flatnonzero((shapes == shape).all(axis=1))
-                found = search.cells(_matrix(vectors.take(alike)), int(shape[1]))
-                cells[alike] = np.fromiter(found, object, len(alike))
-            yield pa.array(cells, pa.list_(pa.int64()))
+                matrix = _matrix(vectors.take(alike)).astype(np.float64)
+                cells[alike] = np.fromiter(search.cells(matrix, int(shape[1])), object, len(alike))
+                projected[alike] = search.project(matrix)
+            fields = pa.array(cells, pa.list_(pa.int64())), pa.array(map(bytes, projected), pa.binary())
+            yield pa.StructArray.from_arrays(fields, ["cells", "projected"])
 
     sized = with_group_aggregate(classes, ["kind"], F.sum, F.lit(1), "size", salt_by="digest")
     planes = F.greatest(F.ceil(F.log2(2 * F.col("size") / search.block_rows)), F.lit(0))
-    return materialize(sized.withColumn("cells", cells_of("vector", planes)).drop("size"), "classes")
+    located = sized.withColumn("place", locate("vector", planes))
+    return materialize(located.select(*classes.columns, "place.*"), "classes")
 
 
 def _search_tiles(classes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Search every cell. A crowded one is cut into blocks, and each block and each pair of them is a task's tile."""
-    cell = ["kind", "pass_no", "cell"]
-    dealt = classes.select("digest", "kind", F.posexplode("cells").alias("pass_no", "cell"))
-    placed = in_blocks(dealt, cell, "digest", search.block_rows).join(classes.drop("kind"), "digest")
+    """Search every cell. A crowded one is cut into blocks, and each block and each pair of them is a task's tile.
+
+    A tile is first thinned to the members of its candidate pairs, which then meet again with their vectors.
+    """
+    earlier_cells = F.slice("cells", 1, F.col("pass_no")).alias("earlier_cells")
+    dealt = classes.select("*", F.posexplode("cells").alias("pass_no", "cell"))
+    placed = in_blocks(dealt.select(*_CELL, "digest", "projected", earlier_cells), _CELL, "digest", search.block_rows)
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *cell,
+        *_CELL,
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        *("block", "node", "copies", "vector", "cells"),
+        *("block", "digest", "projected", "earlier_cells"),
     )
+    member = tiles.select(*_TILE, "block", "digest").schema
+
+    def paired_members(tile: pa.Table) -> pa.Table:
+        n_pairs = np.bincount(np.concatenate(search.candidates(tile)), minlength=len(tile))
+        return tile.select(member.names).filter(n_pairs > 0)
 
     def links(tile: pa.Table) -> pa.Table:
         return search.links(tile)
 
-    return tiles.groupBy(*cell, "low", "high").applyInArrow(links, "node bigint, n_links bigint, least bigint")
+    paired = tiles.groupBy(*_TILE).applyInArrow(paired_members, member).join(classes.drop("kind"), "digest")
+    thinned = paired.select(*_TILE, "block", "node", "copies", "vector", "projected", earlier_cells)
+    return thinned.groupBy(*_TILE).applyInArrow(links, "node bigint, n_links bigint, least bigint")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

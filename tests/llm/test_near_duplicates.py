@@ -83,11 +83,22 @@ def test_collisions_keep_pairs_at_the_threshold_and_rule_out_unrelated_ones():
     search, draw = CollisionSearch(), np.random.default_rng(1)
     frames = np.linalg.qr(draw.normal(size=(1500, 64, 2))).Q
     vectors, twins = frames[..., 0], frames @ [0.98, math.sqrt(1 - 0.98**2)]
-    passes = search.collisions(vectors, twins) >= search.needed_collisions
+    passes = search.collisions(search.project(vectors), search.project(twins)) >= search.needed_collisions
     assert passes.diagonal().all() and passes.sum() < 1.05 * len(vectors)
     assert (search.cells(vectors, 20) == search.cells(twins, 20)).any(axis=1).all()
 
 
+@pytest.mark.parametrize("label_col", ["label", None])
+def test_long_vectors_link_under_labels_of_any_type_or_none(spark, label_col):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(300, 768))
+    vectors[250:] = 3 * vectors[:50] + draw.normal(size=(50, 768)) * 0.5
+    rows = [(n, vector, "one") for n, vector in enumerate(vectors.tolist())]
+    table = spark.createDataFrame(rows, "vec_id int, embedding array<double>, label string")
+    found = embedding_components(table, CollisionSearch(block_rows=128), label_col=label_col)
+    assert_rows(found, [(n, int(n % 250 < 50), n % 250, n < 250) for n in range(300)])
+
+
 def test_unusable_vectors_link_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(unusable * 2)]
