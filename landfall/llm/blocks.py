@@ -6,13 +6,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.groups import with_group_aggregate
+from landfall.operators.groups import with_lookup
+from landfall.workspace import materialize
 
 
 def in_blocks(rows: DataFrame, bucket: Sequence[str], member: str, block_rows: int) -> DataFrame:
-    """Deal each bucket's distinct members into as many `blocks` as keep them near `block_rows`, and add the `block`."""
-    sized = with_group_aggregate(rows, bucket, F.sum, F.lit(1), "blocks", salt_by=member)
-    counted = sized.withColumn("blocks", F.ceil(F.col("blocks") / block_rows))
+    """Deal each bucket's distinct members into as many `blocks` as keep them near `block_rows`, and add the `block`.
+
+    Few buckets need more than one block, so only those are stored and looked up.
+    """
+    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > 1), "crowded")
+    counted = with_lookup(rows, crowded, bucket, member).fillna({"blocks": 1})
     return counted.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), member), "blocks"))
 
 

@@ -22,7 +22,7 @@ from landfall.functions.text import named
 from landfall.llm.batches import joined_bytes
 from landfall.llm.blocks import in_blocks, least_linked
 from landfall.operators.components import follower_roots
-from landfall.operators.groups import with_group_aggregate, with_lookup
+from landfall.operators.groups import with_lookup
 from landfall.workspace import materialize
 
 # Half a window, in standard deviations of the projected difference of two vectors right at the threshold.
@@ -138,8 +138,7 @@ def embedding_components(
         (named(label_col) if label_col else F.lit(0)).alias("label"),
     ).withColumn("digest", _digest_if_usable())
     kind = F.struct("label", F.size("vector").alias("dimensions")).alias("kind")
-    copies = rows.dropna(subset="digest").groupBy("digest", kind, "vector")
-    classes = _with_cells(copies.agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), search)
+    classes = _located_classes(rows.dropna(subset="digest").select("vec_id", "digest", kind, "vector"), search)
     found = materialize(_search_tiles(classes, search), "links")
 
     facts = (
@@ -163,7 +162,7 @@ def _digest_if_usable() -> Column:
     return F.when(is_usable, F.array(*(F.xxhash64(F.lit(half), "label", "vector") for half in range(2))))
 
 
-def _with_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
+def _located_classes(rows: DataFrame, search: CollisionSearch) -> DataFrame:
     """The distinct vectors, stored `projected` and with `cells`. A kind's planes make cells of half a block."""
 
     @F.arrow_udf("cells array<bigint>, projected binary")
@@ -179,9 +178,11 @@ def _with_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
             fields = pa.array(cells, pa.list_(pa.int64())), pa.array(map(bytes, projected), pa.binary())
             yield pa.StructArray.from_arrays(fields, ["cells", "projected"])
 
-    sized = with_group_aggregate(classes, ["kind"], F.sum, F.lit(1), "size", salt_by="digest")
+    copies = rows.groupBy("digest", "kind", "vector")
+    classes = copies.agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    sizes = materialize(rows.groupBy("kind").agg(F.count_distinct("digest").alias("size")), "kinds")
     planes = F.greatest(F.ceil(F.log2(2 * F.col("size") / search.block_rows)), F.lit(0))
-    located = sized.withColumn("place", locate("vector", planes))
+    located = with_lookup(classes, sizes, ["kind"], "digest").withColumn("place", locate("vector", planes))
     return materialize(located.select(*classes.columns, "place.*"), "classes")
 
 

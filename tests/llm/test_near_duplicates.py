@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from landfall.llm.bk_tree import BkTree
+from landfall.llm.blocks import in_blocks
 from landfall.llm.embedding_dedup import CollisionSearch, embedding_components
 from landfall.llm.simhash import agreement_masks, drop_near_duplicates, fingerprint_components, simhash_components
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.plain import bits_apart, least_reachable, plain_fingerprint, signed
+from tests.samples import session_settings
 
 VECTOR_SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -61,6 +63,15 @@ def test_odd_texts_get_the_defined_fingerprints_and_one_of_each_group_stays(spar
     assert_rows(kept.select("doc_id", "text"), {row for row in rows if row[0] in (None, *leaders)})
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_only_a_crowded_bucket_is_cut_and_its_blocks_stay_small(spark, broadcast_limit):
+    rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id div 100) AS bucket")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        blocks = in_blocks(rows, ["bucket"], "id", 500).groupBy("bucket", "block").count()
+        sizes = [row["count"] for row in blocks.collect()]
+    assert (len(sizes), sum(sizes)) == (20 + 200, 30_000) and max(sizes) < 600
+
+
 def test_no_rows_give_no_groups(spark, no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
     assert embedding_components(spark.createDataFrame([], VECTOR_SCHEMA)).collect() == []
