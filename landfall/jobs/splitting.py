@@ -9,18 +9,22 @@ from landfall.operators.groups import with_running_total
 from landfall.sources.landing import LandingZone
 from landfall.workspace import materialize, scratch_scope
 
+_ESCAPE = r'\\[\\"]'
+_QUOTE_AT_FIELD_EDGE = r'(?<![^,])"|"(?![^,\r])'
+
 
 def numbered_rows(spark: SparkSession, path: str) -> DataFrame:
     """The rows of one well-formed file in the landed dialect, as written: `row_no`, 0 for the header, and `text`.
 
     Spark's CSV reader gives a file with quoted line breaks to one task. Here all tasks read its lines, and a line
-    continues a row if an odd number of unescaped quotes lies before it.
+    continues a row if an odd number of unescaped quotes lies before it. A stray quote in the middle of a field is not
+    counted, so it does not join the rest of the file into one row.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
-        F.regexp_count(F.regexp_replace("value", r'\\[\\"]', ""), F.lit('"')).alias("quotes"),
+        F.regexp_count(F.regexp_replace("value", _ESCAPE, "_"), F.lit(_QUOTE_AT_FIELD_EDGE)).alias("quotes"),
     )
     lines = with_running_total(materialize(lines, "lines"), [], "block", ["line_no"], F.col("quotes"), "before")
     opens_row = F.col("before") % 2 == 0

@@ -142,3 +142,11 @@ def test_split_parts_join_up_to_the_original_bytes(spark, zone, tmp_path):
 def test_a_split_takes_files_that_others_wrote(zone, tmp_path, original, parts):
     split_snapshot(write_files(tmp_path, {"any.csv": original}) + "/any.csv", zone, "Things", RUN_TIME)
     assert list(csv_files(zone.root).values()) == parts
+
+
+def test_a_stray_quote_does_not_join_the_records_after_it(zone, tmp_path):
+    # The damaged first record is made up for the test.
+    records = ['1,a 5" disk\n', '2,"b\n"\r\n', '3,""\n', "4,c\n"]
+    path = write_files(tmp_path, {"any.csv": "id,name\n" + "".join(records)}) + "/any.csv"
+    split_snapshot(path, replace(zone, max_file_records=1), "Things", RUN_TIME)
+    assert [body for _, body in sorted(csv_files(zone.root).items())] == [f"id,name\n{record}" for record in records]
