@@ -48,16 +48,16 @@ def learn_lexicon(
 ) -> Lexicon:
     """The lexicon that best tells the documents labelled 1 from those labelled 0, by their texts alone.
 
-    It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, of which copies count once,
-    and has at most `max_terms` terms. Null ids and labels are ignored, and an id with both labels is toxic. Without
-    examples of both kinds the lexicon has no terms, and without any it finds nothing toxic.
+    It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, and has at most `max_terms`
+    terms. Copies count once, and so do rows with one id. Null ids and labels are ignored, and an id with both labels is
+    toxic. Without examples of both kinds the lexicon has no terms, and without any it finds nothing toxic.
     """
     texts = id_and_text(docs, id_col, text_col)
     marks = labels.select(named(id_col).cast("bigint").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
     known = marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with scratch_scope():
-        examples = _without_copies(materialize(texts.join(F.broadcast(sample), "doc_id"), "examples"))
+        examples = _without_copies(texts.join(F.broadcast(sample), "doc_id"))
         n_examples, n_toxic = examples.agg(F.count("toxic"), F.count_if("toxic")).first()
         if not 0 < n_toxic < n_examples:
             return Lexicon({}, float(np.log((n_toxic + 0.5) / (n_examples - n_toxic + 1))), exceptions)
@@ -67,16 +67,21 @@ def learn_lexicon(
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example per label and least hash of a shingle, which most near copies share too.
+    """One stored example per label and least hash of a shingle, which most near copies share too, and one per id.
 
-    Otherwise every word of one toxic text with many copies would pass for evidence.
+    Otherwise every word of one toxic text with many copies would pass for evidence. The numbers of the chosen rows are
+    no more than the sampled ids, so they are fetched and broadcast.
     """
 
     def least_hash(words: Column) -> Column:
         return F.array_min(F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, _SHINGLE_WORDS))))
 
-    originals = examples.groupBy("toxic", let(F.split("text", " "), least_hash)).agg(F.min("doc_id").alias("doc_id"))
-    return examples.join(F.broadcast(materialize(originals.select("doc_id"), "originals")), "doc_id", "left_semi")
+    stored = materialize(examples.withColumn("row_no", F.monotonically_increasing_id()), "examples")
+    rank = F.struct("doc_id", F.xxhash64("text").alias("digest"), "row_no")
+    per_text = stored.groupBy("toxic", let(F.split("text", " "), least_hash)).agg(F.min(rank).alias("first"))
+    chosen = per_text.groupBy("first.doc_id").agg(F.min("first").alias("first")).select("first.row_no")
+    originals = stored.sparkSession.createDataFrame(chosen.toArrow(), chosen.schema)
+    return stored.join(F.broadcast(originals), "row_no", "left_semi").drop("row_no")
 
 
 def _leaning_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
@@ -132,7 +137,7 @@ def _matched(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str
             yield pa.array([matcher.strengths(text.as_py()) for text in texts], pa.map_(pa.int32(), pa.float64()))
 
     matched = examples.select("doc_id", "toxic", F.map_entries(strengths("text")).alias("hits"))
-    return matched.groupBy("doc_id", "toxic").agg(F.max("hits").alias("hits")).toArrow().sort_by("doc_id")
+    return matched.toArrow().sort_by("doc_id")
 
 
 def _fit(matched: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:

@@ -55,6 +55,13 @@ def test_a_learnt_lexicon_tells_held_out_documents_apart_despite_copies_and_wron
     assert_rows(kept.select("doc_id"), [(n,) for n in range(600, 900) if n % 5])
 
 
+def test_a_repeated_row_is_one_example(spark):
+    rows = [(n, (insulting if n % 5 == 0 else prose)(n, 60)) for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in rows], LABEL_SCHEMA)
+    once, repeated = (learn_lexicon(documents(spark, rows + rows[:1] * repeats), labels) for repeats in (0, 100))
+    assert once.weights and repeated == once
+
+
 def test_a_stem_is_learnt_from_many_words_but_not_from_one(spark):
     ends = prose(0, 2000).lower().split()
     toxic = [f"{prose(n, 40)} " + ("trash trash" if n % 2 else f"zork{ends[n]} zork{ends[-n]}") for n in range(60)]
