@@ -1,23 +1,22 @@
 """Judging URLs by a list of host and path rules, and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Each is then counted in all
-labelled URLs, and is a rule if it is confident enough and no shorter rule makes it needless. Both that count and the
-judging of URLs find a URL's combinations through an inverted index.
+Combinations of URL tokens grow from conditional pattern bases, as in FP-growth, but level by level and counted in
+blocked and allowed URLs at once. So a combination stops growing as soon as no longer one can be a shortest rule, where
+plain FP-growth would list every subset of a long URL. Judging finds a URL's rules through an inverted index.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import fold_case, fold_name, named
 from landfall.llm.columns import columns_except, text_or_empty
 from landfall.operators.groups import with_lookup
-from landfall.workspace import collect_control, materialize, scratch_scope
+from landfall.workspace import control_frame, materialize, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -87,30 +86,32 @@ def mine_rules(
     min_support: float = 0.002,
     min_blocked: int = 5,
     min_confidence: float = 0.95,
-    tokens_per_url: int = 8,
 ) -> list[MinedRule]:
-    """The rules that the distinct labelled URLs support, best first; rows with a null URL or label are ignored.
+    """All shortest rules that the distinct labelled URLs support, best first; a null URL or label is ignored.
 
-    A rule needs `min_blocked` blocked URLs, and `min_support` of all. FP-growth lists every subset of a frequent
-    combination, so it proposes them from each blocked URL's `tokens_per_url` most suspect tokens. That bounds what is
-    collected and sent to tasks by 2^`tokens_per_url` / `min_support` combinations, however many URLs there are. Support
-    and confidence are exact: they are counted on all tokens of all labelled URLs.
+    A rule needs `min_blocked` blocked URLs, `min_support` of all, and `min_confidence`, and no part of it is a rule.
+    All tokens of all URLs are searched, for rules of any length, and only the rules are collected.
+
+    A frequent combination grows while it is not confident and each of its tokens keeps out an allowed URL that the
+    others let in. A token that keeps out none can be left out of any longer rule at no loss of support or confidence.
     """
     examples = labelled.select(named(url_col).alias("url"), named(label_col).cast("boolean").alias("blocked"))
+    is_confident, rules = F.col("confidence") >= min_confidence, []
     with scratch_scope():
         examples = materialize(examples.dropna().distinct(), "examples")
-        least = max(min_blocked, min_support * examples.count(), 1)
-        baskets = materialize(_baskets(examples, least), "baskets")
-        suspect = baskets.where("blocked").select(F.slice("tokens", 1, tokens_per_url).alias("items"))
-        n_suspect = suspect.count()
-        if not n_suspect:
-            return []
-        frequent = FPGrowth(minSupport=(least - 0.5) / n_suspect).fit(suspect).freqItemsets
-        proposed = [frozenset(row["items"]) for row in collect_control(frequent, "frequent token combinations")]
-        measured = _measured(proposed, baskets)
-    rules = {rule.tokens: rule for rule in measured if rule.n_blocked >= least and rule.confidence >= min_confidence}
-    shortest = (rule for tokens, rule in rules.items() if not any(tokens - {token} in rules for token in tokens))
-    return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.n_blocked, sorted(rule.tokens)))
+        n_urls, n_allowed = examples.agg(F.count("url"), F.count_if(~F.col("blocked"))).first()
+        least = max(min_blocked, min_support * n_urls, 1)
+        growing = control_frame(labelled.sparkSession, [([], n_allowed)], "tokens array<string>, n_allowed bigint")
+        bases = _baskets(examples, least)
+        while not growing.isEmpty():
+            grown = _grown(materialize(_summed(bases, "tokens", "rest"), "bases"))
+            measured = materialize(_measured(grown, growing, least), "combinations")
+            found = measured.where(is_confident).select(*MinedRule._fields).collect()
+            rules += [MinedRule(frozenset(tokens), *measures) for tokens, *measures in found]
+            growing = measured.where(~is_confident & F.col("is_narrower"))
+            marks = growing.select("tokens", F.lit(True).alias("grows"))
+            bases = with_lookup(grown.where(F.size("rest") > 0), marks, ["tokens"], "rest").where("grows")
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.n_blocked, sorted(rule.tokens)))
 
 
 class _TokenIndex:
@@ -129,33 +130,49 @@ class _TokenIndex:
 
 
 def _baskets(examples: DataFrame, least: float) -> DataFrame:
-    """For each example, its label and those of its `tokens` that enough blocked URLs have, most often blocked first."""
+    """The pattern base of no `tokens`: a URL's `rest` is all its tokens that enough blocked URLs have, rarest first."""
     tokens = examples.select("url", "blocked", F.explode(url_tokens(F.col("url"))).alias("token"))
-    counts = tokens.groupBy("token").agg(F.count_if("blocked").alias("n_blocked"), F.count("url").alias("n"))
-    rank = (-F.col("n_blocked") / F.col("n")).alias("rank")
-    frequent = materialize(counts.where(F.col("n_blocked") >= least).select("token", rank), "tokens")
+    counts = tokens.where("blocked").groupBy("token").agg(F.count("url").alias("rank"))
+    frequent = materialize(counts.where(F.col("rank") >= least), "tokens")
     ranked = with_lookup(tokens, frequent, ["token"], "url").dropna(subset="rank")
-    suspect_first = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
-    return ranked.groupBy("url", "blocked").agg(suspect_first.alias("tokens")).drop("url")
-
-
-def _measured(combinations: Sequence[frozenset[str]], baskets: DataFrame) -> list[MinedRule]:
-    """Each combination with its support and confidence. Equal baskets are looked up once, and tasks send only sums."""
-    index = _TokenIndex(combinations)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_all, in_blocked = Counter(), Counter()
-        for basket in (basket for batch in batches for basket in batch.to_pylist()):
-            for number in index.within(basket["tokens"]):
-                in_all[number] += basket["n"]
-                in_blocked[number] += basket["n_blocked"]
-        if in_all:
-            yield pa.record_batch({"number": [*in_all], "n": [*in_all.values()], "n_blocked": [*in_blocked.values()]})
-
-    distinct = baskets.groupBy("tokens").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("n_blocked"))
-    partial = distinct.mapInArrow(count, "number bigint, n bigint, n_blocked bigint")
-    totals = collect_control(partial.groupBy("number").sum("n", "n_blocked"), "frequent token combinations")
-    return [MinedRule(combinations[number], n_blocked / n, n_blocked) for number, n, n_blocked in totals]
+    rarest_first = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
+    baskets = ranked.groupBy("url", "blocked").agg(rarest_first.alias("rest"))
+    return baskets.select(
+        F.array().cast("array<string>").alias("tokens"),
+        "rest",
+        F.col("blocked").cast("bigint").alias("n_blocked"),
+        (~F.col("blocked")).cast("bigint").alias("n_allowed"),
+    )
+
+
+def _summed(bases: DataFrame, *keys: str) -> DataFrame:
+    return bases.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_blocked", "n_allowed")))
+
+
+def _grown(bases: DataFrame) -> DataFrame:
+    """The next level's pattern bases: `tokens` takes each token of `rest` in turn, and the later ones remain."""
+    return bases.select("*", F.posexplode("rest").alias("place", "token")).select(
+        F.array_append("tokens", F.col("token")).alias("tokens"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "n_blocked",
+        "n_allowed",
+    )
+
+
+def _measured(grown: DataFrame, growing: DataFrame, least: float) -> DataFrame:
+    """The frequent combinations whose parts, each one token shorter, are all `growing`, with their `confidence`.
+
+    `is_narrower` says that a combination is in fewer allowed URLs than each of these parts.
+    """
+    frequent = _summed(grown, "tokens").where(F.col("n_blocked") >= least)
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    shorter = growing.select(F.col("tokens").alias("part"), F.col("n_allowed").alias("n_allowed_by_part"))
+    paired = frequent.withColumn("part", F.explode(parts)).join(shorter, "part")
+    compared = paired.groupBy(*frequent.columns).agg(
+        F.count("part").alias("n_parts"), F.every(F.col("n_allowed") < F.col("n_allowed_by_part")).alias("is_narrower")
+    )
+    confidence = F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed"))
+    return compared.where(F.col("n_parts") == F.size("tokens")).drop("n_parts").withColumn("confidence", confidence)
 
 
 def _longest_listed_rule(host: Column, path: Column, listed: Sequence[ListRule]) -> Column:

@@ -82,3 +82,32 @@ def test_confidence_counts_the_tokens_that_did_not_fit_a_basket(spark):
         (frozenset(["host:casino"]), 1, 200),
         (frozenset(["host:shop", "path:pills"]), 1, 20),
     ]
+
+
+def test_a_token_that_matters_only_in_combination_is_found_in_long_urls(spark):
+    article = "de/nachrichten/artikel/{}.html?utm_source=feed&utm_medium=rss"
+    rows = [
+        *((f"https://a.example.{end}/{article.format(n)}", end == "com") for end in ("com", "org") for n in range(200)),
+        *((f"https://a.example.{end}/en/{n}", False) for end in ("com", "org") for n in range(1000)),
+        *((f"https://a.example.com:8080/{article.format(n)}", False) for n in range(5)),
+    ]
+    labelled = spark.createDataFrame(rows, LABELLED)
+    rules = mine_rules(labelled)
+    assert (frozenset(["host:com", "path:de"]), 200 / 205, 200) in rules
+    unlisted = labelled.where(F.col("url").contains(":8080"))
+    assert_rows(judge_urls(unlisted, URL_RULES, rules).select("verdict"), [(BLOCK,)] * 5)
+
+
+def test_the_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark):
+    draw, words = Random(2), "abcdefghijklmn"
+    paths = [frozenset(draw.sample(words, draw.choice([4, 12, 12, 13]))) for _ in range(120)]
+    verdicts = [(set("abc") <= path or set("defg") <= path) != (draw.random() < 0.08) for path in paths]
+    expected = {}
+    for tokens in (frozenset(chosen) for size in range(len(words)) for chosen in combinations(words, size + 1)):
+        seen = [blocked for path, blocked in zip(paths, verdicts) if tokens <= path]
+        if sum(seen) >= 5 and sum(seen) / len(seen) >= 0.95 and not any(rule < tokens for rule in expected):
+            expected[tokens] = frozenset(f"path:{word}" for word in tokens), sum(seen) / len(seen), sum(seen)
+
+    urls = [f"https://192.0.2.1/{'/'.join(sorted(path))}/{n}" for n, path in enumerate(paths)]
+    rules = mine_rules(spark.createDataFrame(list(zip(urls, verdicts)), LABELLED))
+    assert len(rules) == len(expected) > 0 and set(rules) == set(expected.values())
