@@ -6,7 +6,7 @@ Each stage takes the documents that the one before it kept, and `sf_dir`, the fo
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm.quality import drop_low_quality
-from landfall.llm.queries import corpus_lexicon, packing_layout
+from landfall.llm.queries import corpus_lexicon, packed_pieces
 from landfall.llm.simhash import drop_near_duplicates
 from landfall.llm.toxicity import drop_toxic
 from landfall.sources.tables import read_stored
@@ -29,8 +29,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 2048 tokens."""
-    return packing_layout(docs)
+    """One row per piece of a document, with its token `ids` and its place in a sequence of at most 2048 tokens."""
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -109,17 +109,16 @@ def pack_documents(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    with_ids: bool = True,
     pool_documents: int = POOL_DOCUMENTS,
 ) -> DataFrame:
     """Encode, cut and place every whole text: the rows of `cut_pieces` with `ids_crc32`, `sequence_id` and `offset`.
 
-    Without `with_ids` the result is the layout alone, and no token is shuffled. A null or empty text is one piece,
+    The ids travel with their piece, and the checksum is that of the placed ids. A null or empty text is one piece,
     the end id. Repeated rows and rows without an id are each packed, other columns are dropped, and no rows give none.
     """
     pieces = cut_pieces(encode_documents(docs, encoder, id_col, text_col), capacity, end_id)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return place_pieces(summed if with_ids else summed.drop("ids"), capacity, docs.count() // pool_documents + 1)
+    placed = place_pieces(pieces, capacity, docs.count() // pool_documents + 1)
+    return placed.select(*pieces.columns, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

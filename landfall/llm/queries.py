@@ -98,8 +98,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and report where each piece lies."""
-    return packing_layout(_documents(spark, data_dir))
+    """Pack all documents into sequences of 2048 tokens, and report where each piece lies and its checksum there."""
+    return packed_pieces(_documents(spark, data_dir)).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +126,10 @@ def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
     return learn_lexicon(_documents(spark, data_dir), labels)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in sequences of byte-level tokens; id 0 ends a document."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of the documents with its byte-level `ids` and its place in a sequence; id 0 ends a document."""
     encoder = library_encoder(docs.sparkSession, tokenizer_file(BYTE_TOKENIZER))
-    return pack_documents(docs, encoder, SEQUENCE_TOKENS, end_id=0, with_ids=False)
+    return pack_documents(docs, encoder, SEQUENCE_TOKENS, end_id=0)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

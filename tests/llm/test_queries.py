@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from landfall.llm import queries, queries_sql
+from landfall.llm import packing, queries, queries_sql
 from landfall.llm.__main__ import main
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import LABEL_SCHEMA, ODD_ROWS, documents, insulting, prose
@@ -100,6 +100,21 @@ def test_each_stage_of_the_pipeline_drops_what_it_is_for(spark, tmp_path):
     by_sequence(pieces.collect(), 2048)
 
 
+def test_the_pipeline_ends_in_sequences_that_hold_their_tokens(spark, data_dir, byte_tokenizer):
+    text, (_, last_stage) = prose(1, 3000), corpus_pipeline.STAGES[-1]
+    ids = np.array([*byte_tokenizer.encode(text).ids, 0], "<u4")
+    sequences = packing.assemble_sequences(last_stage(spark, documents(spark, [(1, text)]), data_dir))
+    expected = [ids[max(0, end - 2048) : end].tobytes() for end in range(len(ids), 0, -2048)]
+    assert_rows(sequences.select("ids"), zip(expected))
+
+
+def test_packed_sequences_report_the_checksums_of_the_placed_ids(spark, data_dir, monkeypatch):
+    place_pieces = packing.place_pieces
+    # The damage to the placed ids is made up for the test.
+    monkeypatch.setattr(packing, "place_pieces", lambda *given: place_pieces(*given).withColumn("ids", F.lit(b"lost")))
+    assert_rows(queries.packed_sequences(spark, data_dir).select("ids_crc32").distinct(), [(crc32(b"lost"),)])
+
+
 def test_the_pipeline_passes_an_empty_corpus_through(spark, tmp_path, no_docs):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], LABEL_SCHEMA).write.parquet(str(tmp_path / "labels.parquet"))
