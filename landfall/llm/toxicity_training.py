@@ -6,7 +6,7 @@ then weighs those, which takes the weight off words that merely accompany an ins
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ _SHRINKAGE = 5e-4
 _SPARSITY = 0.003
 _STEPS = 400
 
+# From the weights and then the bias, the slope of the logistic loss by each of them.
+_Slope = Callable[[np.ndarray], np.ndarray]
+
 
 def learn_lexicon(
     docs: DataFrame,
@@ -45,12 +48,16 @@ def learn_lexicon(
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
+    max_hits: int = MAX_HITS,
 ) -> Lexicon:
     """The lexicon that best tells the documents labelled 1 from those labelled 0, by their texts alone.
 
     It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, and has at most `max_terms`
     terms. Copies count once, and so do rows with one id. Null ids and labels are ignored, and an id with both labels is
     toxic. Without examples of both kinds the lexicon has no terms, and without any it finds nothing toxic.
+
+    A hit is a term in an example. Up to about `max_hits` of them are fetched and weighed in this process. More stay in
+    shared scratch space, where tasks read them at each step of the fit: that is slower, but loses no term or example.
     """
     texts = id_and_text(docs, id_col, text_col)
     marks = labels.select(named(id_col).cast("bigint").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
@@ -62,7 +69,12 @@ def learn_lexicon(
         if not 0 < n_toxic < n_examples:
             return Lexicon({}, float(np.log((n_toxic + 0.5) / (n_examples - n_toxic + 1))), exceptions)
         terms = _leaning_terms(examples, n_toxic / n_examples, max_terms)
-        weights, bias = _fit(_matched(examples, terms, exceptions), len(terms))
+        matched = _matched(examples, list(terms), exceptions)
+        if sum(terms.values()) <= max_hits:
+            slope_at = _slope_of(matched.toArrow().sort_by("doc_id"))
+        else:
+            slope_at = _slope_by_tasks(materialize(matched, "hits"))
+        weights, bias = _fit(slope_at, len(terms))
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
 
 
@@ -84,8 +96,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return stored.join(F.broadcast(originals), "row_no", "left_semi").drop("row_no")
 
 
-def _leaning_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
-    """The terms with the most evidence, as many as have `MAX_HITS` occurrences in the examples between them."""
+def _leaning_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, int]:
+    """The terms with the most evidence, best first, each with the number of examples that have it."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding()
@@ -109,8 +121,7 @@ def _leaning_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
     by_term = weighed.groupBy("term").agg(*(F.max(name).alias(name) for name in ("n", "n_toxic", "evidence")))
     best = by_term.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").take(max_terms)
     overreaching = _overreaching_stems({row.term: row.n_toxic for row in best})
-    best = [row for row in best if row.term not in overreaching]
-    return [row.term for row, hits in zip(best, np.cumsum([row.n for row in best])) if hits <= MAX_HITS]
+    return {row.term: row.n for row in best if row.term not in overreaching}
 
 
 def _present_and_dense(words: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -127,7 +138,7 @@ def _overreaching_stems(n_toxic: Mapping[str, int]) -> set[str]:
     return {stem for stem, term in under if stem != term and n_toxic[term] >= _SAME_TERM * n_toxic.get(stem, 0)}
 
 
-def _matched(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
+def _matched(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> DataFrame:
     """For each sampled id, its label and the strength of each term that its text has."""
 
     @F.arrow_udf("map<int, double>")
@@ -136,23 +147,45 @@ def _matched(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str
         for texts in batches:
             yield pa.array([matcher.strengths(text.as_py()) for text in texts], pa.map_(pa.int32(), pa.float64()))
 
-    matched = examples.select("doc_id", "toxic", F.map_entries(strengths("text")).alias("hits"))
-    return matched.toArrow().sort_by("doc_id")
+    return examples.select("doc_id", "toxic", F.map_entries(strengths("text")).alias("hits"))
 
 
-def _fit(matched: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with an elastic-net penalty and weights of at least 0, by resilient propagation."""
+def _slope_of(matched: pa.Table) -> _Slope:
+    """The slope of the loss over the examples at hand."""
     hits = matched["hits"].combine_chunks()
     rows = np.repeat(np.arange(len(hits)), hits.value_lengths().to_numpy())
     terms, strengths = (field.to_numpy() for field in hits.flatten().flatten())
     labels = matched["toxic"].to_numpy()
+
+    def slope_at(fitted: np.ndarray) -> np.ndarray:
+        log_odds = fitted[-1] + np.bincount(rows, fitted[terms] * strengths, len(labels))
+        errors = (1 + np.tanh(log_odds / 2)) / 2 - labels
+        return np.append(np.bincount(terms, errors[rows] * strengths, len(fitted) - 1), errors.sum())
+
+    return slope_at
+
+
+def _slope_by_tasks(matched: DataFrame) -> _Slope:
+    """The slope of the loss over stored examples. It is a sum, of which each task sends its share."""
+
+    def slope_at(fitted: np.ndarray) -> np.ndarray:
+        def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slopes = (_slope_of(pa.table(batch))(fitted) for batch in batches)
+            yield pa.record_batch({"slope": [sum(slopes, np.zeros_like(fitted))]})
+
+        return sum((row.slope for row in matched.mapInArrow(share, "slope array<double>").collect()), 0 * fitted)
+
+    return slope_at
+
+
+def _fit(slope_at: _Slope, n_terms: int) -> tuple[np.ndarray, float]:
+    """Logistic regression with an elastic-net penalty and weights of at least 0, by resilient propagation."""
     fitted, steps, last_slope = np.zeros(n_terms + 1), np.full(n_terms + 1, 0.1), np.zeros(n_terms + 1)
     weights = fitted[:-1]
     for _ in range(_STEPS):
-        log_odds = fitted[-1] + np.bincount(rows, weights[terms] * strengths, len(labels))
-        errors = (1 + np.tanh(log_odds / 2)) / 2 - labels
-        by_term = np.bincount(terms, errors[rows] * strengths, n_terms) + _SHRINKAGE * weights + _SPARSITY
-        slope = np.append(np.where((weights > 0) | (by_term < 0), by_term, 0), errors.sum())
+        of_loss = slope_at(fitted)
+        by_term = of_loss[:-1] + _SHRINKAGE * weights + _SPARSITY
+        slope = np.append(np.where((weights > 0) | (by_term < 0), by_term, 0), of_loss[-1])
         turn = slope * last_slope
         steps = (steps * np.select([turn > 0, turn < 0], [1.2, 0.5], 1)).clip(1e-6, 5)
         last_slope = np.where(turn < 0, 0, slope)

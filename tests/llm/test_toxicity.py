@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.llm import toxicity_training
 from landfall.llm.toxicity import Lexicon, Matcher, drop_toxic, score_toxicity
 from landfall.llm.toxicity_training import learn_lexicon
 from tests.comparing import assert_rows
@@ -62,6 +63,17 @@ def test_a_repeated_row_is_one_example(spark):
     assert once.weights and repeated == once
 
 
+def test_more_hits_than_may_be_fetched_cost_no_term_and_no_example(spark, monkeypatch):
+    # Each step beyond the budget is a Spark job, and a few show whether both fits take the same course.
+    monkeypatch.setattr(toxicity_training, "_STEPS", 25)
+    insults = ["dimwit"] * 30 + ["numbskull"] * 6 + [""] * 160
+    docs = documents(spark, [(n, f"{prose(n, 40)} {insult}") for n, insult in enumerate(insults)])
+    labels = spark.createDataFrame([(n, int(bool(insult))) for n, insult in enumerate(insults)], LABEL_SCHEMA)
+    stored, fetched = learn_lexicon(docs, labels, max_hits=30), learn_lexicon(docs, labels)
+    assert {"dimwit", "numbskull"} <= set(stored.weights)
+    assert stored.weights == pytest.approx(fetched.weights) and stored.bias == pytest.approx(fetched.bias)
+
+
 def test_a_stem_is_learnt_from_many_words_but_not_from_one(spark):
     ends = prose(0, 2000).lower().split()
     toxic = [f"{prose(n, 40)} " + ("trash trash" if n % 2 else f"zork{ends[n]} zork{ends[-n]}") for n in range(60)]
