@@ -2,28 +2,36 @@
 
 A piece is a row whose `body` is a file's header and a run of its whole records. `records_before` counts the file's
 records in earlier pieces, and `n_bytes` is the size of the whole file. Only a file without records has an empty piece.
+
+Tasks share a large file by spans of bytes. A span's first line either opens a row or lies in a quoted value, so its
+task counts the rows for both cases. Following these counts from the file's start settles where each span's rows begin.
+Counting quotes would not do: one unclosed quote would turn the rest of the file inside out.
 """
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from landfall.functions.csv_text import CUT_OFF_ROW, ROW
-from landfall.sources.task_folder import TaskFolder, store_settings
+from landfall.sources.task_folder import FILE_END, TaskFolder, store_settings
 from landfall.workspace import control_frame
 
 PIECE_COLUMNS = ("body", "records_before", "n_bytes")
 PIECE_BYTES = 4 << 20
+SPAN_PIECES = 8
 
 _HEAD_BYTES = 64 << 10
 # A quote that stays open for longer than this is damage, and reads as ordinary text.
 _LONGEST_VALUE_BYTES = 64 << 20
+_SPAN_COLUMNS = ("span_start", "span_stop", "records_before")
 
 
 def pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, per_file: int | None = None) -> DataFrame:
@@ -38,9 +46,12 @@ def pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, per_file: int | Non
         folder_at = cache(partial(TaskFolder, settings=settings))
         for batch in batches:
             held, held_bytes = [], 0
-            for row, (root, key) in enumerate(zip(batch["root"].to_pylist(), batch["object_key"].to_pylist())):
-                for before, body in islice(cut_at_records(folder_at(root).chunks(key, piece_bytes)), per_file):
-                    held.append((row, before, body))
+            for row, span in enumerate(batch.select(["root", "object_key", *_SPAN_COLUMNS]).to_pylist()):
+                root, key, start, stop, earlier = span.values()
+                read_chunks = partial(folder_at(root).chunks, key)
+                header = next(chain.from_iterable(_whole_rows(read_chunks(_HEAD_BYTES)))) if start else b""
+                for before, body in islice(cut_at_records(read_chunks(piece_bytes, start, stop), header), per_file):
+                    held.append((row, earlier + before, body))
                     held_bytes += len(body)
                     if held_bytes >= piece_bytes:
                         yield _with_pieces(batch, held)
@@ -49,7 +60,11 @@ def pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, per_file: int | Non
                 yield _with_pieces(batch, held)
 
     schema = StructType(list(files.schema)).add("records_before", "long").add("body", "binary")
-    return files.mapInArrow(read, schema).withColumn("body", F.col("body").cast("string")).drop("root")
+    spans = files.withColumns({name: F.lit(n).cast("bigint") for name, n in zip(_SPAN_COLUMNS, (0, FILE_END, 0))})
+    if per_file is None:
+        is_large = F.zeroifnull("n_bytes") > SPAN_PIECES * piece_bytes
+        spans = spans.where(~is_large).unionByName(_spans_of_rows(files.where(is_large), piece_bytes, settings))
+    return spans.mapInArrow(read, schema).withColumn("body", F.col("body").cast("string")).drop("root")
 
 
 def first_pieces(files: DataFrame) -> DataFrame:
@@ -72,9 +87,12 @@ def pieces_between(spark: SparkSession, path: str, cuts: Sequence[int]) -> DataF
     return spans.mapInArrow(read, "body binary").select(F.col("body").cast("string"))
 
 
-def cut_at_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
-    """`records_before` and `body` of the pieces of a file that arrives in chunks, which may end anywhere."""
-    header, before = b"", 0
+def cut_at_records(chunks: Iterable[bytes], header: bytes = b"") -> Iterator[tuple[int, bytes]]:
+    """`records_before` and `body` of the pieces of a file that arrives in chunks, which may end anywhere.
+
+    With a `header`, the chunks hold records only.
+    """
+    before = 0
     for rows in _whole_rows(chunks):
         if rows and not header:
             header = rows.pop(0)
@@ -96,6 +114,85 @@ def _whole_rows(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
     yield re.findall(ROW.encode(), rest)
 
 
+def _spans_of_rows(files: DataFrame, piece_bytes: int, settings: dict[str, str]) -> DataFrame:
+    """The files as spans of whole rows, dealt to all cores. Only offsets and counts are shuffled."""
+    span_bytes, cores = SPAN_PIECES * piece_bytes, files.sparkSession.sparkContext.defaultParallelism
+    columns = files.columns
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder_at = cache(partial(TaskFolder, settings=settings))
+        for batch in batches:
+            spans = map(dict.values, batch.select(["root", "object_key", "span_start"]).to_pylist())
+            found = [_readings(folder_at(root), key, at, at + span_bytes, piece_bytes) for root, key, at in spans]
+            yield batch.append_column("readings", pa.array(found, pa.list_(pa.list_(pa.int64()))))
+
+    def settle(file: pa.Table) -> pa.Table:
+        folder, key = TaskFolder(file["root"][0].as_py(), settings), file["object_key"][0].as_py()
+        offsets = file["span_start"].to_pylist()
+        settled, start, stop, before, n_rows = {}, 0, 0, 0, 0
+        for offset, readings in sorted(dict(zip(offsets, file["readings"].to_pylist())).items()):
+            if stop < offset + span_bytes:
+                counted = {first: (following, count) for first, following, count in readings}
+                if stop not in counted:
+                    starts = _row_starts(folder.chunks(key, piece_bytes, stop), stop, offset + span_bytes)
+                    counted[stop] = starts[-1], len(starts) - 1
+                stop, count = counted[stop]
+                n_rows += count
+            if n_rows - 1 > before:
+                settled[offset] = [start, stop, before]
+                start, before = stop, n_rows - 1
+        settled = settled or {0: [0, 0, 0]}
+        settled[max(settled)][1] = FILE_END
+        rows = [row for row, offset in enumerate(offsets) if offset in settled]
+        bounds = (pa.array(values, pa.int64()) for values in zip(*(settled[offsets[row]] for row in rows)))
+        return pa.table([*file.select(columns).take(rows).columns, *bounds], [*columns, *_SPAN_COLUMNS])
+
+    offset = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(span_bytes)))
+    spans = files.withColumn("span_start", offset).repartition(cores)
+    with_readings = StructType(list(spans.schema)).add("readings", ArrayType(ArrayType(LongType())))
+    read = spans.mapInArrow(count_rows, with_readings)
+    schema = StructType([*files.schema, *(StructField(name, LongType()) for name in _SPAN_COLUMNS)])
+    by_file = read.repartition(cores, "object_key").groupBy("root", "object_key", "n_bytes")
+    return by_file.applyInArrow(settle, schema).repartition(cores)
+
+
+def _readings(folder: TaskFolder, key: str, start: int, stop: int, chunk_bytes: int) -> list[tuple[int, int, int]]:
+    """For each offset at which a span's first row may start: that, where the next span's does, and the rows between.
+
+    The true offset may be missing after a row that is longer than a chunk.
+    """
+    firsts = {0}
+    if start:
+        head = b"".join(folder.chunks(key, chunk_bytes, start - 1, start + chunk_bytes))
+        lines = head.partition(b"\n")[2]
+        quoted = b'"' + lines
+        rests = lines, quoted[re.match(CUT_OFF_ROW.encode(), quoted).end() :]
+        firsts = {start - 1 + len(head) - len(rows) for rest in rests if (rows := rest.lstrip(b"\n"))}
+    readings, starts = [], ()
+    for first in sorted(firsts):
+        if first not in starts:
+            starts = _row_starts(folder.chunks(key, chunk_bytes, first), first, stop)
+        readings.append((first, starts[-1], len(starts) - 1 - bisect_left(starts, first)))
+    return readings
+
+
+def _row_starts(chunks: Iterable[bytes], offset: int, stop: int) -> Sequence[int]:
+    """Where the rows of chunks that begin at `offset` start, up to the first from `stop` on, or else the file's end."""
+    starts, rest = array("q"), b""
+    for chunk in chain(chunks, [b""]):
+        pattern = CUT_OFF_ROW if chunk and len(rest) < _LONGEST_VALUE_BYTES else ROW
+        text = rest + chunk
+        found = [row.start() for row in re.finditer(pattern.encode(), text + b"," if chunk else text)]
+        still_open = found.pop() if chunk else len(text)
+        starts.extend(offset + place for place in found)
+        offset, rest = offset + still_open, text[still_open:]
+        if starts and starts[-1] >= stop:
+            return starts[: bisect_left(starts, stop) + 1]
+    starts.append(offset)
+    return starts
+
+
 def _with_pieces(files: pa.RecordBatch, held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     rows, befores, bodies = map(pa.array, zip(*held))
-    return files.take(rows).append_column("records_before", befores).append_column("body", bodies)
+    described = files.drop_columns(_SPAN_COLUMNS).take(rows)
+    return described.append_column("records_before", befores).append_column("body", bodies)

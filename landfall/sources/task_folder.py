@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 from landfall.sources import files
 
 CHUNK_BYTES = 8 << 20
+# An offset beyond the end of any file.
+FILE_END = 1 << 62
 
 # Hadoop's S3A settings, and what Arrow calls them.
 _S3_OPTIONS = {
@@ -75,10 +77,13 @@ class TaskFolder:
         with self.open(key) as stream:
             return stream.read_buffer()
 
-    def chunks(self, key: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
-        """The content of a file of any size, piece by piece."""
+    def chunks(
+        self, key: str, chunk_bytes: int = CHUNK_BYTES, start: int = 0, stop: int = FILE_END
+    ) -> Iterator[bytes]:
+        """The content of a file of any size, or its bytes from `start` up to `stop`, piece by piece."""
         with self.open(key) as stream:
-            yield from iter(lambda: stream.read(chunk_bytes), b"")
+            stream.seek(start)
+            yield from iter(lambda: stream.read(min(chunk_bytes, stop - stream.tell())), b"")
 
     def put(self, key: str, chunks: Iterable[bytes], drafts: str = "_drafts") -> None:
         """Store a file without ever showing part of it, so that a task which writes it can be lost or repeated.

@@ -28,8 +28,8 @@ from landfall.workspace import materialize, scratch_scope
 class IngestStream:
     """Appends the records of a table's data files to a typed table or to its quarantine, each file exactly once.
 
-    Both are partitions of one file sink, so a file is parsed once, without a shuffle, and its good and bad records
-    are committed together.
+    Both are partitions of one file sink, so a record is parsed once and never shuffled, and a file's good and bad
+    records are committed together.
     """
 
     _FILE = ("object_key", "site", "snapshot_hour")

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from pathlib import Path
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -122,6 +123,27 @@ def test_a_file_of_many_pieces_keeps_its_record_numbers(spark, tmp_path):
     assert_rows(records, [(n, n, f"line\n\n{n}") for n in range(1, 2001)])
 
 
+def test_tasks_share_one_large_file(spark, tmp_path):
+    body = "dummyid,dummyname\n" + "".join(f'{n},"line\n{n}"\n' for n in range(4000))
+    cut = pieces(data_files(read_objects(spark, write_files(tmp_path, {file_key(1): body}))), piece_bytes=1000)
+    assert cut.select(F.spark_partition_id()).distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_damaged_files_have_the_same_records_wherever_their_spans_end(spark, tmp_path):
+    # The damaged texts are made up for the test.
+    draw, marks = Random(0), ["a", ",", '"', "\\", "\n", "\r", "é", ',"', '"\n']
+    texts = ["".join(draw.choices(marks, k=400)) for _ in range(60)]
+    texts += ["\n" * 200, "h" * 200, "\n" * 99 + "h" + "\n" * 99 + "1", 'h\n"' + "long\n" * 99 + '"\n2' * 50]
+    bodies = {f"{n}.csv": text for n, text in enumerate(texts)}
+    cut = pieces(read_objects(spark, write_files(tmp_path, bodies)), piece_bytes=8).collect()
+    for key, text in bodies.items():
+        header, *records = re.findall(ROW, text) or [""]
+        found = sorted((piece.records_before, piece.body) for piece in cut if piece.object_key == key)
+        starts = sorted({0, *(before for before, _ in found if before < len(records))})
+        runs = zip(starts, [*starts[1:], None])
+        assert found == [(start, "\n".join([header, *records[start:stop]])) for start, stop in runs]
+
+
 def test_split_parts_join_up_to_the_original_bytes(spark, zone, tmp_path):
     rows = rows_of(spark, DUMMY, list(enumerate([*AWKWARD_TEXTS[:-1], "many\n" * 900] * 5)))
     replace(zone, single_file=True).land(rows, "Dummy", RUN_TIME)
