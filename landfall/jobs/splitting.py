@@ -1,37 +1,34 @@
-"""Splitting a one-file snapshot of any size, whoever wrote it, into parts of bounded size."""
+"""Splitting a one-file snapshot of any size, whoever wrote it, into parts of bounded size.
 
+Spark's CSV reader gives a file with quoted line breaks to one task. Here all tasks read blocks of its lines, and a line
+continues a row if an odd number of unescaped quotes lies before it. Once each block's rows are counted, a task knows
+the part of every line that it reads, and writes the parts that lie within its block. Only the others are shuffled.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.groups import with_running_total
 from landfall.sources.landing import LandingZone
-from landfall.workspace import materialize, scratch_scope
+from landfall.workspace import collect_control, materialize, scratch_scope
 
-_ESCAPE = r'\\[\\"]'
-_QUOTE_AT_FIELD_EDGE = r'(?<![^,])"|"(?![^,\r])'
+_QUOTE_AT_FIELD_EDGE = r'"(?:(?<![^,]")|(?![^,\r]))'
+_HEADER_PART = -1
 
 
-def numbered_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one well-formed file in the landed dialect, as written: `row_no`, 0 for the header, and `text`.
+class _Start(NamedTuple):
+    """Whether a block begins within a quoted value, and how many rows open before it, the header included."""
 
-    Spark's CSV reader gives a file with quoted line breaks to one task. Here all tasks read its lines, and a line
-    continues a row if an odd number of unescaped quotes lies before it. A stray quote in the middle of a field is not
-    counted, so it does not join the rest of the file into one row.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        F.regexp_count(F.regexp_replace("value", _ESCAPE, "_"), F.lit(_QUOTE_AT_FIELD_EDGE)).alias("quotes"),
-    )
-    lines = with_running_total(materialize(lines, "lines"), [], "block", ["line_no"], F.col("quotes"), "before")
-    opens_row = F.col("before") % 2 == 0
-    content = lines.where(~opens_row | (F.col("line") != "")).withColumn("opens", opens_row.cast("int"))
-    numbered = with_running_total(content, [], "block", ["line_no"], F.col("opens"), "rows_before")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
-    return numbered.groupBy((F.col("rows_before") + F.col("opens") - 1).alias("row_no")).agg(text.alias("text"))
+    quoted: bool
+    rows: int
 
 
 def split_snapshot(path: str, target: LandingZone, table: str, run_time: datetime) -> None:
@@ -40,11 +37,113 @@ def split_snapshot(path: str, target: LandingZone, table: str, run_time: datetim
     All but the last part have the zone's `max_file_records`. Records keep their order and their bytes, and the file
     itself is only read.
     """
-    row_no, text = F.col("row_no"), F.col("text")
-    with scratch_scope():
-        rows = materialize(numbered_rows(target.spark, path), "rows")
-        header = rows.where(row_no == 0).select(text).scalar()
-        part_no = F.call_function("div", F.greatest(row_no - 1, F.lit(0)), F.lit(target.max_file_records))
-        records = F.sort_array(F.collect_list(F.when(row_no > 0, F.struct(row_no, text))))["text"].alias("records")
-        parts = rows.groupBy(part_no.alias("part_no")).agg(records)
-        target.land_texts(parts.select("part_no", F.concat_ws("\n", header, "records")), table, run_time)
+    size, is_header = target.max_file_records, F.col("part_no") == _HEADER_PART
+    with scratch_scope(), _steady_blocks(target.spark):
+        lines = _lines(target.spark, path)
+        starts = _block_starts(lines)
+        # The first part is gathered along with the header, so that a file without records still gives one.
+        shared = {_HEADER_PART, 0, *(_last_part(start.rows, size) for start in starts.values())}
+        fragments = materialize(_part_texts(lines, starts, size, lambda part: part in shared), "fragments")
+        header = fragments.where(is_header).agg(_texts_in_order(is_header)).scalar()
+        gathered = fragments.groupBy(F.greatest("part_no", F.lit(0))).agg(_texts_in_order(~is_header))
+        whole = _part_texts(lines, starts, size, lambda part: part not in shared).select("part_no", F.array("text"))
+        parts = whole.union(gathered).toDF("part_no", "texts")
+        target.land_texts(parts.select("part_no", F.concat_ws("\n", header, "texts")), table, run_time)
+
+
+@contextmanager
+def _steady_blocks(spark: SparkSession) -> Iterator[None]:
+    """Have every read cut a file alike. By default its blocks follow the cores, which may come and go meanwhile."""
+    setting = "spark.sql.files.minPartitionNum"
+    if follows_cores := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if follows_cores:
+            spark.conf.unset(setting)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `block`, whether it is `filled`, and whether it `flips` into or out of a quoted value.
+
+    A stray quote in the middle of a field is not counted, so it does not join the rest of the file into one row.
+    """
+    line, plain = F.col("value"), F.lit("_")
+    unescaped = F.replace(F.replace(line, F.lit("\\\\"), plain), F.lit('\\"'), plain)
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("block"),
+        (line != "").alias("filled"),
+        (line.contains('"') & (F.regexp_count(unescaped, F.lit(_QUOTE_AT_FIELD_EDGE)) % 2 == 1)).alias("flips"),
+        line.cast("binary").alias("line"),
+    )
+
+
+def _block_starts(lines: DataFrame) -> dict[int, _Start]:
+    """How each block starts. Its task cannot know whether that is within quotes, so it counts rows for both cases."""
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, slices in _by_block(batches):
+            flips, rows = 0, np.zeros(2, np.int64)
+            for batch, continues in _with_quoting(slices, False):
+                flips += batch["flips"].true_count
+                rows += np.bincount(continues[np.asarray(batch["filled"])], minlength=2)
+            yield pa.record_batch({"block": [block], "flips": [flips % 2 == 1], "rows": [rows.tolist()]})
+
+    counts = lines.drop("line").mapInArrow(count_rows, "block bigint, flips boolean, rows array<bigint>")
+    starts, start = {}, _Start(False, 0)
+    for block, flips, rows in collect_control(counts.orderBy("block"), "blocks in the file"):
+        if block in starts:
+            raise ValueError("only one file can be split at a time")
+        starts[block], start = start, _Start(start.quoted != flips, start.rows + rows[start.quoted])
+    return starts
+
+
+def _part_texts(lines: DataFrame, starts: Mapping[int, _Start], size: int, wanted: Callable[[int], bool]) -> DataFrame:
+    """The `text` that each `block` holds of each wanted `part_no`, without the empty lines between rows."""
+
+    def runs_of(slices: Iterable[pa.RecordBatch], quoted: bool, rows: int) -> Iterator[tuple[int, pa.Array]]:
+        for batch, continues in _with_quoting(slices, quoted):
+            filled = np.asarray(batch["filled"])
+            opened, kept = rows + np.cumsum(filled & ~continues), filled | continues
+            parts, texts, rows = _last_part(opened[kept], size), batch["line"].filter(kept), opened[-1]
+            yield from ((int(parts[start]), texts[start:stop]) for start, stop in _equal_runs(parts))
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, slices in _by_block(batches):
+            for part, runs in groupby(runs_of(slices, *starts[block]), itemgetter(0)):
+                if wanted(part):
+                    text = b"\n".join(b"\n".join(np.asarray(texts)) for _, texts in runs)
+                    yield pa.record_batch({"part_no": [part], "block": [block], "text": [text]})
+
+    joined = lines.mapInArrow(join_lines, "part_no bigint, block bigint, text binary")
+    return joined.withColumn("text", F.col("text").cast("string"))
+
+
+def _last_part(rows: int | np.ndarray, size: int) -> int | np.ndarray:
+    """The part, from 0, that holds the last of a file's first `rows` rows. For the header that is `_HEADER_PART`."""
+    return (rows - 2) // size
+
+
+def _texts_in_order(chosen: Column) -> Column:
+    return F.sort_array(F.collect_list(F.when(chosen, F.struct("block", "text"))))["text"]
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each block that a task reads, with its slices of the batches."""
+    slices = (batch[start:stop] for batch in batches for start, stop in _equal_runs(batch["block"].to_numpy()))
+    return groupby(slices, lambda batch: batch["block"][0].as_py())
+
+
+def _with_quoting(slices: Iterable[pa.RecordBatch], quoted: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each slice of a block, and which of its lines begin within a quoted value. `quoted` says so of the first line."""
+    for batch in slices:
+        flips = np.asarray(batch["flips"])
+        ends_quoted = np.logical_xor.accumulate(flips) ^ quoted
+        yield batch, ends_quoted ^ flips
+        quoted = ends_quoted[-1]
+
+
+def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values starts and stops."""
+    return pairwise([0, *np.flatnonzero(np.diff(values)) + 1, len(values)] if len(values) else [])

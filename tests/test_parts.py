@@ -1,7 +1,10 @@
 """Snapshots of many files, files of many pieces, and zones under any prefix."""
 
 import re
+from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
+from itertools import batched
 from pathlib import Path
 from random import Random
 
@@ -19,6 +22,7 @@ from landfall.operators.data_files import data_files, good_records
 from landfall.sources import files
 from landfall.sources.objects import read_objects, walk_zone
 from landfall.sources.pieces import cut_at_records, pieces
+from landfall.workspace import materialize
 from tests.comparing import assert_rows
 from tests.samples import (
     AWKWARD_TEXTS,
@@ -172,3 +176,50 @@ def test_a_stray_quote_does_not_join_the_records_after_it(zone, tmp_path):
     path = write_files(tmp_path, {"any.csv": "id,name\n" + "".join(records)}) + "/any.csv"
     split_snapshot(path, replace(zone, max_file_records=1), "Things", RUN_TIME)
     assert [body for _, body in sorted(csv_files(zone.root).items())] == [f"id,name\n{record}" for record in records]
+
+
+@pytest.mark.parametrize(("block_bytes", "records"), [(13, 2), (150, 3), (150, 25)])
+def test_a_split_is_the_same_wherever_blocks_and_batches_end(spark, zone, tmp_path, block_bytes, records):
+    # The records, of which one is not UTF-8, are made up for the test.
+    values = [b"a", b'"\n\n\n"', b'"b\\"\n,\\\\"', b'""', b"\xff\xfe", b"c\\", b'"' + b"long\n" * 9 + b'"']
+    draw, header = Random(records), b'id,"a name\n\nof three lines"\n'
+    rows = [b"%d,%s\n" % (n, draw.choice(values)) for n in range(50)]
+    (tmp_path / "any.csv").write_bytes(b"".join(b"\n" * draw.choice([0, 0, 1, 15]) + row for row in [header, *rows]))
+    sizes = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 4}
+    with session_settings(spark, sizes):
+        split_snapshot(str(tmp_path / "any.csv"), replace(zone, max_file_records=records), "Things", RUN_TIME)
+    parts = [path.read_bytes() for path in sorted(Path(zone.root).rglob("*.csv"))]
+    assert parts == [header + b"".join(part) for part in batched(rows, records)]
+
+
+def test_a_split_stores_little_more_than_its_parts(spark, zone, tmp_path):
+    def stored() -> Counter:
+        shuffled = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        sizes = Counter(written=sum(system.getBytesWritten() for system in systems))
+        for path in (path for folder in shuffled for path in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sizes
+
+    draw = Random(0)
+    original = "id,name\n" + "".join(f'{n},"{draw.randbytes(100).hex()}\n"\n' for n in range(20_000))
+    path, before = write_files(tmp_path, {"any.csv": original}) + "/any.csv", stored()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        split_snapshot(path, replace(zone, max_file_records=250), "Things", RUN_TIME)
+    assert len(original) < (stored() - before).total() < 1.3 * len(original)
+
+
+def test_a_split_goes_on_when_cores_join_between_its_reads(spark, zone, tmp_path, monkeypatch):
+    def with_more_cores(*arguments):
+        spark.conf.set(cores, 7)
+        return materialize(*arguments)
+
+    cores, records = "spark.sql.leafNodeDefaultParallelism", [f"{n}\n" for n in range(200)]
+    path = write_files(tmp_path, {"any.csv": "id\n" + "".join(records)}) + "/any.csv"
+    monkeypatch.setattr("landfall.jobs.splitting.materialize", with_more_cores)
+    with session_settings(spark, {cores: "2", "spark.sql.files.openCostInBytes": "1"}):
+        split_snapshot(path, replace(zone, max_file_records=10), "Things", RUN_TIME)
+    parts = [body for _, body in sorted(csv_files(zone.root).items())]
+    assert parts == ["id\n" + "".join(part) for part in batched(records, 10)]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
