@@ -19,7 +19,7 @@ from landfall.functions.clock import (
     hour_folder,
     instant,
 )
-from landfall.functions.csv_text import header_of
+from landfall.functions.csv_text import header_of, records_of, rows_of
 from landfall.functions.text import fold_case
 from landfall.operators.constraints import any_of
 from landfall.operators.data_files import (
@@ -30,7 +30,6 @@ from landfall.operators.data_files import (
     is_good,
     per_snapshot,
     read_by_name,
-    record_texts,
     snapshot_sizes,
 )
 from landfall.operators.timeline import Timeline
@@ -100,12 +99,12 @@ def unchanged_snapshots(files: DataFrame) -> DataFrame:
     """Whether each file only repeats its feed's `previous_key` in any record order, and since which file that holds.
 
     Files are compared by their header and the sums of two 64-bit hashes of their records, which do not depend on how
-    a snapshot is cut into parts. Only these digests are shuffled.
+    a snapshot is cut into parts. Each piece is summed as it is read, so only digests are sorted and shuffled.
     """
-    text = F.col("record_text")
-    records = record_texts(pieces(files).withColumn("header_line", header_of(F.col("body"))), keep_empty=True)
-    sums = (F.sum(F.when(text.isNotNull(), F.xxhash64(F.lit(n), text).cast("decimal(20)"))) for n in range(2))
-    feeds = _feeds(per_snapshot(records, F.struct(F.min("header_line"), *sums).alias("digest")))
+    body, sums = F.col("body"), {f"hash_sum_{n}": _hash_sum(F.col("records"), n) for n in range(2)}
+    parsed = pieces(files).withColumns({"header_line": header_of(body), "records": records_of(rows_of(body))})
+    digest = F.struct(F.min("header_line"), *map(F.sum, sums)).alias("digest")
+    feeds = _feeds(per_snapshot(parsed.withColumns(sums), digest))
     is_unchanged = F.col("previous.digest").eqNullSafe(F.col("digest"))
     opens_run = F.when(~is_unchanged, F.col("object_key"))
     paired = feeds.with_last_before("previous", F.struct("object_key", "digest"))
@@ -139,7 +138,8 @@ def header_periods(files: DataFrame) -> DataFrame:
     """
     header_line = F.col("header_line")
     headed = first_pieces(files).where(F.col("body").rlike("[^\n]"))
-    feeds = _feeds(per_snapshot(headed, F.min(fold_case(header_of(F.col("body")))).alias("header_line")))
+    headers = headed.withColumn("header_line", fold_case(header_of(F.col("body"))))
+    feeds = _feeds(per_snapshot(headers, F.min(header_line).alias("header_line")))
     opens_run = F.when(~header_line.eqNullSafe(F.col("previous")), F.col("object_key"))
     in_runs = feeds.with_last_before("previous", header_line).with_last_before("opened_by", opens_run).rows
     return in_runs.groupBy(*FEED, F.coalesce(opens_run, "opened_by").alias("first_key"), header_line).agg(
@@ -170,6 +170,11 @@ def _feeds(snapshots: DataFrame) -> Timeline:
     return Timeline.of(materialize(snapshots, "measured-snapshots"), FEED, FILE_ORDER)
 
 
+def _hash_sum(texts: Column, seed: int) -> Column:
+    zero = F.lit(0).cast("decimal(38)")
+    return F.aggregate(texts, zero, lambda total, text: total + F.xxhash64(F.lit(seed), text))
+
+
 def _median(values: Column) -> Column:
     ordered, size = F.sort_array(values), F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -1,19 +1,22 @@
 """The plan shapes that matter once tables are large."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.cli.plan_commands import PLANS
 from landfall.college import INTEGER_COLUMNS, STUDENT
+from landfall.operators import catalogue
 from landfall.operators.data_files import data_files, read_by_name
 from landfall.operators.groups import with_group_aggregate, with_lookup
 from landfall.operators.timeline import Running, Timeline
 from landfall.plans import extracts, zone
 from landfall.sources.tables import read_stored
+from landfall.workspace import materialize
 from tests.comparing import STATEMENTS, assert_matches_sql, physical_plan
-from tests.samples import session_settings
+from tests.samples import file_key, objects_of, session_settings
 
 
 @pytest.fixture
@@ -28,6 +31,15 @@ def scanned_columns(frame) -> set[str]:
     return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (\S+)", physical_plan(frame)))))
 
 
+def sorting_memory(frame) -> int:
+    def below(node) -> int:
+        own = node.metrics().apply("peakMemory").value() if node.nodeName() == "Sort" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def largest_share(frame, computed: str) -> float:
     sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).agg(F.count(computed)).collect()]
     return max(sizes) / sum(sizes)
@@ -67,6 +79,19 @@ def test_records_are_not_broadcast_for_the_small_size_of_their_files(spark, data
     assert re.findall(r"BroadcastHashJoin \[(\w+).*(Build\w+)", plan) == [("site", "BuildRight")]
 
 
+@pytest.mark.parametrize("audit", [catalogue.unchanged_snapshots, catalogue.header_periods])
+def test_the_memory_for_comparing_snapshots_does_not_grow_with_their_records(spark, audit):
+    def memory(records: int) -> int:
+        objects = objects_of(spark, {file_key(hour): "x" * 200 + "\n" for hour in range(24)})
+        stored = materialize(objects.withColumn("body", F.repeat("body", records)), "objects")
+        with mock.patch.object(catalogue, "materialize", wraps=materialize) as measuring:
+            audit(data_files(stored.coalesce(1)))
+        return sorting_memory(measuring.call_args.args[0])
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert memory(16_000) <= memory(2)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_one_group_that_holds_all_rows_is_still_spread_over_tasks(spark):
     number = F.col("id")
