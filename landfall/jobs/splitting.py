@@ -2,10 +2,11 @@
 
 Spark's CSV reader gives a file with quoted line breaks to one task. Here all tasks read blocks of its lines, and a line
 continues a row if an odd number of unescaped quotes lies before it. Once each block's rows are counted, a task knows
-the part of every line that it reads, and writes the parts that lie within its block. Only the others are shuffled.
+the part of every line that it reads. In that second read it writes the parts that lie within its block, and sets aside
+its fragments of the others. Only those are shuffled.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import groupby, pairwise
@@ -40,15 +41,16 @@ def split_snapshot(path: str, target: LandingZone, table: str, run_time: datetim
     size, is_header = target.max_file_records, F.col("part_no") == _HEADER_PART
     with scratch_scope(), _steady_blocks(target.spark):
         lines = _lines(target.spark, path)
-        starts = _block_starts(lines)
-        # The first part is gathered along with the header, so that a file without records still gives one.
-        shared = {_HEADER_PART, 0, *(_last_part(start.rows, size) for start in starts.values())}
-        fragments = materialize(_part_texts(lines, starts, size, lambda part: part in shared), "fragments")
-        header = fragments.where(is_header).agg(_texts_in_order(is_header)).scalar()
-        gathered = fragments.groupBy(F.greatest("part_no", F.lit(0))).agg(_texts_in_order(~is_header))
-        whole = _part_texts(lines, starts, size, lambda part: part not in shared).select("part_no", F.array("text"))
-        parts = whole.union(gathered).toDF("part_no", "texts")
-        target.land_texts(parts.select("part_no", F.concat_ws("\n", header, "texts")), table, run_time)
+        starts, header_lines = _block_starts(lines)
+        # One task reads from the file's start, and stops once it must have passed the header.
+        early = F.col("block").isin([block for block, start in starts.items() if start.rows <= 1])
+        opening = _part_texts(lines.where(early).coalesce(1).limit(header_lines), starts, size)
+        header = materialize(opening.where(is_header).agg(_texts_in_order()), "header").scalar()
+        with_header = F.concat_ws("\n", F.when(F.col("needs_header"), header), "text").alias("text")
+        texts = _part_texts(lines, starts, size).select("part_no", "block", with_header)
+        with target.staged_texts(texts) as (whole, fragments):
+            gathered = fragments.groupBy(F.greatest("part_no", F.lit(0))).agg(_texts_in_order())
+            target.land_texts(gathered, table, run_time, whole)
 
 
 @contextmanager
@@ -79,28 +81,42 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _block_starts(lines: DataFrame) -> dict[int, _Start]:
-    """How each block starts. Its task cannot know whether that is within quotes, so it counts rows for both cases."""
+def _block_starts(lines: DataFrame) -> tuple[dict[int, _Start], int]:
+    """How each block starts, and within how many lines the header ends.
+
+    A task cannot know whether its block starts within quotes, so it counts rows for both cases. Of the lines up to the
+    header's end just one opens a row, so the lines that open none in the header's blocks bound their number.
+    """
 
     def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, slices in _by_block(batches):
-            flips, rows = 0, np.zeros(2, np.int64)
+            n_lines, flips, rows = 0, 0, np.zeros(2, np.int64)
             for batch, continues in _with_quoting(slices, False):
+                n_lines += len(batch)
                 flips += batch["flips"].true_count
                 rows += np.bincount(continues[np.asarray(batch["filled"])], minlength=2)
-            yield pa.record_batch({"block": [block], "flips": [flips % 2 == 1], "rows": [rows.tolist()]})
+            counted = {"block": block, "n_lines": n_lines, "flips": flips % 2 == 1, "rows": rows.tolist()}
+            yield pa.RecordBatch.from_pylist([counted])
 
-    counts = lines.drop("line").mapInArrow(count_rows, "block bigint, flips boolean, rows array<bigint>")
-    starts, start = {}, _Start(False, 0)
-    for block, flips, rows in collect_control(counts.orderBy("block"), "blocks in the file"):
+    schema = "block bigint, n_lines bigint, flips boolean, rows array<bigint>"
+    counts = lines.drop("line").mapInArrow(count_rows, schema)
+    starts, start, header_lines = {}, _Start(False, 0), 1
+    for block, n_lines, flips, rows in collect_control(counts.orderBy("block"), "blocks in the file"):
         if block in starts:
             raise ValueError("only one file can be split at a time")
+        if start.rows <= 1:
+            header_lines += n_lines - rows[start.quoted]
         starts[block], start = start, _Start(start.quoted != flips, start.rows + rows[start.quoted])
-    return starts
+    return starts, header_lines
 
 
-def _part_texts(lines: DataFrame, starts: Mapping[int, _Start], size: int, wanted: Callable[[int], bool]) -> DataFrame:
-    """The `text` that each `block` holds of each wanted `part_no`, without the empty lines between rows."""
+def _part_texts(lines: DataFrame, starts: Mapping[int, _Start], size: int) -> DataFrame:
+    """The `text` that each `block` holds of each `part_no`, without the empty lines between rows.
+
+    `block` is null if the text is all of its part. A text `needs_header` if it opens any part but the first.
+    """
+    # The first part is gathered along with the header, so that a file without records still gives one.
+    shared = {_HEADER_PART, 0, *(_last_part(start.rows, size) for start in starts.values())}
 
     def runs_of(slices: Iterable[pa.RecordBatch], quoted: bool, rows: int) -> Iterator[tuple[int, pa.Array]]:
         for batch, continues in _with_quoting(slices, quoted):
@@ -111,12 +127,13 @@ def _part_texts(lines: DataFrame, starts: Mapping[int, _Start], size: int, wante
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, slices in _by_block(batches):
+            under_way = max(0, _last_part(starts[block].rows, size))
             for part, runs in groupby(runs_of(slices, *starts[block]), itemgetter(0)):
-                if wanted(part):
-                    text = b"\n".join(b"\n".join(np.asarray(texts)) for _, texts in runs)
-                    yield pa.record_batch({"part_no": [part], "block": [block], "text": [text]})
+                text = b"\n".join(b"\n".join(np.asarray(texts)) for _, texts in runs)
+                place, opens = pa.array([block if part in shared else None], pa.int64()), part > under_way
+                yield pa.record_batch({"part_no": [part], "block": place, "text": [text], "needs_header": [opens]})
 
-    joined = lines.mapInArrow(join_lines, "part_no bigint, block bigint, text binary")
+    joined = lines.mapInArrow(join_lines, "part_no bigint, block bigint, text binary, needs_header boolean")
     return joined.withColumn("text", F.col("text").cast("string"))
 
 
@@ -125,8 +142,8 @@ def _last_part(rows: int | np.ndarray, size: int) -> int | np.ndarray:
     return (rows - 2) // size
 
 
-def _texts_in_order(chosen: Column) -> Column:
-    return F.sort_array(F.collect_list(F.when(chosen, F.struct("block", "text"))))["text"]
+def _texts_in_order() -> Column:
+    return F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("part_no", "block", "text")))["text"]).alias("text")
 
 
 def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from landfall.college import DUMMY, INTEGER_COLUMNS
@@ -210,6 +211,55 @@ def test_a_split_stores_little_more_than_its_parts(spark, zone, tmp_path):
     assert len(original) < (stored() - before).total() < 1.3 * len(original)
 
 
+def test_a_split_reads_its_file_only_twice(spark, zone, tmp_path):
+    def bytes_read() -> int:
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    original = "id,name\n" + "".join(f"{n},{'a' * 200}\n" for n in range(40_000))
+    path, before = write_files(tmp_path, {"any.csv": original}) + "/any.csv", bytes_read()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        split_snapshot(path, replace(zone, max_file_records=500), "Things", RUN_TIME)
+    assert len(original) < bytes_read() - before < 2.5 * len(original)
+
+
+@pytest.mark.parametrize(
+    ("original", "parts"),
+    # The files, some of them damaged, are made up for the test.
+    [
+        (b"", []),
+        (b"\n" * 30, []),
+        (b"\n" * 30 + b"id\n1\n2\n3", [b"id\n1\n2\n", b"id\n3\n"]),
+        (b'id,"never closed\n1,a\n\n2,b\n3,c\n', [b'id,"never closed\n1,a\n\n2,b\n3,c\n']),
+        (b'a,b\n,\n,\n1,""\n1,""\na,b\n', [b"a,b\n,\n,\n", b'a,b\n1,""\n1,""\n', b"a,b\na,b\n"]),
+        (b"\xf0\n" + b"\xef\xbb\xbf1,\xf0\n" * 4, [b"\xf0\n" + b"\xef\xbb\xbf1,\xf0\n" * 2] * 2),
+    ],
+)
+def test_a_split_keeps_odd_files_as_they_are_under_any_root(spark, zone, tmp_path, original, parts):
+    (tmp_path / "any.csv").write_bytes(original)
+    target = replace(zone, root=str(tmp_path / "a [copy] {1}"), max_file_records=2)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8"}):
+        split_snapshot(str(tmp_path / "any.csv"), target, "Things", RUN_TIME)
+    assert [path.read_bytes() for path in sorted(Path(target.root).rglob("*.csv"))] == parts
+    assert not list(Path(target.root, "_staging").iterdir())
+
+
+def test_staged_texts_keep_their_parts_and_places_when_tasks_are_repeated(spark, zone):
+    @F.udf("string")
+    def lose_first_attempt(number):
+        if number % 10 == 9 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return str(number)
+
+    number = F.col("id")
+    numbers = spark.range(0, 40, 1, 4).where(number >= 10)
+    texts = numbers.select(99 - number, F.when(number % 3 == 0, number), lose_first_attempt(number))
+    with session_settings(spark, {"spark.sql.execution.python.udf.maxRecordsPerBatch": "1"}):
+        with zone.staged_texts(texts) as (whole, fragments):
+            found = {part: Path(path).read_text() for part, (path,) in whole.items()}
+            assert found == {99 - n: f"{n}\n" for n in range(10, 40) if n % 3}
+            assert_rows(fragments, [(99 - n, n, str(n)) for n in range(12, 40, 3)])
+
+
 def test_a_split_goes_on_when_cores_join_between_its_reads(spark, zone, tmp_path, monkeypatch):
     def with_more_cores(*arguments):
         spark.conf.set(cores, 7)
