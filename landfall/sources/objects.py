@@ -37,8 +37,10 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     folder = files.join(root, prefix)
-    scan = reader.load(folder) if files.exists(spark, folder) else no_rows(spark, _BINARY_FILE_SCHEMA)
-    return _as_listing(scan, root)
+    if not files.exists(spark, folder):
+        return _as_listing(no_rows(spark, _BINARY_FILE_SCHEMA), root)
+    # Spark applies a filter on file metadata while it plans, so it starts no task for files of an unwanted size.
+    return _as_listing(reader.load(folder).withColumn("length", F.col("_metadata.file_size")), root)
 
 
 def follow_objects(spark: SparkSession, root: str, prefix: str = "", max_files_per_batch: int = 10_000) -> DataFrame:
