landing_foreign_key_check: shuffle counts under short ids

Symptom: The check shuffled 160 MB for 17 MB of stored files.
Evidence: 978,818 counts per snapshot and course crossed three shuffles of 18 to 20 MB, each count with one or two file keys of about 100 characters.
Fix: Counts carry a 64-bit hash of the snapshot's key, and only the totals get their keys back. If two snapshots share a hash the keys are used instead, so results stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 510 -> 515 s, shuffle 1.78 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.44 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 295 -> 219 MB; at 6 GB of input CPU 2265 -> 1860 s, shuffle 13.87 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.69 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 466 -> 552 s, shuffle 1.78 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.44 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 295 -> 219 MB.

@@ -16,6 +16,7 @@ from landfall.operators.data_files import (
     fits_header,
     is_first_of_snapshot,
     is_good,
+    per_snapshot,
     place_of,
     read_by_name,
     split_records,
@@ -26,7 +27,7 @@ from landfall.operators.groups import latest_per_key
 from landfall.sources.parts import snapshot_key
 from landfall.sources.pieces import first_pieces
 from landfall.spec import ForeignKey, TableSpec
-from landfall.workspace import broadcast_control
+from landfall.workspace import broadcast_control, materialize
 
 
 def entries_in_force(contracts: DataFrame) -> DataFrame:
@@ -129,33 +130,50 @@ def orphans_per_file(
     """Check each child snapshot's foreign key against `parent_key`, its site's newest parent up to the same hour.
 
     Gives `n_checked` and `n_orphans` in records and `n_missing` in distinct values. Records are counted per file and
-    value before they meet the parent, so a common value weighs no more than a rare one.
+    value before they meet the parent, so a common value weighs no more than a rare one. A file's key is far longer than
+    such a count, so counts are shuffled under short ids, and only the totals get their keys back.
     """
-    children = _by_snapshot(read_by_name(child_files, [link.column], integer_columns, keep_empty=True))
+    flagged = child_files.withColumn("is_parent", F.lit(False))
+    flagged = flagged.unionByName(parent_files.withColumn("is_parent", F.lit(True)), allowMissingColumns=True)
+    snapshots = materialize(per_snapshot(flagged, F.max("is_parent").alias("is_parent")), "snapshots")
+    ids = {"snapshot_id": _snapshot_id(snapshots)}
+    snapshots = snapshots.withColumns(ids)
+
+    children = read_by_name(child_files.withColumns(ids), [link.column], integer_columns, keep_empty=True)
     value = F.when(is_good(), F.col(link.column)).alias("value")
-    uses = children.groupBy("object_key", "site", "snapshot_hour", value).agg(F.count(value).alias("records"))
-    parents = _by_snapshot(read_by_name(parent_files, [link.parent.key], integer_columns)).where(is_good())
-    known = parents.select("object_key", link.parent.key).toDF("parent_key", "value").distinct()
+    uses = children.groupBy("snapshot_id", value).agg(F.count(value).alias("records"))
+    parents = read_by_name(parent_files.withColumns(ids), [link.parent.key], integer_columns).where(is_good())
+    known = parents.select("snapshot_id", link.parent.key).toDF("parent_id", "value").distinct()
+    pairs = snapshots.join(_parent_per_hour(snapshots), ["site", "snapshot_hour"], "left")
     # Spark estimates the size of records from their compressed files, so these joins never broadcast records.
-    checked = uses.join(_parent_per_hour(child_files, parent_files), ["site", "snapshot_hour"], "left")
+    checked = uses.join(pairs.select("snapshot_id", "parent_id").hint("merge"), "snapshot_id", "left")
     is_missing = F.col("value").isNotNull() & F.col("is_known").isNull()
-    return (
-        checked.join(known.withColumn("is_known", F.lit(True)).hint("merge"), ["parent_key", "value"], "left")
-        .groupBy("object_key", "parent_key")
+    totals = (
+        checked.join(known.withColumn("is_known", F.lit(True)).hint("merge"), ["parent_id", "value"], "left")
+        .groupBy("snapshot_id", "parent_id")
         .agg(
             F.sum("records").alias("n_checked"),
             F.sum(F.when(is_missing, F.col("records")).otherwise(0)).alias("n_orphans"),
             F.count_if(is_missing).alias("n_missing"),
         )
     )
+    keys = snapshots.select("snapshot_id", "object_key").hint("merge")
+    named = totals.join(keys, "snapshot_id", "left").join(keys.toDF("parent_id", "parent_key"), "parent_id", "left")
+    return named.select("object_key", "parent_key", "n_checked", "n_orphans", "n_missing")
+
+
+def _snapshot_id(snapshots: DataFrame) -> Column:
+    """What tells a file's snapshot from all other `snapshots`: its key's hash, or the key if two share a hash."""
+    hashed = F.xxhash64(snapshot_key())
+    shared = snapshots.groupBy(hashed).count().where(F.col("count") > 1)
+    return hashed if shared.isEmpty() else snapshot_key()
 
 
-def _parent_per_hour(child_files: DataFrame, parent_files: DataFrame) -> DataFrame:
-    """The newest parent file so far for each site and hour with a file of either kind."""
-    offered = _by_snapshot(parent_files).select("site", "snapshot_hour", F.struct(*FILE_ORDER).alias("parent"))
-    hours = offered.unionByName(child_files.select("site", "snapshot_hour"), allowMissingColumns=True)
-    so_far = F.max(F.max("parent")).over(Window.partitionBy("site").orderBy("snapshot_hour"))
-    return hours.groupBy("site", "snapshot_hour").agg(so_far["object_key"].alias("parent_key"))
+def _parent_per_hour(snapshots: DataFrame) -> DataFrame:
+    """The id of the newest parent so far for each site and hour with a snapshot of either kind."""
+    parent = F.when(F.col("is_parent"), F.struct(*FILE_ORDER, "snapshot_id"))
+    so_far = F.max(F.max(parent)).over(Window.partitionBy("site").orderBy("snapshot_hour"))
+    return snapshots.groupBy("site", "snapshot_hour").agg(so_far["snapshot_id"].alias("parent_id"))
 
 
 def _by_snapshot(rows: DataFrame) -> DataFrame:

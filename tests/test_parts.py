@@ -14,16 +14,16 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from landfall.college import DUMMY, INTEGER_COLUMNS
+from landfall.college import DUMMY, INTEGER_COLUMNS, STUDENT
 from landfall.functions.csv_text import ROW
 from landfall.jobs.splitting import split_snapshot
 from landfall.jobs.zone_upkeep import restore_table, retention_decisions
 from landfall.operators import catalogue, file_checks
 from landfall.operators.data_files import data_files, good_records
 from landfall.sources import files
-from landfall.sources.objects import read_objects, walk_zone
+from landfall.sources.objects import OBJECT_SCHEMA, read_objects, walk_zone
 from landfall.sources.pieces import cut_at_records, pieces
-from landfall.workspace import materialize
+from landfall.workspace import control_frame, materialize
 from tests.comparing import assert_rows
 from tests.samples import (
     AWKWARD_TEXTS,
@@ -96,6 +96,45 @@ def test_audits_and_retention_take_the_parts_of_a_write_together(spark, zone):
     assert_rows(checked.select("n_records", "n_repeated_keys"), [(100, 1)] * 2)
 
 
+@pytest.mark.parametrize("hash_of", [F.xxhash64, F.length], ids=["distinct hashes", "equal hashes"])
+def test_a_foreign_key_check_tells_odd_snapshots_apart(spark, monkeypatch, hash_of):
+    halves = [f"w-part-0000000{n}-of-00000002" for n in (1, 2)]
+    students, courses = ([file_key(2, half, table=table) for half in halves] for table in ("Student", "Course"))
+    emptied = file_key(5, table="Course")
+    # The files, some of them damaged, are made up for the test.
+    stored = [
+        (courses[0], at(0), "courseid\n1\n1\n"),
+        (courses[1], at(2), "courseid,duration\n2,1\n3,x\n,1\n"),
+        (file_key(2, "x", table="Course"), at(1), "courseid\n3\n"),
+        (file_key(2, "y", table="Course"), None, "courseid\n1\n9\n"),
+        (emptied, at(3), None),
+        (file_key(1), at(0), "courseid\n1\n1\n"),
+        (students[0], at(0), "studentid,courseid\n1,1\n2,3\n3,\nx,7\n4\n"),
+        (students[1], at(0), "courseid\n2\n03\n9\n"),
+        *[(file_key(3), at(0), "courseid\n2\n9\n")] * 2,
+        (file_key(4), None, None),
+        (file_key(6), at(0), "courseid\n1\n"),
+        (file_key(3, site="south"), at(0), "courseid\n2\n"),
+        (None, at(0), "courseid\n2\n"),
+    ]
+    monkeypatch.setattr(F, "xxhash64", hash_of)
+
+    def checked(rows):
+        sides = (data_files(control_frame(spark, rows, OBJECT_SCHEMA), table) for table in ("Student", "Course"))
+        return file_checks.orphans_per_file(*sides, *STUDENT.foreign_keys, INTEGER_COLUMNS)
+
+    expected = [
+        (file_key(1), None, 2, 2, 1),
+        (students[0], courses[0], 5, 3, 2),
+        (file_key(3), courses[0], 4, 2, 1),
+        (file_key(4), courses[0], 0, 0, 0),
+        (file_key(6), emptied, 1, 1, 1),
+        (file_key(3, site="south"), None, 1, 1, 1),
+    ]
+    assert_rows(checked(stored), expected)
+    assert_rows(checked([]), [])
+
+
 def test_the_files_of_a_backfill_follow_its_rows_and_not_its_tasks(spark, zone):
     rows = spark.range(0, 600, 1, 12)
     zone.land_by_hour(rows, "Numbers", F.timestamp_seconds(F.col("id") % 3 * 3600), ["id"])

@@ -79,6 +79,18 @@ def test_records_are_not_broadcast_for_the_small_size_of_their_files(spark, data
     assert re.findall(r"BroadcastHashJoin \[(\w+).*(Build\w+)", plan) == [("site", "BuildRight")]
 
 
+def test_foreign_key_values_are_shuffled_without_the_keys_of_their_files(spark, data_dir):
+    def shuffles(node) -> list[str]:
+        own = [node.schema().catalogString()] if node.nodeName() == "Exchange" else []
+        return own + [schema for n in range(node.children().size()) for schema in shuffles(node.children().apply(n))]
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = zone.landing_foreign_key_check(spark, data_dir)._jdf.queryExecution().executedPlan()
+    of_values = [schema for schema in shuffles(plan) if "value:" in schema]
+    assert of_values
+    assert not any("string" in schema for schema in of_values)
+
+
 @pytest.mark.parametrize("audit", [catalogue.unchanged_snapshots, catalogue.header_periods])
 def test_the_memory_for_comparing_snapshots_does_not_grow_with_their_records(spark, audit):
     def memory(records: int) -> int:
